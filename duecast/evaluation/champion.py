@@ -31,14 +31,16 @@ class ChampionRule:
     """
 
     candidates: tuple[str, ...] = ("forest", VOTE, "boost_shallow", "boost_leaf")
-    auc_places: int = 4
+    auc_places: int | None = 4
     strategies: tuple[Strategy, ...] = (BEST_F1,)
     default_threshold: float = metrics.DEFAULT_THRESHOLD
 
     def winner(self, board: DataFrame) -> str | None:
         """The champion among rows of ``model_name`` and ``auc``; None if no candidate has an AUC."""
         contenders = board.where(f"auc IS NOT NULL AND {one_of('model_name', self.candidates)}")
-        aucs = {name: round(auc, self.auc_places) for name, auc in contenders.select("model_name", "auc").collect()}
+        aucs = dict(contenders.select("model_name", "auc").collect())
+        if self.auc_places is not None:
+            aucs = {name: round(auc, self.auc_places) for name, auc in aucs.items()}
         return max((name for name in self.candidates if name in aucs), key=aucs.get, default=None)
 
 

@@ -15,8 +15,6 @@ from duecast.functions.expressions import ratio
 from duecast.operators.frames import derive
 from duecast.operators.running import running_sums
 
-HISTORY_COLUMNS = ("seller_late_rate_hist", "seller_total_orders_hist", "seller_is_experienced")
-
 
 def late_rate(closed: DataFrame) -> float | None:
     """The share of late orders, which stands in for the record of a seller who has none."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from duecast.config import LABEL
 from duecast.features import formulas
-from duecast.features.history import HISTORY_COLUMNS, with_delivery_history, with_purchase_history
+from duecast.features.history import with_delivery_history, with_purchase_history
 from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.expressions import literal, percent
 from duecast.operators.frames import aggregate, derive, project
@@ -60,6 +60,10 @@ class MasterTable:
     rows: DataFrame
     baselines: Baselines
 
+    def where(self, condition: str) -> MasterTable:
+        """Some of the rows, with the features they have among all orders."""
+        return MasterTable(self.rows.where(condition), self.baselines)
+
     def stored(self) -> MasterTable:
         """The same table, computed once into scratch storage for jobs that make several passes."""
         return MasterTable(materialize(self.rows, "master"), self.baselines)
@@ -83,7 +87,7 @@ def build_master(
         with_history(closed, baselines.late_rate, rules),
         *closed.columns,
         **order_formulas(baselines.median_approval_hours, rules),
-        **{name: name for name in HISTORY_COLUMNS},
+        **{name: name for name in formulas.HISTORY_COLUMNS},
         **formulas.risk(formulas.risk_points(rules.risk_weights), baselines.max_risk_points),
     )
     return MasterTable(rows, baselines)

@@ -55,14 +55,14 @@ def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each closed order, its main seller's order count and late rate over all earlier purchases."""
     orders = _seller_orders(Tables(spark, data_dir), PURCHASED)
     with_history = history.with_purchase_history(orders, history.late_rate(orders))
-    return with_history.select("order_id", "main_seller_id", *history.HISTORY_COLUMNS)
+    return with_history.select("order_id", "main_seller_id", *formulas.HISTORY_COLUMNS)
 
 
 def seller_history_known_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller history without hindsight: only orders already delivered at the time of purchase count."""
     orders = _seller_orders(Tables(spark, data_dir), PURCHASED, DELIVERED)
     with_history = history.with_delivery_history(orders, history.late_rate(orders))
-    return with_history.select("order_id", "main_seller_id", *history.HISTORY_COLUMNS)
+    return with_history.select("order_id", "main_seller_id", *formulas.HISTORY_COLUMNS)
 
 
 def risk_score_features(spark: SparkSession, data_dir: str) -> DataFrame:

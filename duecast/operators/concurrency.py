@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -15,12 +16,19 @@ Result = TypeVar("Result")
 WIDTH_SETTING = "spark.duecast.concurrentJobs"
 DEFAULT_WIDTH = 12
 
+_slots: dict[int, threading.Semaphore] = {}
+
 
 def concurrency(spark: SparkSession) -> int:
     """How many actions one fan-out may have running. Lower it if concurrent fits crowd each other out of memory."""
     return int(spark.conf.get(WIDTH_SETTING, str(DEFAULT_WIDTH)))
 
 
+def heavy_job_slots(spark: SparkSession) -> threading.Semaphore:
+    """Held while a job caches data of its own. Fan-outs nest, and this keeps their total within the same limit."""
+    return _slots.setdefault(concurrency(spark), threading.Semaphore(concurrency(spark)))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``[action(item) for item in items]``, overlapped. Jobs keep the caller's job group, pool and tags."""
     pool = ThreadPoolExecutor(concurrency(spark))

@@ -77,6 +77,28 @@ def sliced_running_sums(
     return project(joined, *frame.columns, **results)
 
 
+def with_trailing_mean(
+    frame: DataFrame,
+    group: Sequence[str],
+    position: str,
+    value: str,
+    width: int,
+    name: str,
+    block_rows: int = MIN_SLICE_ROWS,
+) -> DataFrame:
+    """Appends the mean of ``value`` over each row and the ``width - 1`` before it; null until there are that many.
+
+    ``position`` numbers each group's rows from 1. Groups are cut into blocks, and the last rows of a block are
+    also lent to the next one, so no window is longer than a block.
+    """
+    block_rows = max(block_rows, width)
+    own_block = f"{position} div {block_rows}"
+    lent = derive(frame, _block=f"explode(sequence({own_block}, ({position} + {width - 1}) div {block_rows}))")
+    trailing = f"PARTITION BY {', '.join([*group, '_block'])} ORDER BY {position} ROWS {width - 1} PRECEDING"
+    smoothed = derive(lent, **{name: f"if({position} >= {width}, avg({value}) OVER ({trailing}), NULL)"})
+    return smoothed.where(f"_block = {own_block}").drop("_block")
+
+
 def _with_balanced_slice(frame: DataFrame, keys: Sequence[str], min_slice_rows: int) -> DataFrame:
     """Appends ``_slice``, a row's position among at most ``MAX_SLICES`` sampled cut points.
 

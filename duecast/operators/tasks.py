@@ -18,3 +18,9 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         vectors = vectors.combine_chunks()
     values = vectors.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an ``array<double>`` column."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -40,7 +40,11 @@ def _of_dearest(value: str, amount: str, position: str) -> str:
 def parse_dates(orders: DataFrame) -> DataFrame:
     """Turns the date columns that are still text into times; malformed text becomes null."""
     texts = [name for name, kind in orders.dtypes if name in DATE_COLUMNS and kind == "string"]
-    return rewrite(orders, **{name: parse_moment(name) for name in texts})
+    parsed = rewrite(orders, **{name: parse_moment(name) for name in texts})
+    # Catalyst would copy the parsing into every condition on these dates. It pushes none below a generator.
+    if filtered := ", ".join(name for name in texts if name in (PURCHASED, DELIVERED, PROMISED)):
+        parsed = parsed.selectExpr(f"* EXCEPT ({filtered})", f"inline(array(struct({filtered})))")
+    return parsed.selectExpr(*orders.columns)
 
 
 def main_sellers(items: DataFrame) -> DataFrame:
@@ -63,8 +67,6 @@ def item_totals(items: DataFrame, products: DataFrame, category_names: DataFrame
         lines,
         ["order_id"],
         total_items="count(*)",
-        unique_products="count(DISTINCT product_id)",
-        unique_sellers="count(DISTINCT seller_id)",
         total_price="round(sum(price), 2)",
         total_freight="round(sum(freight_value), 2)",
         total_weight_g="sum(product_weight_g)",
@@ -73,7 +75,13 @@ def item_totals(items: DataFrame, products: DataFrame, category_names: DataFrame
         **{f"max_{side}": f"max(product_{side})" for side in _SIDES},
         main_line=_of_dearest(f"struct({main_line})", "price", "order_item_id"),
     )
-    return totals.selectExpr("* EXCEPT (main_line)", "main_line.*")
+    # In the same aggregation, two distinct counts would triple the wide rows and shuffle them twice.
+    variety = aggregate(
+        items, ["order_id"], unique_products="count(DISTINCT product_id)", unique_sellers="count(DISTINCT seller_id)"
+    )
+    counts = ("order_id", "total_items", "unique_products", "unique_sellers")
+    joined = totals.join(variety, "order_id", "left")
+    return joined.selectExpr(*counts, f"* EXCEPT ({', '.join(counts)}, main_line)", "main_line.*")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -10,44 +10,50 @@ from pyspark.sql.types import NumericType
 from duecast.config import LABEL
 
 
-def _names(text: str) -> tuple[str, ...]:
-    return tuple(text.split())
-
-
 @dataclass(frozen=True)
 class ColumnRoles:
     """Numeric master columns in no list, such as cart counts, are candidates too and pass through unchanged."""
 
     # Filled with the median and standardised.
-    numeric: tuple[str, ...] = _names("""
-        approval_ratio avg_weight_g density_gcm3 distance_km distance_x_complexity estimated_delivery_days
-        freight_per_kg freight_ratio log_total_payment log_total_weight log_volume_cm3 max_dimension_cm
-        price_per_item region_x_complexity risk_score seller_late_rate_hist seller_total_orders_hist
-        total_freight total_payment total_price total_weight_g volume_cm3 weekday_x_hour
-    """)
+    numeric: tuple[str, ...] = (
+        "estimated_delivery_days", "approval_ratio", "distance_km", "total_weight_g", "avg_weight_g", "volume_cm3",
+        "density_gcm3", "total_price", "total_freight", "total_payment", "freight_ratio", "price_per_item",
+        "log_total_weight", "log_volume_cm3", "log_total_payment", "risk_score", "region_x_complexity",
+        "distance_x_complexity", "weekday_x_hour", "seller_late_rate_hist", "seller_total_orders_hist",
+        "max_dimension_cm", "freight_per_kg",
+    )
     # The numeric features with long tails, clipped before they are standardised.
-    clipped: tuple[str, ...] = _names("""
-        approval_ratio density_gcm3 estimated_delivery_days freight_per_kg freight_ratio max_dimension_cm
-        price_per_item total_freight total_payment total_price total_weight_g volume_cm3 weekday_x_hour
-    """)
+    clipped: tuple[str, ...] = (
+        "approval_ratio", "total_weight_g", "freight_ratio", "volume_cm3", "density_gcm3", "total_price",
+        "total_freight", "estimated_delivery_days", "total_payment", "price_per_item", "max_dimension_cm",
+        "freight_per_kg", "weekday_x_hour",
+    )
     # Filled with the median and left on their own scale.
-    ordinal: tuple[str, ...] = _names("""
-        approval_bin bin_hora freight_category logistic_complexity purchase_hour purchase_weekday
-        region_risk_score semana_del_mes
-    """)
+    ordinal: tuple[str, ...] = (
+        "region_risk_score", "logistic_complexity", "freight_category", "purchase_weekday", "purchase_hour",
+        "bin_hora", "semana_del_mes", "approval_bin",
+    )
     # Flags, filled with 0.
-    binary: tuple[str, ...] = _names("""
-        approval_delay_flag carrito_complejo complex_route has_oversized_item high_freight_flag high_risk_day
-        interstate_flag is_boleto is_festivo is_heavy is_high_installments is_long_distance is_off_hours
-        is_peak_season is_short_promise is_weekend same_state seller_is_experienced tiene_varios_vendedores
-    """)
+    binary: tuple[str, ...] = (
+        "high_risk_day", "is_weekend", "is_off_hours", "is_peak_season", "is_festivo", "same_state",
+        "interstate_flag", "complex_route", "is_long_distance", "has_oversized_item", "is_heavy", "carrito_complejo",
+        "tiene_varios_vendedores", "is_boleto", "is_high_installments", "high_freight_flag", "approval_delay_flag",
+        "is_short_promise", "seller_is_experienced",
+    )
     # Text, filled with the mode and replaced by its weight of evidence.
-    categorical: tuple[str, ...] = _names("customer_state main_category main_payment_type seller_state")
+    categorical: tuple[str, ...] = ("customer_state", "seller_state", "main_category", "main_payment_type")
+    # Flags and bins that nominal oversampling copies instead of blending.
+    nominal: tuple[str, ...] = (
+        "is_weekend", "is_off_hours", "high_risk_day", "is_peak_season", "is_festivo", "is_short_promise",
+        "same_state", "complex_route", "is_long_distance", "has_oversized_item", "is_heavy", "carrito_complejo",
+        "tiene_varios_vendedores", "is_boleto", "is_high_installments", "high_freight_flag", "seller_is_experienced",
+        "bin_hora", "approval_bin", "logistic_complexity", "freight_category",
+    )
     # Numbers that never enter a model: keys, a helper column, and whatever is known only after delivery.
-    withheld: tuple[str, ...] = _names(f"""
-        order_id customer_id main_seller_id customer_zip_code_prefix seller_zip_code_prefix approval_hours_raw
-        {LABEL} delay_days real_delivery_days estimation_error_days review_score
-    """)
+    withheld: tuple[str, ...] = (
+        "order_id", "customer_id", "main_seller_id", "customer_zip_code_prefix", "seller_zip_code_prefix",
+        "approval_hours_raw", "delay_days", "real_delivery_days", "estimation_error_days", "review_score", LABEL,
+    )
 
     def candidates(self, frame: DataFrame) -> list[str]:
         """The columns that a model may use, in the frame's order."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR, LABEL, SEED, SplitCalendar
 from duecast.functions.expressions import double_array, literal
@@ -16,6 +16,7 @@ from duecast.operators.sampling import sample_condition
 from duecast.orders.outcomes import with_split
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.roles import ROLES, ColumnRoles
+from duecast.sources.storage import materialize
 
 ON_TIME_PER_LATE = 3
 
@@ -65,6 +66,18 @@ class ModelSplits:
     rows: DataFrame
     preparation: Preparation
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, preparation: Preparation) -> ModelSplits:
+        """Opens stored rows, which may be partitioned by split."""
+        types = {"order_id": "bigint", "split": "string", LABEL: "int", "in_balanced_train": "boolean"}
+        types |= dict.fromkeys(preparation.candidates, "double")
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        return cls(spark.read.schema(schema).parquet(path).selectExpr(*types), preparation)
+
+    def stored(self) -> ModelSplits:
+        """The same splits, computed once into scratch storage for jobs that make several passes."""
+        return ModelSplits(materialize(self.rows, "splits"), self.preparation)
+
 
 def build_splits(
     master: DataFrame, calendar: SplitCalendar = CALENDAR, roles: ColumnRoles = ROLES, seed: int = SEED

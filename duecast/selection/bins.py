@@ -55,15 +55,16 @@ class FeatureBins:
         iv = _sum_over_bins(f"({late} - {on_time}) * ln({late} / {on_time})")
         return project(self._base_counts, "feature", iv=f"if(n_bins < 1, 0D, {iv})")
 
-    def stability(self, later: DataFrame) -> DataFrame:
-        """Per ``feature``, its ``n_values`` in ``later`` and the ``psi`` between them and the base rows."""
-        return self._psi(self._base_counts.join(self._histograms(later), "column_no", "left"))
+    def stability(self, later: DataFrame, min_base_values: int = MIN_BASE_VALUES) -> DataFrame:
+        """Per ``feature``, its ``n_values`` in ``later`` and their ``psi`` against the base; 0 if the base has too few."""
+        return self._psi(self._base_counts.join(self._histograms(later), "column_no", "left"), min_base_values)
 
     def stability_by(self, later: DataFrame, period: str) -> DataFrame:
         """``stability`` for each value of the ``period`` column, all in one scan."""
-        return self._psi(self._histograms(later, period).join(F.broadcast(self._base_counts), "column_no"), period)
+        counts = self._histograms(later, period).join(F.broadcast(self._base_counts), "column_no")
+        return self._psi(counts, MIN_BASE_VALUES, period)
 
-    def _psi(self, counts: DataFrame, *period: str) -> DataFrame:
+    def _psi(self, counts: DataFrame, min_base_values: int, *period: str) -> DataFrame:
         before = f"if(base[bin] > 0, base[bin] / n_base, {literal(EMPTY_BIN_SHARE)})"
         after = f"coalesce(try_element_at(later, bin) / n_later, {literal(EMPTY_BIN_SHARE)})"
         psi = _sum_over_bins(f"({before} - {after}) * ln({before} / {after})")
@@ -72,7 +73,7 @@ class FeatureBins:
             "feature",
             *period,
             n_values="coalesce(n_later, 0)",
-            psi=f"if(n_bins < 2 OR n_base < {MIN_BASE_VALUES}, 0D, {psi})",
+            psi=f"if(n_bins < 2 OR n_base < {min_base_values}, 0D, {psi})",
         )
 
     def _binned_counts(self, frame: DataFrame, *period: str) -> DataFrame:

@@ -1,0 +1,37 @@
+"""What every modelling query starts from when it is given nothing but the raw tables."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from duecast.features.master import MasterTable, modelling_master
+from duecast.models.data import ModelData
+from duecast.operators.concurrency import concurrently
+from duecast.preparation.splits import ModelSplits, build_splits
+from duecast.selection.statistical import StatisticalSelection, select_statistically
+from duecast.sources.tables import Tables
+
+
+@dataclass(frozen=True)
+class Groundwork:
+    """The master table and the prepared splits, both in scratch storage, and the features worth keeping."""
+
+    master: MasterTable
+    splits: ModelSplits
+    selection: StatisticalSelection
+
+    @classmethod
+    def lay(cls, spark: SparkSession, data_dir: str) -> Groundwork:
+        """Builds the master table, then prepares the splits and selects the features side by side."""
+        master = modelling_master(Tables(spark, data_dir)).stored()
+        splits, selection = concurrently(
+            spark, lambda: build_splits(master.rows).stored(), lambda: select_statistically(master.rows)
+        )
+        return cls(master, splits, selection)
+
+    @property
+    def data(self) -> ModelData:
+        """The splits with the selected features."""
+        return ModelData.of(self.splits.rows, self.selection.kept)

@@ -8,13 +8,12 @@ from duecast.config import CALENDAR, PURCHASED
 from duecast.features.master import modelling_master
 from duecast.functions.dates import year_month
 from duecast.functions.expressions import literal
-from duecast.operators.concurrency import concurrently
 from duecast.operators.frames import derive
 from duecast.preparation.roles import ROLES
-from duecast.preparation.splits import build_splits
 from duecast.selection.bins import FeatureBins
 from duecast.selection.cascade import complete_selection
 from duecast.selection.correlation import Correlations
+from duecast.selection.groundwork import Groundwork
 from duecast.selection.rules import SELECTION
 from duecast.selection.statistical import base_rows, missing_rates, psi_report, select_statistically, validation_psi
 from duecast.sources.csv_files import write_report
@@ -72,9 +71,8 @@ def statistical_selection(spark: SparkSession, data_dir: str, output_dir: str |
 
 def selected_feature_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drift, information value and forest importance of the statistical survivors, and which are final."""
-    master = _stored_master(spark, data_dir)
-    first, splits = concurrently(spark, lambda: select_statistically(master), lambda: build_splits(master))
-    report = complete_selection(first, splits).feature_report(spark)
+    groundwork = Groundwork.lay(spark, data_dir)
+    report = complete_selection(groundwork.selection, groundwork.splits).feature_report(spark)
     return write_report(report, f"{output_folder(spark, output_dir)}/feature_report.csv")
 
 

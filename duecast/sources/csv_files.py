@@ -7,6 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from duecast.operators.concurrency import map_concurrently
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -39,3 +41,9 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
     """Publishes a short table (a row per feature, model or trial) as one CSV file and returns the stored rows."""
     write_csv(report.coalesce(1), path)
     return read_csv(report.sparkSession, path, report.schema)
+
+
+def write_reports(folder: str, /, **reports: DataFrame) -> None:
+    """Publishes each short table as ``NAME.csv``."""
+    spark = next(iter(reports.values())).sparkSession
+    map_concurrently(spark, lambda name: write_report(reports[name], f"{folder}/{name}.csv"), reports)
