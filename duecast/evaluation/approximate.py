@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from duecast.config import LABEL
 from duecast.evaluation.metrics import summarise_curve
-from duecast.functions.expressions import constant_array
-from duecast.operators.frames import aggregate, derive, with_position
+from duecast.functions.expressions import constant_array, position_in
+from duecast.operators.frames import aggregate, derive
 from duecast.sources.storage import materialize
 
 
@@ -26,7 +26,7 @@ def approximate_ranking_metrics(
     shares = constant_array(step / n_bins for step in range(1, n_bins))
     sketch = f"approx_percentile(score, {shares}, {accuracy})"
     edges = materialize(aggregate(scored.where(f"{LABEL} = 1"), group, edges=sketch), "score-edges")
-    placed = with_position(scored.join(edges, list(group), "left"), "passed", "score", "edges", n_bins - 1)
+    placed = derive(scored.join(edges, list(group), "left"), passed=position_in("edges", "score", n_bins - 1))
     binned = derive(placed, bin="2 * passed - if(get(edges, passed - 1) = score, 1, 0)")
     counts = aggregate(binned, [*group, "bin"], late=f"sum({LABEL})", on_time=f"sum(1 - {LABEL})")
 

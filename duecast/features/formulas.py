@@ -18,7 +18,6 @@ Formulas = dict[str, str]
 FRIDAY, SATURDAY = 4, 5
 MIN_TYPICAL_APPROVAL_HOURS = 0.1
 APPROVAL_HOURS = hours_between(PURCHASED, APPROVED)
-HISTORY_COLUMNS = ("seller_late_rate_hist", "seller_total_orders_hist", "seller_is_experienced")
 
 
 def calendar(rules: FeatureRules = RULES) -> Formulas:
@@ -119,6 +118,15 @@ def freight_category(comparison: str, rules: FeatureRules = RULES) -> str:
     return band("freight_ratio", comparison, [(rules.low_freight_ratio, 1), (rules.high_freight_ratio, 2)], otherwise=3)
 
 
+def seller_record(overall_late_rate: float | None, rules: FeatureRules = RULES) -> Formulas:
+    """The main seller's track record, from its ``past_orders`` and ``past_late``. A newcomer counts as average."""
+    return {
+        "seller_late_rate_hist": ratio("past_late", "past_orders", otherwise=overall_late_rate),
+        "seller_total_orders_hist": "past_orders",
+        "seller_is_experienced": is_experienced("past_orders", rules),
+    }
+
+
 def is_experienced(n_orders: str, rules: FeatureRules = RULES) -> str:
     """Flag for a seller with enough orders for its late rate to mean something."""
     return flag(f"{n_orders} > {rules.experienced_seller_orders}")

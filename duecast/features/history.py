@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duecast.config import DELIVERED, LABEL, PURCHASED
-from duecast.features.formulas import is_experienced
-from duecast.features.rules import RULES, FeatureRules
-from duecast.functions.expressions import ratio
-from duecast.operators.frames import derive
+from duecast.operators.frames import rewrite
 from duecast.operators.running import running_sums
 
 
@@ -21,14 +18,16 @@ def late_rate(closed: DataFrame) -> float | None:
     return closed.selectExpr(f"avg({LABEL})").collect()[0][0]
 
 
-def with_purchase_history(closed: DataFrame, prior: float | None, rules: FeatureRules = RULES) -> DataFrame:
-    """Appends the main seller's record over all orders placed earlier, including those still under way then."""
-    summed = running_sums(closed, ["main_seller_id"], [PURCHASED, "order_id"], {"_orders": "1", "_late": LABEL})
-    return _with_record(summed, "_orders - 1", f"_late - {LABEL}", prior, rules)
+def with_purchase_history(closed: DataFrame) -> DataFrame:
+    """Appends ``past_orders`` and ``past_late``: the main seller's earlier orders, even those still under way then."""
+    sums = {"past_orders": "1", "past_late": LABEL}
+    summed = running_sums(closed, ["main_seller_id"], [PURCHASED, "order_id"], sums)
+    # Orders without a seller have nothing in common, so they give each other no history.
+    return rewrite(summed, **{name: f"if(main_seller_id IS NULL, 0L, {name} - {own})" for name, own in sums.items()})
 
 
-def with_delivery_history(closed: DataFrame, prior: float | None, rules: FeatureRules = RULES) -> DataFrame:
-    """Appends the main seller's record over orders delivered before this one was placed: only what was known."""
+def with_delivery_history(closed: DataFrame) -> DataFrame:
+    """Appends ``past_orders`` and ``past_late`` as they were known: orders delivered before this one was placed."""
     # Each order is two events on the timeline. At the same moment a purchase sorts before a delivery.
     events = closed.where("main_seller_id IS NOT NULL").selectExpr(
         "order_id",
@@ -36,18 +35,7 @@ def with_delivery_history(closed: DataFrame, prior: float | None, rules: Feature
         f"inline(array(struct({PURCHASED} AS moment, 0 AS delivered, 0 AS late),"
         f" struct({DELIVERED} AS moment, 1 AS delivered, {LABEL} AS late)))",
     )
-    sums = {"_orders": "delivered", "_late": "late"}
+    sums = {"past_orders": "delivered", "past_late": "late"}
     summed = running_sums(events, ["main_seller_id"], ["moment", "delivered", "order_id"], sums)
     at_purchase = summed.where("delivered = 0").select("order_id", *sums)
-    return _with_record(closed.join(at_purchase, "order_id", "left"), "_orders", "_late", prior, rules)
-
-
-def _with_record(summed: DataFrame, n_orders: str, n_late: str, prior: float | None, rules: FeatureRules) -> DataFrame:
-    # Orders without a seller have nothing in common, so they give each other no history.
-    n_orders = f"if(main_seller_id IS NULL, 0L, {n_orders})"
-    return derive(
-        summed,
-        seller_late_rate_hist=ratio(n_late, n_orders, otherwise=prior),
-        seller_total_orders_hist=n_orders,
-        seller_is_experienced=is_experienced(n_orders, rules),
-    ).drop("_orders", "_late")
+    return closed.join(at_purchase, "order_id", "left").fillna(0, list(sums))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from duecast.config import LABEL
+from duecast.config import APPROVED, DELIVERED, LABEL, PROMISED, SHIPPED
 from duecast.features import formulas
 from duecast.features.history import with_delivery_history, with_purchase_history
 from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.expressions import literal, percent
+from duecast.operators.concurrency import concurrently
 from duecast.operators.frames import aggregate, derive, project
 from duecast.operators.quantiles import exact_median
 from duecast.orders.outcomes import close_orders
@@ -18,6 +20,13 @@ from duecast.orders.views import order_table
 from duecast.sources.storage import materialize
 from duecast.sources.tables import Tables
 
+# Columns that merely describe an order, and those that are of no use once the features are derived.
+_DESCRIPTIVE = (
+    "customer_id", "order_status", SHIPPED, DELIVERED, "customer_zip_code_prefix", "customer_city",
+    "seller_zip_code_prefix", "review_score", "delay_days",
+)
+_INTERMEDIATE = (APPROVED, PROMISED, "main_seller_id", "approval_hours_raw")
+
 
 @dataclass(frozen=True)
 class Baselines:
@@ -70,32 +79,41 @@ class MasterTable:
 
 
 def build_master(
-    orders: DataFrame,
+    closed: DataFrame,
     rules: FeatureRules = RULES,
     baselines: Baselines | None = None,
     known_outcomes_only: bool = False,
 ) -> MasterTable:
-    """Derives the master table from an order table, whether joined from raw tables or extracted from a database.
+    """Derives the master table from the closed orders of an order table, joined from raw tables or extracted.
 
     The joined orders are stored once; the baselines then cost a few narrow scans and the features one shuffle.
     ``known_outcomes_only`` limits seller history to orders that had been delivered at purchase time.
     """
-    closed = materialize(close_orders(orders), "closed-orders")
-    baselines = baselines or Baselines.fit(closed, rules)
+    closed = materialize(closed, "closed-orders")
     with_history = with_delivery_history if known_outcomes_only else with_purchase_history
+    fitted, with_record = concurrently(
+        closed.sparkSession, lambda: baselines or Baselines.fit(closed, rules), lambda: with_history(closed)
+    )
     rows = project(
-        with_history(closed, baselines.late_rate, rules),
+        with_record,
         *closed.columns,
-        **order_formulas(baselines.median_approval_hours, rules),
-        **{name: name for name in formulas.HISTORY_COLUMNS},
-        **formulas.risk(formulas.risk_points(rules.risk_weights), baselines.max_risk_points),
+        **order_formulas(fitted.median_approval_hours, rules),
+        **formulas.seller_record(fitted.late_rate, rules),
+        **formulas.risk(formulas.risk_points(rules.risk_weights), fitted.max_risk_points),
     )
-    return MasterTable(rows, baselines)
+    return MasterTable(rows, fitted)
+
+
+def modelling_inputs(tables: Tables, also: Collection[str] = ()) -> DataFrame:
+    """Closed orders with just the columns that features derive from, and any others that are ``also`` wanted."""
+    closed = close_orders(order_table(tables, with_reviews="review_score" in also))
+    return closed.drop(*(name for name in _DESCRIPTIVE if name not in also))
 
 
-def modelling_master(tables: Tables) -> MasterTable:
-    """The master table without the review score, which no statistic or model uses."""
-    return build_master(order_table(tables, with_reviews=False))
+def modelling_master(tables: Tables, also: Collection[str] = ()) -> MasterTable:
+    """The master table without the columns that no statistic or model uses, which spares storing and shuffling them."""
+    master = build_master(modelling_inputs(tables, also))
+    return MasterTable(master.rows.drop(*(name for name in _INTERMEDIATE if name not in also)), master.baselines)
 
 
 def profile_master(master: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import APPROVED, DELIVERED, LABEL, PROMISED, PURCHASED
-from duecast.features import formulas, history
-from duecast.features.master import Baselines, build_master, median_approval_hours, order_formulas, profile_master
+from duecast.features import formulas, history, master
 from duecast.features.rules import RULES
+from duecast.operators.concurrency import concurrently
 from duecast.operators.frames import derive, project
 from duecast.orders import views
 from duecast.orders.outcomes import close_orders
@@ -23,7 +25,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def promise_approval_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days promised for each closed order, and its payment approval time relative to the median."""
     closed = pin(close_orders(Tables(spark, data_dir)["shop_orders"]).select("order_id", PURCHASED, APPROVED, PROMISED))
-    return project(closed, "order_id", **formulas.promise(), **formulas.approval(median_approval_hours(closed)))
+    return project(closed, "order_id", **formulas.promise(), **formulas.approval(master.median_approval_hours(closed)))
 
 
 def route_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,31 +55,30 @@ def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each closed order, its main seller's order count and late rate over all earlier purchases."""
-    orders = _seller_orders(Tables(spark, data_dir), PURCHASED)
-    with_history = history.with_purchase_history(orders, history.late_rate(orders))
-    return with_history.select("order_id", "main_seller_id", *formulas.HISTORY_COLUMNS)
+    return _seller_record(Tables(spark, data_dir), history.with_purchase_history, PURCHASED)
 
 
 def seller_history_known_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller history without hindsight: only orders already delivered at the time of purchase count."""
-    orders = _seller_orders(Tables(spark, data_dir), PURCHASED, DELIVERED)
-    with_history = history.with_delivery_history(orders, history.late_rate(orders))
-    return with_history.select("order_id", "main_seller_id", *formulas.HISTORY_COLUMNS)
+    return _seller_record(Tables(spark, data_dir), history.with_delivery_history, PURCHASED, DELIVERED)
 
 
 def risk_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based risk score of each closed order, from 0 to 10, and two interaction features."""
-    closed = materialize(close_orders(views.order_table(Tables(spark, data_dir), with_reviews=False)), "closed-orders")
-    baselines = Baselines.fit(closed)
+    closed = materialize(master.modelling_inputs(Tables(spark, data_dir)), "closed-orders")
+    baselines = master.Baselines.fit(closed)
     risk = formulas.risk(formulas.risk_points(RULES.risk_weights), baselines.max_risk_points)
-    return project(derive(closed, **order_formulas(baselines.median_approval_hours)), "order_id", **risk)
+    return project(derive(closed, **master.order_formulas(baselines.median_approval_hours)), "order_id", **risk)
 
 
 def master_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanity figures of the master table, to look at before anything is trained on it."""
-    return profile_master(build_master(views.order_table(Tables(spark, data_dir))).stored().rows)
+    closed = close_orders(views.order_table(Tables(spark, data_dir)))
+    return master.profile_master(master.build_master(closed).rows)
 
 
-def _seller_orders(tables: Tables, *dates: str) -> DataFrame:
+def _seller_record(tables: Tables, with_history: Callable[[DataFrame], DataFrame], *dates: str) -> DataFrame:
     closed = close_orders(tables["shop_orders"]).select("order_id", LABEL, *dates)
-    return pin(closed.join(views.main_sellers(tables["order_items"]), "order_id", "left"))
+    sold = pin(closed.join(views.main_sellers(tables["order_items"]), "order_id", "left"))
+    counted, overall = concurrently(tables.spark, lambda: with_history(sold), lambda: history.late_rate(sold))
+    return project(counted, "order_id", "main_seller_id", **formulas.seller_record(overall))

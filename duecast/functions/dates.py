@@ -15,14 +15,19 @@ def parse_moment(text: str) -> str:
 
 def hours_between(start: str, end: str) -> str:
     """Fractional hours, negative if ``end`` comes first."""
-    return f"timestampdiff(MICROSECOND, {start}, {end}) / {MICROS_PER_HOUR}D"
+    return f"{_micros_between(start, end)} / {MICROS_PER_HOUR}D"
 
 
 def days_between(start: str, end: str) -> str:
     """Whole days, rounded down: one hour early is -1 and one hour late is 0."""
-    return f"floor(timestampdiff(MICROSECOND, {start}, {end}) / {MICROS_PER_DAY}D)"
+    return f"floor({_micros_between(start, end)} / {MICROS_PER_DAY}D)"
 
 
 def year_month(moment: str) -> str:
     """The calendar month as ``yyyy-MM``."""
     return f"left(string(date({moment})), 7)"
+
+
+def _micros_between(start: str, end: str) -> str:
+    # timestampdiff would go through the session's zone, and move a time that daylight saving skips there.
+    return f"(({end} - {start}) div INTERVAL 1 MICROSECOND)"

@@ -85,6 +85,12 @@ def double_array(values: Iterable[str]) -> str:
     return f"array({elements})" if elements else "CAST(array() AS array<double>)"
 
 
+def position_in(sorted_array: str, value: str, max_size: int) -> str:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    steps = ", ".join(str(2**power) for power in reversed(range(max(max_size, 1).bit_length())))
+    return f"aggregate(array({steps}), 0, (at, step) -> if(get({sorted_array}, at + step - 1) <= {value}, at + step, at))"
+
+
 def constant_array(values: Iterable[float]) -> str:
     """Many doubles as one ``array<double>`` constant. It is a single node to plan, however long it is."""
     return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"

@@ -41,19 +41,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def numbered_values(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """Numeric columns as ``(column_no, value)`` rows, so that one aggregation serves any number of them."""
-    return frame.selectExpr(*kept, f"posexplode({double_array(columns)}) AS (column_no, value)")
-
-
-def with_position(frame: DataFrame, name: str, value: str, sorted_array: str, max_size: int) -> DataFrame:
-    """Appends how many elements of a sorted array column are at most ``value``.
-
-    The binary search is unrolled into one projection per step, which keeps it in generated code.
-    """
-    frame = derive(frame, **{name: "0"})
-    for power in reversed(range(max_size.bit_length())):
-        step = 2**power
-        frame = rewrite(frame, **{name: f"{name} + if(get({sorted_array}, {name} + {step - 1}) <= {value}, {step}, 0)"})
-    return frame
+    # With the array built first, the rest of the plan is narrow enough for whole-stage code.
+    arrays = project(frame, *kept, _values=double_array(columns))
+    return arrays.selectExpr(*kept, "posexplode_outer(_values) AS (column_no, value)")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

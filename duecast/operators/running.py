@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from duecast.operators.frames import aggregate, derive, project, with_position
+from duecast.functions.expressions import position_in
+from duecast.operators.frames import aggregate, derive, project
 
-MAX_SLICES = 4096
+MAX_SLICES = 65_536
 MIN_SLICE_ROWS = 2048
+MAX_SLICE_ROWS = 1_000_000
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
 
 
@@ -107,11 +110,13 @@ def _with_balanced_slice(frame: DataFrame, keys: Sequence[str], min_slice_rows:
     """
     fields = ", ".join(f"{key} AS k{position}" for position, key in enumerate(keys))
     keyed = derive(frame, _key=f"struct({fields})")
-    slice_rows = max(min_slice_rows, frame.count() // MAX_SLICES)
+    n_rows, n_partitions = frame.count(), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = min(max(SLICES_PER_PARTITION * n_partitions, n_rows // MAX_SLICE_ROWS), MAX_SLICES)
+    slice_rows = max(min_slice_rows, n_rows // n_slices)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = keyed.select("_key").sample(stride / slice_rows, seed=0)
     thinned = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {stride} = 0)"
     cuts = aggregate(sample, [], cuts=f"slice({thinned}, 1, {MAX_SLICES - 1})")
     n_cuts, as_json = cuts.selectExpr("size(cuts)", "to_json(cuts)").collect()[0]
     keyed = keyed.withColumn("_cuts", F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema[0].dataType))))
-    return with_position(keyed, "_slice", "_key", "_cuts", max(n_cuts, 1)).drop("_key", "_cuts")
+    return derive(keyed, _slice=position_in("_cuts", "_key", n_cuts)).drop("_key", "_cuts")

@@ -29,9 +29,11 @@ def close_orders(orders: DataFrame) -> DataFrame:
     """Keeps the delivered orders with usable dates and appends ``is_late_delivery`` and ``delay_days``.
 
     The promise is a moment, not a day: an order that arrives an hour after it is late, with a delay of 0 days.
-    Dates may be text or times, and ``orders`` may be a stream.
+    Dates may be text or times, a table without a status counts as delivered, and ``orders`` may be a stream.
     """
-    closed = parse_dates(orders).where(" AND ".join(CLOSING_RULES.values()))
+    has_status = "order_status" in orders.columns
+    rules = [rule for reason, rule in CLOSING_RULES.items() if has_status or reason != "not_delivered"]
+    closed = parse_dates(orders).where(" AND ".join(rules))
     return derive(closed, **{LABEL: flag(f"{DELIVERED} > {PROMISED}")}, delay_days=days_between(PROMISED, DELIVERED))
 
 

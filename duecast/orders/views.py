@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from duecast.config import APPROVED, DELIVERED, PROMISED, PURCHASED, SHIPPED
 from duecast.functions.dates import parse_moment
-from duecast.functions.expressions import nan_as_null
+from duecast.functions.expressions import half_even, nan_as_null
 from duecast.operators.frames import aggregate, project, rewrite
 from duecast.sources.tables import Tables
 
@@ -67,8 +67,8 @@ def item_totals(items: DataFrame, products: DataFrame, category_names: DataFrame
         lines,
         ["order_id"],
         total_items="count(*)",
-        total_price="round(sum(price), 2)",
-        total_freight="round(sum(freight_value), 2)",
+        total_price=half_even("sum(price)", 2),
+        total_freight=half_even("sum(freight_value)", 2),
         total_weight_g="sum(product_weight_g)",
         avg_weight_g="avg(product_weight_g)",
         **{f"avg_{side}": f"avg(product_{side})" for side in _SIDES},
@@ -89,7 +89,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return aggregate(
         payments.distinct(),
         ["order_id"],
-        total_payment=f"round(sum({nan_as_null('payment_value')}), 2)",
+        total_payment=half_even(f"sum({nan_as_null('payment_value')})", 2),
         max_installments="bigint(max(payment_installments))",
         payment_methods="count(DISTINCT payment_type)",
         main_payment_type=_of_dearest("payment_type", "payment_value", "payment_sequential"),
@@ -132,12 +132,10 @@ def order_table(tables: Tables, with_reviews: bool = True) -> DataFrame:
     """
     items = item_totals(tables["order_items"], tables["products"], tables["category_names"])
     payments = payment_totals(tables["order_payments"])
-    orders = (
-        with_customer(parse_dates(tables["shop_orders"]), tables["shop_customers"])
-        .join(with_seller(items, tables["sellers"]), "order_id", "left")
-        .join(payments, "order_id", "left")
-    )
+    orders = with_customer(parse_dates(tables["shop_orders"]), tables["shop_customers"])
+    orders = orders.join(items, "order_id", "left").join(payments, "order_id", "left")
     if with_reviews:
         orders = orders.join(review_scores(tables["order_reviews"]), "order_id", "left")
     base = [name for name in BASE_COLUMNS if with_reviews or name != "review_score"]
-    return orders.selectExpr(*base, *items.columns[1:], *payments.columns[1:])
+    # Sellers come last, so that all joins on the order share one partitioning.
+    return with_seller(orders, tables["sellers"]).selectExpr(*base, *items.columns[1:], *payments.columns[1:])

@@ -109,8 +109,8 @@ def full_retrain_run(
 
 def _with_master(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
     workspace = Workspace(spark, output_folder(spark, output_dir))
-    # No model uses the review score, so it is only worth joining into a master table that is kept.
-    data_stages.run_master(workspace, data_dir, with_reviews=output_dir is not None)
+    run = data_stages.run_master if output_dir else data_stages.run_lean_master
+    run(workspace, data_dir)
     return workspace
 
 

@@ -16,7 +16,6 @@ from duecast.operators.sampling import sample_condition
 from duecast.orders.outcomes import with_split
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.roles import ROLES, ColumnRoles
-from duecast.sources.storage import materialize
 
 ON_TIME_PER_LATE = 3
 
@@ -74,10 +73,6 @@ class ModelSplits:
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
         return cls(spark.read.schema(schema).parquet(path).selectExpr(*types), preparation)
 
-    def stored(self) -> ModelSplits:
-        """The same splits, computed once into scratch storage for jobs that make several passes."""
-        return ModelSplits(materialize(self.rows, "splits"), self.preparation)
-
 
 def build_splits(
     master: DataFrame, calendar: SplitCalendar = CALENDAR, roles: ColumnRoles = ROLES, seed: int = SEED

@@ -132,7 +132,7 @@ def training_features(
         "unique_products": "unique_sellers",
         **dict.fromkeys(("avg_length_cm", "avg_height_cm", "avg_width_cm", "max_height_cm", "max_width_cm"), side),
         "max_length_cm": "max_dimension_cm",
-        **dict.fromkeys(("semana_del_mes", "is_festivo", *formulas.HISTORY_COLUMNS), "double(NULL)"),
+        **dict.fromkeys(("semana_del_mes", "is_festivo", *formulas.seller_record(None)), "double(NULL)"),
     }
     approval = formulas.approval(median_approval_hours, rules) | {"approval_hours_raw": "time_to_approve_hours"}
     risk = formulas.risk(formulas.risk_points(rules.risk_weights), max_risk_points)

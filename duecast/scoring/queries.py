@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.config import CALENDAR
-from duecast.features.master import build_master
+from duecast.config import CALENDAR, PROMISED
+from duecast.features.master import modelling_master
 from duecast.models import shapley
 from duecast.operators.frames import project
-from duecast.orders.views import order_table
 from duecast.scoring import decisions, form
 from duecast.scoring.live_check import check_uncensored
 from duecast.scoring.saved import SavedModel, load_saved_model, load_saved_models, score_with_each
@@ -76,5 +75,4 @@ def shapley_importance(
 
 
 def _master_for(tables: Tables, *models: SavedModel) -> DataFrame:
-    with_reviews = any("review_score" in model.features for model in models)
-    return build_master(order_table(tables, with_reviews)).rows
+    return modelling_master(tables, also={PROMISED, *(name for model in models for name in model.features)}).rows

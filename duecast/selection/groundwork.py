@@ -16,7 +16,7 @@ from duecast.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Groundwork:
-    """The master table and the prepared splits, both in scratch storage, and the features worth keeping."""
+    """The master table in scratch storage, the prepared splits as a view of it, and the features worth keeping."""
 
     master: MasterTable
     splits: ModelSplits
@@ -27,7 +27,7 @@ class Groundwork:
         """Builds the master table, then prepares the splits and selects the features side by side."""
         master = modelling_master(Tables(spark, data_dir)).stored()
         splits, selection = concurrently(
-            spark, lambda: build_splits(master.rows).stored(), lambda: select_statistically(master.rows)
+            spark, lambda: build_splits(master.rows), lambda: select_statistically(master.rows)
         )
         return cls(master, splits, selection)
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings the jobs are tuned for. Any other session works too."""
+"""Spark settings that the jobs are tuned for. None of them changes a result."""
 
 from __future__ import annotations
 
@@ -6,13 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Applied to any session that opens the tables, unless its owner has chosen other values.
+QUERY_SETTINGS = {
     # Lookups by seller, product or customer can meet one very frequent key; adaptive execution splits it.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96MB",
+    # Whole-stage code for a wide table is one huge method, which the JVM optimises late or never. Above this
+    # many columns, operators are generated one by one in small methods, which is several times faster.
+    "spark.sql.codegen.maxFields": "20",
+}
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -20,5 +27,15 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Starts or joins a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("duecast").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("duecast").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> list[str]:
+    """Applies those of the settings that the session leaves open, and returns their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.session import set_defaults
 from duecast.sources.schemas import SCHEMAS
+from duecast.sources.storage import footprint
 
 
 @dataclass(frozen=True)
@@ -16,6 +19,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark)
+
     def path(self, name: str) -> str:
         """Where the table is stored."""
         return f"{self.folder}/{name}.parquet"
@@ -23,6 +29,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def footprints(self, names: Iterable[str]) -> dict[str, list[int]]:
+        """Figures that change when one of these tables is replaced or appended to."""
+        return {self.path(name): footprint(self.spark, self.path(name)) for name in names}
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up each of its files once."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

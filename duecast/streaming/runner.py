@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from duecast.session import set_defaults
 from duecast.streaming.upserts import UpsertTable
 
 # No record is ever too late, so state is never evicted. RocksDB keeps it on disk and checkpoints only its changes.
@@ -40,8 +40,13 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _unless_configured(self.updates.sparkSession, STATE_SETTINGS):
+        # A stream keeps a copy of the settings it starts with, so the session's other streams need not get these.
+        borrowed = set_defaults(self.updates.sparkSession, STATE_SETTINGS)
+        try:
             return writer.start()
+        finally:
+            for name in borrowed:
+                self.updates.sparkSession.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Processes everything that has arrived and returns the table."""
@@ -51,16 +56,3 @@ class StreamJob:
         finally:
             query.stop()
         return self.table.read()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Applies the settings that the session leaves open. A stream keeps a copy of those it starts with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
