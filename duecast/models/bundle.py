@@ -10,15 +10,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.config import HELD_OUT_SPLITS, LABEL
 from duecast.evaluation.champion import Champion
 from duecast.features.master import Baselines
 from duecast.functions.expressions import literal
 from duecast.models.fitted import Lineup
+from duecast.models.measuring import aucs_by
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import project
+from duecast.operators.frames import aggregate, project, small_frame
 from duecast.preparation.fitted import Preparation
-from duecast.preparation.splits import assemble
-from duecast.sources.storage import read_document, write_document
+from duecast.preparation.splits import assemble, split_rows
+from duecast.sources.storage import pin, read_document, write_document
 
 AUC_TOLERANCE = 0.001
 
@@ -94,3 +96,23 @@ class Bundle:
             settings=summary["settings"],
             trained_on=date.fromisoformat(summary["trained_on"]),
         )
+
+
+def compare_reloaded(bundle: Bundle, master: DataFrame, original_scores: DataFrame) -> DataFrame:
+    """Per held-out split, a loaded bundle's AUC and largest change in probability when it rescores raw master rows."""
+    rescored = bundle.score(split_rows(master).where("split != 'train'"), "order_id")
+    joined = original_scores.where("split != 'train'").join(rescored, "order_id")
+    both = pin(joined.selectExpr("split", LABEL, "abs(probability - score) AS change", "probability AS score"))
+    reloaded, changes = concurrently(
+        master.sparkSession,
+        lambda: aucs_by(both, "split"),
+        aggregate(both, ["split"], n_orders="count(*)", max_difference="max(change)").collect,
+    )
+    bundle.verify(reloaded)
+    by_split = dict.fromkeys(HELD_OUT_SPLITS, (0, None)) | {split: figures for split, *figures in changes}
+    rows = [
+        (split, n, bundle.champion.threshold, bundle.metrics.get(split, {}).get("auc"), reloaded.get(split), change)
+        for split, (n, change) in by_split.items()
+    ]
+    schema = "split string, n_orders bigint, threshold double, stored_auc double, reloaded_auc double"
+    return small_frame(master.sparkSession, rows, f"{schema}, max_difference double")

@@ -50,6 +50,11 @@ class MllibModel(Model):
         classified = self.inner.transform(rows.withColumn("_vector", array_to_vector("features")))
         return classified.withColumn(column, vector_to_array("_classes")[1]).drop("_vector", "_classes")
 
+    @property
+    def is_boosted(self) -> bool:
+        """Whether the model is a sum of trees in log-odds."""
+        return isinstance(self.inner, GBTClassificationModel)
+
     def importances(self) -> dict[str, float]:
         """Per feature, its absolute coefficient or its share of the trees' impurity decrease."""
         is_linear = isinstance(self.inner, LogisticRegressionModel)
@@ -58,7 +63,7 @@ class MllibModel(Model):
 
     def boosted_trees(self, spark: SparkSession) -> TreeEnsemble:
         """A boosted model's nodes, read from its saved form, so that it can be cut short or explained."""
-        if not isinstance(self.inner, GBTClassificationModel):
+        if not self.is_boosted:
             raise TypeError(f"{type(self.inner).__name__} is not a sum of trees in log-odds")
         path = scratch_path(spark, "trees")
         self.inner.save(path)

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.config import HELD_OUT_SPLITS, LABEL
+from duecast.config import LABEL
 from duecast.evaluation.champion import ChampionRule
-from duecast.models import shapley, stopping, validation
-from duecast.models.bundle import Bundle
+from duecast.models import stopping, validation
+from duecast.models.bundle import Bundle, compare_reloaded
 from duecast.models.contest import Contest
 from duecast.models.fitted import Lineup
 from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting, Learner, Logistic
-from duecast.models.measuring import aucs_by
-from duecast.operators.frames import aggregate, project, small_frame
-from duecast.preparation.splits import split_rows
+from duecast.operators.frames import small_frame
+from duecast.scoring.decisions import assess_with_bundle, publish_decisions
 from duecast.selection.groundwork import Groundwork
 from duecast.selection.statistical import ranked_importances
 from duecast.sources.csv_files import write_report
-from duecast.sources.storage import output_folder, pin, write_table
+from duecast.sources.storage import output_folder
+from duecast.sources.tables import Tables
 
 MAX_ROUNDS = 1000
 BASELINE_VERSION = "1.0.0"
@@ -74,49 +74,29 @@ def champion_importance_report(spark: SparkSession, data_dir: str, output_dir: s
     return write_report(small_frame(spark, rows, schema), f"{output_folder(spark, output_dir)}/importance.csv")
 
 
-def boosted_shapley_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Boosting = STANDARD_LEARNERS["boost_leaf"]
-) -> DataFrame:
-    """What drives a freshly boosted model on validation. Writes each order's Shapley ``contributions``."""
-    data = Groundwork.lay(spark, data_dir).data
-    trees = learner.fit(data.balanced_train()).boosted_trees(spark)
-    explained = shapley.contributions(trees, data.split("val").select("order_id", "features"))
-    return shapley.global_importance(trees, write_table(explained, f"{output_folder(spark, output_dir)}/contributions"))
-
-
 def model_reload_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes the logistic baseline as ``bundle``, then shows that the stored copy alone gives the same scores."""
-    groundwork = Groundwork.lay(spark, data_dir)
-    data, path = groundwork.data, f"{output_folder(spark, output_dir)}/bundle"
-    lineup = Lineup({"logreg": STANDARD_LEARNERS["logreg"].fit(data.balanced_train())}, votes={})
-    before = pin(lineup.score(data.rows))
-    contest = Contest.judge(before, ChampionRule(candidates=("logreg",)))
-    Bundle(
-        BASELINE_VERSION,
-        contest.champion,
-        data.features,
-        groundwork.master.baselines,
-        groundwork.splits.preparation,
-        lineup,
-        contest.metrics,
-    ).save(spark, path)
-
-    bundle = Bundle.load(spark, path)
-    after = bundle.score(split_rows(groundwork.master.rows).where("split != 'train'"), "order_id")
-    both = pin(project(before.join(after, "order_id"), "split", LABEL, "probability", earlier="score"))
-    reloaded = aucs_by(both.withColumnRenamed("probability", "score"), "split")
-    bundle.verify(reloaded)
-    changes = aggregate(both, ["split"], n_orders="count(*)", max_difference="max(abs(probability - earlier))")
-    by_split = dict.fromkeys(HELD_OUT_SPLITS, (0, None)) | {split: figures for split, *figures in changes.collect()}
-    rows = [
-        (split, n, bundle.champion.threshold, bundle.metrics.get(split, {}).get("auc"), reloaded.get(split), change)
-        for split, (n, change) in by_split.items()
-    ]
-    schema = "split string, n_orders bigint, threshold double, stored_auc double, reloaded_auc double"
-    return small_frame(spark, rows, f"{schema}, max_difference double")
+    groundwork, path = Groundwork.lay(spark, data_dir), f"{output_folder(spark, output_dir)}/bundle"
+    trained = _baseline_bundle(groundwork)
+    trained.save(spark, path)
+    return compare_reloaded(Bundle.load(spark, path), groundwork.master.rows, trained.lineup.score(groundwork.data.rows))
+
+
+def fresh_model_quote_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decides on the valid quotes with a newly trained baseline, through the formulas and transforms of training."""
+    bundle, quotes = _baseline_bundle(Groundwork.lay(spark, data_dir)), Tables(spark, data_dir)["quote_requests"]
+    assessed = assess_with_bundle(quotes, bundle)
+    return publish_decisions(quotes, assessed, bundle.champion.threshold, output_folder(spark, output_dir))
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     data = Groundwork.lay(spark, data_dir).data
     scored = learner.fit(data.balanced_train()).score(data.rows, "probability")
     return scored.select("order_id", "split", LABEL, "probability")
+
+
+def _baseline_bundle(groundwork: Groundwork) -> Bundle:
+    data, baselines, preparation = groundwork.data, groundwork.master.baselines, groundwork.splits.preparation
+    lineup = Lineup({"logreg": STANDARD_LEARNERS["logreg"].fit(data.balanced_train())}, votes={})
+    contest = Contest.judge(lineup.score(data.rows), ChampionRule(candidates=("logreg",)))
+    return Bundle(BASELINE_VERSION, contest.champion, data.features, baselines, preparation, lineup, contest.metrics)

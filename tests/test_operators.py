@@ -8,9 +8,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from duecast.operators.cells import Tiling
 from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import derive, project, small_frame, stack
-from duecast.operators.neighbours import nearest_neighbours
+from duecast.operators.neighbours import NEARLY_EXACT, nearest_neighbours
 from duecast.operators.quantiles import SortedColumns
 from duecast.operators.running import running_sums, with_trailing_mean
 from duecast.operators.sampling import sample_condition, with_shuffled_position
@@ -97,8 +98,10 @@ def test_a_sample_cannot_exceed_the_rows(spark):
         sample_condition(spark.range(10), "id", 11, "test", 1)
 
 
-@pytest.mark.parametrize(("n_points", "tile_rows"), [(1, 64), (4, 64), (1500, 64), (1500, 8192)])
-def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, n_points, tile_rows):
+@pytest.mark.parametrize(
+    ("n_points", "tiling"), [(1, Tiling()), (4, Tiling()), (1500, Tiling()), (1500, Tiling(64, max_branching=4))]
+)
+def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, n_points, tiling):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(n_points, 6))
     vectors[::3] = 0.25
@@ -107,12 +110,22 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, n_points, ti
     distances = brute_force.distance_matrix(vectors)
     expected = brute_force.nearest(distances, 5)
 
-    found = nearest_neighbours(points_of(spark, vectors), 5, tile_rows).toArrow().to_pandas()
+    found = nearest_neighbours(points_of(spark, vectors), 5, tiling=tiling).toArrow().to_pandas()
     found = found.sort_values(["point_id", "neighbour_no"])
     assert found.neighbour_id.tolist() == expected.ravel().tolist()
     np.testing.assert_allclose(found.distance, np.take_along_axis(distances, expected, axis=1).ravel(), atol=1e-12)
 
 
+def test_half_the_reach_finds_nearly_all_neighbours_whatever_the_layout(spark, groundwork):
+    vectors, _ = brute_force.matrix(groundwork.data.split("train"), "order_id")
+    expected = brute_force.nearest(brute_force.distance_matrix(vectors), 5)
+    points, tiling = points_of(spark, vectors), Tiling(256, max_branching=8)
+    found = nearest_neighbours(points, 5, NEARLY_EXACT, tiling).toArrow()
+    assert found.num_rows == expected.size
+    assert np.mean([row["neighbour_id"] in expected[row["point_id"]] for row in found.to_pylist()]) > 0.97
+    assert_same_table(found, nearest_neighbours(points.repartition(3), 5, NEARLY_EXACT, tiling))
+
+
 def test_no_points_have_no_neighbours(spark):
     assert nearest_neighbours(points_of(spark, np.empty((0, 3))), 5).count() == 0
 

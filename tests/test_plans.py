@@ -95,7 +95,7 @@ def test_a_restart_reuses_every_stage_and_returns_the_verified_scores(spark, med
 
 
 def test_every_stage_publishes_its_reports(retrained):
-    contest = {"bundle", "comparison.csv", "backtest.csv", "overfit_gaps.csv"}
+    contest = {"bundle", "comparison.csv", "backtest.csv", "overfit_gaps.csv", "shapley.csv"}
     tuning = {"resamplers.csv", "trials_logistic.csv", "trials_boosted.csv", "settings.csv", "importance.csv"}
     selection = {"psi.csv", "iv.csv", "steps.csv", "psi_recheck.csv", "final_features.csv", "features.json"}
     assert published(retrained, data_stages.SELECTED) == selection

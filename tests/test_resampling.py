@@ -10,6 +10,7 @@ import pytest
 from duecast.config import LABEL
 from duecast.models.data import TrainingSet
 from duecast.operators.frames import project
+from duecast.operators.neighbours import EXACT
 from duecast.preparation.splits import ClassCounts, undersampling_condition
 from duecast.resampling import queries, techniques
 from duecast.resampling.synthetic import synthesize
@@ -67,8 +68,8 @@ def test_whichever_class_is_smaller_is_repeated(spark, n_late, expected):
 def test_synthetic_orders_lie_between_near_neighbours_whatever_the_layout(toy_train, late):
     ids, vectors = late
     near = brute_force.nearest(brute_force.distance_matrix(vectors), 5)
-    made = synthesize(toy_train).toArrow()
-    assert_same_table(made, synthesize(replace(toy_train, rows=toy_train.rows.repartition(5))))
+    made = synthesize(toy_train, reach=EXACT).toArrow()
+    assert_same_table(made, synthesize(replace(toy_train, rows=toy_train.rows.repartition(5)), reach=EXACT))
     rows = made.to_pandas()
     assert sorted(rows.synthetic_no) == list(range(1, toy_train.counts.n_on_time - toy_train.counts.n_late + 1))
     assert rows.mix.between(0, 1, "left").all() and rows.base_id.nunique() > 0.8 * len(ids)
@@ -85,7 +86,7 @@ def test_nominal_features_count_as_mismatches_and_take_the_commonest_value(toy_t
     mismatches = (codes[:, None] != codes[None]).sum(axis=2)
     squared = brute_force.distance_matrix(numbers) ** 2 + mismatches * np.median(numbers.std(axis=0)) ** 2
     near = brute_force.nearest(np.sqrt(squared), 5)
-    for row in synthesize(toy_train, NOMINAL).collect():
+    for row in synthesize(toy_train, NOMINAL, reach=EXACT).collect():
         base, neighbour, made = ids.index(row.base_id), ids.index(row.neighbour_id), np.array(row.features)
         assert row.neighbour_ids == [ids[position] for position in near[base]] and neighbour in near[base]
         np.testing.assert_allclose(made[~is_nominal], numbers[base] + row.mix * (numbers[neighbour] - numbers[base]))
@@ -102,11 +103,21 @@ def test_a_late_majority_gets_no_synthetic_orders(toy_train):
     assert synthesize(flipped).count() == 0
 
 
-def test_editing_keeps_the_rows_whose_three_neighbours_agree(spark, odd, tmp_path):
-    judged = queries.smote_enn_resample(spark, odd.folder, str(tmp_path)).toArrow().to_pandas()
-    judged = judged.sort_values(["row_id", "row_kind"])
-    labels = judged[LABEL].to_numpy()
-    near = brute_force.nearest(brute_force.distance_matrix(np.stack(judged.features)), 3)
-    assert labels.mean() == 0.5 and set(judged[judged.row_kind == "original"].row_id) == set(train_labels(odd))
-    assert judged.is_kept.tolist() == (labels[near] == labels[:, None]).all(axis=1).tolist()
+def unanimous(rows) -> np.ndarray:
+    """Whether each row's three nearest others share its label."""
+    labels = rows[LABEL].to_numpy()
+    near = brute_force.nearest(brute_force.distance_matrix(np.stack(rows.features)), 3)
+    return (labels[near] == labels[:, None]).all(axis=1)
+
+
+def test_exact_editing_keeps_the_rows_whose_three_neighbours_agree(toy_train):
+    judged = techniques.judge_by_neighbours(techniques.smote(toy_train), reach=EXACT).toArrow().to_pandas()
+    assert judged.is_kept.tolist() == unanimous(judged).tolist()
+
+
+def test_editing_at_half_the_reach_is_nearly_exact_in_both_classes(spark, medium, tmp_path):
+    judged = queries.smote_enn_resample(spark, medium.folder, str(tmp_path)).toArrow().to_pandas()
+    assert set(judged[judged.row_kind == "original"].row_id) == set(train_labels(medium))
+    assert judged[LABEL].mean() == 0.5
+    assert (judged.is_kept == unanimous(judged)).groupby(judged[LABEL]).mean().min() > 0.98
     assert spark.read.parquet(f"{tmp_path}/resampled_train").count() == judged.is_kept.sum() < len(judged)
