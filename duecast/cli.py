@@ -58,9 +58,8 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the master table from a database's order views. The password is read from DUECAST_DB_PASSWORD."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(args.url, {name: value for name, value in login.items() if value})
-    data_stages.run_master_from_database(
-        Workspace(spark, args.workspace), database, OrderViews(*args.views), known_outcomes_only=args.known_outcomes_only
-    )
+    workspace, views = Workspace(spark, args.workspace), OrderViews(*args.views)
+    data_stages.run_master_from_database(workspace, database, views, known_outcomes_only=args.known_outcomes_only)
 
 
 def splits(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -46,7 +46,7 @@ class SplitCalendar:
         return f"{PURCHASED} <= {literal(last_day)}"
 
     def within(self, split: str) -> str:
-        """SQL condition: the order belongs to ``split``. Parquet and JDBC scans can push it down."""
+        """SQL condition: the order belongs to ``split``."""
         return f"{PURCHASED} >= {literal(getattr(self, split)[0])} AND {self.until_end_of(split)}"
 
     def split_name(self) -> str:

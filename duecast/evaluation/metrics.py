@@ -63,7 +63,7 @@ def ranking_metrics(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def summarise_curve(curve: DataFrame, group: Sequence[str]) -> DataFrame:
-    """``ranking_metrics`` of counts that already have ``caught``, ``false_alarms``, ``all_late`` and ``all_on_time``."""
+    """``ranking_metrics`` of counts that have ``caught``, ``false_alarms``, ``all_late`` and ``all_on_time``."""
     return project(aggregate(curve, group, **_CURVE_SUMS), *group, "n_orders", "n_late", **_RANKING)
 
 

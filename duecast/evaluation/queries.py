@@ -36,7 +36,8 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS of each model and split to about three decimals, without sorting the scores."""
-    return approximate.approximate_ranking_metrics(pin(scored_orders(spark, data_dir).drop("order_id")), MODEL_AND_SPLIT)
+    scored = pin(scored_orders(spark, data_dir).drop("order_id"))
+    return approximate.approximate_ranking_metrics(scored, MODEL_AND_SPLIT)
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def threshold_sweep(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     ).drop("cells", "n_late")
 
 
-def choose_thresholds(counts: DataFrame, group: Sequence[str], strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
+def choose_thresholds(
+    counts: DataFrame, group: Sequence[str], strategies: Sequence[Strategy] = STRATEGIES
+) -> DataFrame:
     """Per group and ``strategy``, the chosen ``threshold`` and the precision, recall and F1 it gives."""
     choices = ", ".join(
         f"max_by(struct({literal(strategy.name)} AS strategy, threshold, {', '.join(ALERT_RATES)}),"

@@ -88,7 +88,8 @@ def double_array(values: Iterable[str]) -> str:
 def position_in(sorted_array: str, value: str, max_size: int) -> str:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     steps = ", ".join(str(2**power) for power in reversed(range(max(max_size, 1).bit_length())))
-    return f"aggregate(array({steps}), 0, (at, step) -> if(get({sorted_array}, at + step - 1) <= {value}, at + step, at))"
+    advance = f"if(get({sorted_array}, at + step - 1) <= {value}, at + step, at)"
+    return f"aggregate(array({steps}), 0, (at, step) -> {advance})"
 
 
 def constant_array(values: Iterable[float]) -> str:

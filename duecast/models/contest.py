@@ -42,8 +42,9 @@ class Contest:
             raise ValueError("No champion can be chosen without both late and on-time validation orders")
         is_champion = f"model_name = {literal(champion.name)}"
         threshold = f"if({is_champion}, {literal(champion.threshold)}, {literal(rule.default_threshold)})"
-        report = derive(evaluation_report(derive(counts, threshold=threshold), MODEL_AND_SPLIT), is_champion=is_champion)
-        rows = sorted(report.select(*StructType.fromDDL(CONTEST_REPORT).names).collect(), key=lambda row: row[:2])
+        measured = evaluation_report(derive(counts, threshold=threshold), MODEL_AND_SPLIT)
+        report = derive(measured, is_champion=is_champion).select(*StructType.fromDDL(CONTEST_REPORT).names)
+        rows = sorted(report.collect(), key=lambda row: (row.model_name, row.split))
         published = ("n_orders", "n_late", *BACKTEST_METRICS)
         metrics = {row.split: {name: row[name] for name in published} for row in rows if row.is_champion}
         return cls(champion, metrics, small_frame(scored.sparkSession, rows, CONTEST_REPORT))

@@ -107,7 +107,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
     """Reads what ``Model.save`` wrote."""
     saved = read_document(spark, f"{path}/model.json")
     if saved["kind"] == "trees":
-        return TreeModel(TreeEnsemble.from_nodes(map(Node._make, saved["nodes"]), saved["features"], saved["intercept"]))
+        nodes = [Node(*fields) for fields in saved["nodes"]]
+        return TreeModel(TreeEnsemble.from_nodes(nodes, saved["features"], saved["intercept"]))
     return MllibModel(_MLLIB_CLASSES[saved["kind"]].load(f"{path}/mllib"), tuple(saved["features"]))
 
 

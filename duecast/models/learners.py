@@ -63,7 +63,7 @@ class Learner(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Learner):
-    """Minimises ``c`` times the summed log loss plus the ``l1`` norm, or half the squared ``l2`` norm, of the weights."""
+    """Minimises ``c`` times the summed log loss plus the coefficients' ``l1`` norm or half their squared ``l2``."""
 
     c: float = 1.0
     penalty: str = "l2"

@@ -12,8 +12,8 @@ from duecast.models.contest import Contest
 from duecast.models.fitted import Lineup
 from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting, Learner, Logistic
 from duecast.operators.frames import small_frame
+from duecast.plans.groundwork import Groundwork
 from duecast.scoring.decisions import assess_with_bundle, publish_decisions
-from duecast.selection.groundwork import Groundwork
 from duecast.selection.statistical import ranked_importances
 from duecast.sources.csv_files import write_report
 from duecast.sources.storage import output_folder
@@ -79,7 +79,8 @@ def model_reload_check(spark: SparkSession, data_dir: str, output_dir: str | Non
     groundwork, path = Groundwork.lay(spark, data_dir), f"{output_folder(spark, output_dir)}/bundle"
     trained = _baseline_bundle(groundwork)
     trained.save(spark, path)
-    return compare_reloaded(Bundle.load(spark, path), groundwork.master.rows, trained.lineup.score(groundwork.data.rows))
+    original_scores = trained.lineup.score(groundwork.data.rows)
+    return compare_reloaded(Bundle.load(spark, path), groundwork.master.rows, original_scores)
 
 
 def fresh_model_quote_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def holdout_tuning_run(
     n_trials: int = MIN_TRIALS,
     features: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Base and tuned models after a search on validation AUC. The better tuned one is published with its F1 threshold."""
+    """Base and tuned models after a holdout search. The better tuned one is published with its F1 threshold."""
     return _tune(_ready_to_train(spark, data_dir, output_dir), HOLDOUT_TUNING.with_trials(n_trials), features)
 
 
@@ -102,8 +102,12 @@ def full_retrain_run(
     data_stages.run_master(workspace, data_dir)
     data_stages.run_splits(workspace)
     data_stages.run_selection(workspace, selection)
-    model_stages.run_training(workspace, learners=learners)
-    model_stages.run_tuning(workspace, tuning)
+    # Tuning reads the splits and the feature list, not the trained models, so it need not wait for them.
+    concurrently(
+        spark,
+        lambda: model_stages.run_training(workspace, learners=learners),
+        lambda: model_stages.run_tuning(workspace, tuning),
+    )
     return model_stages.run_verification(workspace, tuning.stage)
 
 

@@ -87,7 +87,8 @@ class CategoryEncoding:
 
     def information_values(self) -> DataFrame:
         """Per feature, its information value (``iv``): how well its categories separate late from on-time orders."""
-        zeros = small_frame(self.weights.sparkSession, [(name, 0.0) for name in self.modes], "feature string, iv double")
+        spark = self.weights.sparkSession
+        zeros = small_frame(spark, [(name, 0.0) for name in self.modes], "feature string, iv double")
         terms = project(self.weights, "feature", iv="(late_share - on_time_share) * woe")
         values = aggregate(stack([zeros, terms]), ["feature"], iv="sum(iv)")
         return derive(values, strength=band("iv", ">", [(0.3, "strong"), (0.1, "medium")], otherwise="weak"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -9,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from duecast.functions.expressions import clip, literal, nan_as_null
+from duecast.functions.sums import reproducible_sum
 from duecast.operators.frames import aggregate, numbered_values
 from duecast.operators.quantiles import SortedColumns, interpolate, ranks_around
 
@@ -17,10 +19,15 @@ CLIP_SHARES = (Fraction(1, 100), Fraction(99, 100))
 
 @dataclass(frozen=True)
 class NumberTransform:
-    """How one numeric feature is prepared. A step whose figures are None is skipped."""
+    """How one numeric feature is prepared. A step whose figures are None is skipped.
 
+    It was fitted on ``n_rows`` values, which after filling and clipping lie at most ``reach`` from the fill.
+    """
+
+    n_rows: int = 0
     n_missing: int = 0
     fill: float | None = None
+    reach: float | None = None
     low: float | None = None
     high: float | None = None
     center: float | None = None
@@ -55,16 +62,18 @@ def fit_fills_and_limits(
         name: {rank: _rank_before_filling(rank, n, n_rows) for rank in ranks_around(limit_positions) if name in clipped}
         for name, n in present.items()
     }
-    values = ordered.at_ranks(
-        {name: ranks_around([middles[name]]) | set(raw_ranks[name].values()) - {None} for name in present}
-    )
+    wanted = {
+        name: {0, n - 1, *ranks_around([middles[name]]), *raw_ranks[name].values()} for name, n in present.items()
+    }
+    values = ordered.at_ranks({name: ranks - {None} for name, ranks in wanted.items()})
 
-    fitted = {name: NumberTransform(n_missing=n_rows) for name in features}
+    fitted = {name: NumberTransform(n_rows, n_missing=n_rows) for name in features}
     for name, n in present.items():
         median = interpolate(values[name], middles[name])
         filled = {rank: values[name].get(raw, median) for rank, raw in raw_ranks[name].items()}
         limits = [interpolate(filled, position) for position in limit_positions if filled]
-        fitted[name] = NumberTransform(n_rows - n, median, *limits)
+        reach = max(abs(end - median) for end in limits or (values[name][0], values[name][n - 1]))
+        fitted[name] = NumberTransform(n_rows, n_rows - n, median, reach, *limits)
     return fitted
 
 
@@ -77,15 +86,24 @@ def _rank_before_filling(rank: int, n_values: int, n_rows: int) -> int | None:
 
 
 def fit_scaling(train: DataFrame, transforms: Mapping[str, NumberTransform]) -> dict[str, NumberTransform]:
-    """Adds the mean and population deviation of the filled and clipped values. A constant gets a spread of 1."""
-    features = list(transforms)
+    """Adds the mean and population deviation of the filled and clipped values. A constant gets a spread of 1.
+
+    Both are the same to the last bit in every run, and so are the samples and trees that depend on them.
+    """
+    fitted = {name: replace(t, center=t.fill, spread=1.0) if t.reach == 0 else t for name, t in transforms.items()}
+    varying = [(name, t) for name, t in transforms.items() if t.reach]
+    if not varying:
+        return fitted
+    # Measured from the median in units of the reach, all features lie within ±1 and their moments cannot cancel.
+    units = [replace(t, center=t.fill, spread=t.reach).apply(name) for name, t in varying]
+    n_rows = varying[0][1].n_rows
     moments = aggregate(
-        numbered_values(train, [transforms[name].apply(name) for name in features]),
+        numbered_values(train, units),
         ["column_no"],
-        center="if(min(value) = max(value), min(value), avg(value))",
-        spread="if(min(value) = max(value), 1D, stddev_pop(value))",
+        mean=f"{reproducible_sum('value', 1.0, n_rows)} / count(*)",
+        mean_square=f"{reproducible_sum('value * value', 1.0, n_rows)} / count(*)",
     )
-    fitted = dict(transforms)
-    for column_no, center, spread in moments.collect():
-        fitted[features[column_no]] = replace(fitted[features[column_no]], center=center, spread=spread)
+    for column_no, mean, mean_square in moments.collect():
+        name, t = varying[column_no]
+        fitted[name] = replace(t, center=t.fill + t.reach * mean, spread=t.reach * math.sqrt(mean_square - mean**2))
     return fitted

@@ -89,9 +89,8 @@ def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     )
     wanted = [(no, name, at, pct) for no, name in enumerate(features) for at, pct in enumerate(SKETCHED_PERCENTS)]
     grid = small_frame(spark, wanted, "column_no int, feature string, pct_no int, pct int")
-    return project(
-        grid.join(sketched, "column_no", "left"), "feature", "pct", n_values="coalesce(n, 0)", estimate="estimates[pct_no]"
-    )
+    estimated = grid.join(sketched, "column_no", "left")
+    return project(estimated, "feature", "pct", n_values="coalesce(n, 0)", estimate="estimates[pct_no]")
 
 
 def _train(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

@@ -52,7 +52,9 @@ def late_rate_by_segment(located: DataFrame, rules: FeatureRules = RULES) -> Dat
     return ranked_late_rates(described, {name: name for name in dimensions})
 
 
-def stress_period_states(routed: DataFrame, months: Sequence[str] = STRESS_MONTHS, top_customers: int = 20) -> DataFrame:
+def stress_period_states(
+    routed: DataFrame, months: Sequence[str] = STRESS_MONTHS, top_customers: int = 20
+) -> DataFrame:
     """The worst destination states, and all origin states, among orders bought in the given months."""
     stressed = routed.where(one_of(year_month(PURCHASED), months))
     ranked = ranked_late_rates(stressed, {"customer": "customer_state", "seller": "seller_state"})
@@ -80,9 +82,8 @@ def monthly_late_rate(
 
 def monthly_trends(located: DataFrame, rules: FeatureRules = RULES) -> DataFrame:
     """Volume, mean distance and mean promise per month: the usual suspects when the late rate moves."""
-    described = derive(located, year_month=year_month(PURCHASED), **formulas.destination(rules), **formulas.promise(rules))
     return aggregate(
-        described,
+        derive(located, year_month=year_month(PURCHASED), **formulas.destination(rules), **formulas.promise(rules)),
         ["year_month"],
         n_orders="count(*)",
         avg_distance_km="avg(distance_km)",

@@ -1,7 +1,10 @@
 -- The worst states of February and March 2018.
 -- uses: closed_orders, unified_base
 WITH sides AS (
-    SELECT is_late_delivery, unnest(['customer', 'seller']) AS side, unnest([customer_state, seller_state]) AS state_code
+    SELECT
+        is_late_delivery,
+        unnest(['customer', 'seller']) AS side,
+        unnest([customer_state, seller_state]) AS state_code
     FROM closed_orders
     JOIN unified_base USING (order_id, order_purchase_timestamp)
     WHERE order_purchase_timestamp >= '2018-02-01' AND order_purchase_timestamp < '2018-04-01'

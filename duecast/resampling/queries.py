@@ -55,7 +55,7 @@ def smote_nominal_oversample(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def smote_enn_resample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Real and synthetic train rows, and whether their neighbours agree. Writes the kept ones as ``resampled_train``."""
+    """Real and synthetic train rows, and whether their neighbours agree. Writes those kept as ``resampled_train``."""
     judged = pin(judge_by_neighbours(smote(_whole_train(spark, data_dir))))
     _deliver(judged.where("is_kept").select(*TRAINING_COLUMNS), output_dir)
     row_kind = "if(is_synthetic, 'synthetic', 'original') AS row_kind"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.expressions import band, half_even, literal, sigmoid
 from duecast.models.bundle import Bundle
 from duecast.operators.concurrency import concurrently
@@ -41,10 +42,9 @@ def assess(quotes: DataFrame, model: SavedModel) -> DataFrame:
     return project(with_margin, "quote_id", probability=sigmoid("margin"), buffer_days=BUFFER_DAYS)
 
 
-def assess_with_bundle(quotes: DataFrame, bundle: Bundle) -> DataFrame:
+def assess_with_bundle(quotes: DataFrame, bundle: Bundle, rules: FeatureRules = RULES) -> DataFrame:
     """``assess`` by a published champion, which sees the formulas and transforms that it was trained with."""
-    baselines = bundle.baselines
-    rows = form.training_features(form.valid(quotes), baselines.median_approval_hours, baselines.max_risk_points)
+    rows = form.training_features(form.valid(quotes), bundle.baselines, rules)
     return bundle.score(derive(rows, buffer_days=BUFFER_DAYS), "quote_id", "buffer_days").drop("is_alert")
 
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from duecast.features import formulas
+from duecast.features.master import Baselines
 from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.expressions import flag, literal, one_of
 from duecast.operators.frames import derive, project
@@ -119,9 +120,7 @@ def form_features(valid_quotes: DataFrame) -> DataFrame:
     return described.selectExpr("quote_id", *FEATURES)
 
 
-def training_features(
-    valid_quotes: DataFrame, median_approval_hours: float | None, max_risk_points: float, rules: FeatureRules = RULES
-) -> DataFrame:
+def training_features(valid_quotes: DataFrame, baselines: Baselines, rules: FeatureRules = RULES) -> DataFrame:
     """Quotes with the master table's candidates by the training formulas, for a model that was trained here.
 
     The goods count as cubes of one product per seller. The date and the seller's record are left null, so
@@ -134,8 +133,9 @@ def training_features(
         "max_length_cm": "max_dimension_cm",
         **dict.fromkeys(("semana_del_mes", "is_festivo", *formulas.seller_record(None)), "double(NULL)"),
     }
-    approval = formulas.approval(median_approval_hours, rules) | {"approval_hours_raw": "time_to_approve_hours"}
-    risk = formulas.risk(formulas.risk_points(rules.risk_weights), max_risk_points)
+    approval = formulas.approval(baselines.median_approval_hours, rules)
+    approval["approval_hours_raw"] = "time_to_approve_hours"
+    risk = formulas.risk(formulas.risk_points(rules.risk_weights), baselines.max_risk_points)
     return derive(valid_quotes, **_known_before_sale(rules) | stand_ins | approval | risk)
 
 

@@ -17,7 +17,9 @@ walk AS (
     WHERE cut IS NOT NULL
 ),
 parts AS (
-    SELECT bundle_version, order_id, leaf_value AS part FROM walk JOIN all_nodes USING (bundle_version, tree_no, node_no)
+    SELECT bundle_version, order_id, leaf_value AS part
+    FROM walk
+    JOIN all_nodes USING (bundle_version, tree_no, node_no)
     UNION ALL
     SELECT bundle_version, order_id, weight * (x - center) / spread FROM cells JOIN all_terms USING (feature)
     UNION ALL

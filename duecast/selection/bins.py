@@ -56,7 +56,7 @@ class FeatureBins:
         return project(self._base_counts, "feature", iv=f"if(n_bins < 1, 0D, {iv})")
 
     def stability(self, later: DataFrame, min_base_values: int = MIN_BASE_VALUES) -> DataFrame:
-        """Per ``feature``, its ``n_values`` in ``later`` and their ``psi`` against the base; 0 if the base has too few."""
+        """Per ``feature``, its ``n_values`` in ``later`` and their ``psi``, which is 0 if the base has too few."""
         return self._psi(self._base_counts.join(self._histograms(later), "column_no", "left"), min_base_values)
 
     def stability_by(self, later: DataFrame, period: str) -> DataFrame:

@@ -9,11 +9,11 @@ from duecast.features.master import modelling_master
 from duecast.functions.dates import year_month
 from duecast.functions.expressions import literal
 from duecast.operators.frames import derive
+from duecast.plans.groundwork import Groundwork
 from duecast.preparation.roles import ROLES
 from duecast.selection.bins import FeatureBins
 from duecast.selection.cascade import complete_selection
 from duecast.selection.correlation import Correlations
-from duecast.selection.groundwork import Groundwork
 from duecast.selection.rules import SELECTION
 from duecast.selection.statistical import base_rows, missing_rates, psi_report, select_statistically, validation_psi
 from duecast.sources.csv_files import write_report

@@ -5,7 +5,9 @@ WITH cells AS (
     UNION ALL
     SELECT DISTINCT order_id, 'is_late_delivery', is_late_delivery FROM feature_values WHERE in_base
 ),
-variables AS (SELECT feature FROM candidate_features WHERE feature_role != 'categorical' UNION SELECT 'is_late_delivery'),
+variables AS (
+    SELECT feature FROM candidate_features WHERE feature_role != 'categorical' UNION SELECT 'is_late_delivery'
+),
 measured AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, abs(corr(a.number, b.number)) AS r
     FROM cells AS a

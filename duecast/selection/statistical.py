@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR, SplitCalendar
-from duecast.functions.expressions import band, literal, ratio
+from duecast.functions.expressions import literal, ratio
 from duecast.operators.concurrency import concurrently
 from duecast.operators.frames import aggregate, derive, small_frame
 from duecast.preparation.roles import ROLES, ColumnRoles
@@ -43,11 +43,13 @@ def validation_psi(bins: FeatureBins, val: DataFrame, features: Sequence[str]) -
 def psi_report(spark: SparkSession, psi: Mapping[str, float], rules: SelectionRules = SELECTION) -> DataFrame:
     """PSI values, highest first, with the usual reading of their size."""
     ranked = small_frame(spark, sorted(psi.items(), key=lambda item: (-item[1], item[0])), "feature string, psi double")
-    unless_stable = band("psi", ">", [(0.25, "unstable")], otherwise="watch")
-    return derive(ranked, band=f"if(psi < 0.1D, 'stable', {unless_stable})", is_dropped=f"psi > {literal(rules.max_psi)}")
+    reading = "CASE WHEN psi < 0.1D THEN 'stable' WHEN psi > 0.25D THEN 'unstable' ELSE 'watch' END"
+    return derive(ranked, band=reading, is_dropped=f"psi > {literal(rules.max_psi)}")
 
 
-def ranked_importances(importance: Mapping[str, float], psi: Mapping[str, float]) -> list[tuple[str, float, int, float]]:
+def ranked_importances(
+    importance: Mapping[str, float], psi: Mapping[str, float]
+) -> list[tuple[str, float, int, float]]:
     """``(feature, importance, rank_no, psi)``, the most important first. Drift near the top is what hurts a model."""
     ranked = sorted(importance, key=lambda name: (-importance[name], name))
     return [(name, importance[name], rank_no, psi[name]) for rank_no, name in enumerate(ranked, 1)]

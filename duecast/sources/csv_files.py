@@ -5,7 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from duecast.operators.concurrency import map_concurrently
 
@@ -23,18 +23,25 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Reads a CSV file or folder. A header that differs from the schema, or a malformed record, fails the job."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, multi_line: bool = True) -> DataFrame:
+    """Reads a CSV file or folder. A header that differs from the schema, or a malformed record, fails the job.
+
+    With ``multi_line`` a value may hold line breaks, but then no file can be split among several tasks.
+    """
     return spark.read.options(
         **_DIALECT,
         mode="FAILFAST",
         enforceSchema=False,
-        # Only text can hold a line break, and only files without one can be split among tasks.
-        multiLine=any(isinstance(field.dataType, StringType) for field in struct),
+        multiLine=multi_line,
         # With the default marker, the empty string, the reader would turn quoted empty text into null too.
         nullValue=uuid4().hex,
-    ).csv(path, schema=struct)
+    ).csv(path, schema=schema)
+
+
+def has_multi_line_values(spark: SparkSession, path: str) -> bool:
+    """Whether some value holds a line break, which leaves a line with an odd number of quotes."""
+    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return not spark.read.text(path).where(f"({n_quotes}) % 2 = 1").isEmpty()
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

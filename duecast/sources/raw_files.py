@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.functions.expressions import literal
 from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import aggregate, stack
-from duecast.sources.csv_files import read_csv
+from duecast.sources.csv_files import has_multi_line_values, read_csv
 from duecast.sources.schemas import MARKETPLACE
 from duecast.sources.storage import exists, write_table
 from duecast.sources.tables import Tables
@@ -36,7 +36,7 @@ def load_raw_files(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFr
     tables = Tables(spark, tables_dir)
 
     def load(name: str) -> DataFrame:
-        records = read_csv(spark, exports[name], MARKETPLACE[name])
+        records = read_csv(spark, exports[name], MARKETPLACE[name], has_multi_line_values(spark, exports[name]))
         stored = write_table(records, tables.path(name))
         if (n_stored := stored.count()) != (n_records := records.count()):
             raise RuntimeError(f"{name}: stored {n_stored} rows, but the files hold {n_records}")

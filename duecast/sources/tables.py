@@ -11,10 +11,15 @@ from duecast.session import set_defaults
 from duecast.sources.schemas import SCHEMAS
 from duecast.sources.storage import footprint
 
+BYTES_PER_BATCH = 2**39
+
 
 @dataclass(frozen=True)
 class Tables:
-    """Opens ``NAME.parquet``, a file or a folder of files, under ``folder``: ``tables["sellers"]``."""
+    """Opens ``NAME.parquet``, a file or a folder of files, under ``folder``: ``tables["sellers"]``.
+
+    Opening a folder also gives the session the speed settings of ``duecast.session`` that it has left unset.
+    """
 
     spark: SparkSession
     folder: str
@@ -34,9 +39,8 @@ class Tables:
         return {self.path(name): footprint(self.spark, self.path(name)) for name in names}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that picks up each of its files once."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """The table as a stream that picks up each of its files once. A large backlog is committed in steps."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**limit)
         # The file source refuses the path of a single file, but accepts a pattern that matches only it.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import stack
-from duecast.selection.groundwork import Groundwork
+from duecast.plans.groundwork import Groundwork
 from duecast.sources.csv_files import write_report
 from duecast.sources.storage import output_folder
 from duecast.sources.tables import Tables

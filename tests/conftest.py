@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from duecast.models.data import ModelData, TrainingSet
-from duecast.selection.groundwork import Groundwork
+from duecast.plans.groundwork import Groundwork
 from duecast.session import build_session
 from tests import samples
 from tests.comparing import Specified

@@ -42,15 +42,17 @@ INSERT INTO shop_orders (
 INSERT INTO shop_customers (customer_id, customer_zip_code_prefix, customer_city, customer_state) VALUES
     (-1, '00042', 'olho d''água', 'AM'), (-2, NULL, '', 'a''m \\ é'), (-3, '', NULL, NULL);
 INSERT INTO sellers (seller_id, seller_state) VALUES (-1, 'SP'), (-2, NULL);
-INSERT INTO products (product_id, product_category_name, product_weight_g, product_length_cm, product_height_cm,
-    product_width_cm) VALUES (-1, 'untranslated', 'NaN', 61, NULL, 'NaN'), (-2, NULL, 0, 0, 60, 5), (-3, NULL, -7, -2, 3, 4);
+INSERT INTO products (
+    product_id, product_category_name, product_weight_g, product_length_cm, product_height_cm, product_width_cm
+) VALUES (-1, 'untranslated', 'NaN', 61, NULL, 'NaN'), (-2, NULL, 0, 0, 60, 5), (-3, NULL, -7, -2, 3, 4);
 INSERT INTO order_items (order_id, order_item_id, product_id, seller_id, price, freight_value) VALUES
     (-1, 1, -1, -2, 'NaN', 'NaN'), (-1, 2, -2, -1, 10, 2), (-1, 3, NULL, NULL, 10, NULL),
     (-2, 1, -3, NULL, 20, 10), (-2, 2, -99, -1, NULL, NULL), (-3, 1, -2, -99, 0, 3), (-4, 7, -1, -2, 5, NULL),
     (-6, 1, -2, -1, 1, 1), (-7, 1, -2, -1, NULL, 1), (-8, 1, -2, -1, 1, 1), (-99, 1, -2, -1, 1, 1);
 INSERT INTO order_payments (order_id, payment_sequential, payment_type, payment_installments, payment_value) VALUES
     (-1, 1, 'voucher', 0, 'NaN'), (-1, 2, 'boleto', 7, 6), (-1, 2, 'boleto', 7, 6), (-1, 3, 'Boleto', 1, 6),
-    (-2, 1, NULL, NULL, NULL), (-3, 1, 'pix', 6, -5), (-3, 2, 'pix', 6, -5), (-3, 3, '', 1, -6), (-99, 1, 'boleto', 1, 1);
+    (-2, 1, NULL, NULL, NULL), (-3, 1, 'pix', 6, -5), (-3, 2, 'pix', 6, -5), (-3, 3, '', 1, -6),
+    (-99, 1, 'boleto', 1, 1);
 INSERT INTO order_reviews (review_id, order_id, review_score, review_comment_message) VALUES
     (-1, -1, 1, ''), (-1, -1, 1, ''), (-1, -1, 1, NULL), (-1, -1, 5, NULL), (-2, -2, NULL, 'no score');
 INSERT INTO model_scores (order_id, model_name, scored_at, score) VALUES
@@ -58,7 +60,9 @@ INSERT INTO model_scores (order_id, model_name, scored_at, score) VALUES
     (-3, 'logreg', '2018-02-01', 0.9), (-3, 'logreg', '2018-02-02', 0.4), (-3, 'logreg', '2018-02-03', 100),
     (-3, 'soft_vote', '2018-02-01', 1), (-1, 'Forest', '2018-02-01', 0), (-2, 'forest', '2018-02-01', 0.5);
 INSERT INTO trial_log (study_id, trial_number, model_family, trial_state, trial_value, duration)
-    SELECT -1, 2 * n, 'boosted', 'RUNNING', [0.5, 'NaN'::DOUBLE, NULL, 0.5, 0.25][1 + n % 5], ['a b ', 'ab', NULL][1 + n % 3]
+    SELECT
+        -1, 2 * n, 'boosted', 'RUNNING',
+        [0.5, 'NaN'::DOUBLE, NULL, 0.5, 0.25][1 + n % 5], ['a b ', 'ab', NULL][1 + n % 3]
     FROM range(60) AS trials (n);
 INSERT INTO quote_requests BY NAME
     SELECT

@@ -49,7 +49,8 @@ def test_false_alarms_can_cost_more_than_alerts_save(spark):
 
 def test_approximate_metrics_hold_their_error_when_scores_tie_or_crowd(spark):
     shapes = "'spread', signal, 'tied', round(signal, 1), 'crowded', 0.5 + signal * 1e-12, 'constant', 0.5D"
-    orders = project(spark.range(30_000), **{LABEL: "int(id % 8 = 0)"}, signal=f"rand(1) * 0.7 + 0.3 * rand(2) * {LABEL}")
+    signal = f"0.7 * rand(1) + 0.3 * rand(2) * {LABEL}"
+    orders = project(spark.range(30_000), **{LABEL: "int(id % 8 = 0)"}, signal=signal)
     scored = orders.checkpoint().selectExpr(LABEL, f"stack(4, {shapes}) AS (model_name, score)")
     exact = metrics.ranking_metrics(metrics.counts_by_score(scored, ["model_name"]), ["model_name"]).collect()
     estimates = approximate_ranking_metrics(scored, ["model_name"]).collect()

@@ -11,6 +11,7 @@ import pytest
 from duecast.functions import dates, draws
 from duecast.functions import expressions as sql
 
+NUMBERS = (-(2**40), 0.1 + 0.2, 5e-324, -math.inf, Decimal("31.5"))
 NULL = "double(NULL)"
 NOON = sql.literal(datetime(2018, 1, 10, 12))
 ELEVEN = sql.literal(datetime(2018, 1, 10, 11))
@@ -20,10 +21,7 @@ def evaluate(spark, expression: str):
     return spark.range(1).selectExpr(expression).collect()[0][0]
 
 
-@pytest.mark.parametrize(
-    "value",
-    [None, True, -(2**40), 0.1 + 0.2, 5e-324, -math.inf, Decimal("31.5"), datetime(2017, 10, 15, 0, 30), "", "o'\\é ${x}"],
-)
+@pytest.mark.parametrize("value", [None, True, *NUMBERS, datetime(2017, 10, 15, 0, 30), "", "o'\\é ${x}"])
 def test_a_literal_evaluates_to_its_value(spark, value):
     assert evaluate(spark, sql.literal(value)) == value
 

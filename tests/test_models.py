@@ -61,7 +61,8 @@ def test_logistic_regression_reaches_its_stated_objective(groundwork, learner):
 def test_every_standard_learner_ranks_later_orders_well(spark, groundwork):
     train, val = groundwork.data.balanced_train(), groundwork.data.split("val")
     learners = [
-        learner if isinstance(learner, Logistic) else replace(learner, n_trees=12) for learner in STANDARD_LEARNERS.values()
+        learner if isinstance(learner, Logistic) else replace(learner, n_trees=12)
+        for learner in STANDARD_LEARNERS.values()
     ]
     for model in map_concurrently(spark, lambda learner: learner.fit(train), learners):
         labels, scores = zip(*model.score(val).select(LABEL, "score").collect())
@@ -75,7 +76,8 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(toy, toy_train, lineup)
 
 
 @pytest.mark.parametrize(
-    "learner", [Logistic(c=0), Logistic(penalty="l3"), Boosting(learning_rate=0), Boosting(max_leaves=1), Boosting(n_trees=0)]
+    "learner",
+    [Logistic(c=0), Logistic(penalty="l3"), Boosting(learning_rate=0), Boosting(max_leaves=1), Boosting(n_trees=0)],
 )
 def test_unusable_settings_are_refused(toy_train, learner):
     with pytest.raises(ValueError):
@@ -140,7 +142,8 @@ def test_no_fold_trains_on_a_copy_of_its_held_out_orders(toy_train):
     for fold in validation.deal_folds(toy_train, 3, resample=random_oversample):
         held_out, trained = fold.held_out.collect(), {row.row_id for row in fold.rest.rows.collect()}
         assert {row.row_id for row in held_out} == every_id - trained
-        assert (fold.held_out_counts.n_rows, fold.held_out_counts.n_late) == (len(held_out), sum(row[LABEL] for row in held_out))
+        assert fold.held_out_counts.n_rows == len(held_out)
+        assert fold.held_out_counts.n_late == sum(row[LABEL] for row in held_out)
         assert fold.rest.counts.n_late == fold.rest.counts.n_on_time
 
 
@@ -152,7 +155,8 @@ def test_cross_validation_reports_each_fold(toy_train):
 
 
 def test_the_learning_curve_skips_sizes_too_small_to_fit(toy_train):
-    nothing, some, everything = sorted(validation.learning_curve(Logistic(), toy_train, sizes_pct=(0, 10, 100)).collect())
+    curve = validation.learning_curve(Logistic(), toy_train, sizes_pct=(0, 10, 100))
+    nothing, some, everything = sorted(curve.collect())
     assert (nothing.fit_rows, nothing.heldout_auc_mean) == (0, None)
     assert everything.fit_rows == pytest.approx(toy_train.counts.n_rows * 2 / 3)
     assert everything.fit_rows / 10 - 1 < some.fit_rows <= everything.fit_rows / 10

@@ -80,7 +80,8 @@ def test_quantiles_are_exact(spark, zoom):
 
 def test_shuffled_positions_are_a_permutation_whatever_the_layout(skewed):
     strata = derive(skewed, stratum="id % 3 = 0")
-    one, other = (with_shuffled_position(rows, "id", ["stratum"], "test", 1) for rows in (strata, strata.repartition(5)))
+    layouts = strata, strata.repartition(5)
+    one, other = (with_shuffled_position(rows, "id", ["stratum"], "test", 1) for rows in layouts)
     assert_same_table(one, other)
     for _, rows in one.toArrow().to_pandas().groupby("stratum"):
         assert sorted(rows.position) == list(range(len(rows)))

@@ -113,7 +113,8 @@ def test_the_stored_step_log_leads_to_the_stored_features(retrained):
 def test_training_crowns_the_best_candidate_at_its_f1_threshold(retrained):
     report = model_stages.stored_comparison(retrained, TRAINING).toArrow().to_pandas()
     assert len(report) == 5 * len(SPLITS) and set(report[~report.is_champion].threshold) == {0.4}
-    assert (report.tp + report.fn).equals(report.n_late) and (report.n_late + report.fp + report.tn).equals(report.n_orders)
+    assert (report.tp + report.fn).equals(report.n_late)
+    assert (report.n_late + report.fp + report.tn).equals(report.n_orders)
     candidates = report.query("split == 'val' and model_name != 'logreg'")
     (champion,) = candidates[candidates.is_champion].itertuples()
     assert round(champion.auc, 4) == round(candidates.auc.max(), 4)
@@ -136,7 +137,8 @@ def test_holdout_tuning_crowns_a_tuned_model(retrained):
 def test_the_audit_reads_the_stored_splits(spark, medium_dir, retrained):
     first_trials = Tables(spark, medium_dir)["trial_log"].where("trial_number = 0")
     results = model_stages.run_audit(retrained, first_trials).collect()
-    assert [row.model_family for row in results] == ["logistic", "boosted"] and all(row.auc_val > 0.6 for row in results)
+    assert [row.model_family for row in results] == ["logistic", "boosted"]
+    assert all(row.auc_val > 0.6 for row in results)
     assert published(retrained, model_stages.AUDIT) == {"trials.csv", "summary.csv", "best.csv"}
 
 

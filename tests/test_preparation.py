@@ -26,7 +26,8 @@ def test_whole_days_give_the_last_day_to_its_split(spark):
     moments = [(datetime(2018, 1, 31),), (datetime(2018, 1, 31, 0, 0, 1),), (datetime(2018, 2, 1),)]
     orders = small_frame(spark, moments, f"{PURCHASED} timestamp_ntz")
     assert [row.split for row in with_split(orders).collect()] == ["train", None, "val"]
-    assert [row.split for row in with_split(orders, replace(CALENDAR, whole_days=True)).collect()] == ["train", "train", "val"]
+    whole_days = replace(CALENDAR, whole_days=True)
+    assert [row.split for row in with_split(orders, whole_days).collect()] == ["train", "train", "val"]
 
 
 def test_orders_without_a_status_column_count_as_delivered(spark, odd):
@@ -36,24 +37,31 @@ def test_orders_without_a_status_column_count_as_delivered(spark, odd):
 
 def test_later_orders_do_not_change_earlier_features_under_fixed_baselines(spark, medium_dir, groundwork):
     early = CALENDAR.until_end_of("train")
-    alone = build_master(modelling_inputs(Tables(spark, medium_dir)).where(early), baselines=groundwork.master.baselines)
+    closed = modelling_inputs(Tables(spark, medium_dir))
+    alone = build_master(closed.where(early), baselines=groundwork.master.baselines)
     assert_same_table(alone.rows.select(*groundwork.master.rows.columns), groundwork.master.rows.where(early))
 
 
 def test_later_splits_do_not_change_what_train_is_prepared_to(groundwork):
     is_train = CALENDAR.within("train")
     changes = {"total_price": "1e9", "customer_state": "'XX'", LABEL: "1"}
-    distorted = rewrite(groundwork.master.rows, **{name: f"if({is_train}, {name}, {to})" for name, to in changes.items()})
-    assert_same_table(*(splits.rows.where("split = 'train'") for splits in (build_splits(distorted), groundwork.splits)))
+    outside_train = {name: f"if({is_train}, {name}, {value})" for name, value in changes.items()}
+    distorted = build_splits(rewrite(groundwork.master.rows, **outside_train))
+    assert_same_table(distorted.rows.where("split = 'train'"), groundwork.splits.rows.where("split = 'train'"))
+
+
+def test_fitted_figures_are_identical_whatever_the_layout(groundwork):
+    reshuffled = groundwork.master.rows.where(CALENDAR.within("train")).repartition(7).checkpoint()
+    assert Preparation.fit(reshuffled).numbers == groundwork.splits.preparation.numbers
 
 
 def test_the_splits_hold_the_specified_features_and_a_balanced_train(groundwork, medium):
     rows, candidates = groundwork.splits.rows, groundwork.splits.preparation.candidates
     expected = medium["feature_matrix"].drop_columns("class_weight")
     assert_same_table(assemble(rows, candidates, "order_id", "split", LABEL), expected)
-    balanced = {row[:2]: row["count"] for row in rows.where("in_balanced_train").groupBy("split", LABEL).count().collect()}
+    balanced = rows.where("in_balanced_train").groupBy("split", LABEL).count()
     n_late = rows.where(f"split = 'train' AND {LABEL} = 1").count()
-    assert balanced == {("train", 1): n_late, ("train", 0): 3 * n_late}
+    assert sorted(balanced.collect()) == [("train", 0, 3 * n_late), ("train", 1, n_late)]
 
 
 def test_a_saved_preparation_prepares_alike(spark, groundwork, tmp_path):
@@ -78,7 +86,8 @@ def test_limits_and_scaling_see_the_filled_values(spark, n_nulls):
     filled = np.array(values + [2.5] * n_nulls)
     limits = np.quantile(filled, [0.01, 0.99])
     clipped, x = filled.clip(*limits), fitted["x"]
-    assert (x.fill, x.low, x.high, x.center, x.spread) == pytest.approx((2.5, *limits, clipped.mean(), clipped.std() or 1))
+    assert (x.fill, x.low, x.high) == pytest.approx((2.5, *limits))
+    assert (x.center, x.spread) == pytest.approx((clipped.mean(), clipped.std() or 1), rel=1e-14)
     assert (fitted["constant"].center, fitted["constant"].spread) == (7, 1)
 
 

@@ -13,7 +13,7 @@ from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import small_frame
 from duecast.plans import data_stages
 from duecast.plans.workspace import Workspace
-from duecast.sources.csv_files import read_csv, write_csv
+from duecast.sources.csv_files import has_multi_line_values, read_csv, write_csv
 from duecast.sources.database import Database, Extent, OrderViews, extract_order_table
 from duecast.sources.raw_files import column_profile, load_raw_files
 from duecast.sources.schemas import MARKETPLACE
@@ -45,12 +45,15 @@ def database(spark, odd, tmp_path_factory) -> Database:
     return Database(url, min_rows_per_connection=200)
 
 
-def test_csv_keeps_every_value(spark, tmp_path):
-    rows = [(no, text, no / 7, datetime(2017, 10, 15, 0, 30, 0, no)) for no, text in enumerate(AWKWARD_TEXTS)]
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_keeps_every_value(spark, tmp_path, multi_line):
+    texts = [text for text in AWKWARD_TEXTS if multi_line or not set(text or "") & set("\r\n")]
+    rows = [(no, text, no / 7, datetime(2017, 10, 15, 0, 30, 0, no)) for no, text in enumerate(texts)]
     rows += [(-1, "nan", float("nan"), None), (-2, "none", None, None)]
     frame = small_frame(spark, rows, "id bigint, text string, number double, moment timestamp_ntz")
     write_csv(frame, f"{tmp_path}/rows.csv")
-    assert_same_table(read_csv(spark, f"{tmp_path}/rows.csv", frame.schema), frame)
+    assert has_multi_line_values(spark, f"{tmp_path}/rows.csv") == multi_line
+    assert_same_table(read_csv(spark, f"{tmp_path}/rows.csv", frame.schema, multi_line), frame)
 
 
 def test_loading_replaces_each_table_by_its_export(spark, odd, exports, tmp_path):
@@ -59,7 +62,8 @@ def test_loading_replaces_each_table_by_its_export(spark, odd, exports, tmp_path
     profile = load_raw_files(spark, exports, str(tmp_path))
     for name in MARKETPLACE:
         assert_same_table(loaded[name], source[name])
-    assert {row.table_name: row.n_rows for row in profile.collect()} == {name: source[name].count() for name in MARKETPLACE}
+    sizes = {row.table_name: row.n_rows for row in profile.collect()}
+    assert sizes == {name: source[name].count() for name in MARKETPLACE}
 
 
 def test_a_missing_export_stops_the_load(spark, tmp_path):

@@ -65,7 +65,8 @@ def test_sellers_count_each_order_once(spark, odd, tmp_path):
     def build(orders):
         return jobs.seller_totals(orders, Tables(spark, odd.folder)["order_items"], str(tmp_path))
 
-    assert_same_table(run_with_crash_and_restart(spark, odd.folder, "shop_orders", tmp_path, build), odd["seller_totals"])
+    totals = run_with_crash_and_restart(spark, odd.folder, "shop_orders", tmp_path, build)
+    assert_same_table(totals, odd["seller_totals"])
 
 
 def test_windows_take_in_orders_however_late(spark, odd, tmp_path):
