@@ -21,6 +21,7 @@ from duecast.sources.database import Database, OrderViews
 from duecast.sources.raw_files import load_raw_files
 from duecast.sources.storage import write_table
 from duecast.sources.tables import Tables
+from duecast.tuning.recipes import HOLDOUT_TUNING, PENALIZED_TUNING
 from duecast.tuning.search import PRODUCTION_TRIALS
 
 PASSWORD_VARIABLE = "DUECAST_DB_PASSWORD"
@@ -30,7 +31,7 @@ _QUERY_PACKAGES = (
     "orders", "reports", "features", "preparation", "selection", "resampling", "models", "evaluation", "tuning",
     "scoring", "streaming", "plans",
 )
-_TUNINGS = {"holdout": model_stages.HOLDOUT_TUNING, "penalized": model_stages.PENALIZED_TUNING}
+_TUNINGS = {"holdout": HOLDOUT_TUNING, "penalized": PENALIZED_TUNING}
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -85,7 +86,7 @@ def tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune both model families on the stored splits and publish the champion."""
     workspace, tuning = Workspace(spark, args.workspace), _TUNINGS[args.objective].with_trials(args.trials)
     model_stages.run_tuning(workspace, tuning)
-    return model_stages.stored_comparison(workspace, tuning.stage)
+    return model_stages.stored_comparison(workspace, tuning.name)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

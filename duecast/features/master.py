@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from duecast.config import APPROVED, DELIVERED, LABEL, PROMISED, SHIPPED
+from duecast.config import APPROVED, CALENDAR, DELIVERED, LABEL, PROMISED, SHIPPED, SplitCalendar
 from duecast.features import formulas
 from duecast.features.history import with_delivery_history, with_purchase_history
 from duecast.features.rules import RULES, FeatureRules
@@ -69,10 +69,6 @@ class MasterTable:
     rows: DataFrame
     baselines: Baselines
 
-    def where(self, condition: str) -> MasterTable:
-        """Some of the rows, with the features they have among all orders."""
-        return MasterTable(self.rows.where(condition), self.baselines)
-
     def stored(self) -> MasterTable:
         """The same table, computed once into scratch storage for jobs that make several passes."""
         return MasterTable(materialize(self.rows, "master"), self.baselines)
@@ -83,16 +79,20 @@ def build_master(
     rules: FeatureRules = RULES,
     baselines: Baselines | None = None,
     known_outcomes_only: bool = False,
+    until: str = "true",
 ) -> MasterTable:
     """Derives the master table from the closed orders of an order table, joined from raw tables or extracted.
 
     The joined orders are stored once; the baselines then cost a few narrow scans and the features one shuffle.
     ``known_outcomes_only`` limits seller history to orders that had been delivered at purchase time.
+    ``until``, an upper bound on the purchase time, spares deriving later rows; they still count for the baselines.
     """
     closed = materialize(closed, "closed-orders")
     with_history = with_delivery_history if known_outcomes_only else with_purchase_history
     fitted, with_record = concurrently(
-        closed.sparkSession, lambda: baselines or Baselines.fit(closed, rules), lambda: with_history(closed)
+        closed.sparkSession,
+        lambda: baselines or Baselines.fit(closed, rules),
+        lambda: with_history(closed.where(until)),
     )
     rows = project(
         with_record,
@@ -110,12 +110,17 @@ def modelling_inputs(tables: Tables, also: Collection[str] = ()) -> DataFrame:
     return closed.drop(*(name for name in _DESCRIPTIVE if name not in also))
 
 
-def modelling_master(tables: Tables, also: Collection[str] = ()) -> MasterTable:
+def modelling_master(tables: Tables, also: Collection[str] = (), until: str = "true") -> MasterTable:
     """The master table without the columns that no statistic or model uses, which spares storing and shuffling them."""
-    master = build_master(modelling_inputs(tables, also))
+    master = build_master(modelling_inputs(tables, also), until=until)
     return MasterTable(master.rows.drop(*(name for name in _INTERMEDIATE if name not in also)), master.baselines)
 
 
+def train_rows(tables: Tables, calendar: SplitCalendar = CALENDAR) -> DataFrame:
+    """The rows of the modelling master that lie in the train split."""
+    return modelling_master(tables, until=calendar.until_end_of("train")).rows.where(calendar.within("train"))
+
+
 def profile_master(master: DataFrame) -> DataFrame:
     """One row of sanity figures: shape, duplicate keys, late rate, the emptiest column and the risk score's range."""
     # Counting keys in the same aggregate would carry a counter per column through a shuffle of all orders.

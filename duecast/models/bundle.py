@@ -36,7 +36,7 @@ class Bundle:
     preparation: Preparation
     lineup: Lineup
     metrics: Mapping[str, Mapping[str, float | None]]
-    settings: Mapping[str, Any] = field(default_factory=dict)
+    settings: Mapping[str, Any]
     trained_on: date = field(default_factory=date.today)
 
     def score(self, master: DataFrame, *kept: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from duecast.evaluation.champion import BACKTEST_METRICS, MODEL_AND_SPLIT, Champion, ChampionRule, choose_champion
-from duecast.evaluation.metrics import CONFUSION_COLUMNS, counts_by_score, evaluation_report
+from duecast.evaluation.metrics import CONFUSION_COLUMNS, counts_by_score, evaluation_report, overfit_gaps
 from duecast.functions.expressions import literal
+from duecast.models.data import ModelData
+from duecast.models.fitted import Lineup
 from duecast.operators.frames import derive, small_frame
 
 CONTEST_REPORT = (
@@ -27,16 +29,17 @@ STANDING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Contest:
-    """The champion with its ``metrics`` by split, and a ``report`` of every model and split."""
+    """The models, their champion with its ``metrics`` by split, and a ``comparison`` of every model and split."""
 
+    lineup: Lineup
     champion: Champion
     metrics: Mapping[str, Mapping[str, float | None]]
-    report: DataFrame
+    comparison: DataFrame
 
     @classmethod
-    def judge(cls, scored: DataFrame, rule: ChampionRule) -> Contest:
+    def judge(cls, lineup: Lineup, data: ModelData, rule: ChampionRule) -> Contest:
         """Decides on validation, then measures the champion at its own threshold and the rest at the default."""
-        counts = counts_by_score(scored, MODEL_AND_SPLIT)
+        counts = counts_by_score(lineup.score(data.rows), MODEL_AND_SPLIT)
         champion = choose_champion(counts, rule)
         if champion.name is None:
             raise ValueError("No champion can be chosen without both late and on-time validation orders")
@@ -47,4 +50,12 @@ class Contest:
         rows = sorted(report.collect(), key=lambda row: (row.model_name, row.split))
         published = ("n_orders", "n_late", *BACKTEST_METRICS)
         metrics = {row.split: {name: row[name] for name in published} for row in rows if row.is_champion}
-        return cls(champion, metrics, small_frame(scored.sparkSession, rows, CONTEST_REPORT))
+        return cls(lineup, champion, metrics, small_frame(counts.sparkSession, rows, CONTEST_REPORT))
+
+    def reports(self) -> dict[str, DataFrame]:
+        """The comparison, the champion's backtest and each model's overfit gap."""
+        return {
+            "comparison": self.comparison,
+            "backtest": self.comparison.where("is_champion AND split != 'train'").drop("is_champion"),
+            "overfit_gaps": overfit_gaps(self.comparison),
+        }

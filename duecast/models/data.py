@@ -60,6 +60,10 @@ class ModelData:
         """The orders of one split, at their true late rate."""
         return self.rows.where(self.rows["split"] == name)
 
+    def stored_val(self) -> DataFrame:
+        """The validation orders, checkpointed for jobs that score them many times."""
+        return pin(self.split("val"))
+
     def whole_train(self) -> TrainingSet:
         """Every train order."""
         return TrainingSet.of_orders(self.split("train"), self.features)

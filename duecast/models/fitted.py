@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -117,7 +117,7 @@ class Lineup:
     """Named models that take the same features, and named soft votes that blend them by weight without refitting."""
 
     models: Mapping[str, Model]
-    votes: Mapping[str, Mapping[str, float]]
+    votes: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, *names: str) -> DataFrame:
         """Replaces ``features`` by a ``model_name`` and ``score`` per named model or vote, all by default.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from duecast.config import LABEL, SEED
 from duecast.models.data import TrainingSet
 from duecast.models.fitted import MllibModel
-from duecast.operators.concurrency import heavy_job_slots
+from duecast.operators.concurrency import heavy_job_slots, map_concurrently
 
 MAX_ROWS_PER_TASK = 500_000
 MAX_DEPTH = 30
@@ -142,6 +143,11 @@ class Boosting(Learner):
         )
 
 
+def fit_all(learners: Mapping[str, Learner], train: TrainingSet) -> dict[str, MllibModel]:
+    """Fits named learners side by side."""
+    return dict(zip(learners, map_concurrently(train.spark, lambda learner: learner.fit(train), learners.values())))
+
+
 def _require(condition: bool, problem: str) -> None:
     if not condition:
         raise ValueError(problem)

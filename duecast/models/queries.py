@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import LABEL
@@ -14,7 +16,6 @@ from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting
 from duecast.operators.frames import small_frame
 from duecast.plans.groundwork import Groundwork
 from duecast.scoring.decisions import assess_with_bundle, publish_decisions
-from duecast.selection.statistical import ranked_importances
 from duecast.sources.csv_files import write_report
 from duecast.sources.storage import output_folder
 from duecast.sources.tables import Tables
@@ -56,7 +57,7 @@ def learning_curve(spark: SparkSession, data_dir: str, learner: Learner = STANDA
 def early_stopping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validation AUC per boosting round until it stops improving. Saves the best round as ``stopped_model``."""
     data = Groundwork.lay(spark, data_dir).data
-    stopped = stopping.fit_until_stale(Boosting(n_trees=MAX_ROUNDS), data.balanced_train(), data.split("val"))
+    stopped = stopping.fit_until_stale(Boosting(n_trees=MAX_ROUNDS), data.balanced_train(), data.stored_val())
     stopped.model.save(spark, f"{output_folder(spark, output_dir)}/stopped_model")
     return stopped.report(spark)
 
@@ -65,13 +66,13 @@ def champion_importance_report(spark: SparkSession, data_dir: str, output_dir: s
     """The sparse logistic model's features by absolute coefficient, beside their drift. Writes ``importance.csv``."""
     groundwork = Groundwork.lay(spark, data_dir)
     model = SPARSE_LOGISTIC.fit(groundwork.data.whole_train())
-    coefficients, intercept = dict(zip(model.features, model.inner.coefficients.toArray())), model.inner.intercept
-    rows = [
-        (feature, coefficients[feature], intercept, *figures)
-        for feature, *figures in ranked_importances(model.importances(), groundwork.selection.psi)
-    ]
-    schema = "feature string, coefficient double, intercept double, importance double, rank_no int, psi double"
-    return write_report(small_frame(spark, rows, schema), f"{output_folder(spark, output_dir)}/importance.csv")
+    coefficients = small_frame(
+        spark,
+        [(name, value, model.inner.intercept) for name, value in zip(model.features, model.inner.coefficients)],
+        "feature string, coefficient double, intercept double",
+    )
+    report = coefficients.join(groundwork.importance_report(model), "feature").orderBy("rank_no")
+    return write_report(report, f"{output_folder(spark, output_dir)}/importance.csv")
 
 
 def model_reload_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ def _fit_and_score(spark: SparkSession, data_dir: str, learner: Learner) -> Data
 
 
 def _baseline_bundle(groundwork: Groundwork) -> Bundle:
-    data, baselines, preparation = groundwork.data, groundwork.master.baselines, groundwork.splits.preparation
-    lineup = Lineup({"logreg": STANDARD_LEARNERS["logreg"].fit(data.balanced_train())}, votes={})
-    contest = Contest.judge(lineup.score(data.rows), ChampionRule(candidates=("logreg",)))
-    return Bundle(BASELINE_VERSION, contest.champion, data.features, baselines, preparation, lineup, contest.metrics)
+    learner = STANDARD_LEARNERS["logreg"]
+    lineup = Lineup({"logreg": learner.fit(groundwork.data.balanced_train())})
+    contest = Contest.judge(lineup, groundwork.data, ChampionRule(candidates=("logreg",)))
+    return groundwork.bundle(contest, BASELINE_VERSION, {"logreg": asdict(learner)})

@@ -1,37 +1,71 @@
-"""What every modelling query starts from when it is given nothing but the raw tables."""
+"""What all modelling starts from: the master table, the prepared splits and a feature list."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.features.master import MasterTable, modelling_master
+from duecast.models.bundle import Bundle
+from duecast.models.contest import Contest
 from duecast.models.data import ModelData
+from duecast.models.fitted import MllibModel
 from duecast.operators.concurrency import concurrently
+from duecast.operators.frames import small_frame
 from duecast.preparation.splits import ModelSplits, build_splits
 from duecast.selection.statistical import StatisticalSelection, select_statistically
 from duecast.sources.tables import Tables
 
 
+def prepare_and_select(master: DataFrame) -> tuple[ModelSplits, StatisticalSelection]:
+    """Prepares the splits of stored master rows and selects their features, side by side."""
+    splits, selection = concurrently(
+        master.sparkSession, lambda: build_splits(master), lambda: select_statistically(master)
+    )
+    return splits, selection
+
+
 @dataclass(frozen=True)
 class Groundwork:
-    """The master table in scratch storage, the prepared splits as a view of it, and the features worth keeping."""
+    """``features`` are the candidates that models get, and ``psi`` is every candidate's drift."""
 
     master: MasterTable
     splits: ModelSplits
-    selection: StatisticalSelection
+    features: Sequence[str]
+    psi: Mapping[str, float]
 
     @classmethod
     def lay(cls, spark: SparkSession, data_dir: str) -> Groundwork:
-        """Builds the master table, then prepares the splits and selects the features side by side."""
+        """Builds it from the raw tables in scratch storage, with the statistically selected features."""
         master = modelling_master(Tables(spark, data_dir)).stored()
-        splits, selection = concurrently(
-            spark, lambda: build_splits(master.rows), lambda: select_statistically(master.rows)
-        )
-        return cls(master, splits, selection)
+        splits, selection = prepare_and_select(master.rows)
+        return cls(master, splits, selection.kept, selection.psi)
 
-    @property
+    @cached_property
     def data(self) -> ModelData:
-        """The splits with the selected features."""
-        return ModelData.of(self.splits.rows, self.selection.kept)
+        """The splits with the features as one array."""
+        return ModelData.of(self.splits.rows, self.features)
+
+    def bundle(self, contest: Contest, version: str, settings: Mapping[str, Any]) -> Bundle:
+        """The contest's models and champion, with everything that leads from raw rows to their input."""
+        return Bundle(
+            version=version,
+            champion=contest.champion,
+            features=self.data.features,
+            baselines=self.master.baselines,
+            preparation=self.splits.preparation,
+            lineup=contest.lineup,
+            metrics=contest.metrics,
+            settings=settings,
+        )
+
+    def importance_report(self, model: MllibModel) -> DataFrame:
+        """The model's features, the most important first, beside their drift: near the top is where it hurts."""
+        ranked = sorted(model.importances().items(), key=lambda item: (-item[1], item[0]))
+        rows = [(name, importance, rank_no, self.psi[name]) for rank_no, (name, importance) in enumerate(ranked, 1)]
+        schema = "feature string, importance double, rank_no int, psi double"
+        return small_frame(self.master.rows.sparkSession, rows, schema)

@@ -15,12 +15,12 @@ from duecast.models.contest import STANDING_COLUMNS
 from duecast.models.learners import STANDARD_LEARNERS, Learner
 from duecast.operators.concurrency import concurrently
 from duecast.plans import data_stages, model_stages
-from duecast.plans.model_stages import HOLDOUT_TUNING, PENALIZED_TUNING, Tuning
 from duecast.plans.workspace import Workspace
 from duecast.selection.rules import SELECTION, SelectionRules
 from duecast.sources.storage import output_folder
 from duecast.sources.tables import Tables
 from duecast.tuning.audit import summarise_audit
+from duecast.tuning.recipes import HOLDOUT_TUNING, PENALIZED_TUNING, Tuning
 from duecast.tuning.search import MIN_TRIALS
 
 
@@ -108,7 +108,7 @@ def full_retrain_run(
         lambda: model_stages.run_training(workspace, learners=learners),
         lambda: model_stages.run_tuning(workspace, tuning),
     )
-    return model_stages.run_verification(workspace, tuning.stage)
+    return model_stages.run_verification(workspace, tuning.name)
 
 
 def _with_master(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
@@ -128,4 +128,4 @@ def _ready_to_train(spark: SparkSession, data_dir: str, output_dir: str | None)
 
 def _tune(workspace: Workspace, tuning: Tuning, features: Sequence[str] | None) -> DataFrame:
     model_stages.run_tuning(workspace, tuning, features)
-    return model_stages.stored_comparison(workspace, tuning.stage).where("split != 'train'").select(*STANDING_COLUMNS)
+    return model_stages.stored_comparison(workspace, tuning.name).where("split != 'train'").select(*STANDING_COLUMNS)

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR, LABEL
-from duecast.features.master import modelling_master
+from duecast.features.master import modelling_inputs, modelling_master, train_rows
 from duecast.functions.expressions import double_array, literal
+from duecast.operators.concurrency import concurrently
 from duecast.operators.frames import aggregate, derive, numbered_values, project, small_frame
-from duecast.orders.outcomes import close_orders
-from duecast.orders.views import order_table
 from duecast.preparation.categories import CategoryEncoding
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.numbers import fit_fills_and_limits, fit_scaling
@@ -28,8 +27,9 @@ def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What fills each feature's nulls: the train median of a number, the train mode of a category."""
     measured = ROLES.numeric + ROLES.ordinal
     train = _train(spark, data_dir, *measured, *ROLES.categorical)
-    numbers = fit_fills_and_limits(train, measured)
-    categories = CategoryEncoding.fit(train, ROLES.categorical)
+    numbers, categories = concurrently(
+        spark, lambda: fit_fills_and_limits(train, measured), lambda: CategoryEncoding.fit(train, ROLES.categorical)
+    )
     rows = [
         (name, "numeric" if name in ROLES.numeric else "ordinal", fitted.n_missing, fitted.fill, None)
         for name, fitted in numbers.items()
@@ -78,7 +78,7 @@ def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
     Each estimate is a train value whose rank is off by at most ``1 / SKETCH_ACCURACY`` of the rows.
     """
-    train = modelling_master(Tables(spark, data_dir)).rows.where(CALENDAR.within("train"))
+    train = train_rows(Tables(spark, data_dir))
     features = ROLES.numeric_candidates(train)
     shares = double_array(literal(pct / 100) for pct in SKETCHED_PERCENTS)
     sketched = aggregate(
@@ -94,11 +94,10 @@ def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _train(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
-    master = modelling_master(Tables(spark, data_dir)).rows
-    return materialize(master.where(CALENDAR.within("train")).select(LABEL, *features), "train")
+    return materialize(train_rows(Tables(spark, data_dir)).select(LABEL, *features), "train")
 
 
 def _category_encoding(spark: SparkSession, data_dir: str) -> CategoryEncoding:
     # The text features are plain inputs, so no derived feature has to be computed for them.
-    closed = close_orders(order_table(Tables(spark, data_dir), with_reviews=False))
+    closed = modelling_inputs(Tables(spark, data_dir))
     return CategoryEncoding.fit(closed.where(CALENDAR.within("train")), ROLES.categorical)

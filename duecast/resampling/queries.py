@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR, LABEL
-from duecast.features.master import modelling_master
+from duecast.features.master import train_rows
 from duecast.models.data import TRAINING_COLUMNS, TrainingSet
 from duecast.models.validation import with_fold
 from duecast.operators.frames import aggregate, derive
@@ -17,7 +17,7 @@ from duecast.preparation.roles import ROLES
 from duecast.preparation.splits import ClassCounts, assemble, undersampling_condition
 from duecast.resampling.synthetic import late_neighbours, synthesize, with_synthetic
 from duecast.resampling.techniques import judge_by_neighbours, repeat_minority, smote
-from duecast.sources.storage import output_folder, pin, write_table
+from duecast.sources.storage import materialize, output_folder, pin, write_table
 from duecast.sources.tables import Tables
 
 
@@ -69,7 +69,7 @@ def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _whole_train(spark: SparkSession, data_dir: str, needed: str = "true") -> TrainingSet:
     """The ``needed`` train orders with all candidates, prepared by transforms that the whole train is fitted on."""
-    train = modelling_master(Tables(spark, data_dir)).where(CALENDAR.within("train")).stored().rows
+    train = materialize(train_rows(Tables(spark, data_dir)), "train")
     preparation = Preparation.fit(train)
     prepared = preparation.transform(train.where(needed), "order_id", LABEL)
     return TrainingSet.of_orders(assemble(prepared, preparation.candidates, "order_id", LABEL), preparation.candidates)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.config import CALENDAR, PURCHASED
-from duecast.features.master import modelling_master
+from duecast.config import CALENDAR, LABEL, PURCHASED
+from duecast.features.master import MasterTable, modelling_master
 from duecast.functions.dates import year_month
 from duecast.functions.expressions import literal
 from duecast.operators.frames import derive
-from duecast.plans.groundwork import Groundwork
+from duecast.plans.groundwork import prepare_and_select
 from duecast.preparation.roles import ROLES
 from duecast.selection.bins import FeatureBins
 from duecast.selection.cascade import complete_selection
@@ -17,26 +17,26 @@ from duecast.selection.correlation import Correlations
 from duecast.selection.rules import SELECTION
 from duecast.selection.statistical import base_rows, missing_rates, psi_report, select_statistically, validation_psi
 from duecast.sources.csv_files import write_report
-from duecast.sources.storage import output_folder, write_document
+from duecast.sources.storage import materialize, output_folder, write_document
 from duecast.sources.tables import Tables
 
 
 def missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate feature's share of nulls in the training period, flagging those above a tenth."""
-    master = modelling_master(Tables(spark, data_dir)).rows
-    return missing_rates(base_rows(master), ROLES.candidates(master))
+    base = _master_until("train", spark, data_dir).rows
+    return missing_rates(base, ROLES.candidates(base))
 
 
 def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each candidate's distribution moved between the training period and validation."""
-    master = _stored_master(spark, data_dir)
+    master = _master_until("val", spark, data_dir).stored().rows
     val = master.where(CALENDAR.within("val"))
     return psi_report(spark, validation_psi(_decile_bins(master), val, ROLES.candidates(master)))
 
 
 def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature's drift from the training period in each later month, with an alert flag."""
-    master = _stored_master(spark, data_dir)
+    master = modelling_master(Tables(spark, data_dir)).stored().rows
     later = master.where(f"{PURCHASED} >= {literal(CALENDAR.val[0].replace(day=1))}")
     drift = _decile_bins(master).stability_by(derive(later, year_month=year_month(PURCHASED)), "year_month")
     return derive(drift, is_alert=f"psi > {literal(SELECTION.max_psi)}")
@@ -44,40 +44,41 @@ def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each numeric feature says about lateness, as information value over decile bins."""
-    values = _decile_bins(_stored_master(spark, data_dir)).information_values()
+    values = _decile_bins(_master_until("train", spark, data_dir).stored().rows).information_values()
     return derive(values, is_dropped=f"iv < {literal(SELECTION.min_iv)}")
 
 
 def flag_iv_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information value and validation drift of each flag with 0 and 1 in separate bins, which deciles fail to do."""
-    master = _stored_master(spark, data_dir)
-    bins = FeatureBins.fit(base_rows(master), ROLES.binary, n_bins=1).with_minimum_apart()
-    drift = bins.stability(master.where(CALENDAR.within("val")))
+    master = _master_until("val", spark, data_dir).rows
+    flags = materialize(master.select(PURCHASED, LABEL, *ROLES.binary), "flags")
+    bins = FeatureBins.fit(base_rows(flags), ROLES.binary, n_bins=1).with_minimum_apart()
+    drift = bins.stability(flags.where(CALENDAR.within("val")))
     return bins.information_values().join(drift.select("feature", "psi"), "feature")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute correlation of every pair among the numeric features and the label."""
-    master = _stored_master(spark, data_dir)
-    return Correlations.fit(base_rows(master), ROLES.numeric_candidates(master)).pairs(spark)
+    base = _master_until("train", spark, data_dir).stored().rows
+    return Correlations.fit(base, ROLES.numeric_candidates(base)).pairs(spark)
 
 
 def statistical_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which candidates survive the missing, drift and redundancy checks. Writes the list as ``features.json``."""
-    selection = select_statistically(_stored_master(spark, data_dir))
+    selection = select_statistically(_master_until("val", spark, data_dir).stored().rows)
     write_document(spark, f"{output_folder(spark, output_dir)}/features.json", selection.kept)
     return selection.report(spark)
 
 
 def selected_feature_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drift, information value and forest importance of the statistical survivors, and which are final."""
-    groundwork = Groundwork.lay(spark, data_dir)
-    report = complete_selection(groundwork.selection, groundwork.splits).feature_report(spark)
+    splits, first = prepare_and_select(_master_until("val", spark, data_dir).stored().rows)
+    report = complete_selection(first, splits).feature_report(spark)
     return write_report(report, f"{output_folder(spark, output_dir)}/feature_report.csv")
 
 
-def _stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modelling_master(Tables(spark, data_dir)).stored().rows
+def _master_until(last_split: str, spark: SparkSession, data_dir: str) -> MasterTable:
+    return modelling_master(Tables(spark, data_dir), until=CALENDAR.until_end_of(last_split))
 
 
 def _decile_bins(master: DataFrame) -> FeatureBins:

@@ -47,14 +47,6 @@ def psi_report(spark: SparkSession, psi: Mapping[str, float], rules: SelectionRu
     return derive(ranked, band=reading, is_dropped=f"psi > {literal(rules.max_psi)}")
 
 
-def ranked_importances(
-    importance: Mapping[str, float], psi: Mapping[str, float]
-) -> list[tuple[str, float, int, float]]:
-    """``(feature, importance, rank_no, psi)``, the most important first. Drift near the top is what hurts a model."""
-    ranked = sorted(importance, key=lambda name: (-importance[name], name))
-    return [(name, importance[name], rank_no, psi[name]) for rank_no, name in enumerate(ranked, 1)]
-
-
 @dataclass(frozen=True)
 class StatisticalSelection:
     """For every candidate the first step that drops it, or None, with the measurements that later steps reuse."""

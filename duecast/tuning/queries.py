@@ -25,7 +25,7 @@ from duecast.tuning.spaces import FAMILIES
 def resampler_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each oversampling technique does for a linear and a boosted model. Writes ``resamplers.csv``."""
     data = Groundwork.lay(spark, data_dir).data
-    report = ResamplerComparison.run(data.balanced_train(), data.split("val")).report()
+    report = ResamplerComparison.run(data.balanced_train(), data.stored_val()).report()
     return write_report(report, f"{output_folder(spark, output_dir)}/resamplers.csv").drop("error")
 
 
@@ -55,10 +55,10 @@ def top_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_both_families(spark: SparkSession, data_dir: str, search: Search, output_dir: str | None) -> DataFrame:
     data, folder = Groundwork.lay(spark, data_dir).data, output_folder(spark, output_dir)
-    train = data.balanced_train()
+    train, val = data.balanced_train(), data.stored_val()
 
     def search_family(family: str) -> DataFrame:
-        study = search.run(family, SearchData(train, train, data.split("val")))
+        study = search.run(family, SearchData(train, train, val))
         study.model.save(spark, f"{folder}/best_{family}")
         return write_report(study.log(spark), f"{folder}/trials_{family}.csv").drop("duration_seconds")
 

@@ -9,15 +9,16 @@ from pathlib import Path
 import pytest
 
 from duecast import cli
-from duecast.config import HELD_OUT_SPLITS, LABEL, SPLITS
+from duecast.config import CALENDAR, HELD_OUT_SPLITS, LABEL, SPLITS
 from duecast.models.learners import Boosting, Forest, Logistic
 from duecast.plans import data_stages, model_stages
-from duecast.plans.model_stages import HOLDOUT_TUNING, PENALIZED_TUNING, TRAINING, Tuning
+from duecast.plans.model_stages import TRAINING
 from duecast.plans.queries import full_retrain_run
 from duecast.plans.workspace import Workspace
 from duecast.selection.rules import SelectionRules
 from duecast.sources.tables import Tables
 from duecast.tuning.objectives import PenalizedCvAuc
+from duecast.tuning.recipes import HOLDOUT_TUNING, PENALIZED_TUNING, Tuning
 from duecast.tuning.spaces import SearchSpace
 from tests import brute_force
 
@@ -83,7 +84,7 @@ def test_a_restart_reuses_every_stage_and_returns_the_verified_scores(spark, med
 
     closed = medium["closed_orders"].to_pandas()
     assert sorted(scores.order_id) == sorted(closed[closed.split.isin(HELD_OUT_SPLITS)].order_id)
-    summary = json.loads(Path(retrained.folder, PENALIZED_TUNING.stage, "bundle", "summary.json").read_text())
+    summary = json.loads(Path(retrained.folder, PENALIZED_TUNING.name, "bundle", "summary.json").read_text())
     assert summary["features"] == data_stages.stored_features(retrained)
     assert set(summary["champion"]["thresholds"]) == {"max_recall", "best_f1_tuning"}
     for split, rows in scores.groupby("split"):
@@ -100,7 +101,7 @@ def test_every_stage_publishes_its_reports(retrained):
     selection = {"psi.csv", "iv.csv", "steps.csv", "psi_recheck.csv", "final_features.csv", "features.json"}
     assert published(retrained, data_stages.SELECTED) == selection
     assert published(retrained, TRAINING) == contest
-    assert published(retrained, PENALIZED_TUNING.stage) == contest | tuning
+    assert published(retrained, PENALIZED_TUNING.name) == contest | tuning
 
 
 def test_the_stored_step_log_leads_to_the_stored_features(retrained):
@@ -119,7 +120,7 @@ def test_training_crowns_the_best_candidate_at_its_f1_threshold(retrained):
     (champion,) = candidates[candidates.is_champion].itertuples()
     assert round(champion.auc, 4) == round(candidates.auc.max(), 4)
 
-    val = data_stages.stored_master(retrained).rows.where(data_stages.CALENDAR.within("val"))
+    val = data_stages.stored_master(retrained).rows.where(CALENDAR.within("val"))
     labels, scores, _ = zip(*model_stages.stored_bundle(retrained, TRAINING).score(val, LABEL).collect())
     assert brute_force.auc(labels, scores) == pytest.approx(champion.auc)
     best_f1 = brute_force.best_threshold(labels, scores, lambda tp, fp, fn: tp / (2 * tp + fp + fn), range(10, 90))
@@ -128,7 +129,7 @@ def test_training_crowns_the_best_candidate_at_its_f1_threshold(retrained):
 
 def test_holdout_tuning_crowns_a_tuned_model(retrained):
     model_stages.run_tuning(retrained, quick(HOLDOUT_TUNING))
-    val = model_stages.stored_comparison(retrained, HOLDOUT_TUNING.stage).where("split = 'val'").collect()
+    val = model_stages.stored_comparison(retrained, HOLDOUT_TUNING.name).where("split = 'val'").collect()
     best_tuned = max((row for row in val if row.model_name.endswith("_tuned")), key=lambda row: row.auc)
     assert [row for row in val if row.is_champion] == [best_tuned]
     assert [row.threshold for row in val if not row.is_champion] == [0.5] * 3
@@ -143,7 +144,7 @@ def test_the_audit_reads_the_stored_splits(spark, medium_dir, retrained):
 
 
 def test_the_command_line_scores_quotes_with_a_published_champion(spark, medium, retrained, tmp_path):
-    bundle = retrained.output(PENALIZED_TUNING.stage, "bundle")
+    bundle = retrained.output(PENALIZED_TUNING.name, "bundle")
     cli.main(["score", "--data", medium.folder, "--bundle", bundle, "--output", str(tmp_path)])
     decided = spark.read.parquet(f"{tmp_path}/decisions").toArrow().to_pandas().set_index("quote_id")
     in_service = medium["quote_scoring"].to_pandas().set_index("quote_id")

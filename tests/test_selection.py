@@ -14,13 +14,19 @@ from duecast.selection.bins import FeatureBins
 from duecast.selection.cascade import STEPS, complete_selection
 from duecast.selection.correlation import Correlations
 from duecast.selection.rules import SelectionRules
+from duecast.selection.statistical import select_statistically
 
 QUICK = SelectionRules(ranking_forest=Forest(n_trees=30, max_depth=6), scoring_forest=Forest(n_trees=15, max_depth=4))
 
 
 @pytest.fixture(scope="module")
-def cascade(groundwork):
-    return complete_selection(groundwork.selection, groundwork.splits, QUICK)
+def selection(groundwork):
+    return select_statistically(groundwork.master.rows)
+
+
+@pytest.fixture(scope="module")
+def cascade(groundwork, selection):
+    return complete_selection(selection, groundwork.splits, QUICK)
 
 
 def test_psi_counts_empty_bins(spark):
@@ -47,12 +53,12 @@ def test_of_two_equally_telling_duplicates_the_earlier_goes():
     assert Correlations((LABEL, "first", "second"), matrix).redundant(["first", "second"], 0.9) == {"first"}
 
 
-def test_statistical_steps_follow_the_specified_statistics(groundwork, medium):
+def test_statistical_steps_follow_the_specified_statistics(selection, medium):
     def dropped_in(report: str) -> set[str]:
         return {row["feature"] for row in medium[report].to_pylist() if row["is_dropped"]}
 
     def dropped_by(step: str) -> set[str]:
-        return {name for name, by in groundwork.selection.dropped_by.items() if by == step}
+        return {name for name, by in selection.dropped_by.items() if by == step}
 
     pairs = medium["correlation_matrix"].to_pylist()
     strength = {frozenset((row["feature_a"], row["feature_b"])): round(row["abs_r"] or 0, 10) for row in pairs}
@@ -62,17 +68,17 @@ def test_statistical_steps_follow_the_specified_statistics(groundwork, medium):
 
     assert dropped_by("missing") == dropped_in("missing_rate")
     assert dropped_by("psi") == dropped_in("feature_psi") - dropped_in("missing_rate")
-    assert all(r(*pair) <= 0.9 for pair in combinations(groundwork.selection.kept, 2))
-    rivals = {*groundwork.selection.kept, *dropped_by("correlation")}
+    assert all(r(*pair) <= 0.9 for pair in combinations(selection.kept, 2))
+    rivals = {*selection.kept, *dropped_by("correlation")}
     assert dropped_by("correlation")
     for name in dropped_by("correlation"):
         assert any(r(name, rival) > 0.9 and r(rival, LABEL) >= r(name, LABEL) for rival in rivals)
 
 
-def test_the_last_steps_drop_the_weakest_tenth_and_the_uninformative(spark, groundwork, cascade, medium):
+def test_the_last_steps_drop_the_weakest_tenth_and_the_uninformative(spark, selection, cascade, medium):
     report = cascade.feature_report(spark).toArrow().to_pandas().set_index("feature")
     iv = {row["feature"]: row["iv"] for name in ("numeric_iv", "categorical_iv") for row in medium[name].to_pylist()}
-    assert report.iv.to_dict() == pytest.approx({name: iv[name] for name in groundwork.selection.kept})
+    assert report.iv.to_dict() == pytest.approx({name: iv[name] for name in selection.kept})
     assert report.importance.sum() == pytest.approx(1)
     assert report.is_weak.equals(report.importance < report.importance.quantile(0.1))
     assert report.is_final.equals(~report.is_weak & (report.iv >= 0.02))
