@@ -94,6 +94,11 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return model_stages.run_audit(Workspace(spark, args.workspace), Tables(spark, args.data)["trial_log"])
 
 
+def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit the trials of one of the workspace's own tuning stages."""
+    return model_stages.run_audit_of_tuning(Workspace(spark, args.workspace), _TUNINGS[args.objective].name)
+
+
 def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole chain, resuming after the last finished stage."""
     return full_retrain_run(spark, args.data, args.workspace, args.trials)
@@ -137,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
         train: ["--workspace"],
         tune: ["--workspace", "--objective", "--trials"],
         audit: ["--data", "--workspace"],
+        replay: ["--workspace", "--objective"],
         retrain: ["--data", "--workspace", "--trials"],
         score: ["--data", "--bundle", "--output"],
         query: ["name", "--data", "--output"],

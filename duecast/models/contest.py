@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from duecast.evaluation.champion import BACKTEST_METRICS, MODEL_AND_SPLIT, Champion, ChampionRule, choose_champion
-from duecast.evaluation.metrics import CONFUSION_COLUMNS, counts_by_score, evaluation_report, overfit_gaps
+from duecast.evaluation.metrics import (
+    CONFUSION_COLUMNS,
+    counts_by_score,
+    evaluation_report,
+    gain_lift_curve,
+    overfit_gaps,
+    roc_pr_curve,
+)
 from duecast.functions.expressions import literal
 from duecast.models.data import ModelData
 from duecast.models.fitted import Lineup
+from duecast.operators.concurrency import concurrently
 from duecast.operators.frames import derive, small_frame
+from duecast.sources.storage import pin, write_table
 
 CONTEST_REPORT = (
     "model_name string, split string, is_champion boolean, threshold double, n_orders bigint, n_late bigint, "
@@ -59,3 +68,13 @@ class Contest:
             "backtest": self.comparison.where("is_champion AND split != 'train'").drop("is_champion"),
             "overfit_gaps": overfit_gaps(self.comparison),
         }
+
+
+def write_curves(lineup: Lineup, val: DataFrame, folder: str) -> None:
+    """Stores the points of every model's ROC, precision-recall, gain and lift charts as two Parquet tables."""
+    scored, model = pin(lineup.score(val)), ["model_name"]
+    concurrently(
+        val.sparkSession,
+        lambda: write_table(roc_pr_curve(counts_by_score(scored, model), model), f"{folder}/roc_pr_curve"),
+        lambda: write_table(gain_lift_curve(scored, model), f"{folder}/gain_lift_curve"),
+    )

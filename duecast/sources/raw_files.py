@@ -27,22 +27,28 @@ _COMPARED_AS_TEXT = _COMPARED_AS["string"].format("string({0})")
 def load_raw_files(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFrame:
     """Stores each ``NAME.csv`` (a file or a folder) of ``csv_dir`` as a table and returns their column profile.
 
-    An earlier load is replaced. A missing export stops the job before anything is written; a missing column,
-    a malformed record or a stored row count that differs from the files' fails it.
+    All exports are parsed once before anything is written, so a missing file, a missing column or a malformed
+    record leaves the earlier load as it was. A stored row count that differs from the files' also fails the job.
     """
     exports = {name: f"{csv_dir}/{name}.csv" for name in MARKETPLACE}
     if missing := [path for path in exports.values() if not exists(spark, path)]:
         raise FileNotFoundError(f"Missing exports: {', '.join(missing)}")
-    tables = Tables(spark, tables_dir)
 
-    def load(name: str) -> DataFrame:
+    def parse(name: str) -> tuple[DataFrame, int]:
         records = read_csv(spark, exports[name], MARKETPLACE[name], has_multi_line_values(spark, exports[name]))
-        stored = write_table(records, tables.path(name))
-        if (n_stored := stored.count()) != (n_records := records.count()):
+        # A bare row count would let the reader skip the values.
+        return records, records.selectExpr("count(*)", "max(hash(*))").collect()[0][0]
+
+    parsed = dict(zip(exports, map_concurrently(spark, parse, exports)))
+
+    def store(name: str) -> DataFrame:
+        records, n_records = parsed[name]
+        stored = write_table(records, Tables(spark, tables_dir).path(name))
+        if (n_stored := stored.count()) != n_records:
             raise RuntimeError(f"{name}: stored {n_stored} rows, but the files hold {n_records}")
         return stored
 
-    return column_profile(dict(zip(exports, map_concurrently(spark, load, exports))))
+    return column_profile(dict(zip(exports, map_concurrently(spark, store, exports))))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -19,8 +19,9 @@ from duecast.selection.rules import SelectionRules
 from duecast.sources.tables import Tables
 from duecast.tuning.objectives import PenalizedCvAuc
 from duecast.tuning.recipes import HOLDOUT_TUNING, PENALIZED_TUNING, Tuning
-from duecast.tuning.spaces import SearchSpace
+from duecast.tuning.spaces import FAMILIES, SearchSpace
 from tests import brute_force
+from tests.comparing import assert_same_table
 
 FOREST, BOOSTING = Forest(n_trees=10, max_depth=4), Boosting(n_trees=3, max_leaves=8)
 LOGISTIC = Logistic(max_iterations=10)
@@ -97,11 +98,12 @@ def test_a_restart_reuses_every_stage_and_returns_the_verified_scores(spark, med
 
 def test_every_stage_publishes_its_reports(retrained):
     contest = {"bundle", "comparison.csv", "backtest.csv", "overfit_gaps.csv", "shapley.csv"}
+    contest |= {"roc_pr_curve", "gain_lift_curve"}
     tuning = {"resamplers.csv", "trials_logistic.csv", "trials_boosted.csv", "settings.csv", "importance.csv"}
     selection = {"psi.csv", "iv.csv", "steps.csv", "psi_recheck.csv", "final_features.csv", "features.json"}
     assert published(retrained, data_stages.SELECTED) == selection
     assert published(retrained, TRAINING) == contest
-    assert published(retrained, PENALIZED_TUNING.name) == contest | tuning
+    assert published(retrained, PENALIZED_TUNING.name) == contest | tuning | {"trial_log"}
 
 
 def test_the_stored_step_log_leads_to_the_stored_features(retrained):
@@ -143,6 +145,14 @@ def test_the_audit_reads_the_stored_splits(spark, medium_dir, retrained):
     assert published(retrained, model_stages.AUDIT) == {"trials.csv", "summary.csv", "best.csv"}
 
 
+def test_replaying_a_tuning_stage_reproduces_its_trials(spark, retrained):
+    replayed = model_stages.run_audit_of_tuning(retrained, PENALIZED_TUNING.name)
+    logs = [retrained.output(PENALIZED_TUNING.name, f"trials_{family}.csv") for family in FAMILIES]
+    logged = spark.read.csv(logs, header=True, inferSchema=True).withColumnRenamed("objective", "logged_value")
+    figures = ("model_family", "trial_number", "logged_value", "auc_train", "auc_val")
+    assert_same_table(replayed.select(*figures), logged.select(*figures))
+
+
 def test_the_command_line_scores_quotes_with_a_published_champion(spark, medium, retrained, tmp_path):
     bundle = retrained.output(PENALIZED_TUNING.name, "bundle")
     cli.main(["score", "--data", medium.folder, "--bundle", bundle, "--output", str(tmp_path)])

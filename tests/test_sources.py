@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -66,6 +67,15 @@ def test_loading_replaces_each_table_by_its_export(spark, odd, exports, tmp_path
     assert sizes == {name: source[name].count() for name in MARKETPLACE}
 
 
+def test_a_malformed_export_leaves_every_table_untouched(spark, exports, tmp_path):
+    shutil.copytree(exports, tmp_path / "exports")
+    broken = "seller_id,seller_zip_code_prefix,seller_city,seller_state\nnot a number,01000,made-up town,SP\n"
+    (tmp_path / "exports" / "sellers.csv" / "broken.csv").write_text(broken)
+    with pytest.raises(Py4JJavaError, match="broken.csv"):
+        load_raw_files(spark, f"{tmp_path}/exports", f"{tmp_path}/tables")
+    assert not (tmp_path / "tables").exists()
+
+
 def test_a_missing_export_stops_the_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="sellers.csv"):
         load_raw_files(spark, str(tmp_path), f"{tmp_path}/tables")
