@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from duecast.session import set_defaults
@@ -19,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,13 +44,8 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        # A stream keeps a copy of the settings it starts with, so the session's other streams need not get these.
-        borrowed = set_defaults(self.updates.sparkSession, STATE_SETTINGS)
-        try:
+        with _state_settings(self.updates.sparkSession):
             return writer.start()
-        finally:
-            for name in borrowed:
-                self.updates.sparkSession.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Processes everything that has arrived and returns the table."""
@@ -56,3 +55,15 @@ class StreamJob:
         finally:
             query.stop()
         return self.table.read()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps a copy of the settings it starts with, so the session needs these only for that moment."""
+    with _starting:
+        borrowed = set_defaults(spark, STATE_SETTINGS)
+        try:
+            yield
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)
