@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from duecast.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from duecast.functions.dates import moment
 
 LABEL = "is_late_delivery"
 PURCHASED = "order_purchase_timestamp"
@@ -38,20 +41,21 @@ class SplitCalendar:
     censored_from: datetime = datetime(2018, 8, 1)
     whole_days: bool = False
 
-    def until_end_of(self, split: str) -> str:
-        """SQL condition: the order was bought no later than the end of ``split``."""
-        last_day = getattr(self, split)[1]
+    def until_end_of(self, split: str) -> Column:
+        """Condition: the order was bought no later than the end of ``split``."""
+        _, last_day = getattr(self, split)
         if self.whole_days:
-            return f"{PURCHASED} < {literal(last_day + timedelta(days=1))}"
-        return f"{PURCHASED} <= {literal(last_day)}"
+            return F.col(PURCHASED) < moment(last_day + timedelta(days=1))
+        return F.col(PURCHASED) <= moment(last_day)
 
-    def within(self, split: str) -> str:
-        """SQL condition: the order belongs to ``split``."""
-        return f"{PURCHASED} >= {literal(getattr(self, split)[0])} AND {self.until_end_of(split)}"
+    def within(self, split: str) -> Column:
+        """Condition: the order belongs to ``split``."""
+        first_day, _ = getattr(self, split)
+        return (F.col(PURCHASED) >= moment(first_day)) & self.until_end_of(split)
 
-    def split_name(self) -> str:
-        """SQL expression: the order's split, or null outside all periods."""
-        return "CASE " + " ".join(f"WHEN {self.within(split)} THEN '{split}'" for split in SPLITS) + " END"
+    def split_name(self) -> Column:
+        """The order's split, or null outside all periods."""
+        return F.coalesce(*(F.when(self.within(split), split) for split in SPLITS))
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from duecast.config import LABEL
-from duecast.evaluation.metrics import summarise_curve
-from duecast.functions.expressions import constant_array, position_in
-from duecast.operators.frames import aggregate, derive
+from duecast.evaluation.metrics import counts_by_order, curve_summary, merge_counts
+from duecast.functions.expressions import flag, position_in
+from duecast.orders.outcomes import is_late
 from duecast.sources.storage import materialize
 
 
@@ -23,20 +24,22 @@ def approximate_ranking_metrics(
     scored: DataFrame, group: Sequence[str], n_bins: int = 512, accuracy: int = 8192
 ) -> DataFrame:
     """Exact ``n_orders`` and ``n_late`` and estimated ``auc`` and ``ks`` of stored scores with non-null groups."""
-    shares = constant_array(step / n_bins for step in range(1, n_bins))
-    sketch = f"approx_percentile(score, {shares}, {accuracy})"
-    edges = materialize(aggregate(scored.where(f"{LABEL} = 1"), group, edges=sketch), "score-edges")
-    placed = derive(scored.join(edges, list(group), "left"), passed=position_in("edges", "score", n_bins - 1))
-    binned = derive(placed, bin="2 * passed - if(get(edges, passed - 1) = score, 1, 0)")
-    counts = aggregate(binned, [*group, "bin"], late=f"sum({LABEL})", on_time=f"sum(1 - {LABEL})")
+    sketch = F.percentile_approx("score", F.lit(np.arange(1, n_bins) / n_bins), accuracy)
+    edges = materialize(scored.where(is_late()).groupBy(*group).agg(sketch.alias("edges")), "score-edges")
+    score, passed = F.col("score"), F.col("passed")
+    with_edges = scored.join(edges, list(group), "left")
+    placed = with_edges.withColumn("passed", position_in(F.col("edges"), score, n_bins - 1))
+    bin_no = 2 * passed - flag(F.get("edges", passed - 1) == score)
+    counts = merge_counts(counts_by_order(placed), *group, bin_no.alias("bin"))
 
     # A group has fewer than 2 * n_bins rows here, so a plain window is safe.
-    in_group = f"PARTITION BY {', '.join(group)}"
-    curve = derive(
-        counts,
-        caught=f"sum(late) OVER ({in_group} ORDER BY bin DESC)",
-        false_alarms=f"sum(on_time) OVER ({in_group} ORDER BY bin DESC)",
-        all_late=f"sum(late) OVER ({in_group})",
-        all_on_time=f"sum(on_time) OVER ({in_group})",
+    whole_group = Window.partitionBy(*group)
+    downwards = whole_group.orderBy(F.desc("bin"))
+    curve = counts.select(
+        "*",
+        F.sum("late").over(downwards).alias("caught"),
+        F.sum("on_time").over(downwards).alias("false_alarms"),
+        F.sum("late").over(whole_group).alias("all_late"),
+        F.sum("on_time").over(whole_group).alias("all_on_time"),
     )
-    return summarise_curve(curve, group).select(*group, "n_orders", "n_late", "auc", "ks")
+    return curve.groupBy(*group).agg(*curve_summary()).drop("gini", "average_precision")

@@ -5,20 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import PURCHASED
 from duecast.evaluation import metrics
 from duecast.evaluation.scores import VOTE
 from duecast.evaluation.thresholds import BEST_F1, FALLBACK_THRESHOLD, Strategy, choose_thresholds, pick_thresholds
 from duecast.functions.dates import year_month
-from duecast.functions.expressions import literal, one_of
-from duecast.operators.frames import aggregate, derive, rewrite
-from duecast.orders.outcomes import LATE_PCT
+from duecast.orders.outcomes import late_pct
 from duecast.sources.storage import materialize, pin
 
 MODEL_AND_SPLIT = ("model_name", "split")
-LEADERBOARD_METRICS = (*metrics.RANKING_COLUMNS, *metrics.CONFUSION_COLUMNS, *metrics.RATES)
+LEADERBOARD_METRICS = (*metrics.RANKING_COLUMNS, *metrics.CONFUSION_COLUMNS, *metrics.RATE_COLUMNS)
 BACKTEST_METRICS = (*LEADERBOARD_METRICS, "claims_avoided", "saving")
 
 
@@ -37,7 +36,7 @@ class ChampionRule:
 
     def winner(self, board: DataFrame) -> str | None:
         """The champion among rows of ``model_name`` and ``auc``; None if no candidate has an AUC."""
-        contenders = board.where(f"auc IS NOT NULL AND {one_of('model_name', self.candidates)}")
+        contenders = board.where(F.col("auc").isNotNull() & F.col("model_name").isin(*self.candidates))
         aucs = dict(contenders.select("model_name", "auc").collect())
         if self.auc_places is not None:
             aucs = {name: round(auc, self.auc_places) for name, auc in aucs.items()}
@@ -52,35 +51,39 @@ class Champion:
     thresholds: Mapping[str, float]
     threshold: float
 
+    def matches(self) -> Column:
+        """Condition: the row's ``model_name`` is the champion's."""
+        return F.col("model_name").eqNullSafe(self.name)
+
 
 def leaderboard(val_counts: DataFrame, rule: ChampionRule = ChampionRule()) -> DataFrame:
     """Every model's validation metrics at the default threshold, with the champion marked."""
-    board = metrics.evaluation_report(derive(val_counts, threshold=literal(rule.default_threshold)), ["model_name"])
-    board = pin(board.select("model_name", *LEADERBOARD_METRICS))
-    return derive(board, is_champion=f"model_name <=> {literal(rule.winner(board))}")
+    at_default = val_counts.withColumn("threshold", F.lit(rule.default_threshold))
+    board = pin(metrics.evaluation_report(at_default, ["model_name"]).select("model_name", *LEADERBOARD_METRICS))
+    return board.withColumn("is_champion", F.col("model_name").eqNullSafe(rule.winner(board)))
 
 
 def choose_champion(counts: DataFrame, rule: ChampionRule = ChampionRule()) -> Champion:
     """Picks the model and its thresholds from counts by model and split. Only validation has a say."""
-    val = counts.where("split = 'val'")
-    name = rule.winner(metrics.ranking_metrics(val.where(one_of("model_name", rule.candidates)), ["model_name"]))
-    thresholds = pick_thresholds(val.where(f"model_name = {literal(name)}"), rule.strategies)
+    val = counts.where((F.col("split") == "val") & F.col("model_name").isin(*rule.candidates))
+    name = rule.winner(metrics.ranking_metrics(val, ["model_name"]))
+    thresholds = pick_thresholds(val.where(F.col("model_name") == name), rule.strategies)
     return Champion(name, thresholds, thresholds[rule.strategies[0].name])
 
 
 def backtest(counts: DataFrame, champion: Champion) -> DataFrame:
     """The champion's metrics in each split of ``counts``, at the one threshold chosen on validation."""
-    own = derive(counts.where(f"model_name = {literal(champion.name)}"), threshold=literal(champion.threshold))
+    own = counts.where(champion.matches()).withColumn("threshold", F.lit(champion.threshold))
     return metrics.evaluation_report(own, MODEL_AND_SPLIT).select("split", "model_name", "threshold", *BACKTEST_METRICS)
 
 
 def publish_summary(report: DataFrame, path: str) -> DataFrame:
     """Writes a backtest as one JSON record with its metrics nested per split, and returns it as read back."""
-    per_split = f"map_from_entries(collect_list(struct(split, struct({', '.join(BACKTEST_METRICS)}))))"
-    summary = aggregate(report.coalesce(1), ["model_name", "threshold"], metrics=per_split)
+    per_split = F.map_from_entries(F.collect_list(F.struct("split", F.struct(*BACKTEST_METRICS))))
+    summary = report.coalesce(1).groupBy("model_name", "threshold").agg(per_split.alias("metrics"))
     summary.write.json(path, mode="overwrite", ignoreNullFields=False)
     stored = report.sparkSession.read.json(path, summary.schema, mode="FAILFAST")
-    rows = stored.selectExpr("model_name", "threshold", "explode(metrics) AS (split, figures)")
+    rows = stored.select("model_name", "threshold", F.explode("metrics").alias("split", "figures"))
     return rows.select("split", "model_name", "threshold", "figures.*")
 
 
@@ -91,10 +94,10 @@ def long_report(report: DataFrame, shown: Sequence[str]) -> DataFrame:
 
 def monthly_stability(scored: DataFrame, strategy: Strategy = BEST_F1) -> DataFrame:
     """Each model's AUC, recall and F1 per purchase month, at the threshold it would get on validation."""
-    months = pin(derive(scored, year_month=year_month(PURCHASED)).drop("order_id", PURCHASED))
+    months = pin(scored.withColumn("year_month", year_month(PURCHASED)).drop("order_id", PURCHASED))
     chosen = choose_thresholds(metrics.counts_by_order(months.where("split = 'val'")), ["model_name"], [strategy])
     thresholds = materialize(chosen.select("model_name", "threshold"), "thresholds")
     group = ("model_name", "year_month")
     counts = metrics.counts_by_score(months, group).join(thresholds, "model_name", "left")
-    report = metrics.evaluation_report(rewrite(counts, threshold=f"coalesce(threshold, {FALLBACK_THRESHOLD}D)"), group)
-    return derive(report, late_pct=LATE_PCT).select(*group, "n_orders", "late_pct", "auc", "threshold", "recall", "f1")
+    report = metrics.evaluation_report(counts.fillna({"threshold": FALLBACK_THRESHOLD}), group)
+    return report.select(*group, "n_orders", late_pct(), "auc", "threshold", "recall", "f1")

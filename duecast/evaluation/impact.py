@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import ECONOMICS, Economics
 from duecast.evaluation.metrics import confusion_metrics
-from duecast.functions.expressions import literal, percent
-from duecast.operators.frames import project
+from duecast.functions.expressions import named, percent
 
 OPERATING_THRESHOLD = 0.56
 
@@ -21,19 +21,20 @@ def business_impact(
 
     A model with many false alarms costs more than it saves, so savings can be negative.
     """
-    claim, action = literal(float(economics.claim_cost)), literal(float(economics.intervention_cost))
-    late_per_month = literal(float(economics.monthly_orders * economics.monthly_late_share))
-    return project(
-        confusion_metrics(counts, group, threshold).select(*group, "tp", "fp", "fn"),
-        "*",
-        claims_avoided=f"{literal(float(economics.avoidable_share))} * tp",
-        gross_saving=f"{literal(float(economics.saving_per_catch))} * tp",
-        intervention_cost=f"{action} * (tp + fp)",
-        net_saving="gross_saving - intervention_cost",
-        missed_cost=f"{claim} * fn",
-        detection_pct=percent("tp", "tp + fn", otherwise=0.0),
-        alert_precision_pct=percent("tp", "tp + fp", otherwise=0.0),
-        # The measured net saving per late order, applied to the late orders of a planned month.
-        monthly_saving=f"if(tp = 0, 0D, net_saving * {late_per_month} / (tp + fn))",
-        annual_saving="12 * monthly_saving",
-    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    gross, cost = float(economics.saving_per_catch) * tp, float(economics.intervention_cost) * (tp + fp)
+    # The measured net saving per late order, applied to the late orders of a planned month.
+    late_per_month = float(economics.monthly_orders * economics.monthly_late_share)
+    monthly = F.when(tp > 0, (gross - cost) * late_per_month / (tp + fn)).otherwise(0.0)
+    figures = {
+        "claims_avoided": float(economics.avoidable_share) * tp,
+        "gross_saving": gross,
+        "intervention_cost": cost,
+        "net_saving": gross - cost,
+        "missed_cost": float(economics.claim_cost) * fn,
+        "detection_pct": percent(tp, tp + fn, otherwise=0.0),
+        "alert_precision_pct": percent(tp, tp + fp, otherwise=0.0),
+        "monthly_saving": monthly,
+        "annual_saving": 12 * monthly,
+    }
+    return confusion_metrics(counts, group, threshold).select(*group, tp, fp, fn, *named(figures))

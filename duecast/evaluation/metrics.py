@@ -8,12 +8,13 @@ before the sort. The others accept a row per order as well (``counts_by_order``)
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import ECONOMICS, LABEL, Economics
-from duecast.functions.expressions import band, literal, ratio
-from duecast.operators.frames import aggregate, derive, project
+from duecast.functions.expressions import band, named, ratio, sum_if
 from duecast.operators.running import running_sums
 from duecast.sources.storage import pin
 
@@ -24,121 +25,132 @@ GAP_BANDS = ((0.10, "ok"), (0.20, "moderate"))
 
 RANKING_COLUMNS = ("auc", "gini", "average_precision", "ks")
 CONFUSION_COLUMNS = ("tp", "fp", "tn", "fn")
-ALERT_RATES = {
-    "alert_precision": ratio("tp", "tp + fp"),
-    "recall": ratio("tp", "tp + fn"),
-    "f1": ratio("2 * tp", "2 * tp + fp + fn"),
-}
-RATES = {**ALERT_RATES, "accuracy": ratio("tp + tn", "tp + fp + tn + fn")}
-
-# Aggregates over the points of the ROC curve, each weighted by the orders that enter there.
-_CURVE_SUMS = {
-    "n_orders": "sum(late + on_time)",
-    "n_late": "sum(late)",
-    "_concordant": "sum(on_time * (caught - late / 2))",
-    "_precisions": "sum(late * (caught / (caught + false_alarms)))",
-    "_widest_lead": "max(try_divide(caught, all_late) - try_divide(false_alarms, all_on_time))",
-}
-_RANKING = {
-    "auc": ratio("_concordant", "double(n_late) * (n_orders - n_late)", otherwise=None),
-    "gini": "2 * auc - 1",
-    "average_precision": "if(auc IS NULL, NULL, _precisions / n_late)",
-    "ks": "_widest_lead",
-}
+RATE_COLUMNS = ("alert_precision", "recall", "f1", "accuracy")
 
 
 def counts_by_order(scored: DataFrame) -> DataFrame:
     """Scored orders as counts of one."""
-    return derive(scored, late=LABEL, on_time=f"1 - {LABEL}")
+    return scored.withColumns({"late": F.col(LABEL), "on_time": 1 - F.col(LABEL)})
+
+
+def merge_counts(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Counts added up per key."""
+    return counts.groupBy(*keys).agg(F.sum("late").alias("late"), F.sum("on_time").alias("on_time"))
 
 
 def counts_by_score(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Orders per group and distinct score, computed once."""
-    return pin(aggregate(scored, [*group, "score"], late=f"sum({LABEL})", on_time=f"sum(1 - {LABEL})"))
+    return pin(merge_counts(counts_by_order(scored), *group, "score"))
 
 
 def ranking_metrics(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """AUC (ties count half), Gini, step-wise average precision and one-sided KS; null if a class is absent."""
-    return summarise_curve(_curve(counts, group), group)
+    return _curve(counts, group).groupBy(*group).agg(*curve_summary())
+
+
+def curve_summary() -> list[Column]:
+    """The ranking aggregates, over counts that have ``caught``, ``false_alarms``, ``all_late`` and ``all_on_time``."""
+    late, on_time, caught = F.col("late"), F.col("on_time"), F.col("caught")
+    n_late, n_on_time = F.sum(late), F.sum(on_time)
+    auc = ratio(F.sum(on_time * (caught - late / 2)), n_late.cast("double") * n_on_time, otherwise=None)
+    precision = caught / (caught + F.col("false_alarms"))
+    return [
+        (n_late + n_on_time).alias("n_orders"),
+        n_late.alias("n_late"),
+        auc.alias("auc"),
+        (2 * auc - 1).alias("gini"),
+        F.when(auc.isNotNull(), F.sum(late * precision) / n_late).alias("average_precision"),
+        F.max(F.try_divide(caught, "all_late") - F.try_divide("false_alarms", "all_on_time")).alias("ks"),
+    ]
+
+
+def alert_counts(is_alerted: Column) -> dict[str, Column]:
+    """The four aggregates of the confusion matrix."""
+    late, on_time = F.col("late"), F.col("on_time")
+    return {
+        "tp": sum_if(is_alerted, late),
+        "fp": sum_if(is_alerted, on_time),
+        "tn": sum_if(~is_alerted, on_time),
+        "fn": sum_if(~is_alerted, late),
+    }
 
 
-def summarise_curve(curve: DataFrame, group: Sequence[str]) -> DataFrame:
-    """``ranking_metrics`` of counts that have ``caught``, ``false_alarms``, ``all_late`` and ``all_on_time``."""
-    return project(aggregate(curve, group, **_CURVE_SUMS), *group, "n_orders", "n_late", **_RANKING)
+def alert_rates() -> dict[str, Column]:
+    """The rates of a row with the four counts; 0 where there is nothing to divide by."""
+    tp, fp, tn, fn = map(F.col, CONFUSION_COLUMNS)
+    return {
+        "alert_precision": ratio(tp, tp + fp),
+        "recall": ratio(tp, tp + fn),
+        "f1": ratio(2 * tp, 2 * tp + fp + fn),
+        "accuracy": ratio(tp + tn, tp + fp + tn + fn),
+    }
 
 
 def confusion_metrics(
     counts: DataFrame, group: Sequence[str], threshold: float = DEFAULT_THRESHOLD, economics: Economics = ECONOMICS
 ) -> DataFrame:
     """Right and wrong alerts when every score of at least ``threshold`` alerts, their rates and the gross saving."""
-    return derive(aggregate(counts, group, **_confusion_sums(literal(threshold))), **RATES, **_savings(economics))
+    alerts = counts.groupBy(*group).agg(*named(alert_counts(F.col("score") >= threshold)))
+    return alerts.withColumns(alert_rates() | _savings(economics))
 
 
 def evaluation_report(counts: DataFrame, group: Sequence[str], economics: Economics = ECONOMICS) -> DataFrame:
     """Ranking and confusion metrics from one aggregation. ``counts`` has each group's ``threshold`` as a column."""
-    sums = aggregate(_curve(counts, group), [*group, "threshold"], **_CURVE_SUMS, **_confusion_sums("threshold"))
-    return project(
-        sums, *group, "threshold", "n_orders", "n_late", *CONFUSION_COLUMNS, **_RANKING, **RATES, **_savings(economics)
+    return (
+        _curve(counts, group)
+        .groupBy(*group, "threshold")
+        .agg(*curve_summary(), *named(alert_counts(F.col("score") >= F.col("threshold"))))
+        .withColumns(alert_rates() | _savings(economics))
     )
 
 
 def roc_pr_curve(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Every point of the ROC and precision-recall curves: one per distinct score, taken as the threshold."""
-    return project(
-        _curve(counts, group),
+    tp, fp = F.col("caught"), F.col("false_alarms")
+    return _curve(counts, group).select(
         *group,
-        threshold="score",
-        tp="caught",
-        fp="false_alarms",
-        tpr=ratio("tp", "all_late", otherwise=None),
-        fpr=ratio("fp", "all_on_time", otherwise=None),
-        alert_precision=ALERT_RATES["alert_precision"],
+        F.col("score").alias("threshold"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        F.try_divide(tp, "all_late").alias("tpr"),
+        F.try_divide(fp, "all_on_time").alias("fpr"),
+        (tp / (tp + fp)).alias("alert_precision"),
     )
 
 
 def gain_lift_curve(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """The share of late orders caught, and its lift over chance, as stored orders are taken from the riskiest down."""
     ranked = running_sums(
-        scored, group, ["-score", "order_id"], {"rank_no": "1", "caught": LABEL}, {"n_orders": "1", "n_late": LABEL}
-    )
-    return project(
-        ranked,
-        *group,
-        "order_id",
-        "rank_no",
-        population_share="rank_no / n_orders",
-        gain=ratio("caught", "n_late", otherwise=None),
-        lift=f"gain / greatest(population_share, {literal(MIN_LIFT_SHARE)})",
+        scored,
+        group,
+        order=[-F.col("score"), "order_id"],
+        sums={"rank_no": F.lit(1), "caught": F.col(LABEL)},
+        totals={"n_orders": F.lit(1), "n_late": F.col(LABEL)},
     )
+    share, gain = F.col("rank_no") / F.col("n_orders"), F.try_divide("caught", "n_late")
+    figures = {"population_share": share, "gain": gain, "lift": gain / F.greatest(share, F.lit(MIN_LIFT_SHARE))}
+    return ranked.select(*group, "order_id", "rank_no", *named(figures))
 
 
 def overfit_gaps(report: DataFrame) -> DataFrame:
     """Per model, how much AUC drops from train to validation, given a report with a row per model and split."""
-    sides = {f"auc_{split}": f"max(if(split = '{split}', auc, NULL))" for split in ("train", "val")}
-    return derive(
-        aggregate(report, ["model_name"], **sides),
-        gap="auc_train - auc_val",
-        band=band("gap", "<", GAP_BANDS, otherwise="overfit"),
+    auc_train, auc_val = (F.max(F.when(F.col("split") == split, F.col("auc"))) for split in ("train", "val"))
+    return (
+        report.groupBy("model_name")
+        .agg(auc_train.alias("auc_train"), auc_val.alias("auc_val"), (auc_train - auc_val).alias("gap"))
+        .withColumn("band", band(F.col("gap"), lt, GAP_BANDS, otherwise="overfit"))
     )
 
 
 def _curve(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Appends the late and on-time orders that score at least as high as each row, and the group's totals."""
-    sums, totals = {"caught": "late", "false_alarms": "on_time"}, {"all_late": "late", "all_on_time": "on_time"}
-    return running_sums(counts, group, ["-score"], sums, totals)
-
-
-def _confusion_sums(threshold: str) -> dict[str, str]:
-    return {
-        "tp": f"sum(if(score >= {threshold}, late, 0))",
-        "fp": f"sum(if(score >= {threshold}, on_time, 0))",
-        "tn": f"sum(if(score < {threshold}, on_time, 0))",
-        "fn": f"sum(if(score < {threshold}, late, 0))",
-    }
+    late, on_time = F.col("late"), F.col("on_time")
+    sums, totals = {"caught": late, "false_alarms": on_time}, {"all_late": late, "all_on_time": on_time}
+    return running_sums(counts, group, [-F.col("score")], sums, totals)
 
 
-def _savings(economics: Economics) -> dict[str, str]:
+def _savings(economics: Economics) -> dict[str, Column]:
     return {
-        "claims_avoided": f"bigint(bround(tp * {literal(economics.avoidable_share)}))",
-        "saving": f"bigint(bround(tp * {literal(economics.saving_per_catch)}))",
+        "claims_avoided": F.bround(F.col("tp") * economics.avoidable_share).cast("bigint"),
+        "saving": F.bround(F.col("tp") * economics.saving_per_catch).cast("bigint"),
     }

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL, PURCHASED, SplitCalendar
-from duecast.functions.expressions import literal, ratio
-from duecast.operators.frames import aggregate, derive, project, stack
-from duecast.orders.outcomes import close_orders
-from duecast.preparation.splits import split_rows
+from duecast.functions.expressions import flag
+from duecast.operators.frames import stack
+from duecast.orders.outcomes import close_orders, split_rows
 
 VOTE = "soft_vote"
 VOTE_WEIGHTS = {"logreg": 1.0, "forest": 1.5, "boost_shallow": 2.0, "boost_leaf": 2.0}
@@ -23,11 +23,14 @@ SCORED_COLUMNS = ("order_id", "model_name", "split", LABEL, "score")
 def current_scores(log: DataFrame) -> DataFrame:
     """Per order and model, the latest score that is a probability; the highest if several share that moment.
 
-    It is a maximum, so repeats and arrival order change nothing, and ``log`` may be a stream.
+    It is a maximum, so repeats and arrival order change nothing.
     """
-    usable = log.where("score BETWEEN 0D AND 1D")
-    latest = aggregate(usable, ["order_id", "model_name"], latest="max(struct(scored_at, score))")
-    return latest.select("order_id", "model_name", "latest.*")
+    return (
+        log.where(F.col("score").between(0.0, 1.0))
+        .groupBy("order_id", "model_name")
+        .agg(F.max(F.struct("scored_at", "score")).alias("latest"))
+        .select("order_id", "model_name", "latest.*")
+    )
 
 
 def scored_orders(log: DataFrame, orders: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
@@ -36,33 +39,26 @@ def scored_orders(log: DataFrame, orders: DataFrame, calendar: SplitCalendar = C
     return current_scores(log).join(outcomes, "order_id").select(*SCORED_COLUMNS, PURCHASED)
 
 
-def weighted_mean(weights: Mapping[str, float]) -> str:
-    """SQL: the mean of the score columns that are not null, with their weights rescaled to sum to 1."""
-    total = " + ".join(f"coalesce({literal(weight)} * {score}, 0D)" for score, weight in weights.items())
-    present = " + ".join(f"if({score} IS NULL, 0D, {literal(weight)})" for score, weight in weights.items())
-    return f"round({ratio(total, present, otherwise=None)}, {VOTE_PLACES})"
+def blend(scores: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+    """The weighted mean of the members' scores that are not null."""
+    total = sum(F.zeroifnull(weight * scores[member]) for member, weight in weights.items())
+    present = sum(weight * flag(scores[member].isNotNull()) for member, weight in weights.items())
+    return F.round(F.try_divide(total, present), VOTE_PLACES)
 
 
 def soft_vote(scored: DataFrame, weights: Mapping[str, float] = VOTE_WEIGHTS) -> DataFrame:
     """One blended score per order from whichever members have scored it."""
-    members = {f"member_{no}": name for no, name in enumerate(weights)}
-    side_by_side = aggregate(
-        scored,
-        ["order_id", "split", LABEL],
-        **{column: f"max(if(model_name = {literal(name)}, score, NULL))" for column, name in members.items()},
+    # Side by side, the scores are added in a fixed order, so their rounding does not depend on the shuffle.
+    scores = {member: F.max(F.when(F.col("model_name") == member, F.col("score"))) for member in weights}
+    return (
+        scored.where(F.col("model_name").isin(*weights))
+        .groupBy("order_id", "split", LABEL)
+        .agg(F.count("*").cast("int").alias("n_members"), blend(scores, weights).alias("score"))
+        .withColumn("is_alert", F.col("score") >= VOTE_THRESHOLD)
     )
-    return project(
-        side_by_side,
-        "order_id",
-        "split",
-        LABEL,
-        n_members=" + ".join(f"int({column} IS NOT NULL)" for column in members),
-        score=weighted_mean({column: weights[name] for column, name in members.items()}),
-        is_alert=f"score >= {literal(VOTE_THRESHOLD)}",
-    ).where("n_members > 0")
 
 
 def with_vote(scored: DataFrame, weights: Mapping[str, float] = VOTE_WEIGHTS) -> DataFrame:
     """Stored scores plus their blend as one more model, which replaces any logged scores of that name."""
-    blend = derive(soft_vote(scored, weights), model_name=literal(VOTE))
-    return stack([scored.where(f"model_name != {literal(VOTE)}"), blend]).select(*SCORED_COLUMNS)
+    vote = soft_vote(scored, weights).withColumn("model_name", F.lit(VOTE))
+    return stack([scored.where(F.col("model_name") != VOTE), vote]).select(*SCORED_COLUMNS)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from duecast.evaluation.metrics import ALERT_RATES
-from duecast.functions.expressions import literal
-from duecast.operators.frames import aggregate, derive
+from duecast.evaluation.metrics import alert_counts, alert_rates, merge_counts
+from duecast.functions.expressions import flag, named
 
 FALLBACK_THRESHOLD = 0.5
 
@@ -27,13 +27,17 @@ class Strategy:
     last_percent: int = 79
     min_precision: float = 0.0
 
-    def merit(self) -> str:
-        """SQL: how good a candidate row is; the fallback ranks below any success and above every failure."""
+    def choice(self) -> Column:
+        """Aggregate over a sweep: the chosen row. The fallback ranks below any success and above every failure."""
+        achieved = F.col(self.objective)
         qualifies = (
-            f"percent BETWEEN {self.first_percent} AND {self.last_percent}"
-            f" AND alert_precision >= {literal(self.min_precision)} AND {self.objective} > 0"
+            F.col("percent").between(self.first_percent, self.last_percent)
+            & (F.col("alert_precision") >= self.min_precision)
+            & (achieved > 0)
         )
-        return f"if({qualifies}, {self.objective}, if(threshold = {literal(FALLBACK_THRESHOLD)}, 0D, -1D))"
+        merit = F.when(qualifies, achieved).when(F.col("threshold") == FALLBACK_THRESHOLD, 0.0).otherwise(-1.0)
+        row = F.struct(F.lit(self.name).alias("strategy"), "threshold", "alert_precision", "recall", "f1")
+        return F.max_by(row, F.struct(merit, -F.col("percent")))
 
 
 BEST_F1 = Strategy("best_f1", "f1", last_percent=89)
@@ -45,33 +49,26 @@ STRATEGIES = (BEST_F1, BEST_F1_TUNING, MAX_RECALL)
 def threshold_sweep(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Alerts and their rates at every whole percent, from one histogram of at most 101 cells per group."""
     # Comparing with the nearest threshold itself avoids the rounding error of floor(100 * score).
-    reached = derive(counts, nearest="int(rint(100 * score))", reaches="nearest - int(score < nearest / 100)")
-    cells = aggregate(reached, [*group, "reaches"], late="sum(late)", on_time="sum(on_time)")
-    histograms = aggregate(cells, group, cells="collect_list(struct(reaches, late, on_time))", n_late="sum(late)")
-    alerted = "aggregate(cells, 0L, (n, cell) -> n + if(cell.reaches >= percent, cell.{}, 0))".format
-    return derive(
-        derive(histograms, percent="explode(sequence(1, 99))"),
-        threshold="percent / 100",
-        tp=alerted("late"),
-        fp=alerted("on_time"),
-        fn="n_late - tp",
-        **ALERT_RATES,
-    ).drop("cells", "n_late")
+    nearest = F.rint(100 * F.col("score")).cast("int")
+    reached = nearest - flag(F.col("score") < nearest / 100)
+    return (
+        merge_counts(counts, *group, reached.alias("reached"))
+        .withColumn("percent", F.explode(F.sequence(F.lit(1), F.lit(99))))
+        .groupBy(*group, "percent")
+        .agg(*named(alert_counts(F.col("reached") >= F.col("percent"))))
+        .withColumns({"threshold": F.col("percent") / 100, **alert_rates()})
+    )
 
 
 def choose_thresholds(
     counts: DataFrame, group: Sequence[str], strategies: Sequence[Strategy] = STRATEGIES
 ) -> DataFrame:
     """Per group and ``strategy``, the chosen ``threshold`` and the precision, recall and F1 it gives."""
-    choices = ", ".join(
-        f"max_by(struct({literal(strategy.name)} AS strategy, threshold, {', '.join(ALERT_RATES)}),"
-        f" struct({strategy.merit()}, -percent))"
-        for strategy in strategies
-    )
-    best = aggregate(threshold_sweep(counts, group), group, choices=f"array({choices})")
-    return best.selectExpr(*group, "inline(choices)")
+    choices = F.array(*(strategy.choice() for strategy in strategies)).alias("choices")
+    return threshold_sweep(counts, group).groupBy(*group).agg(choices).select(*group, F.inline("choices"))
 
 
 def pick_thresholds(counts: DataFrame, strategies: Sequence[Strategy]) -> dict[str, float]:
     """Each strategy's threshold for the counts of a single model and split."""
-    return {row.strategy: row.threshold for row in choose_thresholds(counts, [], strategies).collect()}
+    chosen = {row.strategy: row.threshold for row in choose_thresholds(counts, [], strategies).collect()}
+    return {strategy.name: chosen.get(strategy.name, FALLBACK_THRESHOLD) for strategy in strategies}

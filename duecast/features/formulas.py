@@ -1,146 +1,160 @@
-"""The features that depend on one order alone, as ordered ``name: SQL`` groups.
+"""The features of one order, in ordered groups of named columns for ``withColumns``.
 
-A formula may use the ones before it. Training and quote scoring share these definitions, so the two cannot
+A feature may use the ones before it. Training and quote scoring share these definitions, so the two cannot
 drift apart unnoticed. A flag is 0, never null, when its input is missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from operator import le
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from duecast.config import APPROVED, PROMISED, PURCHASED
 from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.dates import days_between, hours_between
-from duecast.functions.expressions import band, clip, flag, half_even, literal, one_of, ratio
+from duecast.functions.expressions import band, clip, flag, half_even, ratio
 
-Formulas = dict[str, str]
+Formulas = dict[str, Column]
 
 FRIDAY, SATURDAY = 4, 5
 MIN_TYPICAL_APPROVAL_HOURS = 0.1
-APPROVAL_HOURS = hours_between(PURCHASED, APPROVED)
 
 
 def calendar(rules: FeatureRules = RULES) -> Formulas:
     """When the order was placed: parcels wait over nights, weekends, holidays and the peak season."""
-    holidays = [100 * month + day for month, day in rules.holidays]
+    weekday, hour = F.col("purchase_weekday"), F.col("purchase_hour")
+    month, day = F.month(PURCHASED), F.dayofmonth(PURCHASED)
+    holidays = [100 * holiday_month + holiday_day for holiday_month, holiday_day in rules.holidays]
     return {
-        "purchase_weekday": f"weekday({PURCHASED})",
-        "purchase_hour": f"hour({PURCHASED})",
-        "bin_hora": band("purchase_hour", "<=", [(6, 0), (14, 1), (18, 2)], otherwise=3),
-        "is_weekend": flag(f"purchase_weekday >= {SATURDAY}"),
-        "is_off_hours": flag("purchase_hour < 8 OR purchase_hour >= 18"),
-        "high_risk_day": flag(f"is_weekend = 1 OR (purchase_weekday = {FRIDAY} AND purchase_hour >= 16)"),
-        "semana_del_mes": f"int((day({PURCHASED}) + 6) div 7)",
-        "is_peak_season": flag(one_of(f"month({PURCHASED})", rules.peak_months)),
-        "is_festivo": flag(one_of(f"100 * month({PURCHASED}) + day({PURCHASED})", holidays)),
-        "weekday_x_hour": "purchase_weekday * purchase_hour",
+        "purchase_weekday": F.weekday(PURCHASED),
+        "purchase_hour": F.hour(PURCHASED),
+        "bin_hora": band(hour, le, [(6, 0), (14, 1), (18, 2)], otherwise=3),
+        "is_weekend": flag(weekday >= SATURDAY),
+        "is_off_hours": flag((hour < 8) | (hour >= 18)),
+        "high_risk_day": flag((weekday >= SATURDAY) | ((weekday == FRIDAY) & (hour >= 16))),
+        "semana_del_mes": F.ceil(day / 7).cast("int"),
+        "is_peak_season": flag(month.isin(*rules.peak_months)),
+        "is_festivo": flag((100 * month + day).isin(holidays)),
+        "weekday_x_hour": weekday * hour,
     }
 
 
 def promise(rules: FeatureRules = RULES) -> Formulas:
     """How many days the customer was promised."""
     return {
-        "estimated_delivery_days": f"int({clip(days_between(PURCHASED, PROMISED), 0, rules.max_promise_days)})",
-        "is_short_promise": flag(f"estimated_delivery_days < {rules.short_promise_days}"),
+        "estimated_delivery_days": clip(days_between(PURCHASED, PROMISED), 0, rules.max_promise_days).cast("int"),
+        "is_short_promise": flag(F.col("estimated_delivery_days") < rules.short_promise_days),
     }
 
 
+def approval_hours() -> Column:
+    """Hours from the purchase to the approval of its payment."""
+    return hours_between(PURCHASED, APPROVED)
+
+
 def approval(median_hours: float | None, rules: FeatureRules = RULES) -> Formulas:
     """How long payment approval took, relative to the median. An unknown time counts as typical."""
-    typical = literal(max(median_hours or 0.0, MIN_TYPICAL_APPROVAL_HOURS))
+    relative = F.col("approval_hours_raw") / max(median_hours or 0.0, MIN_TYPICAL_APPROVAL_HOURS)
     return {
-        "approval_hours_raw": APPROVAL_HOURS,
-        "approval_ratio": f"coalesce({clip(f'approval_hours_raw / {typical}', 0.0, rules.max_approval_ratio)}, 1D)",
-        "approval_bin": band("approval_ratio", "<=", [(0.5, 0), (2.0, 1)], otherwise=2),
-        "approval_delay_flag": flag(f"approval_ratio > {literal(rules.slow_approval_ratio)}"),
+        "approval_hours_raw": approval_hours(),
+        "approval_ratio": F.coalesce(clip(relative, 0.0, rules.max_approval_ratio), F.lit(1.0)),
+        "approval_bin": band(F.col("approval_ratio"), le, [(0.5, 0), (2.0, 1)], otherwise=2),
+        "approval_delay_flag": flag(F.col("approval_ratio") > rules.slow_approval_ratio),
     }
 
 
 def destination(rules: FeatureRules = RULES) -> Formulas:
     """How hard the customer's state is to reach. There are no coordinates, so distance goes by region."""
+    state = F.col("customer_state")
     return {
         "region_risk_score": (
-            f"CASE WHEN {one_of('customer_state', rules.remote_states)} THEN 3"
-            f" WHEN {one_of('customer_state', rules.distant_states)} THEN 2 ELSE 1 END"
+            F.when(state.isin(*rules.remote_states), 3).when(state.isin(*rules.distant_states), 2).otherwise(1)
         ),
-        "distance_km": f"element_at(array{rules.region_distances_km}, region_risk_score)",
+        "distance_km": F.element_at(F.lit(list(rules.region_distances_km)), F.col("region_risk_score")),
     }
 
 
 def route(rules: FeatureRules = RULES) -> Formulas:
     """The destination, and how it relates to the seller's state."""
-    reach = destination(rules)
+    reach, seller_state = destination(rules), F.col("seller_state")
     return {
         "region_risk_score": reach["region_risk_score"],
-        "same_state": flag("customer_state = seller_state"),
-        "interstate_flag": "1 - same_state",
-        "complex_route": flag(f"region_risk_score = 3 AND {one_of('seller_state', rules.hub_states)}"),
+        "same_state": flag(F.col("customer_state") == seller_state),
+        "interstate_flag": 1 - F.col("same_state"),
+        "complex_route": flag((F.col("region_risk_score") == 3) & seller_state.isin(*rules.hub_states)),
         "distance_km": reach["distance_km"],
-        "is_long_distance": flag(f"distance_km > {rules.long_distance_km}"),
+        "is_long_distance": flag(F.col("distance_km") > rules.long_distance_km),
     }
 
 
 def product(rules: FeatureRules = RULES) -> Formulas:
     """How awkward the goods are to pack and carry."""
+    category = F.col("main_category")
     return {
-        "volume_cm3": "coalesce(avg_length_cm * avg_height_cm * avg_width_cm, 0D)",
-        "density_gcm3": ratio("total_weight_g", "volume_cm3", otherwise=None),
-        "max_dimension_cm": "greatest(max_length_cm, max_height_cm, max_width_cm)",
-        "has_oversized_item": flag(f"max_dimension_cm > {literal(rules.oversized_cm)}"),
-        "is_heavy": flag(f"avg_weight_g > {literal(rules.heavy_g)}"),
+        "volume_cm3": F.zeroifnull(F.col("avg_length_cm") * F.col("avg_height_cm") * F.col("avg_width_cm")),
+        "density_gcm3": ratio(F.col("total_weight_g"), F.col("volume_cm3"), otherwise=None),
+        "max_dimension_cm": F.greatest("max_length_cm", "max_height_cm", "max_width_cm"),
+        "has_oversized_item": flag(F.col("max_dimension_cm") > rules.oversized_cm),
+        "is_heavy": flag(F.col("avg_weight_g") > rules.heavy_g),
         "logistic_complexity": (
-            f"CASE WHEN {one_of('main_category', rules.hard_categories)} THEN 3"
-            f" WHEN {one_of('main_category', rules.easy_categories)} THEN 1 ELSE 2 END"
+            F.when(category.isin(*rules.hard_categories), 3).when(category.isin(*rules.easy_categories), 1).otherwise(2)
         ),
-        "carrito_complejo": flag(f"total_items > {rules.simple_cart_items}"),
-        "tiene_varios_vendedores": flag("unique_sellers > 1"),
-        "log_total_weight": "log1p(coalesce(total_weight_g, 0D))",
-        "log_volume_cm3": "log1p(volume_cm3)",
+        "carrito_complejo": flag(F.col("total_items") > rules.simple_cart_items),
+        "tiene_varios_vendedores": flag(F.col("unique_sellers") > 1),
+        "log_total_weight": F.log1p(F.zeroifnull("total_weight_g")),
+        "log_volume_cm3": F.log1p("volume_cm3"),
     }
 
 
 def payment(rules: FeatureRules = RULES) -> Formulas:
     """What the order cost, how much of that is freight, and how it was paid."""
+    price, freight = F.col("total_price"), F.col("total_freight")
     return {
-        "freight_ratio": ratio("total_freight", "total_price"),
-        "price_per_item": ratio("total_price", "total_items"),
-        "is_boleto": flag("main_payment_type = 'boleto'"),
-        "is_high_installments": flag(f"max_installments > {rules.many_installments}"),
-        "log_total_payment": "log1p(coalesce(total_payment, 0D))",
-        "high_freight_flag": flag(f"freight_ratio > {literal(rules.high_freight_ratio)}"),
-        "freight_category": freight_category("<=", rules),
-        "freight_per_kg": clip(ratio("total_freight", "total_weight_g / 1000"), 0.0, rules.max_freight_per_kg),
+        "freight_ratio": ratio(freight, price),
+        "price_per_item": ratio(price, F.col("total_items")),
+        "is_boleto": flag(F.col("main_payment_type") == "boleto"),
+        "is_high_installments": flag(F.col("max_installments") > rules.many_installments),
+        "log_total_payment": F.log1p(F.zeroifnull("total_payment")),
+        "high_freight_flag": flag(F.col("freight_ratio") > rules.high_freight_ratio),
+        "freight_category": freight_category(le, rules),
+        "freight_per_kg": clip(ratio(freight, F.col("total_weight_g") / 1000), 0.0, rules.max_freight_per_kg),
     }
 
 
-def freight_category(comparison: str, rules: FeatureRules = RULES) -> str:
-    """1 for cheap freight up to 3 for dear freight; ``comparison`` decides where a ratio on an edge goes."""
-    return band("freight_ratio", comparison, [(rules.low_freight_ratio, 1), (rules.high_freight_ratio, 2)], otherwise=3)
+def freight_category(is_within: Callable[[Column, float], Column], rules: FeatureRules = RULES) -> Column:
+    """1 for cheap freight up to 3 for dear freight; ``is_within`` decides where a ratio on an edge goes."""
+    steps = [(rules.low_freight_ratio, 1), (rules.high_freight_ratio, 2)]
+    return band(F.col("freight_ratio"), is_within, steps, otherwise=3)
 
 
 def seller_record(overall_late_rate: float | None, rules: FeatureRules = RULES) -> Formulas:
     """The main seller's track record, from its ``past_orders`` and ``past_late``. A newcomer counts as average."""
+    past_orders = F.col("past_orders")
     return {
-        "seller_late_rate_hist": ratio("past_late", "past_orders", otherwise=overall_late_rate),
-        "seller_total_orders_hist": "past_orders",
-        "seller_is_experienced": is_experienced("past_orders", rules),
+        "seller_late_rate_hist": ratio(F.col("past_late"), past_orders, otherwise=overall_late_rate),
+        "seller_total_orders_hist": past_orders,
+        "seller_is_experienced": is_experienced(past_orders, rules),
     }
 
 
-def is_experienced(n_orders: str, rules: FeatureRules = RULES) -> str:
+def is_experienced(n_orders: Column, rules: FeatureRules = RULES) -> Column:
     """Flag for a seller with enough orders for its late rate to mean something."""
-    return flag(f"{n_orders} > {rules.experienced_seller_orders}")
+    return flag(n_orders > rules.experienced_seller_orders)
 
 
-def risk_points(weights: Iterable[tuple[str, float]]) -> str:
+def risk_points(weights: Iterable[tuple[str, float]]) -> Column:
     """The weighted sum of risk signals."""
-    return " + ".join(f"{literal(weight)} * {signal}" for signal, weight in weights)
+    return sum(weight * F.col(signal) for signal, weight in weights)
 
 
-def risk(points: str, full_points: float | None) -> Formulas:
+def risk(points: Column, full_points: float | None) -> Formulas:
     """The rule-based score, which is 10 at ``full_points``, and the interactions of route and goods."""
+    complexity = F.col("logistic_complexity")
     return {
-        "risk_score": half_even(f"({points}) / {literal(full_points)} * 10", 2),
-        "region_x_complexity": "region_risk_score * logistic_complexity",
-        "distance_x_complexity": "distance_km * logistic_complexity",
+        "risk_score": half_even(points / F.lit(full_points) * 10, 2),
+        "region_x_complexity": F.col("region_risk_score") * complexity,
+        "distance_x_complexity": F.col("distance_km") * complexity,
     }

@@ -7,35 +7,36 @@ large share of all orders is spread over many tasks. Their input is read several
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import DELIVERED, LABEL, PURCHASED
-from duecast.operators.frames import rewrite
 from duecast.operators.running import running_sums
 
 
 def late_rate(closed: DataFrame) -> float | None:
     """The share of late orders, which stands in for the record of a seller who has none."""
-    return closed.selectExpr(f"avg({LABEL})").collect()[0][0]
+    return closed.agg(F.avg(LABEL)).collect()[0][0]
 
 
 def with_purchase_history(closed: DataFrame) -> DataFrame:
     """Appends ``past_orders`` and ``past_late``: the main seller's earlier orders, even those still under way then."""
-    sums = {"past_orders": "1", "past_late": LABEL}
+    sums = {"past_orders": F.lit(1), "past_late": F.col(LABEL)}
     summed = running_sums(closed, ["main_seller_id"], [PURCHASED, "order_id"], sums)
     # Orders without a seller have nothing in common, so they give each other no history.
-    return rewrite(summed, **{name: f"if(main_seller_id IS NULL, 0L, {name} - {own})" for name, own in sums.items()})
+    no_seller = F.col("main_seller_id").isNull()
+    return summed.withColumns({name: F.when(no_seller, 0).otherwise(F.col(name) - own) for name, own in sums.items()})
 
 
 def with_delivery_history(closed: DataFrame) -> DataFrame:
     """Appends ``past_orders`` and ``past_late`` as they were known: orders delivered before this one was placed."""
     # Each order is two events on the timeline. At the same moment a purchase sorts before a delivery.
-    events = closed.where("main_seller_id IS NOT NULL").selectExpr(
-        "order_id",
-        "main_seller_id",
-        f"inline(array(struct({PURCHASED} AS moment, 0 AS delivered, 0 AS late),"
-        f" struct({DELIVERED} AS moment, 1 AS delivered, {LABEL} AS late)))",
+    delivered = F.col("delivered")
+    events = (
+        closed.where("main_seller_id IS NOT NULL")
+        .select("order_id", "main_seller_id", LABEL, F.posexplode(F.array(PURCHASED, DELIVERED)))
+        .withColumnsRenamed({"pos": "delivered", "col": "moment"})
     )
-    sums = {"past_orders": "delivered", "past_late": "late"}
+    sums = {"past_orders": delivered, "past_late": delivered * F.col(LABEL)}
     summed = running_sums(events, ["main_seller_id"], ["moment", "delivered", "order_id"], sums)
-    at_purchase = summed.where("delivered = 0").select("order_id", *sums)
+    at_purchase = summed.where(delivered == 0).select("order_id", *sums)
     return closed.join(at_purchase, "order_id", "left").fillna(0, list(sums))

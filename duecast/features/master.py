@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import APPROVED, CALENDAR, DELIVERED, LABEL, PROMISED, SHIPPED, SplitCalendar
 from duecast.features import formulas
 from duecast.features.history import with_delivery_history, with_purchase_history
 from duecast.features.rules import RULES, FeatureRules
-from duecast.functions.expressions import literal, percent
+from duecast.functions.expressions import percent
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import aggregate, derive, project
 from duecast.operators.quantiles import exact_median
-from duecast.orders.outcomes import close_orders
+from duecast.orders.outcomes import close_orders, late_pct, outcome_counts
 from duecast.orders.views import order_table
 from duecast.sources.storage import materialize
 from duecast.sources.tables import Tables
@@ -40,14 +40,14 @@ class Baselines:
     def fit(cls, closed: DataFrame, rules: FeatureRules = RULES) -> Baselines:
         """Measures them on closed orders. Pass only train orders to keep later periods out of the features."""
         median = median_approval_hours(closed)
-        signals = derive(closed, **order_formulas(median, rules))
-        figures = signals.selectExpr(f"avg({LABEL})", f"max({formulas.risk_points(rules.risk_weights)})")
+        signals = closed.withColumns(order_formulas(median, rules))
+        figures = signals.agg(F.avg(LABEL), F.max(formulas.risk_points(rules.risk_weights)))
         return cls(median, *figures.collect()[0])
 
 
 def median_approval_hours(closed: DataFrame) -> float | None:
     """The exact median time from purchase to payment approval."""
-    return exact_median(project(closed, hours=formulas.APPROVAL_HOURS), "hours")
+    return exact_median(closed.select(formulas.approval_hours().alias("hours")), "hours")
 
 
 def order_formulas(median_hours: float | None, rules: FeatureRules = RULES) -> formulas.Formulas:
@@ -79,7 +79,7 @@ def build_master(
     rules: FeatureRules = RULES,
     baselines: Baselines | None = None,
     known_outcomes_only: bool = False,
-    until: str = "true",
+    until: Column | None = None,
 ) -> MasterTable:
     """Derives the master table from the closed orders of an order table, joined from raw tables or extracted.
 
@@ -92,16 +92,14 @@ def build_master(
     fitted, with_record = concurrently(
         closed.sparkSession,
         lambda: baselines or Baselines.fit(closed, rules),
-        lambda: with_history(closed.where(until)),
+        lambda: with_history(closed if until is None else closed.where(until)),
     )
-    rows = project(
-        with_record,
-        *closed.columns,
-        **order_formulas(fitted.median_approval_hours, rules),
-        **formulas.seller_record(fitted.late_rate, rules),
-        **formulas.risk(formulas.risk_points(rules.risk_weights), fitted.max_risk_points),
+    features = (
+        order_formulas(fitted.median_approval_hours, rules)
+        | formulas.seller_record(fitted.late_rate, rules)
+        | formulas.risk(formulas.risk_points(rules.risk_weights), fitted.max_risk_points)
     )
-    return MasterTable(rows, fitted)
+    return MasterTable(with_record.withColumns(features).drop("past_orders", "past_late"), fitted)
 
 
 def modelling_inputs(tables: Tables, also: Collection[str] = ()) -> DataFrame:
@@ -110,7 +108,7 @@ def modelling_inputs(tables: Tables, also: Collection[str] = ()) -> DataFrame:
     return closed.drop(*(name for name in _DESCRIPTIVE if name not in also))
 
 
-def modelling_master(tables: Tables, also: Collection[str] = (), until: str = "true") -> MasterTable:
+def modelling_master(tables: Tables, also: Collection[str] = (), until: Column | None = None) -> MasterTable:
     """The master table without the columns that no statistic or model uses, which spares storing and shuffling them."""
     master = build_master(modelling_inputs(tables, also), until=until)
     return MasterTable(master.rows.drop(*(name for name in _INTERMEDIATE if name not in also)), master.baselines)
@@ -124,25 +122,22 @@ def train_rows(tables: Tables, calendar: SplitCalendar = CALENDAR) -> DataFrame:
 def profile_master(master: DataFrame) -> DataFrame:
     """One row of sanity figures: shape, duplicate keys, late rate, the emptiest column and the risk score's range."""
     # Counting keys in the same aggregate would carry a counter per column through a shuffle of all orders.
-    n_keys = master.selectExpr("count(DISTINCT order_id)").scalar()
-    filled = ", ".join(f"struct(count({name}) AS n_values, {literal(name)} AS name)" for name in master.columns)
-    figures = aggregate(
-        master,
-        [],
-        n_rows="count(*)",
-        n_late=f"sum({LABEL})",
-        emptiest=f"array_min(array({filled}))",
-        min_risk_score="min(risk_score)",
-        max_risk_score="max(risk_score)",
+    n_keys = master.agg(F.count_distinct("order_id")).scalar()
+    fills = [F.struct(F.count(name).alias("n_values"), F.lit(name).alias("name")) for name in master.columns]
+    figures = master.agg(
+        *outcome_counts(),
+        F.array_min(F.array(*fills)).alias("emptiest"),
+        F.min("risk_score").alias("min_risk_score"),
+        F.max("risk_score").alias("max_risk_score"),
     )
-    return project(
-        figures.withColumn("n_keys", n_keys),
-        "n_rows",
-        n_columns=str(len(master.columns)),
-        n_duplicate_orders="n_rows - n_keys",
-        late_pct=percent("n_late", "n_rows"),
-        worst_null_pct=percent("n_rows - emptiest.n_values", "n_rows"),
-        worst_null_column="if(n_rows > 0, emptiest.name, NULL)",
-        min_risk_score="min_risk_score",
-        max_risk_score="max_risk_score",
+    n_rows = F.col("n_orders")
+    return figures.select(
+        n_rows.alias("n_rows"),
+        F.lit(len(master.columns)).alias("n_columns"),
+        (n_rows - n_keys).alias("n_duplicate_orders"),
+        late_pct(),
+        percent(n_rows - F.col("emptiest.n_values"), n_rows).alias("worst_null_pct"),
+        F.when(n_rows > 0, F.col("emptiest.name")).alias("worst_null_column"),
+        "min_risk_score",
+        "max_risk_score",
     )

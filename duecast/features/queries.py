@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.config import APPROVED, DELIVERED, LABEL, PROMISED, PURCHASED
 from duecast.features import formulas, history, master
 from duecast.features.rules import RULES
+from duecast.functions.expressions import named
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import derive, project
 from duecast.orders import views
 from duecast.orders.outcomes import close_orders
 from duecast.sources.storage import materialize, pin
@@ -19,19 +19,20 @@ from duecast.sources.tables import Tables
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday, hour, season and holiday features of each closed order."""
-    return project(close_orders(Tables(spark, data_dir)["shop_orders"]), "order_id", **formulas.calendar())
+    return close_orders(Tables(spark, data_dir)["shop_orders"]).select("order_id", *named(formulas.calendar()))
 
 
 def promise_approval_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days promised for each closed order, and its payment approval time relative to the median."""
     closed = pin(close_orders(Tables(spark, data_dir)["shop_orders"]).select("order_id", PURCHASED, APPROVED, PROMISED))
-    return project(closed, "order_id", **formulas.promise(), **formulas.approval(master.median_approval_hours(closed)))
+    approval = formulas.approval(master.median_approval_hours(closed))
+    return closed.select("order_id", *named(formulas.promise() | approval))
 
 
 def route_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destination risk, distance and route flags of each closed order."""
     tables = Tables(spark, data_dir)
-    return project(views.with_route(close_orders(tables["shop_orders"]), tables), "order_id", **formulas.route())
+    return views.with_route(close_orders(tables["shop_orders"]), tables).select("order_id", *named(formulas.route()))
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     items = views.item_totals(tables["order_items"], tables["products"], tables["category_names"])
     orders = close_orders(tables["shop_orders"]).join(items, "order_id", "left")
-    return project(orders, "order_id", **formulas.product())
+    return orders.select("order_id", *named(formulas.product()))
 
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(views.item_totals(tables["order_items"], tables["products"]), "order_id", "left")
         .join(views.payment_totals(tables["order_payments"]), "order_id", "left")
     )
-    return project(orders, "order_id", **formulas.payment())
+    return orders.select("order_id", *named(formulas.payment()))
 
 
 def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def risk_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = materialize(master.modelling_inputs(Tables(spark, data_dir)), "closed-orders")
     baselines = master.Baselines.fit(closed)
     risk = formulas.risk(formulas.risk_points(RULES.risk_weights), baselines.max_risk_points)
-    return project(derive(closed, **master.order_formulas(baselines.median_approval_hours)), "order_id", **risk)
+    return closed.withColumns(master.order_formulas(baselines.median_approval_hours)).select("order_id", *named(risk))
 
 
 def master_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +82,4 @@ def _seller_record(tables: Tables, with_history: Callable[[DataFrame], DataFrame
     closed = close_orders(tables["shop_orders"]).select("order_id", LABEL, *dates)
     sold = pin(closed.join(views.main_sellers(tables["order_items"]), "order_id", "left"))
     counted, overall = concurrently(tables.spark, lambda: with_history(sold), lambda: history.late_rate(sold))
-    return project(counted, "order_id", "main_seller_id", **formulas.seller_record(overall))
+    return counted.select("order_id", "main_seller_id", *named(formulas.seller_record(overall)))

@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL text, so formulas read like formulas and stay in the JVM."""
+"""Column expressions that several packages share. All of them are built-in functions and stay in the JVM."""

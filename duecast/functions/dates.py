@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+from datetime import datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from duecast.functions.expressions import quotient
+
+_MICROSECOND = timedelta(microseconds=1)
 _MOMENT_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_moment(text: str) -> str:
+def moment(value: datetime) -> Column:
+    """A constant time. ``lit`` would attach the machine's zone to it."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def parse_moment(text: Column) -> Column:
     """Text that reads exactly ``yyyy-MM-dd HH:mm:ss`` and names a real moment; null for anything else."""
-    return f"if({text} RLIKE r'{_MOMENT_SHAPE}', try_cast({text} AS timestamp_ntz), NULL)"
+    return F.when(text.rlike(_MOMENT_SHAPE), text.try_cast("timestamp_ntz"))
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: str, end: str) -> Column:
     """Fractional hours, negative if ``end`` comes first."""
-    return f"{_micros_between(start, end)} / {MICROS_PER_HOUR}D"
+    return _span(start, end, timedelta(hours=1))
 
 
-def days_between(start: str, end: str) -> str:
+def days_between(start: str, end: str) -> Column:
     """Whole days, rounded down: one hour early is -1 and one hour late is 0."""
-    return f"floor({_micros_between(start, end)} / {MICROS_PER_DAY}D)"
+    return F.floor(_span(start, end, timedelta(days=1)))
 
 
-def year_month(moment: str) -> str:
+def year_month(time: str) -> Column:
     """The calendar month as ``yyyy-MM``."""
-    return f"left(string(date({moment})), 7)"
+    return F.col(time).cast("date").cast("string").substr(1, 7)
 
 
-def _micros_between(start: str, end: str) -> str:
-    # timestampdiff would go through the session's zone, and move a time that daylight saving skips there.
-    return f"(({end} - {start}) div INTERVAL 1 MICROSECOND)"
+def _span(start: str, end: str, unit: timedelta) -> Column:
+    # timestamp_diff would go through the session's zone, and move a time that daylight saving skips there.
+    return quotient(F.col(end) - F.col(start), _MICROSECOND) / (unit / _MICROSECOND)

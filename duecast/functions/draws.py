@@ -6,19 +6,20 @@ Draws with different purposes are independent of each other.
 
 from __future__ import annotations
 
-from duecast.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def random_bits(key: str, purpose: str, seed: int) -> str:
+def random_bits(key: Column | str, purpose: str, seed: int) -> Column:
     """64 random bits. The hash permutes the bigints, so different bigint keys never draw the same bits."""
-    return f"xxhash64({literal(f'{purpose}:{seed}')}, {key})"
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
-def random_below(bound: int, key: str, purpose: str, seed: int) -> str:
+def random_below(bound: int, key: Column | str, purpose: str, seed: int) -> Column:
     """A whole number from 0 to ``bound - 1``."""
-    return f"pmod({random_bits(key, purpose, seed)}, {bound}L)"
+    return F.pmod(random_bits(key, purpose, seed), F.lit(bound))
 
 
-def random_fraction(key: str, purpose: str, seed: int) -> str:
+def random_fraction(key: Column | str, purpose: str, seed: int) -> Column:
     """A double from 0 up to but excluding 1."""
-    return f"shiftrightunsigned({random_bits(key, purpose, seed)}, 11) / {2**53}D"
+    return F.shiftrightunsigned(random_bits(key, purpose, seed), 11) / 2.0**53

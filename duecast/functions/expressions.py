@@ -1,97 +1,88 @@
-"""Literals, flags, bands and guarded arithmetic, each with explicit behaviour on null."""
+"""Flags, bands and guarded arithmetic, each with explicit behaviour on null."""
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Iterable, Sequence
-from datetime import datetime
-from decimal import Decimal
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-Constant = bool | int | float | Decimal | str | datetime | None
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_PLAIN_TEXT = re.compile(r"[\w .,:+-]*", re.ASCII)
+Constant = int | float | str
 
 
-def literal(value: Constant) -> str:
-    """A Python constant as SQL. Floats become exact doubles; unusual text is hex-coded and so needs no escaping."""
-    match value:
-        case None:
-            return "NULL"
-        case float():
-            return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-        case Decimal():
-            return f"{value}BD"
-        case datetime():
-            return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-        case str():
-            return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
-        case int():
-            return str(value)
-    raise TypeError(f"No SQL literal for {type(value).__name__}")
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, ready for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def one_of(value: str, choices: Iterable[Constant]) -> str:
-    """Exact membership: case and spaces matter."""
-    listed = ", ".join(map(literal, choices))
-    return f"{value} IN ({listed})" if listed else "false"
-
-
-def flag(condition: str) -> str:
+def flag(condition: Column) -> Column:
     """1 if the condition holds, and 0 if it fails or is null."""
-    return f"if({condition}, 1, 0)"
+    return F.when(condition, 1).otherwise(0)
 
 
-def nan_as_null(value: str) -> str:
+def nan_as_null(value: Column | str) -> Column:
     """Spark orders NaN above every number; this makes it an ordinary missing value."""
-    return f"nanvl({value}, NULL)"
+    return F.nanvl(value, F.lit(None))
 
 
-def clip(value: str, low: float, high: float) -> str:
+def clip(value: Column, low: float, high: float) -> Column:
     """Limits a value to a range. Null stays null, which ``least`` and ``greatest`` would not do."""
-    floor, ceiling = literal(low), literal(high)
-    return f"CASE WHEN {value} < {floor} THEN {floor} WHEN {value} > {ceiling} THEN {ceiling} ELSE {value} END"
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def band(value: str, comparison: str, steps: Sequence[tuple[Constant, Constant]], otherwise: Constant) -> str:
-    """The label of the first ``(edge, label)`` step for which ``value comparison edge`` holds. Null stays null."""
-    cases = " ".join(f"WHEN {value} {comparison} {literal(edge)} THEN {literal(label)}" for edge, label in steps)
-    return f"CASE {cases} WHEN {value} IS NOT NULL THEN {literal(otherwise)} END"
+def band(
+    value: Column,
+    compare: Callable[[Column, Constant], Column],
+    steps: Sequence[tuple[Constant, Constant]],
+    otherwise: Constant,
+) -> Column:
+    """The label of the first ``(edge, label)`` step for which ``compare(value, edge)`` holds. Null stays null."""
+    labelled = F.when(value.isNull(), None)
+    for edge, label in steps:
+        labelled = labelled.when(compare(value, edge), label)
+    return labelled.otherwise(otherwise)
 
 
-def ratio(numerator: str, denominator: str, otherwise: float | None = 0.0) -> str:
+def ratio(numerator: Column, denominator: Column, otherwise: float | None = 0.0) -> Column:
     """Division that gives ``otherwise`` unless the denominator is positive."""
-    return f"if(({denominator}) > 0, ({numerator}) / ({denominator}), {literal(otherwise)})"
+    return F.when(denominator > 0, numerator / denominator).otherwise(otherwise)
 
 
-def percent(part: str, whole: str, otherwise: float | None = None) -> str:
+def percent(part: Column, whole: Column, otherwise: float | None = None) -> Column:
     """``part`` as a percentage of ``whole``."""
-    return ratio(f"100D * ({part})", whole, otherwise)
+    return ratio(100.0 * part, whole, otherwise)
+
+
+def quotient(dividend: Column, divisor: object) -> Column:
+    """Whole-number division, without a detour through doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def sum_if(condition: Column, value: Column) -> Column:
+    """Aggregate: the sum over the rows that meet the condition, and 0 if none does."""
+    return F.sum(F.when(condition, value).otherwise(0))
 
 
-def half_even(value: str, places: int) -> str:
+def half_even(value: Column, places: int) -> Column:
     """Rounds a double, ties to even, without the decimal arithmetic that makes ``bround`` slow."""
-    return f"rint(({value}) * 1e{places}) / 1e{places}"
+    return F.rint(value * 10.0**places) / 10.0**places
 
 
-def sigmoid(margin: str) -> str:
+def sigmoid(margin: Column) -> Column:
     """Log-odds as a probability."""
-    return f"1D / (1D + exp(-({margin})))"
+    return 1.0 / (1.0 + F.exp(-margin))
 
 
-def double_array(values: Iterable[str]) -> str:
+def double_array(values: Iterable[Column | str]) -> Column:
     """The values, in order, as one ``array<double>``."""
-    elements = ", ".join(f"double({value})" for value in values)
-    return f"array({elements})" if elements else "CAST(array() AS array<double>)"
+    return F.array(*values).cast("array<double>")
 
 
-def position_in(sorted_array: str, value: str, max_size: int) -> str:
+def position_in(sorted_array: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = ", ".join(str(2**power) for power in reversed(range(max(max_size, 1).bit_length())))
-    advance = f"if(get({sorted_array}, at + step - 1) <= {value}, at + step, at)"
-    return f"aggregate(array({steps}), 0, (at, step) -> {advance})"
+    steps = F.lit([2**power for power in reversed(range(max(max_size, 1).bit_length()))])
 
+    def advance(position: Column, step: Column) -> Column:
+        return F.when(F.get(sorted_array, position + step - 1) <= value, position + step).otherwise(position)
 
-def constant_array(values: Iterable[float]) -> str:
-    """Many doubles as one ``array<double>`` constant. It is a single node to plan, however long it is."""
-    return f"CAST(split('{','.join(repr(float(value)) for value in values)}', ',') AS array<double>)"
+    return F.aggregate(steps, F.lit(0), advance)

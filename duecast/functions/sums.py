@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import math
 
-from duecast.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def reproducible_sum(value: str, max_abs: float, n_rows: int) -> str:
-    """SQL aggregate: the sum of at most ``n_rows`` values, none of which exceeds ``max_abs`` in magnitude."""
-    coarse = 2 * math.ulp(max_abs * n_rows)
-    fine = 2 * math.ulp(coarse * n_rows)
-    rest = f"{value} - {_on_grid(value, coarse)}"
-    return f"(sum({_on_grid(value, coarse)}) + sum({_on_grid(rest, fine)}))"
-
-
-def _on_grid(value: str, step: float) -> str:
-    return f"rint(({value}) / {literal(step)}) * {literal(step)}"
+def reproducible_sum(value: Column, max_abs: float, n_rows: int) -> Column:
+    """Aggregate: the sum of at most ``n_rows`` values, none of which exceeds ``max_abs`` in magnitude."""
+    coarse_step = 2 * math.ulp(max_abs * n_rows)
+    fine_step = 2 * math.ulp(coarse_step * n_rows)
+    coarse = F.rint(value / coarse_step) * coarse_step
+    fine = F.rint((value - coarse) / fine_step) * fine_step
+    return F.sum(coarse) + F.sum(fine)

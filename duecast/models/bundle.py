@@ -9,17 +9,18 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import HELD_OUT_SPLITS, LABEL
 from duecast.evaluation.champion import Champion
 from duecast.features.master import Baselines
-from duecast.functions.expressions import literal
 from duecast.models.fitted import Lineup
 from duecast.models.measuring import aucs_by
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import aggregate, project, small_frame
+from duecast.operators.frames import small_frame
+from duecast.orders.outcomes import split_rows
 from duecast.preparation.fitted import Preparation
-from duecast.preparation.splits import assemble, split_rows
+from duecast.preparation.splits import assemble
 from duecast.sources.storage import pin, read_document, write_document
 
 AUC_TOLERANCE = 0.001
@@ -43,7 +44,8 @@ class Bundle:
         """The ``kept`` columns of raw master rows, with the champion's ``probability`` and ``is_alert``."""
         arrays = assemble(self.preparation.transform(master, *kept), self.features, *kept)
         scored = self.lineup.score(arrays, self.champion.name)
-        return project(scored, *kept, probability="score", is_alert=f"score >= {literal(self.champion.threshold)}")
+        is_alert = F.col("score") >= self.champion.threshold
+        return scored.select(*kept, F.col("score").alias("probability"), is_alert.alias("is_alert"))
 
     def verify(self, measured_aucs: Mapping[str, float | None]) -> None:
         """Fails unless each split's AUC, measured anew, is the one that was published."""
@@ -102,11 +104,12 @@ def compare_reloaded(bundle: Bundle, master: DataFrame, original_scores: DataFra
     """Per held-out split, a loaded bundle's AUC and largest change in probability when it rescores raw master rows."""
     rescored = bundle.score(split_rows(master).where("split != 'train'"), "order_id")
     joined = original_scores.where("split != 'train'").join(rescored, "order_id")
-    both = pin(joined.selectExpr("split", LABEL, "abs(probability - score) AS change", "probability AS score"))
+    before, after = F.col("score"), F.col("probability")
+    both = pin(joined.select("split", LABEL, F.abs(after - before).alias("change"), after.alias("score")))
     reloaded, changes = concurrently(
         master.sparkSession,
         lambda: aucs_by(both, "split"),
-        aggregate(both, ["split"], n_orders="count(*)", max_difference="max(change)").collect,
+        both.groupBy("split").agg(F.count("*"), F.max("change")).collect,
     )
     bundle.verify(reloaded)
     by_split = dict.fromkeys(HELD_OUT_SPLITS, (0, None)) | {split: figures for split, *figures in changes}

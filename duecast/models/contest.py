@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.evaluation.champion import BACKTEST_METRICS, MODEL_AND_SPLIT, Champion, ChampionRule, choose_champion
@@ -17,11 +18,10 @@ from duecast.evaluation.metrics import (
     overfit_gaps,
     roc_pr_curve,
 )
-from duecast.functions.expressions import literal
 from duecast.models.data import ModelData
 from duecast.models.fitted import Lineup
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import derive, small_frame
+from duecast.operators.frames import small_frame
 from duecast.sources.storage import pin, write_table
 
 CONTEST_REPORT = (
@@ -52,10 +52,12 @@ class Contest:
         champion = choose_champion(counts, rule)
         if champion.name is None:
             raise ValueError("No champion can be chosen without both late and on-time validation orders")
-        is_champion = f"model_name = {literal(champion.name)}"
-        threshold = f"if({is_champion}, {literal(champion.threshold)}, {literal(rule.default_threshold)})"
-        measured = evaluation_report(derive(counts, threshold=threshold), MODEL_AND_SPLIT)
-        report = derive(measured, is_champion=is_champion).select(*StructType.fromDDL(CONTEST_REPORT).names)
+        threshold = F.when(champion.matches(), champion.threshold).otherwise(rule.default_threshold)
+        report = (
+            evaluation_report(counts.withColumn("threshold", threshold), MODEL_AND_SPLIT)
+            .withColumn("is_champion", champion.matches())
+            .select(*StructType.fromDDL(CONTEST_REPORT).names)
+        )
         rows = sorted(report.collect(), key=lambda row: (row.model_name, row.split))
         published = ("n_orders", "n_late", *BACKTEST_METRICS)
         metrics = {row.split: {name: row[name] for name in published} for row in rows if row.is_champion}

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import LABEL
-from duecast.operators.frames import project
 from duecast.preparation.splits import ClassCounts, assemble, usable_features
 from duecast.sources.storage import pin
 
@@ -35,7 +35,7 @@ class TrainingSet:
     @classmethod
     def of_orders(cls, orders: DataFrame, features: Sequence[str]) -> TrainingSet:
         """Stores real orders that have a label and a ``features`` array."""
-        return cls.store(project(orders, LABEL, "features", row_id="order_id", is_synthetic="false"), features)
+        return cls.store(orders.withColumns({"row_id": F.col("order_id"), "is_synthetic": F.lit(False)}), features)
 
     @property
     def spark(self) -> SparkSession:
@@ -58,7 +58,7 @@ class ModelData:
 
     def split(self, name: str) -> DataFrame:
         """The orders of one split, at their true late rate."""
-        return self.rows.where(self.rows["split"] == name)
+        return self.rows.where(F.col("split") == name)
 
     def stored_val(self) -> DataFrame:
         """The validation orders, checkpointed for jobs that score them many times."""

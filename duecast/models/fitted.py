@@ -11,11 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.evaluation.scores import weighted_mean
+from duecast.evaluation.scores import blend
 from duecast.functions.expressions import sigmoid
 from duecast.models.trees import Node, TreeEnsemble
 from duecast.operators.concurrency import map_concurrently
-from duecast.operators.frames import rewrite
 from duecast.sources.storage import read_document, scratch_path, write_document
 
 _MLLIB_CLASSES = {
@@ -95,7 +94,7 @@ class TreeModel(Model):
     ensemble: TreeEnsemble
 
     def score(self, rows: DataFrame, column: str = "score") -> DataFrame:
-        return rewrite(rows.withColumn(column, self.ensemble.margin("features")), **{column: sigmoid(column)})
+        return rows.withColumn(column, sigmoid(self.ensemble.margin("features")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         trees = self.ensemble
@@ -126,18 +125,12 @@ class Lineup:
         """
         names = names or (*self.models, *self.votes)
         members = dict.fromkeys(member for name in names for member in self.votes.get(name, [name]))
-        columns = {member: f"_score_{no}" for no, member in enumerate(members)}
-        wide = rows
-        for member, column in columns.items():
-            wide = self.models[member].score(wide, column)
-
-        def score_of(name: str) -> str:
-            if name not in self.votes:
-                return columns[name]
-            return weighted_mean({columns[member]: weight for member, weight in self.votes[name].items()})
-
-        scores = [F.struct(F.lit(name).alias("model_name"), F.expr(score_of(name)).alias("score")) for name in names]
-        return wide.select(*(name for name in rows.columns if name != "features"), F.inline(F.array(*scores)))
+        wide, scores = rows, {}
+        for no, member in enumerate(members):
+            wide, scores[member] = self.models[member].score(wide, f"_score_{no}"), F.col(f"_score_{no}")
+        scores |= {name: blend(scores, self.votes[name]) for name in names if name in self.votes}
+        verdicts = [F.struct(F.lit(name).alias("model_name"), scores[name].alias("score")) for name in names]
+        return wide.select(*(name for name in rows.columns if name != "features"), F.inline(F.array(*verdicts)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Writes each model to its own folder."""

@@ -58,7 +58,7 @@ class Learner(ABC):
         return laid_out.select(
             array_to_vector("features").alias("features"),
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.expr(train.counts.balancing_weight() if self.balanced else "1D").alias("weight"),
+            (train.counts.balancing_weight() if self.balanced else F.lit(1.0)).alias("weight"),
         )
 
 

@@ -6,10 +6,11 @@ from collections.abc import Hashable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import LABEL
 from duecast.evaluation.metrics import counts_by_score, ranking_metrics
-from duecast.operators.frames import project, stack
+from duecast.operators.frames import stack
 
 Key = TypeVar("Key", bound=Hashable)
 
@@ -18,7 +19,7 @@ def aucs(scored: Mapping[Key, DataFrame]) -> dict[Key, float | None]:
     """The AUC of several tables of label and ``score``, all in one aggregation; None where a class is absent."""
     if not scored:
         return {}
-    cases = stack(project(rows, LABEL, "score", case_no=str(no)) for no, rows in enumerate(scored.values()))
+    cases = stack(rows.select(LABEL, "score", F.lit(no).alias("case_no")) for no, rows in enumerate(scored.values()))
     measured = aucs_by(cases, "case_no")
     return {key: measured.get(no) for no, key in enumerate(scored)}
 

@@ -1,4 +1,4 @@
-"""Shorthands for building DataFrames from named SQL expressions."""
+"""Small helpers for reshaping and creating DataFrames."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,36 +14,16 @@ from pyspark.sql.types import StructType
 from duecast.functions.expressions import double_array
 
 
-def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
-    """Selects the kept columns, then the named expressions. An expression may use the new names before it."""
-    return frame.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
-
-
-def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Appends the named expressions as new columns."""
-    return project(frame, "*", **columns)
-
-
-def rewrite(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Replaces existing columns in place. Every expression sees the old values."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
-def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """One row per key with the named aggregates, or exactly one row without keys."""
-    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def numbered_values(frame: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+def numbered_values(frame: DataFrame, columns: Sequence[Column | str], *kept: str) -> DataFrame:
     """Numeric columns as ``(column_no, value)`` rows, so that one aggregation serves any number of them."""
     # With the array built first, the rest of the plan is narrow enough for whole-stage code.
-    arrays = project(frame, *kept, _values=double_array(columns))
-    return arrays.selectExpr(*kept, "posexplode_outer(_values) AS (column_no, value)")
+    arrays = frame.select(*kept, double_array(columns).alias("values"))
+    return arrays.select(*kept, F.posexplode_outer("values").alias("column_no", "value"))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

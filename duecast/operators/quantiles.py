@@ -14,15 +14,14 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.frames import aggregate, derive, numbered_values, small_frame
+from duecast.operators.frames import numbered_values, small_frame
 
 ZOOM = 1024
-
-# Cells about 1% wide that keep the order of all doubles. Logarithms of finite doubles lie within ±750.
-_COARSE_CELL = "if(value = 0, 0, bigint(signum(value) * (least(ln(abs(value)), 750D) + 750D) * 100D))"
+# Logarithms of finite doubles lie within this bound.
+_MAX_LOG = 750.0
 
 
 class _Cell(NamedTuple):
@@ -65,7 +64,7 @@ class SortedColumns:
     def __init__(self, frame: DataFrame, columns: Sequence[str], zoom: int = ZOOM):
         self._frame, self._zoom = frame, zoom
         # A constant column rides along to count the rows in the same pass.
-        coarse = _collect_cells(self._values([*columns, "0"]), "column_no")
+        coarse = _collect_cells(self._values([*columns, F.lit(0)]), "column_no")
         *counts, self.n_rows = (int(coarse[no]["n"].sum()) if no in coarse else 0 for no in range(len(columns) + 1))
         self.counts = dict(zip(columns, counts))
         self._coarse = {name: _Histogram(name, 0, coarse[no]) for no, name in enumerate(columns) if no in coarse}
@@ -91,9 +90,12 @@ class SortedColumns:
         values = self.at_ranks({name: ranks_around(wanted) for name, wanted in positions.items()})
         return {name: [interpolate(values[name], at) for at in wanted] for name, wanted in positions.items()}
 
-    def _values(self, columns: Sequence[str]) -> DataFrame:
-        values = numbered_values(self._frame, columns).where("value IS NOT NULL AND NOT isnan(value)")
-        return derive(values, coarse_cell=_COARSE_CELL)
+    def _values(self, columns: Sequence[Column | str]) -> DataFrame:
+        """The values with their ``coarse_cell``: about 1% wide, and in the same order as the values."""
+        value = F.col("value")
+        magnitude = F.least(F.ln(F.abs(value)), F.lit(_MAX_LOG)) + _MAX_LOG
+        values = numbered_values(self._frame, columns).where(value.isNotNull() & ~F.isnan(value))
+        return values.withColumn("coarse_cell", (F.signum(value) * magnitude * 100).cast("bigint"))
 
     def _subdivide(self, cells: Sequence[_Cell]) -> dict[_Cell, _Histogram]:
         """One pass that cuts each cell into ``zoom`` equal parts, or into its values if it has no more than that."""
@@ -104,18 +106,22 @@ class SortedColumns:
             "parent_no int, column_no int, coarse_cell bigint, n_values bigint, low double, high double",
         )
         inside = self._values(columns).join(F.broadcast(parents), ["column_no", "coarse_cell"])
-        parts = derive(
-            inside.where("value BETWEEN low AND high"),
-            part=f"if(n_values <= {self._zoom}, value, floor((value - low) / (high - low) * {self._zoom}))",
-        )
+        value, low, high = F.col("value"), F.col("low"), F.col("high")
+        equal_part = F.floor((value - low) / (high - low) * self._zoom)
+        part = F.when(F.col("n_values") <= self._zoom, value).otherwise(equal_part)
+        parts = inside.where(value.between(low, high)).withColumn("part", part)
         finer = _collect_cells(parts, "parent_no", "part")
         return {cell: _Histogram(cell.column, cell.first_rank, finer[no]) for no, cell in enumerate(cells)}
 
 
 def _collect_cells(values: DataFrame, histogram_no: str, *finer_keys: str) -> dict[int, np.ndarray]:
     """Size and bounds of every occupied cell. Their number is limited by the cell grid, not by the data."""
-    keys = [histogram_no, "coarse_cell", *finer_keys]
-    cells = aggregate(values, keys, n="count(*)", low="min(value)", high="max(value)").toArrow().to_pandas()
+    cells = (
+        values.groupBy(histogram_no, "coarse_cell", *finer_keys)
+        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .toArrow()
+        .to_pandas()
+    )
     records = np.asarray(cells[["coarse_cell", "n", "low", "high"]].to_records(index=False))
     return {int(no): records[rows] for no, rows in cells.groupby(histogram_no).indices.items()}
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from duecast.functions.expressions import position_in
-from duecast.operators.frames import aggregate, derive, project
+from duecast.functions.expressions import position_in, quotient
 
 MAX_SLICES = 65_536
 MIN_SLICE_ROWS = 2048
@@ -26,16 +25,16 @@ SAMPLES_PER_SLICE = 16
 def running_sums(
     frame: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    totals: Mapping[str, str] | None = None,
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """Appends sums over the group's rows up to and including each row, and ``totals`` over the whole group.
 
-    ``order`` lists ascending SQL expressions; rows that tie on all of them are summed in any order.
-    ``sums`` and ``totals`` map new column names to non-null SQL expressions; summing ``1`` gives a rank.
-    ``frame`` is read several times, so it should be a stored or checkpointed table.
+    ``order`` lists ascending keys; rows that tie on all of them are summed in any order. ``sums`` and
+    ``totals`` map new column names to non-null values; summing 1 gives a rank. ``frame`` is read several
+    times, so it should be a stored or checkpointed table.
     """
     sliced = _with_balanced_slice(frame, [*group, *order], min_slice_rows)
     return sliced_running_sums(sliced, group, "_slice", order, sums, totals).drop("_slice")
@@ -45,39 +44,37 @@ def sliced_running_sums(
     frame: DataFrame,
     group: Sequence[str],
     slice_no: str,
-    order: Sequence[str],
-    sums: Mapping[str, str],
-    totals: Mapping[str, str] | None = None,
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``running_sums`` for rows that already have a slice number that never falls along their group's order.
 
     One row is broadcast per slice of each group that has several. The caller keeps that number bounded:
     with cuts along ``(group, order)`` it is at most twice the number of cuts.
     """
-    totals = totals or {}
-    piece = [*group, slice_no]
-    in_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    in_piece = f"PARTITION BY {', '.join(piece)}"
-    earlier_slices = f"{in_group} ORDER BY {slice_no} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    up_to_row = f"{in_piece} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-
-    piece_sums = aggregate(frame, piece, **{name: f"sum({value})" for name, value in {**sums, **totals}.items()})
-    carried = project(
-        piece_sums,
-        _piece=f"struct({', '.join(piece)})",
-        _is_cut=f"count(*) OVER ({in_group}) > 1",
-        **{f"_outside_{name}": f"sum({name}) OVER ({earlier_slices})" for name in sums},
-        **{f"_outside_{name}": f"sum({name}) OVER ({in_group}) - {name}" for name in totals},
-    ).where("_is_cut")
-    inside = derive(
-        frame,
-        **{f"_inside_{name}": f"sum({value}) OVER ({up_to_row})" for name, value in sums.items()},
-        **{f"_inside_{name}": f"sum({value}) OVER ({in_piece})" for name, value in totals.items()},
+    totals, piece = totals or {}, [*group, slice_no]
+    whole_group, whole_piece = Window.partitionBy(*group), Window.partitionBy(*piece)
+    earlier_pieces = whole_group.orderBy(slice_no).rowsBetween(Window.unboundedPreceding, -1)
+    up_to_row = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    piece_sums = frame.groupBy(*piece).agg(*(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()))
+    outside = F.struct(
+        *(F.sum(name).over(earlier_pieces).alias(name) for name in sums),
+        *((F.sum(name).over(whole_group) - F.col(name)).alias(name) for name in totals),
+    )
+    carried = piece_sums.select(
+        F.struct(*piece).alias("_piece"), outside.alias("_outside"), F.count("*").over(whole_group).alias("_n_pieces")
+    ).where("_n_pieces > 1")
+    inside = frame.select(
+        "*",
+        *(F.sum(value).over(up_to_row).alias(name) for name, value in sums.items()),
+        *(F.sum(value).over(whole_piece).alias(name) for name, value in totals.items()),
     )
     # Structs compare null fields as equal, so a null group key is a group like any other.
-    joined = inside.join(F.broadcast(carried), F.expr(f"struct({', '.join(piece)}) = _piece"), "left")
-    results = {name: f"_inside_{name} + coalesce(_outside_{name}, 0)" for name in (*sums, *totals)}
-    return project(joined, *frame.columns, **results)
+    joined = inside.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
+    results = [(F.col(name) + F.zeroifnull(f"_outside.{name}")).alias(name) for name in (*sums, *totals)]
+    return joined.select(*frame.columns, *results)
 
 
 def with_trailing_mean(
@@ -94,29 +91,33 @@ def with_trailing_mean(
     ``position`` numbers each group's rows from 1. Groups are cut into blocks, and the last rows of a block are
     also lent to the next one, so no window is longer than a block.
     """
-    block_rows = max(block_rows, width)
-    own_block = f"{position} div {block_rows}"
-    lent = derive(frame, _block=f"explode(sequence({own_block}, ({position} + {width - 1}) div {block_rows}))")
-    trailing = f"PARTITION BY {', '.join([*group, '_block'])} ORDER BY {position} ROWS {width - 1} PRECEDING"
-    smoothed = derive(lent, **{name: f"if({position} >= {width}, avg({value}) OVER ({trailing}), NULL)"})
-    return smoothed.where(f"_block = {own_block}").drop("_block")
+    block_rows, at = max(block_rows, width), F.col(position)
+    own_block = quotient(at, block_rows)
+    trailing = Window.partitionBy(*group, "_block").orderBy(position).rowsBetween(1 - width, Window.currentRow)
+    return (
+        frame.withColumn("_block", F.explode(F.sequence(own_block, quotient(at + width - 1, block_rows))))
+        .withColumn(name, F.when(at >= width, F.avg(value).over(trailing)))
+        .where(F.col("_block") == own_block)
+        .drop("_block")
+    )
 
 
-def _with_balanced_slice(frame: DataFrame, keys: Sequence[str], min_slice_rows: int) -> DataFrame:
+def _with_balanced_slice(frame: DataFrame, keys: Sequence[Column | str], min_slice_rows: int) -> DataFrame:
     """Appends ``_slice``, a row's position among at most ``MAX_SLICES`` sampled cut points.
 
     The cuts become a literal, so the slice is a pure function of the row. The sample decides only how even
     the slices are, never the result, and a retried task cannot place a row differently.
     """
-    fields = ", ".join(f"{key} AS k{position}" for position, key in enumerate(keys))
-    keyed = derive(frame, _key=f"struct({fields})")
     n_rows, n_partitions = frame.count(), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(max(SLICES_PER_PARTITION * n_partitions, n_rows // MAX_SLICE_ROWS), MAX_SLICES)
     slice_rows = max(min_slice_rows, n_rows // n_slices)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
+
+    keyed = frame.withColumn("_key", F.struct(*keys))
     sample = keyed.select("_key").sample(stride / slice_rows, seed=0)
-    thinned = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {stride} = 0)"
-    cuts = aggregate(sample, [], cuts=f"slice({thinned}, 1, {MAX_SLICES - 1})")
-    n_cuts, as_json = cuts.selectExpr("size(cuts)", "to_json(cuts)").collect()[0]
-    keyed = keyed.withColumn("_cuts", F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema[0].dataType))))
-    return derive(keyed, _slice=position_in("_cuts", "_key", n_cuts)).drop("_key", "_cuts")
+    thinned = F.filter(F.sort_array(F.collect_list("_key")), lambda _, index: (index + 1) % stride == 0)
+    cuts = sample.agg(F.slice(thinned, 1, MAX_SLICES - 1).alias("cuts"))
+    # As JSON, any number of struct-valued cuts make a single constant in the plan.
+    n_cuts, as_json = cuts.select(F.size("cuts"), F.to_json("cuts")).collect()[0]
+    constant_cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["_key"].dataType)))
+    return keyed.withColumn("_slice", position_in(constant_cuts, F.col("_key"), n_cuts)).drop("_key")

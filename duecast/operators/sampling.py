@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.functions.draws import random_bits
-from duecast.operators.frames import aggregate, derive, project
 from duecast.operators.running import sliced_running_sums
 
 SLICE_BITS = 12
@@ -22,31 +22,32 @@ def with_shuffled_position(frame: DataFrame, key: str, strata: Sequence[str], pu
 
     ``key`` must be unique. Strata are meant to be few, such as the two labels.
     """
-    hashed = derive(frame, _bits=random_bits(key, purpose, seed), _slice=f"shiftright(_bits, {64 - SLICE_BITS})")
-    ranked = sliced_running_sums(hashed, strata, "_slice", ["_bits", key], {"_rank": "1"})
-    return project(ranked, *frame.columns, position="_rank - 1")
+    bits = random_bits(key, purpose, seed)
+    hashed = frame.withColumns({"_bits": bits, "_slice": F.shiftright(bits, 64 - SLICE_BITS)})
+    ranked = sliced_running_sums(hashed, strata, "_slice", ["_bits", key], {"_rank": F.lit(1)})
+    return ranked.select(*frame.columns, (F.col("_rank") - 1).alias("position"))
 
 
-def sample_condition(frame: DataFrame, key: str, size: int, purpose: str, seed: int) -> str:
-    """A SQL condition on the unique bigint ``key`` that exactly ``size`` rows of ``frame`` meet.
+def sample_condition(frame: DataFrame, key: str, size: int, purpose: str, seed: int) -> Column:
+    """A condition on the unique bigint ``key`` that exactly ``size`` rows of ``frame`` meet.
 
     It keeps the smallest hashes. The last one kept is found digit by digit, one bounded histogram per pass,
     so the sample is a plain filter and no rows are shuffled.
     """
     if size == 0:
-        return "false"
+        return F.lit(False)
     bits = random_bits(key, purpose, seed)
-    candidates, needed = project(frame, bits=bits), size
+    candidates, needed = frame.select(bits.alias("bits")), size
     for shift in (*range(64 - SLICE_BITS, 0, -SLICE_BITS), 0):
-        prefix = f"shiftright(bits, {shift})"
-        histogram = aggregate(derive(candidates, prefix=prefix), ["prefix"], n="count(*)", last_bits="max(bits)")
-        for cell in sorted(histogram.collect()):
-            if cell.n >= needed:
+        prefix = F.shiftright("bits", shift)
+        histogram = candidates.groupBy(prefix).agg(F.count("*"), F.max("bits"))
+        for digits, n_rows, last_bits in sorted(histogram.collect()):
+            if n_rows >= needed:
                 break
-            needed -= cell.n
+            needed -= n_rows
         else:
             raise ValueError(f"Cannot draw {size} rows from {size - needed} without replacement")
-        if cell.n == needed:
-            return f"{bits} <= {cell.last_bits}L"
-        candidates = candidates.where(f"{prefix} = {cell.prefix}L")
+        if n_rows == needed:
+            return bits <= last_bits
+        candidates = candidates.where(prefix == digits)
     raise ValueError(f"Cannot draw an exact sample, because {key} is not unique")

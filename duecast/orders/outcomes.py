@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, DELIVERED, LABEL, PROMISED, PURCHASED, SPLITS, SplitCalendar
-from duecast.functions.dates import days_between
-from duecast.functions.expressions import flag, literal, percent
-from duecast.operators.frames import aggregate, derive
+from duecast.functions.dates import days_between, moment
+from duecast.functions.expressions import flag, percent
 from duecast.orders.views import parse_dates
 
-# Why an order is excluded, and what it must meet to stay. The funnel applies the rules in this order.
-CLOSING_RULES = {
-    "no_delivery": f"{DELIVERED} IS NOT NULL",
-    "no_promise": f"{PROMISED} IS NOT NULL",
-    "illogical_dates": f"{DELIVERED} >= {PURCHASED}",
-    "not_delivered": "order_status = 'delivered'",
-}
 
-# The aggregates behind every late rate.
-OUTCOME_COUNTS = {"n_orders": "count(*)", "n_late": f"count_if({LABEL} = 1)"}
-LATE_PCT = percent("n_late", "n_orders")
+def is_late() -> Column:
+    """Condition on a labelled order."""
+    return F.col(LABEL) == 1
+
+
+def outcome_counts() -> list[Column]:
+    """The aggregates behind every late rate: ``n_orders`` and ``n_late``."""
+    return [F.count("*").alias("n_orders"), F.count_if(is_late()).alias("n_late")]
+
+
+def outcome_totals() -> list[Column]:
+    """The same two figures for groups of rows that already have them."""
+    return [F.sum("n_orders").alias("n_orders"), F.sum("n_late").alias("n_late")]
+
+
+def late_pct(otherwise: float | None = None) -> Column:
+    """The late rate of a row with those figures."""
+    return percent(F.col("n_late"), F.col("n_orders"), otherwise).alias("late_pct")
 
 
 def close_orders(orders: DataFrame) -> DataFrame:
@@ -31,44 +40,63 @@ def close_orders(orders: DataFrame) -> DataFrame:
     The promise is a moment, not a day: an order that arrives an hour after it is late, with a delay of 0 days.
     Dates may be text or times, a table without a status counts as delivered, and ``orders`` may be a stream.
     """
-    has_status = "order_status" in orders.columns
-    rules = [rule for reason, rule in CLOSING_RULES.items() if has_status or reason != "not_delivered"]
-    closed = parse_dates(orders).where(" AND ".join(rules))
-    return derive(closed, **{LABEL: flag(f"{DELIVERED} > {PROMISED}")}, delay_days=days_between(PROMISED, DELIVERED))
+    *_, passes_all = accumulate(_closing_rules(orders).values(), and_)
+    outcome = {LABEL: flag(F.col(DELIVERED) > F.col(PROMISED)), "delay_days": days_between(PROMISED, DELIVERED)}
+    return parse_dates(orders).where(passes_all).withColumns(outcome)
 
 
 def with_split(orders: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
     """Appends the ``split`` of each order, null outside the calendar."""
-    return derive(orders, split=calendar.split_name())
+    return orders.withColumn("split", calendar.split_name())
+
+
+def split_rows(orders: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
+    """The orders that belong to a split, with its name appended."""
+    return with_split(orders, calendar).where("split IS NOT NULL")
 
 
-def is_uncensored(calendar: SplitCalendar = CALENDAR) -> str:
-    """SQL condition: a recent order whose promise fell due before the calendar ends, so its label can be trusted."""
-    return f"{PURCHASED} >= {literal(calendar.censored_from)} AND {PROMISED} <= {literal(calendar.live[1])}"
+def is_uncensored(calendar: SplitCalendar = CALENDAR) -> Column:
+    """Condition: a recent order whose promise fell due before the calendar ends, so its label can be trusted."""
+    return (F.col(PURCHASED) >= moment(calendar.censored_from)) & (F.col(PROMISED) <= moment(calendar.live[1]))
 
 
 def exclusion_funnel(orders: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
     """Orders removed by each closing rule and by censoring, and orders left after it, in one scan."""
-    rules = {**CLOSING_RULES, "censored": f"{PURCHASED} < {literal(calendar.censored_from)}"}
-    survives = accumulate(rules.values(), "{} AND {}".format, initial="true")
-    left = {f"left_{step}": f"count_if({condition})" for step, condition in enumerate(survives)}
-    steps = ", ".join(f"{no}, '{reason}', left_{no - 1} - left_{no}, left_{no}" for no, reason in enumerate(rules, 1))
-    counts = aggregate(parse_dates(orders), [], **left)
-    return counts.selectExpr(f"stack({len(rules)}, {steps}) AS (step_no, reason, n_removed, n_remaining)")
+    rules = {**_closing_rules(orders), "censored": F.col(PURCHASED) < moment(calendar.censored_from)}
+    left = [F.count_if(survives) for survives in accumulate(rules.values(), and_, initial=F.lit(True))]
+    steps = [
+        F.struct(
+            F.lit(step_no).alias("step_no"),
+            F.lit(reason).alias("reason"),
+            (left[step_no - 1] - left[step_no]).alias("n_removed"),
+            left[step_no].alias("n_remaining"),
+        )
+        for step_no, reason in enumerate(rules, 1)
+    ]
+    return parse_dates(orders).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def split_summary(closed: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
     """Size, late rate and on-time orders per late order of each split, empty ones included."""
-    counts = aggregate(
-        with_split(closed, calendar),
-        [],
-        **{f"orders_{split}": f"count_if(split = '{split}')" for split in SPLITS},
-        **{f"late_{split}": f"count_if(split = '{split}' AND {LABEL} = 1)" for split in SPLITS},
-    )
-    rows = ", ".join(f"'{split}', orders_{split}, late_{split}" for split in SPLITS)
-    return derive(
-        counts.selectExpr(f"stack({len(SPLITS)}, {rows}) AS (split, n_orders, n_late)"),
-        n_on_time="n_orders - n_late",
-        late_pct=percent("n_late", "n_orders", otherwise=0.0),
-        imbalance="n_on_time / greatest(n_late, 1)",
-    )
+    splits = [
+        F.struct(
+            F.lit(split).alias("split"),
+            F.count_if(calendar.within(split)).alias("n_orders"),
+            F.count_if(calendar.within(split) & is_late()).alias("n_late"),
+        )
+        for split in SPLITS
+    ]
+    counts = closed.agg(F.array(*splits).alias("splits")).select(F.inline("splits"))
+    n_on_time = F.col("n_orders") - F.col("n_late")
+    imbalance = n_on_time / F.greatest("n_late", F.lit(1))
+    return counts.select("*", n_on_time.alias("n_on_time"), late_pct(otherwise=0.0), imbalance.alias("imbalance"))
+
+
+def _closing_rules(orders: DataFrame) -> dict[str, Column]:
+    """Why an order is excluded, and what it must meet to stay, in the order in which the funnel asks."""
+    return {
+        "no_delivery": F.col(DELIVERED).isNotNull(),
+        "no_promise": F.col(PROMISED).isNotNull(),
+        "illogical_dates": F.col(DELIVERED) >= F.col(PURCHASED),
+        "not_delivered": F.col("order_status") == "delivered" if "order_status" in orders.columns else F.lit(True),
+    }

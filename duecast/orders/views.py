@@ -8,12 +8,12 @@ while their measured size allows it and otherwise splits a frequent key adaptive
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import APPROVED, DELIVERED, PROMISED, PURCHASED, SHIPPED
 from duecast.functions.dates import parse_moment
-from duecast.functions.expressions import half_even, nan_as_null
-from duecast.operators.frames import aggregate, project, rewrite
+from duecast.functions.expressions import half_even, named, nan_as_null
 from duecast.sources.tables import Tables
 
 DATE_COLUMNS = (PURCHASED, APPROVED, SHIPPED, DELIVERED, PROMISED)
@@ -32,24 +32,29 @@ BASE_COLUMNS = (
 _SIDES = ("length_cm", "height_cm", "width_cm")
 
 
-def _of_dearest(value: str, amount: str, position: str) -> str:
+def _of_dearest(value: Column | str, amount: str, position: str) -> Column:
     """Aggregate: ``value`` in the row with the highest amount (missing ones last), then the lowest position."""
-    return f"max_by({value}, struct({nan_as_null(amount)}, -bigint({position})))"
+    return F.max_by(value, F.struct(nan_as_null(amount), -F.col(position).cast("bigint")))
+
+
+def _money_total(amount: str) -> Column:
+    return half_even(F.sum(nan_as_null(amount)), 2)
 
 
 def parse_dates(orders: DataFrame) -> DataFrame:
     """Turns the date columns that are still text into times; malformed text becomes null."""
     texts = [name for name, kind in orders.dtypes if name in DATE_COLUMNS and kind == "string"]
-    parsed = rewrite(orders, **{name: parse_moment(name) for name in texts})
+    parsed = orders.withColumns({name: parse_moment(F.col(name)) for name in texts})
     # Catalyst would copy the parsing into every condition on these dates. It pushes none below a generator.
-    if filtered := ", ".join(name for name in texts if name in (PURCHASED, DELIVERED, PROMISED)):
-        parsed = parsed.selectExpr(f"* EXCEPT ({filtered})", f"inline(array(struct({filtered})))")
-    return parsed.selectExpr(*orders.columns)
+    if filtered := [name for name in texts if name in (PURCHASED, DELIVERED, PROMISED)]:
+        others = [name for name in orders.columns if name not in filtered]
+        parsed = parsed.select(*others, F.inline(F.array(F.struct(*filtered))))
+    return parsed.select(*orders.columns)
 
 
 def main_sellers(items: DataFrame) -> DataFrame:
     """Each order's ``main_seller_id``: the seller of its dearest line."""
-    return aggregate(items, ["order_id"], main_seller_id=_of_dearest("seller_id", "price", "order_item_id"))
+    return items.groupBy("order_id").agg(_of_dearest("seller_id", "price", "order_item_id").alias("main_seller_id"))
 
 
 def item_totals(items: DataFrame, products: DataFrame, category_names: DataFrame | None = None) -> DataFrame:
@@ -57,50 +62,59 @@ def item_totals(items: DataFrame, products: DataFrame, category_names: DataFrame
 
     Given ``category_names``, the dearest line's English category is added as ``main_category``.
     """
-    main_line = "seller_id AS main_seller_id"
+    main_line = [F.col("seller_id").alias("main_seller_id")]
     if category_names is not None:
         products = products.join(category_names, "product_category_name", "left")
-        main_line += ", product_category_name_english AS main_category"
-    numbers = ["price", "freight_value", "product_weight_g", *(f"product_{side}" for side in _SIDES)]
-    lines = rewrite(items.join(products, "product_id", "left"), **{name: nan_as_null(name) for name in numbers})
-    totals = aggregate(
-        lines,
-        ["order_id"],
-        total_items="count(*)",
-        total_price=half_even("sum(price)", 2),
-        total_freight=half_even("sum(freight_value)", 2),
-        total_weight_g="sum(product_weight_g)",
-        avg_weight_g="avg(product_weight_g)",
-        **{f"avg_{side}": f"avg(product_{side})" for side in _SIDES},
-        **{f"max_{side}": f"max(product_{side})" for side in _SIDES},
-        main_line=_of_dearest(f"struct({main_line})", "price", "order_item_id"),
+        main_line.append(F.col("product_category_name_english").alias("main_category"))
+    weight, sides = nan_as_null("product_weight_g"), {side: nan_as_null(f"product_{side}") for side in _SIDES}
+    measures = {
+        "total_price": _money_total("price"),
+        "total_freight": _money_total("freight_value"),
+        "total_weight_g": F.sum(weight),
+        "avg_weight_g": F.avg(weight),
+        **{f"avg_{side}": F.avg(size) for side, size in sides.items()},
+        **{f"max_{side}": F.max(size) for side, size in sides.items()},
+    }
+    totals = (
+        items.join(products, "product_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("total_items"),
+            *named(measures),
+            _of_dearest(F.struct(*main_line), "price", "order_item_id").alias("main_line"),
+        )
     )
     # In the same aggregation, two distinct counts would triple the wide rows and shuffle them twice.
-    variety = aggregate(
-        items, ["order_id"], unique_products="count(DISTINCT product_id)", unique_sellers="count(DISTINCT seller_id)"
+    variety = items.groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("unique_products"), F.count_distinct("seller_id").alias("unique_sellers")
     )
-    counts = ("order_id", "total_items", "unique_products", "unique_sellers")
     joined = totals.join(variety, "order_id", "left")
-    return joined.selectExpr(*counts, f"* EXCEPT ({', '.join(counts)}, main_line)", "main_line.*")
+    return joined.select("order_id", "total_items", "unique_products", "unique_sellers", *measures, "main_line.*")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Amount, installments, number of methods and main method of each order. A repeated row counts once."""
-    return aggregate(
-        payments.distinct(),
-        ["order_id"],
-        total_payment=half_even(f"sum({nan_as_null('payment_value')})", 2),
-        max_installments="bigint(max(payment_installments))",
-        payment_methods="count(DISTINCT payment_type)",
-        main_payment_type=_of_dearest("payment_type", "payment_value", "payment_sequential"),
+    return (
+        payments.distinct()
+        .groupBy("order_id")
+        .agg(
+            _money_total("payment_value").alias("total_payment"),
+            F.max("payment_installments").cast("bigint").alias("max_installments"),
+            F.count_distinct("payment_type").alias("payment_methods"),
+            _of_dearest("payment_type", "payment_value", "payment_sequential").alias("main_payment_type"),
+        )
     )
 
 
 def review_scores(reviews: DataFrame) -> DataFrame:
     """Each order's mean review score. A repeated row counts once; comments are shuffled as SHA-256 digests."""
-    digests = {name: f"sha2({name}, 256)" for name, kind in reviews.dtypes if kind == "string"}
-    answers = rewrite(reviews.where("review_score IS NOT NULL"), **digests).distinct()
-    return aggregate(answers, ["order_id"], review_score="avg(review_score)")
+    return (
+        reviews.where("review_score IS NOT NULL")
+        .withColumns({name: F.sha2(name, 256) for name, kind in reviews.dtypes if kind == "string"})
+        .distinct()
+        .groupBy("order_id")
+        .agg(F.avg("review_score").alias("review_score"))
+    )
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -110,7 +124,8 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_seller(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Adds where the order's ``main_seller_id`` is based."""
-    return orders.join(project(sellers, *SELLER_COLUMNS, main_seller_id="seller_id"), "main_seller_id", "left")
+    origins = sellers.select(F.col("seller_id").alias("main_seller_id"), *SELLER_COLUMNS)
+    return orders.join(origins, "main_seller_id", "left")
 
 
 def with_route(orders: DataFrame, tables: Tables) -> DataFrame:
@@ -138,4 +153,4 @@ def order_table(tables: Tables, with_reviews: bool = True) -> DataFrame:
         orders = orders.join(review_scores(tables["order_reviews"]), "order_id", "left")
     base = [name for name in BASE_COLUMNS if with_reviews or name != "review_score"]
     # Sellers come last, so that all joins on the order share one partitioning.
-    return with_seller(orders, tables["sellers"]).selectExpr(*base, *items.columns[1:], *payments.columns[1:])
+    return with_seller(orders, tables["sellers"]).select(*base, *items.columns[1:], *payments.columns[1:])

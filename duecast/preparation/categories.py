@@ -5,29 +5,42 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from operator import gt
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duecast.config import LABEL
-from duecast.functions.expressions import band, literal
-from duecast.operators.frames import aggregate, derive, project, rewrite, small_frame, stack
-from duecast.orders.outcomes import OUTCOME_COUNTS
+from duecast.functions.expressions import band, sum_if
+from duecast.operators.frames import small_frame
+from duecast.orders.outcomes import outcome_counts, outcome_totals
 from duecast.sources.storage import pin
 
 UNKNOWN = "unknown"
 EMPTY_SHARE = 1e-6
 MAX_INLINE_CATEGORIES = 512
+# The information values above which a feature counts as strong, and as medium.
+STRENGTHS = ((0.3, "strong"), (0.1, "medium"))
 
 
-def late_share(n_late: str, all_late: str) -> str:
-    """SQL: a group's share of the late orders, kept off zero so that its logarithm exists."""
-    return f"if({n_late} = 0, {literal(EMPTY_SHARE)}, {n_late} / greatest({all_late}, 1))"
+def with_evidence(groups: DataFrame) -> DataFrame:
+    """Appends both shares and their ``woe`` to rows of ``n_orders`` and ``n_late`` out of ``all_orders``, ``all_late``.
+
+    A share is kept off zero, so that its logarithm exists.
+    """
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(part == 0, EMPTY_SHARE).otherwise(part / whole)
+
+    all_late = F.greatest("all_late", F.lit(1))
+    all_on_time = F.greatest(F.col("all_orders") - all_late, F.lit(1))
+    late, on_time = share(F.col("n_late"), all_late), share(F.col("n_orders") - F.col("n_late"), all_on_time)
+    return groups.withColumns({"late_share": late, "on_time_share": on_time, "woe": F.ln(late / on_time)})
 
 
-def on_time_share(n_orders: str, n_late: str, all_orders: str, all_late: str) -> str:
-    """SQL: a group's share of the on-time orders, likewise."""
-    return late_share(f"({n_orders} - {n_late})", f"{all_orders} - greatest({all_late}, 1)")
+def information_value() -> Column:
+    """Aggregate over rows of ``with_evidence``: how well the groups separate late from on-time orders."""
+    return F.zeroifnull(F.sum((F.col("late_share") - F.col("on_time_share")) * F.col("woe"))).alias("iv")
 
 
 @dataclass(frozen=True)
@@ -46,29 +59,25 @@ class CategoryEncoding:
     def fit(cls, train: DataFrame, features: Sequence[str]) -> CategoryEncoding:
         """Fits all features in one pass. Nulls count towards the mode: the commonest value, the smallest on a tie."""
         cells = train.unpivot(LABEL, list(features), "feature", "category")
-        counts = pin(aggregate(cells, ["feature", "category"], **OUTCOME_COUNTS))
-        summaries = aggregate(
-            counts,
-            ["feature"],
-            mode=f"coalesce(min_by(category, struct(category IS NULL, -n_orders, category)), {literal(UNKNOWN)})",
-            n_missing="sum(if(category IS NULL, n_orders, 0))",
-            all_orders="sum(n_orders)",
-            all_late="sum(n_late)",
+        counts = pin(cells.groupBy("feature", "category").agg(*outcome_counts()))
+        is_missing, n_orders = F.col("category").isNull(), F.col("n_orders")
+        summaries = counts.groupBy("feature").agg(
+            F.coalesce(F.min_by("category", F.struct(is_missing, -n_orders, "category")), F.lit(UNKNOWN)).alias("mode"),
+            sum_if(is_missing, n_orders).alias("n_missing"),
+            F.sum(n_orders).alias("all_orders"),
+            F.sum("n_late").alias("all_late"),
         )
         rows = summaries.collect()
         one_row_per_feature = F.broadcast(small_frame(train.sparkSession, rows, summaries.schema.toDDL()))
-        filled = rewrite(counts.join(one_row_per_feature, "feature"), category="coalesce(category, mode)")
-        keys = ["feature", "category", "all_orders", "all_late"]
-        weights = derive(
-            aggregate(filled, keys, n_orders="sum(n_orders)", n_late="sum(n_late)"),
-            late_share=late_share("n_late", "all_late"),
-            on_time_share=on_time_share("n_orders", "n_late", "all_orders", "all_late"),
-            woe="ln(late_share / on_time_share)",
+        filled = (
+            counts.join(one_row_per_feature, "feature")
+            .groupBy("feature", F.coalesce("category", "mode").alias("category"), "all_orders", "all_late")
+            .agg(*outcome_totals())
         )
         return cls(
             modes=dict.fromkeys(features, UNKNOWN) | {row.feature: row.mode for row in rows},
             n_missing=dict.fromkeys(features, 0) | {row.feature: row.n_missing for row in rows},
-            weights=weights.drop("all_orders", "all_late"),
+            weights=with_evidence(filled).drop("all_orders", "all_late"),
         )
 
     def transform(self, frame: DataFrame) -> DataFrame:
@@ -76,27 +85,26 @@ class CategoryEncoding:
 
         A short list of weights is compiled into the plan; a long one is joined.
         """
-        filled = {name: f"coalesce({name}, {literal(mode)})" for name, mode in self.modes.items()}
+        frame = frame.fillna(dict(self.modes))
         if len(self._first_weights) <= MAX_INLINE_CATEGORIES:
-            return rewrite(frame, **{name: self._inline_lookup(name, value) for name, value in filled.items()})
-        for name, value in filled.items():
-            lookup = project(self.weights.where(f"feature = {literal(name)}"), _category="category", _woe="woe")
-            matched = frame.join(lookup, F.expr(f"{value} = _category"), "left")
-            frame = rewrite(matched, **{name: "coalesce(_woe, 0D)"}).drop("_category", "_woe")
+            return frame.withColumns({name: self._inline_lookup(name) for name in self.modes})
+        for name in self.modes:
+            own = self.weights.where(F.col("feature") == name).select(F.col("category").alias("_category"), "woe")
+            matched = frame.join(own, F.col(name) == F.col("_category"), "left")
+            frame = matched.withColumn(name, F.zeroifnull("woe")).drop("_category", "woe")
         return frame
 
     def information_values(self) -> DataFrame:
-        """Per feature, its information value (``iv``): how well its categories separate late from on-time orders."""
-        spark = self.weights.sparkSession
-        zeros = small_frame(spark, [(name, 0.0) for name in self.modes], "feature string, iv double")
-        terms = project(self.weights, "feature", iv="(late_share - on_time_share) * woe")
-        values = aggregate(stack([zeros, terms]), ["feature"], iv="sum(iv)")
-        return derive(values, strength=band("iv", ">", [(0.3, "strong"), (0.1, "medium")], otherwise="weak"))
+        """Per feature, its information value (``iv``) and how strong that is."""
+        features = small_frame(self.weights.sparkSession, [(name,) for name in self.modes], "feature string")
+        values = features.join(self.weights.groupBy("feature").agg(information_value()), "feature", "left").fillna(0.0)
+        return values.withColumn("strength", band(F.col("iv"), gt, STRENGTHS, otherwise="weak"))
 
     @cached_property
     def _first_weights(self) -> list[Row]:
         return self.weights.select("feature", "category", "woe").take(MAX_INLINE_CATEGORIES + 1)
 
-    def _inline_lookup(self, feature: str, value: str) -> str:
-        own = [f"{literal(row.category)}, {literal(row.woe)}" for row in self._first_weights if row.feature == feature]
-        return f"coalesce(try_element_at(map({', '.join(own)}), {value}), 0D)" if own else "0D"
+    def _inline_lookup(self, feature: str) -> Column:
+        own = [row for row in self._first_weights if row.feature == feature]
+        lookup = F.create_map(*(F.lit(part) for row in own for part in (row.category, row.woe)))
+        return F.zeroifnull(F.try_element_at(lookup.cast("map<string, double>"), feature))

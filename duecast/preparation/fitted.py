@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import project, require_columns
+from duecast.operators.frames import require_columns
 from duecast.preparation.categories import CategoryEncoding
 from duecast.preparation.numbers import NumberTransform, fit_fills_and_limits, fit_scaling
 from duecast.preparation.roles import ROLES, ColumnRoles
@@ -41,8 +41,8 @@ class Preparation:
     def transform(self, master: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns followed by every candidate as a prepared double."""
         require_columns(master, self.candidates)
-        prepared = {name: self.numbers[name].apply(name) if name in self.numbers else name for name in self.candidates}
-        return project(self.categories.transform(master), *kept, **prepared)
+        numbers = {name: self.numbers[name].apply(name) for name in self.candidates if name in self.numbers}
+        return self.categories.transform(master).withColumns(numbers).select(*kept, *self.candidates)
 
     def save(self, path: str) -> None:
         """Writes the fitted figures as JSON and the category weights as Parquet."""

@@ -7,11 +7,12 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from duecast.functions.expressions import clip, literal, nan_as_null
+from duecast.functions.expressions import clip, nan_as_null
 from duecast.functions.sums import reproducible_sum
-from duecast.operators.frames import aggregate, numbered_values
+from duecast.operators.frames import numbered_values
 from duecast.operators.quantiles import SortedColumns, interpolate, ranks_around
 
 CLIP_SHARES = (Fraction(1, 100), Fraction(99, 100))
@@ -33,15 +34,15 @@ class NumberTransform:
     center: float | None = None
     spread: float | None = None
 
-    def apply(self, column: str) -> str:
-        """SQL for the prepared value."""
-        value = nan_as_null(f"double({column})")
+    def apply(self, column: str) -> Column:
+        """The prepared value."""
+        value = nan_as_null(F.col(column).cast("double"))
         if self.fill is not None:
-            value = f"coalesce({value}, {literal(self.fill)})"
+            value = F.coalesce(value, F.lit(self.fill))
         if self.low is not None:
             value = clip(value, self.low, self.high)
         if self.center is not None:
-            value = f"({value} - {literal(self.center)}) / {literal(self.spread)}"
+            value = (value - self.center) / self.spread
         return value
 
 
@@ -90,20 +91,14 @@ def fit_scaling(train: DataFrame, transforms: Mapping[str, NumberTransform]) ->
 
     Both are the same to the last bit in every run, and so are the samples and trees that depend on them.
     """
-    fitted = {name: replace(t, center=t.fill, spread=1.0) if t.reach == 0 else t for name, t in transforms.items()}
-    varying = [(name, t) for name, t in transforms.items() if t.reach]
-    if not varying:
-        return fitted
-    # Measured from the median in units of the reach, all features lie within ±1 and their moments cannot cancel.
-    units = [replace(t, center=t.fill, spread=t.reach).apply(name) for name, t in varying]
-    n_rows = varying[0][1].n_rows
-    moments = aggregate(
-        numbered_values(train, units),
-        ["column_no"],
-        mean=f"{reproducible_sum('value', 1.0, n_rows)} / count(*)",
-        mean_square=f"{reproducible_sum('value * value', 1.0, n_rows)} / count(*)",
-    )
-    for column_no, mean, mean_square in moments.collect():
-        name, t = varying[column_no]
-        fitted[name] = replace(t, center=t.fill + t.reach * mean, spread=t.reach * math.sqrt(mean_square - mean**2))
-    return fitted
+    fitted = {name: replace(own, center=own.fill, spread=1.0) for name, own in transforms.items() if own.reach == 0}
+    if varying := [(name, own) for name, own in transforms.items() if own.reach]:
+        # Measured from the median in units of the reach, all features lie within ±1 and their moments cannot cancel.
+        in_units = [replace(own, center=own.fill, spread=own.reach).apply(name) for name, own in varying]
+        n_rows, value = varying[0][1].n_rows, F.col("value")
+        moments = [reproducible_sum(power, 1.0, n_rows) / n_rows for power in (value, value * value)]
+        for no, mean, mean_square in numbered_values(train, in_units).groupBy("column_no").agg(*moments).collect():
+            name, own = varying[no]
+            deviation = math.sqrt(mean_square - mean**2)
+            fitted[name] = replace(own, center=own.fill + own.reach * mean, spread=own.reach * deviation)
+    return {**transforms, **fitted}

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL
 from duecast.features.master import modelling_inputs, modelling_master, train_rows
-from duecast.functions.expressions import double_array, literal
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import aggregate, derive, numbered_values, project, small_frame
+from duecast.operators.frames import numbered_values, small_frame
+from duecast.orders.outcomes import split_rows
 from duecast.preparation.categories import CategoryEncoding
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.numbers import fit_fills_and_limits, fit_scaling
 from duecast.preparation.roles import ROLES
-from duecast.preparation.splits import ClassCounts, assemble, split_rows, usable_features
+from duecast.preparation.splits import ClassCounts, assemble, usable_features
 from duecast.sources.storage import materialize
 from duecast.sources.tables import Tables
 
@@ -69,8 +70,8 @@ def feature_matrix(spark: SparkSession, data_dir: str, features: Sequence[str] |
     train = master.where(CALENDAR.within("train"))
     prepared = Preparation.fit(train).transform(split_rows(master), "order_id", "split", LABEL)
     listed = usable_features(prepared, prepared.columns if features is None else features)
-    weight = f"if(split = 'train', {ClassCounts.of(train).balancing_weight()}, NULL)"
-    return derive(assemble(prepared, listed, "order_id", "split", LABEL), class_weight=weight)
+    weight = F.when(F.col("split") == "train", ClassCounts.of(train).balancing_weight())
+    return assemble(prepared, listed, "order_id", "split", LABEL).withColumn("class_weight", weight)
 
 
 def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +81,13 @@ def approximate_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     """
     train = train_rows(Tables(spark, data_dir))
     features = ROLES.numeric_candidates(train)
-    shares = double_array(literal(pct / 100) for pct in SKETCHED_PERCENTS)
-    sketched = aggregate(
-        numbered_values(train, features),
-        ["column_no"],
-        n="count(value)",
-        estimates=f"approx_percentile(value, {shares}, {SKETCH_ACCURACY})",
-    )
+    estimates = F.percentile_approx("value", [pct / 100 for pct in SKETCHED_PERCENTS], SKETCH_ACCURACY)
+    by_feature = numbered_values(train, features).groupBy("column_no")
+    sketched = by_feature.agg(F.count("value").alias("n_values"), estimates.alias("estimates"))
     wanted = [(no, name, at, pct) for no, name in enumerate(features) for at, pct in enumerate(SKETCHED_PERCENTS)]
     grid = small_frame(spark, wanted, "column_no int, feature string, pct_no int, pct int")
-    estimated = grid.join(sketched, "column_no", "left")
-    return project(estimated, "feature", "pct", n_values="coalesce(n, 0)", estimate="estimates[pct_no]")
+    estimated = grid.join(sketched, "column_no", "left").fillna(0, ["n_values"])
+    return estimated.select("feature", "pct", "n_values", F.get("estimates", "pct_no").alias("estimate"))
 
 
 def _train(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

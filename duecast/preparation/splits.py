@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL, SEED, SplitCalendar
-from duecast.functions.expressions import double_array, literal
+from duecast.functions.expressions import double_array
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import derive, project
 from duecast.operators.sampling import sample_condition
-from duecast.orders.outcomes import with_split
+from duecast.orders.outcomes import is_late, split_rows
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.roles import ROLES, ColumnRoles
 
@@ -29,21 +29,21 @@ class ClassCounts(NamedTuple):
     @classmethod
     def of(cls, labelled: DataFrame) -> ClassCounts:
         """Counts both classes in one scan."""
-        return cls(*labelled.selectExpr(f"count_if({LABEL} = 1)", f"count_if({LABEL} = 0)").collect()[0])
+        return cls(*labelled.agg(F.count_if(is_late()), F.count_if(~is_late())).collect()[0])
 
     @property
     def n_rows(self) -> int:
         """Both classes together."""
         return self.n_late + self.n_on_time
 
-    def balancing_weight(self) -> str:
-        """SQL: the row weight that gives each class half of the total."""
+    def balancing_weight(self) -> Column:
+        """The row weight that gives each class half of the total."""
         late, on_time = (self.n_rows / (2 * max(n, 1)) for n in self)
-        return f"if({LABEL} = 1, {literal(late)}, {literal(on_time)})"
+        return F.when(is_late(), late).otherwise(on_time)
 
 
-def undersampling_condition(train: DataFrame, on_time_per_late: int = ON_TIME_PER_LATE, seed: int = SEED) -> str:
-    """SQL condition met by every late train order and by exactly ``on_time_per_late`` on-time ones for each."""
+def undersampling_condition(train: DataFrame, on_time_per_late: int = ON_TIME_PER_LATE, seed: int = SEED) -> Column:
+    """A condition met by every late train order and by exactly ``on_time_per_late`` on-time ones for each."""
     counts = ClassCounts.of(train)
     wanted = on_time_per_late * counts.n_late
     if wanted > counts.n_on_time:
@@ -51,7 +51,7 @@ def undersampling_condition(train: DataFrame, on_time_per_late: int = ON_TIME_PE
             f"Undersampling needs {wanted} on-time train orders for {counts.n_late} late ones,"
             f" but there are only {counts.n_on_time}"
         )
-    return f"({LABEL} = 1 OR {sample_condition(train.where(f'{LABEL} = 0'), 'order_id', wanted, 'undersample', seed)})"
+    return is_late() | sample_condition(train.where(~is_late()), "order_id", wanted, "undersample", seed)
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class ModelSplits:
         types = {"order_id": "bigint", "split": "string", LABEL: "int", "in_balanced_train": "boolean"}
         types |= dict.fromkeys(preparation.candidates, "double")
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        return cls(spark.read.schema(schema).parquet(path).selectExpr(*types), preparation)
+        return cls(spark.read.schema(schema).parquet(path).select(*types), preparation)
 
 
 def build_splits(
@@ -82,15 +82,10 @@ def build_splits(
     preparation, is_sampled = concurrently(
         master.sparkSession, lambda: Preparation.fit(train, roles), lambda: undersampling_condition(train, seed=seed)
     )
-    flagged = derive(split_rows(master, calendar), in_balanced_train=f"split = 'train' AND {is_sampled}")
+    flagged = split_rows(master, calendar).withColumn("in_balanced_train", (F.col("split") == "train") & is_sampled)
     return ModelSplits(preparation.transform(flagged, "order_id", "split", LABEL, "in_balanced_train"), preparation)
 
 
-def split_rows(closed: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
-    """The orders that belong to a split, with its name appended."""
-    return with_split(closed, calendar).where("split IS NOT NULL")
-
-
 def usable_features(prepared: DataFrame, wanted: Sequence[str], roles: ColumnRoles = ROLES) -> tuple[str, ...]:
     """The wanted names that are candidates, in order, so that no list can smuggle in a label, key or date."""
     candidates = set(roles.candidates(prepared))
@@ -99,4 +94,4 @@ def usable_features(prepared: DataFrame, wanted: Sequence[str], roles: ColumnRol
 
 def assemble(prepared: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
     """The ``kept`` columns and ``features``, one array with the listed values in order and nulls as 0."""
-    return project(prepared, *kept, features=double_array(f"coalesce({name}, 0)" for name in features))
+    return prepared.select(*kept, double_array(map(F.zeroifnull, features)).alias("features"))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from operator import le
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from duecast.config import ECONOMICS, LABEL, PURCHASED, Economics
 from duecast.features import formulas
 from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.dates import year_month
-from duecast.functions.expressions import band, literal, one_of
-from duecast.operators.frames import aggregate, derive, project, stack
-from duecast.orders.outcomes import LATE_PCT, OUTCOME_COUNTS
+from duecast.functions.expressions import band
+from duecast.operators.frames import small_frame, stack
+from duecast.orders.outcomes import late_pct, outcome_counts, outcome_totals
 
 ALL_MONTHS = "all"
 # The dashboard's own reporting periods, by their last month. Later months are "live".
@@ -23,14 +25,10 @@ STRESS_MONTHS = ("2018-02", "2018-03")
 
 def executive_kpis(closed: DataFrame, economics: Economics = ECONOMICS, rules: FeatureRules = RULES) -> DataFrame:
     """Volume, lateness, peak-season orders and what a model with the planned recall could save."""
-    peak_orders = f"count_if({formulas.calendar(rules)['is_peak_season']} = 1)"
-    return project(
-        aggregate(closed, [], **OUTCOME_COUNTS, n_peak=peak_orders),
-        *OUTCOME_COUNTS,
-        late_pct=LATE_PCT,
-        n_peak_season="n_peak",
-        potential_saving=f"bigint(floor(n_late * {literal(economics.saving_per_catch * economics.planning_recall)}))",
-    )
+    n_peak_season = F.count_if(F.month(PURCHASED).isin(*rules.peak_months)).alias("n_peak_season")
+    saving = F.floor(F.col("n_late") * (economics.saving_per_catch * economics.planning_recall)).cast("bigint")
+    totals = closed.agg(*outcome_counts(), n_peak_season)
+    return totals.select("n_orders", "n_late", late_pct(), "n_peak_season", saving.alias("potential_saving"))
 
 
 def ranked_late_rates(closed: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
@@ -38,16 +36,21 @@ def ranked_late_rates(closed: DataFrame, dimensions: Mapping[str, str]) -> DataF
 
     ``dimensions`` maps a name to the column that segments the orders. Null segments are left out.
     """
-    pairs = ", ".join(f"{literal(name)}, string({column})" for name, column in dimensions.items())
-    segments = closed.selectExpr(LABEL, f"stack({len(dimensions)}, {pairs}) AS (dimension, segment)")
-    rates = aggregate(segments.where("segment IS NOT NULL"), ["dimension", "segment"], **OUTCOME_COUNTS)
-    worst_first = f"row_number() OVER (PARTITION BY dimension ORDER BY {LATE_PCT} DESC, segment)"
-    return derive(rates, late_pct=LATE_PCT, rank_no=worst_first)
+    worst_first = Window.partitionBy("dimension").orderBy(F.desc("late_pct"), "segment")
+    return (
+        closed.select(LABEL, *(F.col(column).cast("string").alias(name) for name, column in dimensions.items()))
+        .unpivot(LABEL, list(dimensions), "dimension", "segment")
+        .where("segment IS NOT NULL")
+        .groupBy("dimension", "segment")
+        .agg(*outcome_counts())
+        .select("*", late_pct())
+        .withColumn("rank_no", F.row_number().over(worst_first))
+    )
 
 
 def late_rate_by_segment(located: DataFrame, rules: FeatureRules = RULES) -> DataFrame:
     """Late rate by destination risk, weekday and state, for closed orders with a ``customer_state``."""
-    described = derive(located, **formulas.destination(rules), **formulas.calendar(rules))
+    described = located.withColumns({**formulas.destination(rules), "purchase_weekday": F.weekday(PURCHASED)})
     dimensions = ("region_risk_score", "purchase_weekday", "customer_state")
     return ranked_late_rates(described, {name: name for name in dimensions})
 
@@ -56,36 +59,40 @@ def stress_period_states(
     routed: DataFrame, months: Sequence[str] = STRESS_MONTHS, top_customers: int = 20
 ) -> DataFrame:
     """The worst destination states, and all origin states, among orders bought in the given months."""
-    stressed = routed.where(one_of(year_month(PURCHASED), months))
-    ranked = ranked_late_rates(stressed, {"customer": "customer_state", "seller": "seller_state"})
-    shown = ranked.where(f"dimension = 'seller' OR rank_no <= {top_customers}")
-    return shown.selectExpr("dimension AS side", "segment AS state_code", "n_orders", "late_pct", "rank_no")
+    stressed = routed.where(year_month(PURCHASED).isin(*months))
+    return (
+        ranked_late_rates(stressed, {"customer": "customer_state", "seller": "seller_state"})
+        .where((F.col("dimension") == "seller") | (F.col("rank_no") <= top_customers))
+        .withColumnsRenamed({"dimension": "side", "segment": "state_code"})
+        .drop("n_late")
+    )
 
 
 def monthly_late_rate(
     closed: DataFrame, min_orders: int = 51, periods: Sequence[tuple[str, str]] = REPORTING_PERIODS
 ) -> DataFrame:
     """Volume and late rate of each month large enough to chart, and of all orders together."""
-    months = aggregate(project(closed, LABEL, month=year_month(PURCHASED)), ["month"], **OUTCOME_COUNTS)
-    counted_twice = project(months, *OUTCOME_COUNTS, year_month=f"explode(array(month, '{ALL_MONTHS}'))")
-    even_without_orders = closed.sparkSession.sql(f"SELECT 0L AS n_orders, 0L AS n_late, '{ALL_MONTHS}' AS year_month")
-    sums = {name: f"sum({name})" for name in OUTCOME_COUNTS}
-    totals = aggregate(stack([counted_twice, even_without_orders]), ["year_month"], **sums)
-    return project(
-        totals.where(f"year_month = '{ALL_MONTHS}' OR n_orders >= {min_orders}"),
-        "year_month",
-        period_name=band(f"nullif(year_month, '{ALL_MONTHS}')", "<=", periods, otherwise="live"),
-        n_orders="n_orders",
-        late_pct=LATE_PCT,
+    months = closed.groupBy(year_month(PURCHASED).alias("month")).agg(*outcome_counts())
+    counted_twice = months.withColumn("year_month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
+    no_orders = small_frame(closed.sparkSession, [(ALL_MONTHS, 0, 0)], "year_month string, n_orders long, n_late long")
+    month = F.nullif("year_month", F.lit(ALL_MONTHS))
+    return (
+        stack([counted_twice, no_orders])
+        .groupBy("year_month")
+        .agg(*outcome_totals())
+        .where(month.isNull() | (F.col("n_orders") >= min_orders))
+        .select("year_month", band(month, le, periods, otherwise="live").alias("period_name"), "n_orders", late_pct())
     )
 
 
 def monthly_trends(located: DataFrame, rules: FeatureRules = RULES) -> DataFrame:
     """Volume, mean distance and mean promise per month: the usual suspects when the late rate moves."""
-    return aggregate(
-        derive(located, year_month=year_month(PURCHASED), **formulas.destination(rules), **formulas.promise(rules)),
-        ["year_month"],
-        n_orders="count(*)",
-        avg_distance_km="avg(distance_km)",
-        avg_promised_days="avg(estimated_delivery_days)",
+    return (
+        located.withColumns(formulas.destination(rules) | formulas.promise(rules))
+        .groupBy(year_month(PURCHASED).alias("year_month"))
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.avg("distance_km").alias("avg_distance_km"),
+            F.avg("estimated_delivery_days").alias("avg_promised_days"),
+        )
     )

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL
 from duecast.features.master import train_rows
 from duecast.models.data import TRAINING_COLUMNS, TrainingSet
 from duecast.models.validation import with_fold
-from duecast.operators.frames import aggregate, derive
-from duecast.orders.outcomes import close_orders
+from duecast.orders.outcomes import close_orders, is_late
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.roles import ROLES
 from duecast.preparation.splits import ClassCounts, assemble, undersampling_condition
@@ -29,19 +29,19 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def undersample_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which train orders the balanced train keeps: every late one, and three on-time ones for each."""
     train = _train_labels(spark, data_dir)
-    return derive(train, is_kept=undersampling_condition(train))
+    return train.withColumn("is_kept", undersampling_condition(train))
 
 
 def random_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How often each train order occurs once random repeats have balanced the classes. Writes ``resampled_train``."""
     train = _train_labels(spark, data_dir)
     resampled = _deliver(repeat_minority(train, "order_id", ClassCounts.of(train)), output_dir)
-    return aggregate(resampled, ["order_id", LABEL], n_copies="count(*)")
+    return resampled.groupBy("order_id", LABEL).agg(F.count("*").alias("n_copies"))
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five nearest late train orders of each late train order, over all prepared features."""
-    return late_neighbours(_whole_train(spark, data_dir, f"{LABEL} = 1")).withColumnRenamed("row_id", "order_id")
+    return late_neighbours(_whole_train(spark, data_dir, late_only=True)).withColumnRenamed("row_id", "order_id")
 
 
 def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def smote_enn_resample(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Real and synthetic train rows, and whether their neighbours agree. Writes those kept as ``resampled_train``."""
     judged = pin(judge_by_neighbours(smote(_whole_train(spark, data_dir))))
     _deliver(judged.where("is_kept").select(*TRAINING_COLUMNS), output_dir)
-    row_kind = "if(is_synthetic, 'synthetic', 'original') AS row_kind"
-    return judged.selectExpr(row_kind, "row_id", LABEL, "features", "is_kept")
+    row_kind = F.when(F.col("is_synthetic"), "synthetic").otherwise("original")
+    return judged.select(row_kind.alias("row_kind"), "row_id", LABEL, "features", "is_kept")
 
 
 def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,11 +67,11 @@ def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return pin(closed.where(CALENDAR.within("train")).select("order_id", LABEL))
 
 
-def _whole_train(spark: SparkSession, data_dir: str, needed: str = "true") -> TrainingSet:
-    """The ``needed`` train orders with all candidates, prepared by transforms that the whole train is fitted on."""
+def _whole_train(spark: SparkSession, data_dir: str, late_only: bool = False) -> TrainingSet:
+    """Train orders with all candidates, prepared by transforms that the whole train is fitted on."""
     train = materialize(train_rows(Tables(spark, data_dir)), "train")
     preparation = Preparation.fit(train)
-    prepared = preparation.transform(train.where(needed), "order_id", LABEL)
+    prepared = preparation.transform(train.where(is_late()) if late_only else train, "order_id", LABEL)
     return TrainingSet.of_orders(assemble(prepared, preparation.candidates, "order_id", LABEL), preparation.candidates)
 
 

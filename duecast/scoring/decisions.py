@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from operator import ge, gt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.features.rules import RULES, FeatureRules
-from duecast.functions.expressions import band, half_even, literal, sigmoid
+from duecast.functions.expressions import band, half_even, named, sigmoid
 from duecast.models.bundle import Bundle
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import derive, project
 from duecast.scoring import form
 from duecast.scoring.saved import SavedModel
 from duecast.sources.storage import write_table
@@ -18,47 +20,39 @@ IN_SERVICE = "3.0.0"
 # The lowest score, from 0 to 10, of each tier and of its advice.
 TIERS = ((6.5, "high"), (3.5, "medium"))
 ADVICE = ((6.5, "act_now"), (3.5, "monitor"))
-# Days to add to the promise, by how hard the destination is to reach and the goods are to ship.
-BUFFER_DAYS = "int(floor(1.5D * region_risk_score + 0.8D * logistic_complexity))"
-
-# Each risk factor's impact, from 0 to 1, and the impacts above which it is graded high and medium.
-FACTORS = {
-    "region": "region_risk_score / 3",
-    "complexity": "logistic_complexity / 3",
-    "risky_day": "double(high_risk_day)",
-    "payment": "if(is_boleto = 1, 0.9D, 0.1D)",
-    "short_promise": "double(is_short_promise)",
-    "complex_route": "double(complex_route)",
-    "freight": "least(freight_ratio, 1D)",
-    "multi_seller": "if(tiene_varios_vendedores = 1, 0.8D, 0.1D)",
-}
+# The impacts above which a risk factor is graded high, and medium.
 GRADES = ((0.65, "high"), (0.35, "medium"))
 
 
+def buffer_days() -> Column:
+    """Days to add to the promise, by how hard the destination is to reach and the goods are to ship."""
+    days = 1.5 * F.col("region_risk_score") + 0.8 * F.col("logistic_complexity")
+    return F.floor(days).cast("int").alias("buffer_days")
+
+
 def assess(quotes: DataFrame, model: SavedModel) -> DataFrame:
     """``probability`` and ``buffer_days`` of each valid submission by a saved model, without a shuffle."""
     features = form.form_features(form.valid(quotes))
-    with_margin = features.withColumn("margin", model.margin(features))
-    return project(with_margin, "quote_id", probability=sigmoid("margin"), buffer_days=BUFFER_DAYS)
+    return features.select("quote_id", sigmoid(model.margin(features)).alias("probability"), buffer_days())
 
 
 def assess_with_bundle(quotes: DataFrame, bundle: Bundle, rules: FeatureRules = RULES) -> DataFrame:
     """``assess`` by a published champion, which sees the formulas and transforms that it was trained with."""
     rows = form.training_features(form.valid(quotes), bundle.baselines, rules)
-    return bundle.score(derive(rows, buffer_days=BUFFER_DAYS), "quote_id", "buffer_days").drop("is_alert")
+    return bundle.score(rows.select("*", buffer_days()), "quote_id", "buffer_days").drop("is_alert")
 
 
 def decide(assessed: DataFrame, threshold: float) -> DataFrame:
     """Turns each probability into an alert, a score from 0 to 10, a tier and advice."""
-    return project(
-        assessed,
+    score = half_even(10 * F.col("probability"), 2)
+    return assessed.select(
         "quote_id",
         "probability",
-        is_alert=f"probability >= {literal(threshold)}",
-        score=half_even("10 * probability", 2),
-        tier=band("score", ">=", TIERS, otherwise="low"),
-        advice=band("score", ">=", ADVICE, otherwise="normal_flow"),
-        buffer_days="buffer_days",
+        (F.col("probability") >= threshold).alias("is_alert"),
+        score.alias("score"),
+        band(score, ge, TIERS, otherwise="low").alias("tier"),
+        band(score, ge, ADVICE, otherwise="normal_flow").alias("advice"),
+        "buffer_days",
     )
 
 
@@ -73,7 +67,19 @@ def publish_decisions(quotes: DataFrame, assessed: DataFrame, threshold: float,
 
 
 def risk_factors(features: DataFrame) -> DataFrame:
-    """One graded row per factor and row of form features. No model is involved."""
-    impacts = ", ".join(f"'{factor}', {impact}" for factor, impact in FACTORS.items())
-    rows = features.selectExpr("quote_id", f"stack({len(FACTORS)}, {impacts}) AS (factor, impact)")
-    return derive(rows, grade=band("impact", ">", GRADES, otherwise="low"))
+    """Per row of form features, eight factors with a graded ``impact`` from 0 to 1. No model is involved."""
+    impacts = {
+        "region": F.col("region_risk_score") / 3,
+        "complexity": F.col("logistic_complexity") / 3,
+        "risky_day": F.col("high_risk_day"),
+        "payment": F.when(F.col("is_boleto") == 1, 0.9).otherwise(0.1),
+        "short_promise": F.col("is_short_promise"),
+        "complex_route": F.col("complex_route"),
+        "freight": F.least("freight_ratio", F.lit(1.0)),
+        "multi_seller": F.when(F.col("tiene_varios_vendedores") == 1, 0.8).otherwise(0.1),
+    }
+    return (
+        features.select("quote_id", *named(impacts))
+        .unpivot("quote_id", list(impacts), "factor", "impact")
+        .withColumn("grade", band(F.col("impact"), gt, GRADES, otherwise="low"))
+    )

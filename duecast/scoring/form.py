@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from operator import and_, lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duecast.features import formulas
 from duecast.features.master import Baselines
 from duecast.features.rules import RULES, FeatureRules
-from duecast.functions.expressions import flag, literal, one_of
-from duecast.operators.frames import derive, project
+from duecast.functions.expressions import flag
 
 # The inclusive range of each number on the form.
 RANGES = {
@@ -76,27 +78,27 @@ FEATURES = (
 )
 
 
-def _checks() -> dict[str, str]:
-    """Per field, in alphabetical order, the SQL condition that it must meet. NaN lies above every range."""
-    checks = {name: f"{_or_default(name)} BETWEEN {low} AND {high}" for name, (low, high) in RANGES.items()}
-    checks |= {name: one_of(name, codes) for name, codes in CODES.items()}
-    return dict(sorted(checks.items()))
+def _checks() -> dict[str, Column]:
+    """Per field, in alphabetical order, the condition that it must meet. NaN lies above every range."""
+    checks = {name: _or_default(name).between(low, high) for name, (low, high) in RANGES.items()}
+    checks |= {name: F.col(name).isin(*codes) for name, codes in CODES.items()}
+    return {name: checks[name] for name in sorted(checks)}
 
 
-def _or_default(field: str) -> str:
-    return f"coalesce({field}, {literal(DEFAULTS[field])})" if field in DEFAULTS else field
+def _or_default(field: str) -> Column:
+    return F.coalesce(field, F.lit(DEFAULTS[field])) if field in DEFAULTS else F.col(field)
 
 
 def valid(quotes: DataFrame) -> DataFrame:
     """The submissions that pass every check."""
-    return quotes.where(" AND ".join(_checks().values()))
+    return quotes.where(reduce(and_, _checks().values()))
 
 
 def validation(quotes: DataFrame) -> DataFrame:
     """Per submission, whether it ``is_valid`` and its ``failed_fields``."""
-    failures = ", ".join(f"if({condition}, NULL, '{name}')" for name, condition in _checks().items())
-    checked = project(quotes, "quote_id", failed_fields=f"concat_ws(',', {failures})")
-    return checked.selectExpr("quote_id", "failed_fields = '' AS is_valid", "failed_fields")
+    failures = [F.when(passes, None).otherwise(name) for name, passes in _checks().items()]
+    checked = quotes.select("quote_id", F.concat_ws(",", *failures).alias("failed_fields"))
+    return checked.select("quote_id", (F.col("failed_fields") == "").alias("is_valid"), "failed_fields")
 
 
 def rejections(quotes: DataFrame) -> DataFrame:
@@ -106,18 +108,19 @@ def rejections(quotes: DataFrame) -> DataFrame:
 
 def form_features(valid_quotes: DataFrame) -> DataFrame:
     """``quote_id`` and the features that the saved models were given in service."""
-    points = f"least({formulas.risk_points(FORM_RULES.risk_weights)}, {literal(FULL_RISK_POINTS)})"
+    points = F.least(formulas.risk_points(FORM_RULES.risk_weights), F.lit(FULL_RISK_POINTS))
+    is_slow = (F.col("is_boleto") == 1) & (F.col("max_installments") > SLOW_BOLETO_INSTALLMENTS)
     own = {
-        "freight_category": formulas.freight_category("<", FORM_RULES),
-        "purchase_quarter": "int((purchase_month + 2) div 3)",
-        "approval_delay_flag": flag(f"is_boleto = 1 AND max_installments > {SLOW_BOLETO_INSTALLMENTS}"),
-        "seller_late_rate_hist": literal(TYPICAL_SELLER_LATE_RATE),
-        "seller_total_orders_hist": f"{TYPICAL_SELLER_ORDERS}L",
-        "seller_is_experienced": formulas.is_experienced("seller_total_orders_hist", FORM_RULES),
-        "is_bulky": flag(f"volume_cm3 > {literal(BULKY_CM3)}"),
+        "freight_category": formulas.freight_category(lt, FORM_RULES),
+        "purchase_quarter": F.ceil(F.col("purchase_month") / 3).cast("int"),
+        "approval_delay_flag": flag(is_slow),
+        "seller_late_rate_hist": F.lit(TYPICAL_SELLER_LATE_RATE),
+        "seller_total_orders_hist": F.lit(TYPICAL_SELLER_ORDERS).cast("bigint"),
+        "seller_is_experienced": formulas.is_experienced(F.lit(TYPICAL_SELLER_ORDERS), FORM_RULES),
+        "is_bulky": flag(F.col("volume_cm3") > BULKY_CM3),
     }
-    described = derive(valid_quotes, **_known_before_sale(FORM_RULES) | own | formulas.risk(points, FULL_RISK_POINTS))
-    return described.selectExpr("quote_id", *FEATURES)
+    features = _known_before_sale(FORM_RULES) | own | formulas.risk(points, FULL_RISK_POINTS)
+    return valid_quotes.withColumns(features).select("quote_id", *FEATURES)
 
 
 def training_features(valid_quotes: DataFrame, baselines: Baselines, rules: FeatureRules = RULES) -> DataFrame:
@@ -126,17 +129,17 @@ def training_features(valid_quotes: DataFrame, baselines: Baselines, rules: Feat
     The goods count as cubes of one product per seller. The date and the seller's record are left null, so
     the fitted preparation fills them with what is typical in train.
     """
-    side = "cbrt(volume_cm3)"
+    sides = ("avg_length_cm", "avg_height_cm", "avg_width_cm", "max_height_cm", "max_width_cm")
     stand_ins = {
-        "unique_products": "unique_sellers",
-        **dict.fromkeys(("avg_length_cm", "avg_height_cm", "avg_width_cm", "max_height_cm", "max_width_cm"), side),
-        "max_length_cm": "max_dimension_cm",
-        **dict.fromkeys(("semana_del_mes", "is_festivo", *formulas.seller_record(None)), "double(NULL)"),
+        "unique_products": F.col("unique_sellers"),
+        **dict.fromkeys(sides, F.cbrt("volume_cm3")),
+        "max_length_cm": F.col("max_dimension_cm"),
+        **dict.fromkeys(("semana_del_mes", "is_festivo", *formulas.seller_record(None)), F.lit(None).cast("double")),
     }
     approval = formulas.approval(baselines.median_approval_hours, rules)
-    approval["approval_hours_raw"] = "time_to_approve_hours"
+    approval["approval_hours_raw"] = F.col("time_to_approve_hours")
     risk = formulas.risk(formulas.risk_points(rules.risk_weights), baselines.max_risk_points)
-    return derive(valid_quotes, **_known_before_sale(rules) | stand_ins | approval | risk)
+    return valid_quotes.withColumns(_known_before_sale(rules) | stand_ins | approval | risk)
 
 
 def _known_before_sale(rules: FeatureRules) -> formulas.Formulas:
@@ -145,13 +148,13 @@ def _known_before_sale(rules: FeatureRules) -> formulas.Formulas:
         formulas.calendar(rules)
         | formulas.promise(rules)
         | formulas.route(rules)
-        | {"avg_weight_g": "total_weight_g / total_items"}
+        | {"avg_weight_g": F.col("total_weight_g") / F.col("total_items")}
         | formulas.product(rules)
         | formulas.payment(rules)
     )
     left_out = {*RANGES, "semana_del_mes", "is_festivo"}
-    return {name: sql for name, sql in shared.items() if name not in left_out} | {
-        "is_peak_season": flag(one_of("purchase_month", rules.peak_months)),
+    return {name: formula for name, formula in shared.items() if name not in left_out} | {
+        "is_peak_season": flag(F.col("purchase_month").isin(*rules.peak_months)),
         "max_dimension_cm": _or_default("max_dim_cm"),
-        "time_to_approve_hours": f"if(is_boleto = 1, {literal(BOLETO_APPROVAL_HOURS)}, {literal(CARD_APPROVAL_HOURS)})",
+        "time_to_approve_hours": F.when(F.col("is_boleto") == 1, BOLETO_APPROVAL_HOURS).otherwise(CARD_APPROVAL_HOURS),
     }

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL, SplitCalendar
 from duecast.functions.expressions import half_even, percent
 from duecast.models.measuring import aucs_by
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import derive, project, small_frame
-from duecast.orders.outcomes import is_uncensored
+from duecast.operators.frames import small_frame
+from duecast.orders.outcomes import is_late, is_uncensored
 from duecast.scoring.saved import SavedModel, score_with_each
 from duecast.sources.storage import pin
 
@@ -21,21 +22,21 @@ TIE_PLACES = 9
 
 def check_uncensored(models: Sequence[SavedModel], master: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
     """Per model, its AUC on the live orders whose promise fell due before the export, and that cohort's size."""
-    live = pin(derive(master.where(calendar.within("live")), in_cohort=is_uncensored(calendar)))
-    scored = score_with_each(models, live.where("in_cohort"), LABEL)
+    live = pin(master.where(calendar.within("live")))
+    in_cohort = is_uncensored(calendar)
+    scored = score_with_each(models, live.where(in_cohort), LABEL)
     (sizes,), measured = concurrently(
         master.sparkSession,
-        live.selectExpr("count(*)", "count_if(in_cohort)", f"count_if(in_cohort AND {LABEL} = 1)").collect,
-        lambda: aucs_by(derive(scored, score=half_even("probability", TIE_PLACES)), "bundle_version"),
+        live.agg(F.count("*"), F.count_if(in_cohort), F.count_if(in_cohort & is_late())).collect,
+        lambda: aucs_by(scored.withColumn("score", half_even(F.col("probability"), TIE_PLACES)), "bundle_version"),
     )
     rows = [(model.version, *sizes, measured.get(model.version)) for model in models]
     schema = "bundle_version string, n_live bigint, n_cohort bigint, n_late bigint, auc double"
-    return project(
-        small_frame(master.sparkSession, rows, schema),
+    return small_frame(master.sparkSession, rows, schema).select(
         "bundle_version",
         "n_live",
         "n_cohort",
-        cohort_pct=percent("n_cohort", "n_live"),
-        late_pct=percent("n_late", "n_cohort"),
-        auc="auc",
+        percent(F.col("n_cohort"), F.col("n_live")).alias("cohort_pct"),
+        percent(F.col("n_late"), F.col("n_cohort")).alias("late_pct"),
+        "auc",
     )

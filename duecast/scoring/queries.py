@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.config import CALENDAR, PROMISED
 from duecast.features.master import modelling_master
 from duecast.models import shapley
-from duecast.operators.frames import project
 from duecast.scoring import decisions, form
 from duecast.scoring.live_check import check_uncensored
 from duecast.scoring.saved import SavedModel, load_saved_model, load_saved_models, score_with_each
@@ -69,7 +68,7 @@ def shapley_importance(
     if model.trees is None:
         raise ValueError(f"Saved model {version} has no trees to explain")
     val = _master_for(tables, model).where(CALENDAR.within("val"))
-    explained = shapley.contributions(model.trees, project(val, "order_id", features=model.tree_inputs(val)))
+    explained = shapley.contributions(model.trees, val.select("order_id", model.tree_inputs(val).alias("features")))
     stored = write_table(explained, f"{output_folder(spark, output_dir)}/contributions")
     return shapley.global_importance(model.trees, stored)
 

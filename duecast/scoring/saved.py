@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from duecast.functions.expressions import double_array, literal, sigmoid
+from duecast.functions.expressions import double_array, sigmoid
 from duecast.models.trees import Node, TreeEnsemble, is_number
-from duecast.operators.frames import project
+from duecast.operators.frames import small_frame, stack
 
 
 class Term(NamedTuple):
@@ -57,19 +57,19 @@ class SavedModel:
     def margin(self, frame: DataFrame) -> Column:
         """Log-odds for the frame's rows. A null or absent feature adds nothing to a sum and is 0 to a tree."""
         if self.trees is not None:
-            return self.trees.margin(F.expr(self.tree_inputs(frame)))
+            return self.trees.margin(self.tree_inputs(frame))
         known = _numeric_columns(frame)
         parts = [
-            f"coalesce({literal(weight)} * (`{feature}` - {literal(center)}) / {literal(spread)}, 0D)"
+            F.zeroifnull(weight * (F.col(feature) - center) / spread)
             for feature, center, spread, weight in self.terms
             if feature in known
         ]
-        return F.expr(" + ".join([literal(self.intercept), *parts]))
+        return sum(parts, F.lit(self.intercept))
 
-    def tree_inputs(self, frame: DataFrame) -> str:
-        """SQL for the feature array that the trees take."""
+    def tree_inputs(self, frame: DataFrame) -> Column:
+        """The feature array that the trees take."""
         known = _numeric_columns(frame)
-        return double_array(f"coalesce(`{name}`, 0)" if name in known else "0" for name in self.trees.features)
+        return double_array(F.zeroifnull(name) if name in known else F.lit(0) for name in self.trees.features)
 
 
 def load_saved_models(bundles: DataFrame) -> list[SavedModel]:
@@ -88,22 +88,21 @@ def load_saved_model(bundles: DataFrame, version: str) -> SavedModel:
 def score_with_each(models: Sequence[SavedModel], frame: DataFrame, *kept: str) -> DataFrame:
     """A ``probability`` and ``is_alert`` per ``bundle_version`` and row, from one scan."""
     if not models:
-        nothing = {"probability": "double(NULL)", "is_alert": "boolean(NULL)"}
-        return project(frame.limit(0), "string(NULL) AS bundle_version", *kept, **nothing)
+        schema = "bundle_version string, probability double, is_alert boolean"
+        no_rows = stack([frame.limit(0), small_frame(frame.sparkSession, [], schema)])
+        return no_rows.select("bundle_version", *kept, "probability", "is_alert")
     verdicts = [
         F.struct(
             F.lit(model.version).alias("bundle_version"),
             F.lit(model.threshold).alias("threshold"),
-            model.margin(frame).alias("margin"),
+            sigmoid(model.margin(frame)).alias("probability"),
         )
         for model in models
     ]
-    return project(
-        frame.select(*kept, F.array(*verdicts).alias("verdicts")).selectExpr(*kept, "inline_outer(verdicts)"),
-        "bundle_version",
-        *kept,
-        probability=sigmoid("margin"),
-        is_alert="probability >= threshold",
+    return (
+        frame.select(*kept, F.array(*verdicts).alias("verdicts"))
+        .select(*kept, F.inline_outer("verdicts"))
+        .select("bundle_version", *kept, "probability", (F.col("probability") >= F.col("threshold")).alias("is_alert"))
     )
 
 

@@ -1,7 +1,7 @@
 """Statistics over decile bins: population stability index (PSI) and information value (IV).
 
 Bins are fitted once on the base period. Each statistic is then one scan for all features together, whose
-output is a row of counts per feature and period.
+output is a row of counts per feature, bin and period.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.config import LABEL
-from duecast.functions.expressions import constant_array, half_even, literal, nan_as_null
-from duecast.operators.frames import aggregate, numbered_values, project, small_frame
+from duecast.functions.expressions import half_even, nan_as_null, sum_if
+from duecast.operators.frames import numbered_values, small_frame
 from duecast.operators.quantiles import SortedColumns
-from duecast.preparation.categories import late_share, on_time_share
+from duecast.orders.outcomes import outcome_counts
+from duecast.preparation.categories import information_value, with_evidence
 
 N_BINS = 10
 MIN_BASE_VALUES = 11
@@ -27,6 +28,8 @@ EMPTY_BIN_SHARE = 1e-4
 # Values and edges are compared at this precision, so that rounding noise cannot move tied values across an edge.
 PLACES = 9
 
+_MISSING_BIN = -1
+
 
 @dataclass(frozen=True)
 class FeatureBins:
@@ -50,69 +53,61 @@ class FeatureBins:
 
     def information_values(self) -> DataFrame:
         """Per ``feature``, its ``iv`` on the base rows: how differently late and on-time orders fill its bins."""
-        late = late_share("late[bin]", "all_late")
-        on_time = on_time_share("base[bin]", "late[bin]", "n_base", "all_late")
-        iv = _sum_over_bins(f"({late} - {on_time}) * ln({late} / {on_time})")
-        return project(self._base_counts, "feature", iv=f"if(n_bins < 1, 0D, {iv})")
+        return with_evidence(self._base_bins).groupBy("feature").agg(information_value())
 
     def stability(self, later: DataFrame, min_base_values: int = MIN_BASE_VALUES) -> DataFrame:
         """Per ``feature``, its ``n_values`` in ``later`` and their ``psi``, which is 0 if the base has too few."""
-        return self._psi(self._base_counts.join(self._histograms(later), "column_no", "left"), min_base_values)
+        return _psi(self._base_bins.join(self._histograms(later), "column_no", "left"), min_base_values)
 
     def stability_by(self, later: DataFrame, period: str) -> DataFrame:
         """``stability`` for each value of the ``period`` column, all in one scan."""
-        counts = self._histograms(later, period).join(F.broadcast(self._base_counts), "column_no")
-        return self._psi(counts, MIN_BASE_VALUES, period)
-
-    def _psi(self, counts: DataFrame, min_base_values: int, *period: str) -> DataFrame:
-        before = f"if(base[bin] > 0, base[bin] / n_base, {literal(EMPTY_BIN_SHARE)})"
-        after = f"coalesce(try_element_at(later, bin) / n_later, {literal(EMPTY_BIN_SHARE)})"
-        psi = _sum_over_bins(f"({before} - {after}) * ln({before} / {after})")
-        return project(
-            counts,
-            "feature",
-            *period,
-            n_values="coalesce(n_later, 0)",
-            psi=f"if(n_bins < 2 OR n_base < {min_base_values}, 0D, {psi})",
-        )
+        bins = self._histograms(later, period).join(F.broadcast(self._base_bins), "column_no")
+        return _psi(bins, MIN_BASE_VALUES, period)
 
     def _binned_counts(self, frame: DataFrame, *period: str) -> DataFrame:
-        """Orders and late orders per period, feature and ``bin``. Missing values are in bin -1."""
+        """Orders and late orders per period, feature and ``bin``."""
         inner = [edges[1:-1] for edges in self.edges.values()]
         width = max([1, *map(len, inner)])
-        values = project(
-            numbered_values(frame, list(self.edges), LABEL, *period),
-            "* EXCEPT (value)",
-            rounded=half_even(nan_as_null("value"), PLACES),
-            edges=constant_array(edge for edges in inner for edge in [*edges, *[np.inf] * (width - len(edges))]),
+        padded = np.array([[*edges, *[np.inf] * (width - len(edges))] for edges in inner])
+        all_edges, first_edge = F.lit(padded.ravel()), F.col("column_no") * width
+        edges_below = sum((F.col("value") > F.get(all_edges, first_edge + at)).cast("int") for at in range(width))
+        return (
+            numbered_values(frame, list(self.edges), LABEL, *period)
+            .withColumn("value", half_even(nan_as_null("value"), PLACES))
+            .withColumn("bin", F.coalesce(edges_below, F.lit(_MISSING_BIN)))
+            .groupBy(*period, "column_no", "bin")
+            .agg(*outcome_counts())
         )
-        edges_below = " + ".join(f"int(rounded > edges[column_no * {width} + {at}])" for at in range(width))
-        binned = project(values, LABEL, *period, "column_no", bin=f"coalesce({edges_below}, -1)")
-        return aggregate(binned, [*period, "column_no", "bin"], n="count(*)", n_late=f"sum({LABEL})")
 
     def _histograms(self, later: DataFrame, *period: str) -> DataFrame:
-        return aggregate(
-            self._binned_counts(later, *period),
-            [*period, "column_no"],
-            n_later="sum(if(bin < 0, 0, n))",
-            later="map_from_entries(collect_list(struct(bin, n)))",
+        return (
+            self._binned_counts(later, *period)
+            .groupBy(*period, "column_no")
+            .agg(
+                sum_if(F.col("bin") != _MISSING_BIN, F.col("n_orders")).alias("n_values"),
+                F.map_from_entries(F.collect_list(F.struct("bin", "n_orders"))).alias("histogram"),
+            )
         )
 
     @cached_property
-    def _base_counts(self) -> DataFrame:
-        """One row per feature, with the base's orders and late orders in each bin."""
-        counted = {(row.column_no, row.bin): (row.n, row.n_late) for row in self._binned_counts(self.base).collect()}
+    def _base_bins(self) -> DataFrame:
+        """The base's counts in every bin, empty ones included. A feature without bins has one empty row."""
+        counted = {(no, at): counts for no, at, *counts in self._binned_counts(self.base).collect()}
         rows = []
         for no, (name, edges) in enumerate(self.edges.items()):
-            n_bins = max(len(edges) - 1, 0)
-            base, late = ([counted.get((no, at), (0, 0))[side] for at in range(n_bins)] for side in (0, 1))
-            rows.append((no, name, n_bins, base, late, sum(base), sum(late)))
-        schema = (
-            "column_no int, feature string, n_bins int, base array<bigint>, late array<bigint>, "
-            "n_base bigint, all_late bigint"
-        )
+            bins = [counted.get((no, at), [0, 0]) for at in range(len(edges) - 1)] or [[0, 0]]
+            totals = [sum(side) for side in zip(*bins)]
+            rows += [(no, name, at, *counts, *totals) for at, counts in enumerate(bins)]
+        schema = "column_no int, feature string, bin int, n_orders long, n_late long, all_orders long, all_late long"
         return small_frame(self.base.sparkSession, rows, schema)
 
 
-def _sum_over_bins(term: str) -> str:
-    return f"aggregate(sequence(0, n_bins - 1), 0D, (total, bin) -> total + {term})"
+def _psi(bins: DataFrame, min_base_values: int, *period: str) -> DataFrame:
+    """Sums over the base's bins, each of which comes with the whole later ``histogram``."""
+    before = F.coalesce(F.nullifzero("n_orders") / F.nullifzero("all_orders"), F.lit(EMPTY_BIN_SHARE))
+    after = F.coalesce(F.try_element_at("histogram", "bin") / F.nullifzero("n_values"), F.lit(EMPTY_BIN_SHARE))
+    is_measurable = (F.count("*") > 1) & (F.sum("n_orders") >= min_base_values)
+    return bins.groupBy("feature", *period).agg(
+        F.zeroifnull(F.max("n_values")).alias("n_values"),
+        F.when(is_measurable, F.sum((before - after) * F.ln(before / after))).otherwise(0.0).alias("psi"),
+    )

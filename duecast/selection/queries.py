@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL, PURCHASED
 from duecast.features.master import MasterTable, modelling_master
-from duecast.functions.dates import year_month
-from duecast.functions.expressions import literal
-from duecast.operators.frames import derive
+from duecast.functions.dates import moment, year_month
 from duecast.plans.groundwork import prepare_and_select
 from duecast.preparation.roles import ROLES
 from duecast.selection.bins import FeatureBins
@@ -37,15 +36,15 @@ def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric feature's drift from the training period in each later month, with an alert flag."""
     master = modelling_master(Tables(spark, data_dir)).stored().rows
-    later = master.where(f"{PURCHASED} >= {literal(CALENDAR.val[0].replace(day=1))}")
-    drift = _decile_bins(master).stability_by(derive(later, year_month=year_month(PURCHASED)), "year_month")
-    return derive(drift, is_alert=f"psi > {literal(SELECTION.max_psi)}")
+    later = master.where(F.col(PURCHASED) >= moment(CALENDAR.val[0].replace(day=1)))
+    drift = _decile_bins(master).stability_by(later.withColumn("year_month", year_month(PURCHASED)), "year_month")
+    return drift.withColumn("is_alert", F.col("psi") > SELECTION.max_psi)
 
 
 def numeric_iv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each numeric feature says about lateness, as information value over decile bins."""
     values = _decile_bins(_master_until("train", spark, data_dir).stored().rows).information_values()
-    return derive(values, is_dropped=f"iv < {literal(SELECTION.min_iv)}")
+    return values.withColumn("is_dropped", F.col("iv") < SELECTION.min_iv)
 
 
 def flag_iv_psi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, SplitCalendar
-from duecast.functions.expressions import literal, ratio
 from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import aggregate, derive, small_frame
+from duecast.operators.frames import small_frame
 from duecast.preparation.roles import ROLES, ColumnRoles
 from duecast.selection.bins import FeatureBins
 from duecast.selection.correlation import Correlations
@@ -26,13 +26,15 @@ def base_rows(master: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFram
 
 def missing_rates(base: DataFrame, features: Sequence[str], rules: SelectionRules = SELECTION) -> DataFrame:
     """Each feature's number and share of nulls, in one scan."""
-    cells = ", ".join(f"struct({literal(name)} AS feature, count(*) - count({name}) AS n_missing)" for name in features)
-    counts = aggregate(base, [], n_rows="count(*)", cells=f"array({cells})").selectExpr("inline(cells)", "n_rows")
-    return derive(
-        counts,
-        missing_share=ratio("n_missing", "n_rows", otherwise=None),
-        is_dropped=f"coalesce(missing_share > {literal(rules.max_missing_share)}, false)",
-    ).drop("n_rows")
+    counts = base.agg(F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in features))
+    n_missing = F.col("n_rows") - F.col("n_values")
+    share = F.try_divide(n_missing, "n_rows")
+    return counts.unpivot("n_rows", list(features), "feature", "n_values").select(
+        "feature",
+        n_missing.alias("n_missing"),
+        share.alias("missing_share"),
+        F.coalesce(share > rules.max_missing_share, F.lit(False)).alias("is_dropped"),
+    )
 
 
 def validation_psi(bins: FeatureBins, val: DataFrame, features: Sequence[str]) -> dict[str, float]:
@@ -43,8 +45,9 @@ def validation_psi(bins: FeatureBins, val: DataFrame, features: Sequence[str]) -
 def psi_report(spark: SparkSession, psi: Mapping[str, float], rules: SelectionRules = SELECTION) -> DataFrame:
     """PSI values, highest first, with the usual reading of their size."""
     ranked = small_frame(spark, sorted(psi.items(), key=lambda item: (-item[1], item[0])), "feature string, psi double")
-    reading = "CASE WHEN psi < 0.1D THEN 'stable' WHEN psi > 0.25D THEN 'unstable' ELSE 'watch' END"
-    return derive(ranked, band=reading, is_dropped=f"psi > {literal(rules.max_psi)}")
+    value = F.col("psi")
+    reading = F.when(value < 0.10, "stable").when(value > 0.25, "unstable").otherwise("watch")
+    return ranked.withColumns({"band": reading, "is_dropped": value > rules.max_psi})
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.operators.concurrency import map_concurrently
@@ -40,8 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, multi_lin
 
 def has_multi_line_values(spark: SparkSession, path: str) -> bool:
     """Whether some value holds a line break, which leaves a line with an odd number of quotes."""
-    n_quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(path).where(f"({n_quotes}) % 2 = 1").isEmpty()
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duecast.functions.expressions import literal
+from duecast.functions.expressions import sum_if
 from duecast.operators.concurrency import map_concurrently
-from duecast.operators.frames import aggregate, stack
+from duecast.operators.frames import small_frame, stack
 from duecast.sources.csv_files import has_multi_line_values, read_csv
 from duecast.sources.schemas import MARKETPLACE
 from duecast.sources.storage import exists, write_table
 from duecast.sources.tables import Tables
 
-# How a value of each type is compared: as text, as a whole number or as a double.
-_COMPARED_AS = {
-    "string": "{0} AS text, bigint(NULL) AS whole, double(NULL) AS fraction",
-    "int": "string(NULL) AS text, bigint({0}) AS whole, double(NULL) AS fraction",
-    "bigint": "string(NULL) AS text, {0} AS whole, double(NULL) AS fraction",
-    "double": "string(NULL) AS text, bigint(NULL) AS whole, {0} AS fraction",
-}
-_COMPARED_AS_TEXT = _COMPARED_AS["string"].format("string({0})")
+# Values of all columns share one table, in which each is compared as a whole number, as a double or else as text.
+_SLOTS = ("bigint", "double", "string")
+_SLOT_OF = {"int": "bigint", "bigint": "bigint", "double": "double"}
 
 
 def load_raw_files(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFrame:
@@ -37,7 +35,7 @@ def load_raw_files(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFr
     def parse(name: str) -> tuple[DataFrame, int]:
         records = read_csv(spark, exports[name], MARKETPLACE[name], has_multi_line_values(spark, exports[name]))
         # A bare row count would let the reader skip the values.
-        return records, records.selectExpr("count(*)", "max(hash(*))").collect()[0][0]
+        return records, records.agg(F.count("*"), F.max(F.hash(*records.columns))).collect()[0][0]
 
     parsed = dict(zip(exports, map_concurrently(spark, parse, exports)))
 
@@ -53,28 +51,32 @@ def load_raw_files(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFr
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and, for text, total characters of every column: figures to reconcile a load."""
-    column = ["table_name", "column_name", "is_text"]
-    cells = stack(part for name, table in tables.items() for part in _cells(name, table))
-    values = aggregate(cells, [*column, "text", "whole", "fraction"], n="sum(n)")
-    is_null = "text IS NULL AND whole IS NULL AND fraction IS NULL"
-    return aggregate(
-        values,
-        column,
-        n_rows="sum(n)",
-        n_null=f"sum(if({is_null}, n, 0))",
-        n_distinct=f"count_if(NOT ({is_null}))",
-        n_chars="if(is_text, coalesce(sum(n * length(text)), 0), NULL)",
-    ).drop("is_text")
-
-
-def _cells(name: str, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A row per cell of the table, and a weightless row per column so that an empty table is reported too."""
-    heads = [f"{literal(column)} AS column_name, {kind == 'string'} AS is_text" for column, kind in table.dtypes]
-    values = [_COMPARED_AS.get(kind, _COMPARED_AS_TEXT).format(column) for column, kind in table.dtypes]
-    filled = ", ".join(f"struct({head}, {value})" for head, value in zip(heads, values))
-    empty = ", ".join(f"struct({head})" for head in heads)
-    table_name = f"{literal(name)} AS table_name"
+    column, n = ("table_name", "column_name", "is_text"), F.col("n")
+    is_null = reduce(and_, (F.col(slot).isNull() for slot in _SLOTS))
     return (
-        table.selectExpr(table_name, "1 AS n", f"inline(array({filled}))"),
-        table.sparkSession.sql(f"SELECT {table_name}, 0 AS n, inline(array({empty}))"),
+        stack(_cells(name, table) for name, table in tables.items())
+        .groupBy(*column, *_SLOTS)
+        .agg(F.sum(n).alias("n"))
+        .groupBy(*column)
+        .agg(
+            F.sum(n).alias("n_rows"),
+            sum_if(is_null, n).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.when(F.col("is_text"), F.zeroifnull(F.sum(n * F.length("string")))).alias("n_chars"),
+        )
+        .drop("is_text")
     )
+
+
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    """A row per cell of the table, and a weightless row per column so that an empty table is reported too."""
+
+    def cell(column: str, kind: str) -> Column:
+        own_slot = _SLOT_OF.get(kind, "string")
+        slots = [(F.col(column) if slot == own_slot else F.lit(None)).cast(slot).alias(slot) for slot in _SLOTS]
+        return F.struct(F.lit(column).alias("column_name"), F.lit(kind == "string").alias("is_text"), *slots)
+
+    filled = table.select(F.lit(1).alias("n"), F.inline(F.array(*(cell(*column) for column in table.dtypes))))
+    heads = [(0, column, kind == "string") for column, kind in table.dtypes]
+    weightless = small_frame(table.sparkSession, heads, "n int, column_name string, is_text boolean").coalesce(1)
+    return stack([filled, weightless]).withColumn("table_name", F.lit(name))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.config import PURCHASED
 from duecast.evaluation.scores import current_scores
 from duecast.features.formulas import is_experienced
-from duecast.operators.frames import aggregate, derive
-from duecast.orders.outcomes import LATE_PCT, OUTCOME_COUNTS, close_orders
+from duecast.orders.outcomes import close_orders, late_pct, outcome_counts, outcome_totals
 from duecast.orders.views import main_sellers
 from duecast.scoring import decisions, form
 from duecast.scoring.saved import SavedModel
@@ -56,11 +56,13 @@ def latest_scores(log: DataFrame, folder: str) -> StreamJob:
 def seller_totals(orders: DataFrame, items: DataFrame, folder: str) -> StreamJob:
     """Keeps each seller's record. The static ``items`` are reduced to main sellers once, not in every batch."""
     sellers = materialize(main_sellers(items).where("main_seller_id IS NOT NULL"), "main-sellers")
-    attributed = close_orders(orders).join(sellers, "order_id")
-    totals = derive(
-        aggregate(attributed, ["main_seller_id"], **OUTCOME_COUNTS, last_purchase=f"max({PURCHASED})"),
-        late_rate="n_late / n_orders",
-        seller_is_experienced=is_experienced("n_orders"),
+    totals = (
+        close_orders(orders)
+        .join(sellers, "order_id")
+        .groupBy("main_seller_id")
+        .agg(*outcome_counts(), F.max(PURCHASED).alias("last_purchase"))
+        .withColumn("late_rate", F.col("n_late") / F.col("n_orders"))
+        .withColumn("seller_is_experienced", is_experienced(F.col("n_orders")))
     )
     table = UpsertTable(orders.sparkSession, f"{folder}/seller_totals", SELLER_TOTALS, ("main_seller_id",))
     return StreamJob(totals, table.upsert, table)
@@ -76,11 +78,10 @@ def sliding_late_rate(orders: DataFrame, folder: str, window_days: int = WINDOW_
     table = UpsertTable(orders.sparkSession, f"{folder}/late_rate_windows", WINDOWS, ("window_start",))
 
     def deliver(days: DataFrame, batch_id: int) -> None:
-        spread = derive(days, window_start=f"explode(sequence(date_sub(day, {window_days - 1}), day))")
-        windows = aggregate(spread, ["window_start"], **{name: f"sum({name})" for name in OUTCOME_COUNTS})
-        table.upsert(derive(windows, late_pct=LATE_PCT), batch_id)
+        spread = days.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", window_days - 1), "day")))
+        table.upsert(spread.groupBy("window_start").agg(*outcome_totals()).select("*", late_pct()), batch_id)
 
-    daily = aggregate(derive(close_orders(orders), day=f"date({PURCHASED})"), ["day"], **OUTCOME_COUNTS)
+    daily = close_orders(orders).groupBy(F.col(PURCHASED).cast("date").alias("day")).agg(*outcome_counts())
     return StreamJob(daily, deliver, table, output_mode="complete")
 
 
@@ -90,6 +91,6 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to one task; an aggregation merges copies on the map side.
     A stream's ``current_timestamp`` is that of its batch, and stays the same when the batch is replayed.
     """
-    stamped = derive(rows, batch_time="current_timestamp()")
-    seen = aggregate(stamped, rows.columns, is_new="min(batch_time) = max(batch_time)")
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     return seen.where("is_new").drop("is_new")

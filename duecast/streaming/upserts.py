@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecast.operators.frames import aggregate, derive, small_frame
+from duecast.operators.frames import small_frame
 from duecast.sources.storage import matching_paths, write_document
 
 BATCH = "batch_id"
@@ -32,7 +33,7 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Stores a micro-batch that has at most one row per key."""
-        self._write(derive(changes.select(*self._columns), **{BATCH: f"{batch_id}L"}), "changes", batch_id)
+        self._write(changes.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH)), "changes", batch_id)
         if (batch_id + 1) % self.snapshot_every == 0 and batch_id not in self._complete("snapshots"):
             self._write(self._current(), "snapshots", batch_id)
 
@@ -53,8 +54,8 @@ class UpsertTable:
         rows = self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
         if len(folders) <= 1:
             return rows
-        values = ", ".join(name for name in rows.columns if name not in self.key)
-        winners = aggregate(rows, self.key, winner=f"max_by(struct({values}), struct({', '.join(self.precedence)}))")
+        values = F.struct(*(name for name in rows.columns if name not in self.key))
+        winners = rows.groupBy(*self.key).agg(F.max_by(values, F.struct(*self.precedence)).alias("winner"))
         return winners.select(*self.key, "winner.*")
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from duecast.evaluation.approximate import approximate_ranking_metrics
 from duecast.evaluation.champion import ChampionRule
 from duecast.evaluation.impact import business_impact
 from duecast.evaluation.thresholds import STRATEGIES, pick_thresholds
-from duecast.operators.frames import project, small_frame
+from duecast.operators.frames import small_frame
 
 SCORED = f"model_name string, score double, {LABEL} int"
 WORKED = [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 1), (0.4, 0), (0.3, 0), (0.3, 1), (0.1, 0)]
@@ -50,7 +50,7 @@ def test_false_alarms_can_cost_more_than_alerts_save(spark):
 def test_approximate_metrics_hold_their_error_when_scores_tie_or_crowd(spark):
     shapes = "'spread', signal, 'tied', round(signal, 1), 'crowded', 0.5 + signal * 1e-12, 'constant', 0.5D"
     signal = f"0.7 * rand(1) + 0.3 * rand(2) * {LABEL}"
-    orders = project(spark.range(30_000), **{LABEL: "int(id % 8 = 0)"}, signal=signal)
+    orders = spark.range(30_000).selectExpr(f"int(id % 8 = 0) AS {LABEL}", f"{signal} AS signal")
     scored = orders.checkpoint().selectExpr(LABEL, f"stack(4, {shapes}) AS (model_name, score)")
     exact = metrics.ranking_metrics(metrics.counts_by_score(scored, ["model_name"]), ["model_name"]).collect()
     estimates = approximate_ranking_metrics(scored, ["model_name"]).collect()

@@ -1,64 +1,60 @@
-"""The scalar building blocks on their edges."""
+"""The shared column expressions on their edges."""
 
 from __future__ import annotations
 
 import math
 from datetime import datetime
-from decimal import Decimal
+from operator import le, lt
 
+import numpy as np
 import pytest
-
-from duecast.functions import dates, draws
-from duecast.functions import expressions as sql
-
-NUMBERS = (-(2**40), 0.1 + 0.2, 5e-324, -math.inf, Decimal("31.5"))
-NULL = "double(NULL)"
-NOON = sql.literal(datetime(2018, 1, 10, 12))
-ELEVEN = sql.literal(datetime(2018, 1, 10, 11))
-
-
-def evaluate(spark, expression: str):
-    return spark.range(1).selectExpr(expression).collect()[0][0]
-
-
-@pytest.mark.parametrize("value", [None, True, *NUMBERS, datetime(2017, 10, 15, 0, 30), "", "o'\\é ${x}"])
-def test_a_literal_evaluates_to_its_value(spark, value):
-    assert evaluate(spark, sql.literal(value)) == value
-
-
-@pytest.mark.parametrize(
-    ("expression", "expected"),
-    [
-        (sql.clip(NULL, 0.0, 20.0), None),
-        (sql.clip("25D", 0.0, 20.0), 20),
-        (sql.flag(f"{NULL} > 1"), 0),
-        (sql.flag(sql.nan_as_null("double('NaN')") + " > 1"), 0),
-        (sql.band("0.2D", "<=", [(0.2, 1), (0.5, 2)], otherwise=3), 1),
-        (sql.band("0.2D", "<", [(0.2, 1), (0.5, 2)], otherwise=3), 2),
-        (sql.band(NULL, "<", [(0.2, 1)], otherwise=3), None),
-        (sql.ratio("1D", "0D"), 0),
-        (sql.ratio("1D", NULL), 0),
-        (sql.ratio(NULL, "2D"), None),
-        (sql.half_even("0.125D", 2), 0.12),
-        (sql.half_even("0.375D", 2), 0.38),
-        (sql.one_of("'SP'", []), False),
-        (sql.position_in("array(1, 2, 2, 5)", "2", 4), 3),
-        (sql.position_in("array(1, 2, 2, 5)", "0", 4), 0),
-        (sql.position_in("array(1, 2, 2, 5)", "9", 4), 4),
-        (dates.days_between(NOON, ELEVEN), -1),
-        (dates.days_between(ELEVEN, NOON), 0),
-        (dates.hours_between(NOON, ELEVEN), -1),
-        (dates.year_month(NOON), "2018-01"),
-    ],
-)
-def test_expression_on_an_edge(spark, expression, expected):
-    assert evaluate(spark, expression) == expected
+from pyspark.sql import functions as F
+
+from duecast.functions import dates
+from duecast.functions.draws import random_fraction
+from duecast.functions.expressions import band, clip, flag, half_even, nan_as_null, position_in, ratio
+from duecast.functions.sums import reproducible_sum
+from duecast.operators.frames import small_frame
+
+STEPS = [(0.2, 1), (0.5, 2)]
+EDGE_CASES = {
+    "clip": (lambda x: clip(x, 0.0, 20.0), {-1.0: 0, 7.0: 7, 25.0: 20, None: None}),
+    "flag": (lambda x: flag(nan_as_null(x) > 1), {2.0: 1, 1.0: 0, math.nan: 0, None: 0}),
+    "closed band": (lambda x: band(x, le, STEPS, otherwise=3), {0.2: 1, 0.5: 2, 0.6: 3, None: None}),
+    "open band": (lambda x: band(x, lt, STEPS, otherwise=3), {0.1: 1, 0.2: 2, 0.5: 3}),
+    "divisor": (lambda x: ratio(F.lit(1.0), x), {2.0: 0.5, 0.0: 0, -1.0: 0, None: 0}),
+    "dividend": (lambda x: ratio(x, F.lit(2.0)), {None: None}),
+    "half even": (lambda x: half_even(x, 2), {0.125: 0.12, 0.375: 0.38}),
+    "position": (lambda x: position_in(F.lit([1.0, 2.0, 2.0, 5.0]), x, 4), {0.0: 0, 2.0: 3, 4.0: 3, 9.0: 4}),
+}
+
+
+@pytest.mark.parametrize("case", EDGE_CASES)
+def test_expression_on_its_edges(spark, case):
+    expression, expected = EDGE_CASES[case]
+    values = small_frame(spark, [(value,) for value in expected], "x double")
+    assert [result for (result,) in values.select(expression(F.col("x"))).collect()] == list(expected.values())
+
+
+def test_days_are_rounded_down_and_ignore_daylight_saving(spark):
+    # The session's zone skipped from midnight to one o'clock on this day.
+    times = {"before": datetime(2017, 10, 14, 23), "skipped": datetime(2017, 10, 15, 0, 30)}
+    row = spark.range(1).withColumns({name: dates.moment(time) for name, time in times.items()})
+    spans = [span(*ends) for span in (dates.hours_between, dates.days_between) for ends in (times, reversed(times))]
+    assert row.select(*spans, dates.year_month("skipped")).collect() == [(1.5, -1.5, 0, -1, "2017-10")]
 
 
 def test_draws_are_uniform_and_independent(spark):
-    one, other = (draws.random_fraction("id", purpose, 42) for purpose in ("one", "other"))
-    figures = spark.range(50_000).selectExpr(f"min({one})", f"max({one})", f"avg({one})", f"corr({one}, {other})")
+    one, other = (random_fraction("id", purpose, 42) for purpose in ("one", "other"))
+    figures = spark.range(50_000).agg(F.min(one), F.max(one), F.avg(one), F.corr(one, other))
     low, high, mean, correlation = figures.collect()[0]
     assert 0 <= low and high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert correlation == pytest.approx(0, abs=0.02)
+
+
+def test_a_reproducible_sum_is_the_correctly_rounded_one_in_any_layout(spark):
+    values = np.random.default_rng(6).uniform(-1, 1, 5000).tolist()
+    frame = small_frame(spark, [(value,) for value in values], "x double")
+    total = reproducible_sum(F.col("x"), 1.0, len(values))
+    assert {frame.repartition(n).agg(total).collect()[0][0] for n in (1, 7)} == {math.fsum(values)}

@@ -7,10 +7,11 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from duecast.operators.cells import Tiling
 from duecast.operators.concurrency import map_concurrently
-from duecast.operators.frames import derive, project, small_frame, stack
+from duecast.operators.frames import small_frame, stack
 from duecast.operators.neighbours import NEARLY_EXACT, nearest_neighbours
 from duecast.operators.quantiles import SortedColumns
 from duecast.operators.running import running_sums, with_trailing_mean
@@ -23,7 +24,7 @@ from tests.comparing import assert_same_table
 def skewed(spark):
     """Half of the rows share a key, a tenth have none, and moments tie a lot."""
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 10 != 1 THEN string(id % 37) END"
-    return project(spark.range(3000), "id", key=key, moment="pmod(hash(id), 20)", amount="id % 7 - 2")
+    return spark.range(3000).selectExpr("id", f"{key} AS key", "pmod(hash(id), 20) AS moment", "id % 7 - 2 AS amount")
 
 
 def points_of(spark, vectors: np.ndarray):
@@ -32,13 +33,13 @@ def points_of(spark, vectors: np.ndarray):
 
 
 def test_running_sums_equal_one_window_per_group(skewed):
-    sums, totals = {"rank": "1", "so_far": "amount"}, {"total": "amount"}
+    sums, totals = {"rank": F.lit(1), "so_far": F.col("amount")}, {"total": F.col("amount")}
     sliced = running_sums(skewed, ["key"], ["moment", "id"], sums, totals, min_slice_rows=16)
-    plain = derive(
-        skewed,
-        rank="sum(1) OVER (PARTITION BY key ORDER BY moment, id)",
-        so_far="sum(amount) OVER (PARTITION BY key ORDER BY moment, id)",
-        total="sum(amount) OVER (PARTITION BY key)",
+    plain = skewed.selectExpr(
+        "*",
+        "sum(1) OVER (PARTITION BY key ORDER BY moment, id) AS rank",
+        "sum(amount) OVER (PARTITION BY key ORDER BY moment, id) AS so_far",
+        "sum(amount) OVER (PARTITION BY key) AS total",
     )
     assert_same_table(sliced, plain)
 
@@ -46,18 +47,18 @@ def test_running_sums_equal_one_window_per_group(skewed):
 def test_running_sums_spread_a_hot_group_over_tasks(spark, skewed):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        ranked = running_sums(skewed, ["key"], ["moment", "id"], {"rank": "1"}, min_slice_rows=16)
-        placed = derive(ranked, task="spark_partition_id()").toArrow().to_pandas()
+        ranked = running_sums(skewed, ["key"], ["moment", "id"], {"rank": F.lit(1)}, min_slice_rows=16)
+        placed = ranked.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert placed[placed.key == "hot"].task.value_counts(normalize=True).max() < 0.4
 
 
 def test_trailing_mean_reaches_across_blocks(skewed):
-    numbered = derive(skewed, position="row_number() OVER (PARTITION BY key ORDER BY id)")
+    numbered = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id) AS position")
     blocked = with_trailing_mean(numbered, ["key"], "position", "amount", 10, "mean", block_rows=16)
     plain = "if(position >= 10, avg(amount) OVER (PARTITION BY key ORDER BY id ROWS 9 PRECEDING), NULL)"
-    assert_same_table(blocked, derive(numbered, mean=plain))
+    assert_same_table(blocked, numbered.withColumn("mean", F.expr(plain)))
 
 
 @pytest.mark.parametrize("zoom", [8, 1024])
@@ -79,7 +80,7 @@ def test_quantiles_are_exact(spark, zoom):
 
 
 def test_shuffled_positions_are_a_permutation_whatever_the_layout(skewed):
-    strata = derive(skewed, stratum="id % 3 = 0")
+    strata = skewed.withColumn("stratum", F.col("id") % 3 == 0)
     layouts = strata, strata.repartition(5)
     one, other = (with_shuffled_position(rows, "id", ["stratum"], "test", 1) for rows in layouts)
     assert_same_table(one, other)

@@ -7,10 +7,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL, PURCHASED
 from duecast.features.master import build_master, modelling_inputs
-from duecast.operators.frames import rewrite, small_frame
+from duecast.operators.frames import small_frame
 from duecast.orders.outcomes import close_orders, with_split
 from duecast.preparation import categories
 from duecast.preparation.categories import CategoryEncoding
@@ -44,9 +45,9 @@ def test_later_orders_do_not_change_earlier_features_under_fixed_baselines(spark
 
 def test_later_splits_do_not_change_what_train_is_prepared_to(groundwork):
     is_train = CALENDAR.within("train")
-    changes = {"total_price": "1e9", "customer_state": "'XX'", LABEL: "1"}
-    outside_train = {name: f"if({is_train}, {name}, {value})" for name, value in changes.items()}
-    distorted = build_splits(rewrite(groundwork.master.rows, **outside_train))
+    changes = {"total_price": 1e9, "customer_state": "XX", LABEL: 1}
+    outside_train = {name: F.when(is_train, F.col(name)).otherwise(value) for name, value in changes.items()}
+    distorted = build_splits(groundwork.master.rows.withColumns(outside_train))
     assert_same_table(distorted.rows.where("split = 'train'"), groundwork.splits.rows.where("split = 'train'"))
 
 

@@ -9,7 +9,6 @@ import pytest
 
 from duecast.config import LABEL
 from duecast.models.data import TrainingSet
-from duecast.operators.frames import project
 from duecast.operators.neighbours import EXACT
 from duecast.preparation.splits import ClassCounts, undersampling_condition
 from duecast.resampling import queries, techniques
@@ -47,7 +46,7 @@ def test_undersampling_keeps_the_orders_that_models_train_on(spark, medium, grou
 
 def test_undersampling_fails_with_too_few_on_time_orders(spark):
     with pytest.raises(ValueError, match="needs 9 on-time train orders for 3 late ones, but there are only 7"):
-        undersampling_condition(project(spark.range(10), order_id="id", **{LABEL: "int(id < 3)"}))
+        undersampling_condition(spark.range(10).selectExpr("id AS order_id", f"int(id < 3) AS {LABEL}"))
 
 
 def test_random_oversampling_repeats_only_late_orders(spark, medium, tmp_path):
@@ -61,7 +60,7 @@ def test_random_oversampling_repeats_only_late_orders(spark, medium, tmp_path):
 
 @pytest.mark.parametrize(("n_late", "expected"), [(0, (0, 10)), (5, (5, 5)), (8, (8, 8))])
 def test_whichever_class_is_smaller_is_repeated(spark, n_late, expected):
-    rows = project(spark.range(10), "id", **{LABEL: f"int(id < {n_late})"})
+    rows = spark.range(10).selectExpr("id", f"int(id < {n_late}) AS {LABEL}")
     assert ClassCounts.of(techniques.repeat_minority(rows, "id", ClassCounts.of(rows))) == expected
 
 

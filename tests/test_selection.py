@@ -9,7 +9,6 @@ import pytest
 
 from duecast.config import LABEL
 from duecast.models.learners import Forest
-from duecast.operators.frames import project
 from duecast.selection.bins import FeatureBins
 from duecast.selection.cascade import STEPS, complete_selection
 from duecast.selection.correlation import Correlations
@@ -30,12 +29,12 @@ def cascade(groundwork, selection):
 
 
 def test_psi_counts_empty_bins(spark):
-    base, later = (project(spark.range(start, start + 100), x="id", **{LABEL: "0"}) for start in (1, 21))
+    base, later = (spark.range(start, start + 100).selectExpr("id AS x", f"0 AS {LABEL}") for start in (1, 21))
     assert FeatureBins.fit(base, ["x"]).stability(later).collect()[0].psi == pytest.approx(1.599892, abs=1e-6)
 
 
 def test_a_rare_flag_shows_its_value_only_with_its_minimum_apart(spark):
-    base = project(spark.range(100), flag="int(id < 5)", **{LABEL: "int(id < 4 OR id > 95)"})
+    base = spark.range(100).selectExpr("int(id < 5) AS flag", f"int(id < 4 OR id > 95) AS {LABEL}")
     bins = FeatureBins.fit(base, ["flag"])
     assert bins.information_values().collect()[0].iv == 0
     expected = sum((late - on_time) * np.log(late / on_time) for late, on_time in [(0.5, 1 / 92), (0.5, 91 / 92)])
