@@ -46,44 +46,55 @@ class NumberTransform:
         return value
 
 
+@dataclass(frozen=True)
+class _FilledColumn:
+    """A sorted column as it will be once its nulls are filled.
+
+    Filling puts copies of the median in the middle of the sorted values. Ranks after filling therefore map to
+    ranks before it, and one selection on the raw values gives both the median and the percentiles.
+    """
+
+    n_values: int
+    n_rows: int
+    is_clipped: bool
+
+    def raw_ranks(self) -> set[int]:
+        """The ranks of the raw values that ``fit`` needs."""
+        return ranks_around([self._middle]) | set(map(self._raw_rank, ranks_around(self._ends))) - {None}
+
+    def fit(self, raw_values: Mapping[int, float]) -> NumberTransform:
+        """The transform, given the raw values at those ranks."""
+        median = interpolate(raw_values, self._middle)
+        filled = {rank: raw_values.get(self._raw_rank(rank), median) for rank in ranks_around(self._ends)}
+        low, high = (interpolate(filled, position) for position in self._ends)
+        fitted = NumberTransform(self.n_rows, self.n_rows - self.n_values, median, max(median - low, high - median))
+        return replace(fitted, low=low, high=high) if self.is_clipped else fitted
+
+    @property
+    def _middle(self) -> Fraction:
+        return Fraction(self.n_values - 1, 2)
+
+    @property
+    def _ends(self) -> list[Fraction]:
+        return [share * Fraction(self.n_rows - 1) for share in (CLIP_SHARES if self.is_clipped else (0, 1))]
+
+    def _raw_rank(self, rank: int) -> int | None:
+        """Where the value at ``rank`` stood before the nulls were filled; None if it is one of the fills."""
+        lower_half, n_fills = (self.n_values + 1) // 2, self.n_rows - self.n_values
+        if rank < lower_half:
+            return rank
+        return None if rank < lower_half + n_fills else rank - n_fills
+
+
 def fit_fills_and_limits(
     train: DataFrame, features: Sequence[str], clipped: Collection[str] = ()
 ) -> dict[str, NumberTransform]:
-    """The exact median of every feature, and for the ``clipped`` ones the exact percentiles after filling.
-
-    Filling puts copies of the median in the middle of the sorted values. Ranks after filling therefore map
-    to ranks before it, and one selection on the raw values serves both steps.
-    """
+    """The exact median of every feature, and for the ``clipped`` ones the exact percentiles after filling."""
     ordered = SortedColumns(train, features)
-    n_rows = ordered.n_rows
-    limit_positions = [share * (n_rows - 1) for share in CLIP_SHARES]
-    present = {name: n for name, n in ordered.counts.items() if n}
-    middles = {name: Fraction(n - 1, 2) for name, n in present.items()}
-    raw_ranks = {
-        name: {rank: _rank_before_filling(rank, n, n_rows) for rank in ranks_around(limit_positions) if name in clipped}
-        for name, n in present.items()
-    }
-    wanted = {
-        name: {0, n - 1, *ranks_around([middles[name]]), *raw_ranks[name].values()} for name, n in present.items()
-    }
-    values = ordered.at_ranks({name: ranks - {None} for name, ranks in wanted.items()})
-
-    fitted = {name: NumberTransform(n_rows, n_missing=n_rows) for name in features}
-    for name, n in present.items():
-        median = interpolate(values[name], middles[name])
-        filled = {rank: values[name].get(raw, median) for rank, raw in raw_ranks[name].items()}
-        limits = [interpolate(filled, position) for position in limit_positions if filled]
-        reach = max(abs(end - median) for end in limits or (values[name][0], values[name][n - 1]))
-        fitted[name] = NumberTransform(n_rows, n_rows - n, median, reach, *limits)
-    return fitted
-
-
-def _rank_before_filling(rank: int, n_values: int, n_rows: int) -> int | None:
-    """Where the value at ``rank`` stood before the nulls were filled; None if it is one of the fills."""
-    lower_half, n_fills = (n_values + 1) // 2, n_rows - n_values
-    if rank < lower_half:
-        return rank
-    return None if rank < lower_half + n_fills else rank - n_fills
+    columns = {name: _FilledColumn(n, ordered.n_rows, name in clipped) for name, n in ordered.counts.items() if n}
+    values = ordered.at_ranks({name: column.raw_ranks() for name, column in columns.items()})
+    all_null = NumberTransform(ordered.n_rows, n_missing=ordered.n_rows)
+    return {name: columns[name].fit(values[name]) if name in columns else all_null for name in features}
 
 
 def fit_scaling(train: DataFrame, transforms: Mapping[str, NumberTransform]) -> dict[str, NumberTransform]:

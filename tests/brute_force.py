@@ -39,7 +39,7 @@ def nearest(distances: np.ndarray, k: int) -> np.ndarray:
 
 def distance_matrix(vectors: np.ndarray) -> np.ndarray:
     """All Euclidean distances."""
-    return np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    return np.sqrt([np.einsum("ij,ij->i", offsets, offsets) for offsets in (vectors - vector for vector in vectors)])
 
 
 def matrix(rows: DataFrame, *order: str) -> tuple[np.ndarray, np.ndarray]:
