@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ class TrainingSet:
     rows: DataFrame
     features: tuple[str, ...]
     counts: ClassCounts
+    _layouts: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def store(cls, rows: DataFrame, features: Sequence[str]) -> TrainingSet:
@@ -42,6 +46,17 @@ class TrainingSet:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
+    def vectors(self, n_tasks: int) -> DataFrame:
+        """The label and MLlib vector of each row, laid out once for all fits that use that many tasks.
+
+        MLlib draws row samples by position, so a fixed layout makes a fit and its retried tasks repeatable.
+        """
+        with self._lock:
+            if n_tasks not in self._layouts:
+                laid_out = self.rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id", "is_synthetic")
+                self._layouts[n_tasks] = pin(laid_out.select(LABEL, array_to_vector("features").alias("features")))
+            return self._layouts[n_tasks]
+
 
 @dataclass(frozen=True)
 class ModelData:

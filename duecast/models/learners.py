@@ -13,7 +13,6 @@ from typing import ClassVar
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +34,8 @@ class Learner(ABC):
 
     balanced: bool = True
 
-    # The fewest rows for which one more task saves more time than it costs in every pass.
-    min_rows_per_task: ClassVar[int]
+    # What launching a task and merging its result costs in every pass, as a number of rows processed.
+    task_overhead_rows: ClassVar[int]
 
     def fit(self, train: TrainingSet) -> MllibModel:
         """Fits on all rows. The model does not depend on how they happen to be partitioned or ordered."""
@@ -51,12 +50,11 @@ class Learner(ABC):
 
     def _instances(self, train: TrainingSet) -> DataFrame:
         n_rows = train.counts.n_rows
-        worthwhile = min(train.spark.sparkContext.defaultParallelism, math.ceil(n_rows / self.min_rows_per_task))
-        n_tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        # MLlib draws row samples by position, so a fixed layout makes a fit and its retried tasks repeatable.
-        laid_out = train.rows.repartition(n_tasks, "row_id").sortWithinPartitions("row_id", "is_synthetic")
-        return laid_out.select(
-            array_to_vector("features").alias("features"),
+        # A pass costs rows / tasks + overhead * tasks, which is least at the square root.
+        quickest = min(math.sqrt(n_rows / self.task_overhead_rows), train.spark.sparkContext.defaultParallelism)
+        n_tasks = math.ceil(max(quickest, n_rows / MAX_ROWS_PER_TASK))
+        return train.vectors(n_tasks).select(
+            "features",
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
             (train.counts.balancing_weight() if self.balanced else F.lit(1.0)).alias("weight"),
         )
@@ -71,7 +69,7 @@ class Logistic(Learner):
     max_iterations: int = 3000
     tolerance: float = 1e-6
 
-    min_rows_per_task: ClassVar[int] = 8000
+    task_overhead_rows: ClassVar[int] = 20_000
 
     def _estimator(self, train: TrainingSet) -> Estimator:
         _require(self.c > 0, f"c must be positive, not {self.c}")
@@ -96,7 +94,7 @@ class Forest(Learner):
     min_leaf_rows: int = 1
     seed: int = SEED
 
-    min_rows_per_task: ClassVar[int] = 1500
+    task_overhead_rows: ClassVar[int] = 250
 
     def _estimator(self, train: TrainingSet) -> Estimator:
         return RandomForestClassifier(
@@ -123,7 +121,7 @@ class Boosting(Learner):
     row_share: float = 1.0
     seed: int = SEED
 
-    min_rows_per_task: ClassVar[int] = 6000
+    task_overhead_rows: ClassVar[int] = 10_000
 
     def _estimator(self, train: TrainingSet) -> Estimator:
         for name in ("learning_rate", "feature_share", "row_share"):
