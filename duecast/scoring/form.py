@@ -78,7 +78,7 @@ FEATURES = (
 )
 
 
-def _checks() -> dict[str, Column]:
+def _field_conditions() -> dict[str, Column]:
     """Per field, in alphabetical order, the condition that it must meet. NaN lies above every range."""
     checks = {name: _or_default(name).between(low, high) for name, (low, high) in RANGES.items()}
     checks |= {name: F.col(name).isin(*codes) for name, codes in CODES.items()}
@@ -91,12 +91,12 @@ def _or_default(field: str) -> Column:
 
 def valid(quotes: DataFrame) -> DataFrame:
     """The submissions that pass every check."""
-    return quotes.where(reduce(and_, _checks().values()))
+    return quotes.where(reduce(and_, _field_conditions().values()))
 
 
 def validation(quotes: DataFrame) -> DataFrame:
     """Per submission, whether it ``is_valid`` and its ``failed_fields``."""
-    failures = [F.when(passes, None).otherwise(name) for name, passes in _checks().items()]
+    failures = [F.when(passes, None).otherwise(name) for name, passes in _field_conditions().items()]
     checked = quotes.select("quote_id", F.concat_ws(",", *failures).alias("failed_fields"))
     return checked.select("quote_id", (F.col("failed_fields") == "").alias("is_valid"), "failed_fields")
 

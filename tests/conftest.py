@@ -27,6 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs run fastest with small memory pages and the JVM's quick compiler.
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.extraJavaOptions": (
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
         ),

@@ -84,6 +84,15 @@ def test_the_last_steps_drop_the_weakest_tenth_and_the_uninformative(spark, sele
     assert report.iv.idxmax() in report.importance.nlargest(5).index
 
 
+def test_the_importance_report_ranks_features_beside_their_drift(groundwork, medium):
+    model = Forest(n_trees=2, max_depth=2).fit(groundwork.data.balanced_train())
+    report = groundwork.importance_report(model).collect()
+    psi = {row["feature"]: row["psi"] for row in medium["feature_psi"].to_pylist()}
+    assert [row.rank_no for row in report] == list(range(1, len(groundwork.features) + 1))
+    assert report == sorted(report, key=lambda row: (-row.importance, row.feature))
+    assert [row.psi for row in report] == pytest.approx([psi[row.feature] for row in report])
+
+
 def test_the_step_log_accounts_for_every_candidate(groundwork, cascade):
     steps = cascade.step_log(groundwork.splits, QUICK).collect()
     assert [step.step_name for step in steps] == list(STEPS)
