@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,14 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTIN
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_defaults`` for the length of a block."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -53,6 +55,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[parent]}/{label}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder on shared storage that is removed when the block ends."""
+    folder = scratch_path(spark, label)
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder a job publishes to: the caller's, or a scratch folder if the caller keeps nothing."""
     return chosen or scratch_path(spark, "output")
