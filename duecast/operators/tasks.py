@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 import duecast
 
@@ -12,6 +14,11 @@ import duecast
 cloudpickle.register_pickle_by_value(duecast)
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow type in which Spark expects values of a SQL type from a task."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long ``array<double>`` values as a matrix with one row each. Nulls become NaN."""
     if isinstance(vectors, pa.ChunkedArray):
