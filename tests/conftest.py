@@ -39,13 +39,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(data_dir) -> str:
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_dir) -> str:
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_dir) -> str:
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")
