@@ -38,7 +38,7 @@ class Learner(ABC):
     task_overhead_rows: ClassVar[int]
 
     def fit(self, train: TrainingSet) -> MllibModel:
-        """Fits on all rows. The model does not depend on how they happen to be partitioned or ordered."""
+        """Fits on all rows. The model depends neither on their partitioning and order nor on the cluster's size."""
         _require(train.counts.n_rows > 0 and len(train.features) > 0, "A fit needs at least one row and one feature")
         estimator = self._estimator(train)
         with heavy_job_slots(train.spark):
@@ -50,9 +50,9 @@ class Learner(ABC):
 
     def _instances(self, train: TrainingSet) -> DataFrame:
         n_rows = train.counts.n_rows
-        # A pass costs rows / tasks + overhead * tasks, which is least at the square root.
-        quickest = min(math.sqrt(n_rows / self.task_overhead_rows), train.spark.sparkContext.defaultParallelism)
-        n_tasks = math.ceil(max(quickest, n_rows / MAX_ROWS_PER_TASK))
+        # A pass costs rows / tasks + overhead * tasks, which is least at the square root. MLlib samples by
+        # partition, so the number of cores must have no say in this.
+        n_tasks = math.ceil(max(math.sqrt(n_rows / self.task_overhead_rows), n_rows / MAX_ROWS_PER_TASK))
         return train.vectors(n_tasks).select(
             "features",
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),

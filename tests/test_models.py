@@ -174,3 +174,16 @@ def test_a_published_bundle_scores_the_same_and_must_be_complete(spark, odd, tmp
     next(tmp_path.glob("bundle/*/preparation/transforms.json")).unlink()
     with pytest.raises(FileNotFoundError, match="transforms.json"):
         Bundle.load(spark, f"{tmp_path}/bundle")
+
+
+@pytest.mark.parametrize("learner", [Forest(n_trees=20), Boosting(n_trees=3, row_share=0.5)])
+def test_a_fit_is_the_same_on_any_number_of_cores(spark, toy, toy_train, learner):
+    settings, scored = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for n_cores in (1, 4):
+            settings.set("spark.default.parallelism", str(n_cores))
+            assert spark.sparkContext.defaultParallelism == n_cores
+            scored.append(learner.fit(replace(toy_train)).score(toy.rows).toArrow())
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert_same_table(*scored)
