@@ -26,9 +26,7 @@ from duecast.tuning.search import MIN_TRIALS
 
 def master_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored master table: every closed order with its inputs, its label and the 46 derived features."""
-    workspace = Workspace(spark, output_folder(spark, output_dir))
-    data_stages.run_master(workspace, data_dir)
-    return data_stages.stored_master(workspace).rows
+    return data_stages.stored_master(_with_master(spark, data_dir, output_dir)).rows
 
 
 def model_splits_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,23 +96,17 @@ def full_retrain_run(
     tuning: Tuning = PENALIZED_TUNING,
 ) -> DataFrame:
     """From raw tables to a published champion, which is then reloaded, verified and used on the held-out orders."""
-    workspace, tuning = Workspace(spark, output_folder(spark, output_dir)), tuning.with_trials(n_trials)
-    data_stages.run_master(workspace, data_dir)
+    workspace, tuning = _with_master(spark, data_dir, output_dir), tuning.with_trials(n_trials)
     data_stages.run_splits(workspace)
     data_stages.run_selection(workspace, selection)
-    # Tuning reads the splits and the feature list, not the trained models, so it need not wait for them.
-    concurrently(
-        spark,
-        lambda: model_stages.run_training(workspace, learners=learners),
-        lambda: model_stages.run_tuning(workspace, tuning),
-    )
+    model_stages.run_training(workspace, learners=learners)
+    model_stages.run_tuning(workspace, tuning)
     return model_stages.run_verification(workspace, tuning.name)
 
 
 def _with_master(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
     workspace = Workspace(spark, output_folder(spark, output_dir))
-    run = data_stages.run_master if output_dir else data_stages.run_lean_master
-    run(workspace, data_dir)
+    data_stages.run_master(workspace, data_dir)
     return workspace
 
 

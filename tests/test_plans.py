@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -96,6 +97,22 @@ def test_a_restart_reuses_every_stage_and_returns_the_verified_scores(spark, med
     assert scores.is_alert.equals(scores.probability >= threshold)
 
 
+def test_no_tuned_champion_is_published_after_training_failed(spark, medium_dir, retrained, tmp_path):
+    for stage in (data_stages.MASTER, data_stages.SPLITS, data_stages.SELECTED):
+        shutil.copytree(Path(retrained.folder, stage), tmp_path / stage)
+    with pytest.raises(ValueError, match="c must be positive"):
+        full_retrain_run(spark, medium_dir, str(tmp_path), **SETTINGS | {"learners": {"logreg": Logistic(c=0)}})
+    assert not (tmp_path / PENALIZED_TUNING.name).exists()
+
+
+def test_the_last_drift_check_covers_exactly_the_selected_features(spark, medium, retrained):
+    recheck = spark.read.csv(retrained.output(data_stages.SELECTED, "psi_recheck.csv"), header=True, inferSchema=True)
+    rows, psi = recheck.collect(), {row["feature"]: row["psi"] for row in medium["feature_psi"].to_pylist()}
+    expected = {name: psi[name] for name in data_stages.stored_features(retrained)}
+    assert {row.feature: row.psi for row in rows} == pytest.approx(expected)
+    assert not any(row.is_alert for row in rows)
+
+
 def test_every_stage_publishes_its_reports(retrained):
     contest = {"bundle", "comparison.csv", "backtest.csv", "overfit_gaps.csv", "shapley.csv"}
     contest |= {"roc_pr_curve", "gain_lift_curve"}
