@@ -110,14 +110,17 @@ def footprint(spark: SparkSession, path: str) -> list[int]:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Writes settings or a summary as one JSON file, replacing an earlier one."""
+    """Writes settings or a summary as one JSON file. An earlier one stays whole until a rename replaces it."""
     content = json.dumps(document, indent=2).encode()
-    filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
+    parent, _, name = path.rpartition("/")
+    filesystem, draft = _locate(spark, f"{parent or '.'}/.{name}.{uuid4().hex}")
+    # A local checksum file could not be renamed in the same step as the file that it describes.
+    stream = (filesystem.getRawFileSystem() if _is_local(filesystem) else filesystem).create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    _move_over(spark, draft, path)
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
@@ -132,6 +135,22 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _move_over(spark: SparkSession, draft: JavaObject, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    if not _is_local(filesystem):
+        rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, location, options)
+    elif not filesystem.rename(draft, location):
+        raise OSError(f"Could not replace {path}")
+
+
+def _is_local(filesystem: JavaObject) -> bool:
+    return filesystem.getUri().getScheme() == "file"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path, so that any storage Spark can read works here too."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
