@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied to any session that opens the tables, unless its owner has chosen other values.
+# Applied by ``build_session``, unless the session's owner has chosen other values.
 QUERY_SETTINGS = {
     # Lookups by seller, product or customer can meet one very frequent key; adaptive execution splits it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

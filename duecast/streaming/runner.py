@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from duecast.session import set_defaults
+from duecast.session import temporary_defaults
 from duecast.streaming.upserts import UpsertTable
 
 # No record is ever too late, so state is never evicted. RocksDB keeps it on disk and checkpoints only its changes.
@@ -44,7 +43,8 @@ class StreamJob:
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_settings(self.updates.sparkSession):
+        # A stream keeps a copy of the settings it starts with, so the session needs these only for that moment.
+        with _starting, temporary_defaults(self.updates.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -55,15 +55,3 @@ class StreamJob:
         finally:
             query.stop()
         return self.table.read()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps a copy of the settings it starts with, so the session needs these only for that moment."""
-    with _starting:
-        borrowed = set_defaults(spark, STATE_SETTINGS)
-        try:
-            yield
-        finally:
-            for name in borrowed:
-                spark.conf.unset(name)
