@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def pages(frame: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
+    """Rows that each describe a job, such as a trial or a saved model, ``size`` at a time by their unique key."""
+    page = frame.orderBy(key).take(size)
+    while page:
+        yield page
+        page = frame.where(F.col(key) > page[-1][key]).orderBy(key).take(size) if len(page) == size else []
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Fails before any work is done, naming every column that is missing."""
     if missing := sorted(set(names) - set(frame.columns)):
