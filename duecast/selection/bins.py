@@ -44,12 +44,12 @@ class FeatureBins:
         quantiles = SortedColumns(base, features).quantiles([Fraction(step, n_bins) for step in range(n_bins + 1)])
         return cls(base, {name: np.unique(np.round(values, PLACES)).tolist() for name, values in quantiles.items()})
 
-    def with_minimum_apart(self) -> FeatureBins:
-        """Gives each feature's smallest value a bin of its own.
+    def with_flags(self, flags: Sequence[str]) -> FeatureBins:
+        """Gives each flag one bin for 0 and one for 1, even if the base rows have only one of the two.
 
-        Quantile bins lump a flag's 0 and 1 together, which hides both its drift and its predictive value.
+        Quantile bins lump them together, which hides both the flag's drift and its predictive value.
         """
-        return FeatureBins(self.base, {name: [-np.inf, *edges] if edges else [] for name, edges in self.edges.items()})
+        return FeatureBins(self.base, {**self.edges, **dict.fromkeys(flags, (-np.inf, 0.0, np.inf))})
 
     def information_values(self) -> DataFrame:
         """Per ``feature``, its ``iv`` on the base rows: how differently late and on-time orders fill its bins."""

@@ -51,7 +51,7 @@ def flag_iv_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information value and validation drift of each flag with 0 and 1 in separate bins, which deciles fail to do."""
     master = _master_until("val", spark, data_dir).rows
     flags = materialize(master.select(PURCHASED, LABEL, *ROLES.binary), "flags")
-    bins = FeatureBins.fit(base_rows(flags), ROLES.binary, n_bins=1).with_minimum_apart()
+    bins = FeatureBins(base_rows(flags), {}).with_flags(ROLES.binary)
     drift = bins.stability(flags.where(CALENDAR.within("val")))
     return bins.information_values().join(drift.select("feature", "psi"), "feature")
 

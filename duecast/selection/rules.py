@@ -9,13 +9,18 @@ from duecast.models.learners import Forest
 
 @dataclass(frozen=True)
 class SelectionRules:
-    """Limits of the five selection steps, and the forests that rank features and score each step's survivors."""
+    """Limits of the five selection steps, and the forests that rank features and score each step's survivors.
+
+    With ``flags_apart``, a flag's drift and information value are measured on one bin for 0 and one for 1. Decile
+    bins lump the two together, so that most flags count as stable and are dropped as uninformative.
+    """
 
     max_missing_share: float = 0.10
     max_psi: float = 0.15
     max_correlation: float = 0.90
     weakest_share: float = 0.10
     min_iv: float = 0.02
+    flags_apart: bool = False
     ranking_forest: Forest = Forest(n_trees=200, max_depth=8)
     scoring_forest: Forest = Forest(n_trees=100, max_depth=6)
 

@@ -1,7 +1,7 @@
--- Information value and validation drift of the flags, with the smallest base value in a bin of its own.
+-- Information value and validation drift of the flags, with one bin for 0 and one for 1.
 -- uses: feature_values
 WITH flags AS (
-    SELECT *, number > min(number) FILTER (in_base) OVER (PARTITION BY feature) AS is_raised
+    SELECT *, number > 0 AS is_raised
     FROM feature_values
     WHERE regexp_matches(feature, '^is_|^has_|_flag$') OR feature IN (
         'high_risk_day', 'same_state', 'complex_route', 'carrito_complejo', 'tiene_varios_vendedores',
@@ -11,7 +11,7 @@ WITH flags AS (
 shares AS (
     SELECT
         feature,
-        count(DISTINCT number) FILTER (in_base) > 1 AS varies,
+        count(number) FILTER (in_base) > 10 AS is_measurable,
         coalesce(nullif(avg((is_raised = bin)::INT) FILTER (in_base AND is_late_delivery = 1), 0), 1e-6) AS late,
         coalesce(nullif(avg((is_raised = bin)::INT) FILTER (in_base AND is_late_delivery = 0), 0), 1e-6) AS on_time,
         coalesce(nullif(avg((is_raised = bin)::INT) FILTER (in_base), 0), 1e-4) AS base,
@@ -21,7 +21,7 @@ shares AS (
 )
 SELECT
     feature,
-    sum(if(varies, (late - on_time) * ln(late / on_time), 0)) AS iv,
-    sum(if(varies, (base - val) * ln(base / val), 0)) AS psi
+    sum((late - on_time) * ln(late / on_time)) AS iv,
+    sum(if(is_measurable, (base - val) * ln(base / val), 0)) AS psi
 FROM shares
 GROUP BY feature

@@ -80,7 +80,7 @@ def select_statistically(
     candidates, numeric = roles.candidates(master), roles.numeric_candidates(master)
 
     def measure_drift() -> tuple[FeatureBins, dict[str, float]]:
-        fitted = FeatureBins.fit(base, numeric)
+        fitted = FeatureBins.fit(base, numeric).with_flags(roles.binary if rules.flags_apart else ())
         return fitted, validation_psi(fitted, val, candidates)
 
     (bins, psi), sparse, correlations = concurrently(

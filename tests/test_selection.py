@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -33,12 +34,27 @@ def test_psi_counts_empty_bins(spark):
     assert FeatureBins.fit(base, ["x"]).stability(later).collect()[0].psi == pytest.approx(1.599892, abs=1e-6)
 
 
-def test_a_rare_flag_shows_its_value_only_with_its_minimum_apart(spark):
+def test_a_rare_flag_shows_its_value_only_in_bins_of_its_own(spark):
     base = spark.range(100).selectExpr("int(id < 5) AS flag", f"int(id < 4 OR id > 95) AS {LABEL}")
     bins = FeatureBins.fit(base, ["flag"])
     assert bins.information_values().collect()[0].iv == 0
     expected = sum((late - on_time) * np.log(late / on_time) for late, on_time in [(0.5, 1 / 92), (0.5, 91 / 92)])
-    assert bins.with_minimum_apart().information_values().collect()[0].iv == pytest.approx(expected)
+    assert bins.with_flags(["flag"]).information_values().collect()[0].iv == pytest.approx(expected)
+
+
+def test_a_flag_that_was_constant_can_drift(spark):
+    base, later = (spark.range(100).selectExpr(f"int(id < {n}) AS flag", f"int(id % 2) AS {LABEL}") for n in (0, 50))
+    bins = FeatureBins(base, {}).with_flags(["flag"])
+    expected = (1 - 0.5) * np.log(1 / 0.5) + (0.0001 - 0.5) * np.log(0.0001 / 0.5)
+    assert bins.stability(later).first().psi == pytest.approx(expected) == pytest.approx(4.604, abs=0.001)
+    assert bins.information_values().first().iv == 0
+
+
+def test_selection_can_judge_flags_by_their_own_bins(groundwork, medium):
+    selection = select_statistically(groundwork.master.rows, replace(QUICK, flags_apart=True))
+    iv = dict(selection.bins.information_values().collect())
+    for row in medium["flag_iv_psi"].to_pylist():
+        assert (iv[row["feature"]], selection.psi[row["feature"]]) == pytest.approx((row["iv"], row["psi"]))
 
 
 def test_a_beaten_feature_still_takes_weaker_duplicates_with_it():
