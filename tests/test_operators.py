@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duecast.operators.cells import Tiling
 from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import small_frame, stack
-from duecast.operators.neighbours import NEARLY_EXACT, nearest_neighbours
+from duecast.operators.neighbours import NEARLY_EXACT, NeighbourIndex, nearest_neighbours
 from duecast.operators.quantiles import SortedColumns
 from duecast.operators.running import running_sums, with_trailing_mean
 from duecast.operators.sampling import sample_condition, with_shuffled_position
@@ -118,7 +118,7 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, n_points, ti
     np.testing.assert_allclose(found.distance, np.take_along_axis(distances, expected, axis=1).ravel(), atol=1e-12)
 
 
-def test_half_the_reach_finds_nearly_all_neighbours_whatever_the_layout(spark, groundwork):
+def test_a_narrow_search_finds_nearly_all_neighbours_whatever_the_layout(spark, groundwork):
     vectors, _ = brute_force.matrix(groundwork.data.split("train"), "order_id")
     expected = brute_force.nearest(brute_force.distance_matrix(vectors), 5)
     points, tiling = points_of(spark, vectors), Tiling(256, max_branching=8)
@@ -128,6 +128,17 @@ def test_half_the_reach_finds_nearly_all_neighbours_whatever_the_layout(spark, g
     assert_same_table(found, nearest_neighbours(points.repartition(3), 5, NEARLY_EXACT, tiling))
 
 
+def test_the_search_widens_until_the_recall_holds_on_points_without_structure(spark):
+    vectors = np.random.default_rng(3).normal(size=(2000, 40))
+    expected = brute_force.nearest(brute_force.distance_matrix(vectors), 5)
+    index = NeighbourIndex(points_of(spark, vectors), 5, Tiling(128))
+    widths = {recall: index.width_for(recall) for recall in (0.6, 0.95)}
+    assert 1 < widths[0.6] < widths[0.95]
+    for recall, width in widths.items():
+        found = index.search(index.points, width).collect()
+        assert recall - 0.02 < np.mean([row.neighbour_id in expected[row.point_id] for row in found]) < recall + 0.1
+
+
 def test_no_points_have_no_neighbours(spark):
     assert nearest_neighbours(points_of(spark, np.empty((0, 3))), 5).count() == 0
 

@@ -10,6 +10,7 @@ import pytest
 from duecast.config import LABEL
 from duecast.models.data import TrainingSet
 from duecast.operators.neighbours import EXACT
+from duecast.preparation.roles import ROLES
 from duecast.preparation.splits import ClassCounts, undersampling_condition
 from duecast.resampling import queries, techniques
 from duecast.resampling.synthetic import synthesize
@@ -67,8 +68,8 @@ def test_whichever_class_is_smaller_is_repeated(spark, n_late, expected):
 def test_synthetic_orders_lie_between_near_neighbours_whatever_the_layout(toy_train, late):
     ids, vectors = late
     near = brute_force.nearest(brute_force.distance_matrix(vectors), 5)
-    made = synthesize(toy_train, reach=EXACT).toArrow()
-    assert_same_table(made, synthesize(replace(toy_train, rows=toy_train.rows.repartition(5)), reach=EXACT))
+    made = synthesize(toy_train, recall=EXACT).toArrow()
+    assert_same_table(made, synthesize(replace(toy_train, rows=toy_train.rows.repartition(5)), recall=EXACT))
     rows = made.to_pandas()
     assert sorted(rows.synthetic_no) == list(range(1, toy_train.counts.n_on_time - toy_train.counts.n_late + 1))
     assert rows.mix.between(0, 1, "left").all() and rows.base_id.nunique() > 0.8 * len(ids)
@@ -85,13 +86,32 @@ def test_nominal_features_count_as_mismatches_and_take_the_commonest_value(toy_t
     mismatches = (codes[:, None] != codes[None]).sum(axis=2)
     squared = brute_force.distance_matrix(numbers) ** 2 + mismatches * np.median(numbers.std(axis=0)) ** 2
     near = brute_force.nearest(np.sqrt(squared), 5)
-    for row in synthesize(toy_train, NOMINAL, reach=EXACT).collect():
+    for row in synthesize(toy_train, NOMINAL, recall=EXACT).collect():
         base, neighbour, made = ids.index(row.base_id), ids.index(row.neighbour_id), np.array(row.features)
         assert row.neighbour_ids == [ids[position] for position in near[base]] and neighbour in near[base]
         np.testing.assert_allclose(made[~is_nominal], numbers[base] + row.mix * (numbers[neighbour] - numbers[base]))
         assert made[is_nominal].tolist() == [np.bincount(column).argmax() for column in codes[near[base]].T.astype(int)]
 
 
+@pytest.mark.parametrize(
+    ("query", "nominal"), [(queries.smote_oversample, ()), (queries.smote_nominal_oversample, ROLES.nominal)]
+)
+def test_oversampling_at_its_default_recall_blends_true_neighbours(spark, medium, groundwork, query, nominal):
+    matrix = medium["feature_matrix"].to_pandas().query("split == 'train'").sort_values("order_id")
+    late = matrix[matrix[LABEL] == 1]
+    vectors, is_nominal = np.stack(late.features), np.isin(groundwork.splits.preparation.candidates, nominal)
+    numbers, codes = vectors[:, ~is_nominal], vectors[:, is_nominal]
+    mismatches = (codes[:, None] != codes[None]).sum(axis=2) * np.median(numbers.std(axis=0)) ** 2
+    near = brute_force.nearest(np.sqrt(brute_force.distance_matrix(numbers) ** 2 + mismatches), 5)
+
+    made = query(spark, medium.folder).toArrow().to_pandas()
+    assert sorted(made.synthetic_no) == list(range(1, len(matrix) - 2 * len(late) + 1))
+    base, neighbour = (np.searchsorted(late.order_id, made[name]) for name in ("base_id", "neighbour_id"))
+    assert (near[base] == neighbour[:, None]).any(axis=1).mean() > 0.97
+    blends = numbers[base] + made.mix.to_numpy()[:, None] * (numbers[neighbour] - numbers[base])
+    np.testing.assert_allclose(np.stack(made.features)[:, ~is_nominal], blends, atol=1e-6)
+
+
 def test_synthesis_needs_six_late_orders(toy_train):
     with pytest.raises(ValueError, match="at least 6 late orders, but there are 5"):
         synthesize(replace(toy_train, counts=ClassCounts(5, 100)))
@@ -110,11 +130,11 @@ def unanimous(rows) -> np.ndarray:
 
 
 def test_exact_editing_keeps_the_rows_whose_three_neighbours_agree(toy_train):
-    judged = techniques.judge_by_neighbours(techniques.smote(toy_train), reach=EXACT).toArrow().to_pandas()
+    judged = techniques.judge_by_neighbours(techniques.smote(toy_train), recall=EXACT).toArrow().to_pandas()
     assert judged.is_kept.tolist() == unanimous(judged).tolist()
 
 
-def test_editing_at_half_the_reach_is_nearly_exact_in_both_classes(spark, medium, tmp_path):
+def test_editing_at_its_default_recall_is_nearly_exact_in_both_classes(spark, medium, tmp_path):
     judged = queries.smote_enn_resample(spark, medium.folder, str(tmp_path)).toArrow().to_pandas()
     assert set(judged[judged.row_kind == "original"].row_id) == set(train_labels(medium))
     assert judged[LABEL].mean() == 0.5
