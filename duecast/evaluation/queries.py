@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.config import CALENDAR
 from duecast.evaluation import approximate, champion, impact, metrics, scores, thresholds
 from duecast.evaluation.champion import MODEL_AND_SPLIT
+from duecast.orders.views import bought_between
 from duecast.sources.csv_files import write_report
 from duecast.sources.storage import output_folder, pin
 from duecast.sources.tables import Tables
@@ -42,13 +44,13 @@ def approximate_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves on validation."""
-    counts = metrics.counts_by_score(scored_orders(spark, data_dir).where("split = 'val'"), ["model_name"])
+    counts = metrics.counts_by_score(_validation_scores(spark, data_dir), ["model_name"])
     return metrics.roc_pr_curve(counts, ["model_name"])
 
 
 def gain_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many late validation orders each model finds as its riskiest orders are contacted first."""
-    return metrics.gain_lift_curve(pin(scored_orders(spark, data_dir).where("split = 'val'")), ["model_name"])
+    return metrics.gain_lift_curve(pin(_validation_scores(spark, data_dir)), ["model_name"])
 
 
 def threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +75,7 @@ def monthly_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The logged models and their vote compared on validation, with the champion. Writes ``leaderboard.csv``."""
-    contest = scores.with_vote(pin(scored_orders(spark, data_dir).where("split = 'val'")))
+    contest = scores.with_vote(pin(_validation_scores(spark, data_dir)))
     board = champion.leaderboard(metrics.counts_by_score(contest, ["model_name"]))
     return write_report(board, f"{output_folder(spark, output_dir)}/leaderboard.csv")
 
@@ -94,6 +96,12 @@ def _dated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.scored_orders(tables["model_scores"], tables["shop_orders"])
 
 
+def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    scored = scores.scored_orders(tables["model_scores"], bought_between(tables["shop_orders"], *CALENDAR.val))
+    return scored.where("split = 'val'").select(*scores.SCORED_COLUMNS)
+
+
 def _stored_backtest(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     contest = scores.with_vote(pin(scored_orders(spark, data_dir).where("split != 'train'")))
     counts = metrics.counts_by_score(contest, MODEL_AND_SPLIT)

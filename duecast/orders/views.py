@@ -8,6 +8,8 @@ while their measured size allows it and otherwise splits a frequent key adaptive
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def parse_dates(orders: DataFrame) -> DataFrame:
     return parsed.select(*orders.columns)
 
 
+def bought_between(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The raw orders of those days. Valid dates sort as text, so the scan itself can skip all others."""
+    return orders.where(F.col(PURCHASED).between(f"{first_day:%Y-%m-%d} 00:00:00", f"{last_day:%Y-%m-%d} 23:59:59"))
+
+
 def main_sellers(items: DataFrame) -> DataFrame:
     """Each order's ``main_seller_id``: the seller of its dearest line."""
     return items.groupBy("order_id").agg(_of_dearest("seller_id", "price", "order_item_id").alias("main_seller_id"))
@@ -128,9 +135,9 @@ def with_seller(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     return orders.join(origins, "main_seller_id", "left")
 
 
-def with_route(orders: DataFrame, tables: Tables) -> DataFrame:
-    """Adds both ends of the shipment: the customer's and the main seller's location."""
-    origins = with_seller(main_sellers(tables["order_items"]), tables["sellers"])
+def with_route(orders: DataFrame, tables: Tables, items: DataFrame | None = None) -> DataFrame:
+    """Adds the customer's and the main seller's location. ``items`` may be just the lines of these orders."""
+    origins = with_seller(main_sellers(tables["order_items"] if items is None else items), tables["sellers"])
     return with_customer(orders, tables["shop_customers"]).join(origins, "order_id", "left")
 
 

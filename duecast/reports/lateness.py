@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from operator import le
 
 from pyspark.sql import DataFrame, Window
@@ -19,8 +20,8 @@ from duecast.orders.outcomes import late_pct, outcome_counts, outcome_totals
 ALL_MONTHS = "all"
 # The dashboard's own reporting periods, by their last month. Later months are "live".
 REPORTING_PERIODS = (("2018-05", "train"), ("2018-06", "val"), ("2018-07", "backtest"))
-# The months in which lateness peaked.
-STRESS_MONTHS = ("2018-02", "2018-03")
+# The first and last day of the months in which lateness peaked.
+STRESS_PERIOD = (date(2018, 2, 1), date(2018, 3, 31))
 
 
 def executive_kpis(closed: DataFrame, economics: Economics = ECONOMICS, rules: FeatureRules = RULES) -> DataFrame:
@@ -55,13 +56,10 @@ def late_rate_by_segment(located: DataFrame, rules: FeatureRules = RULES) -> Dat
     return ranked_late_rates(described, {name: name for name in dimensions})
 
 
-def stress_period_states(
-    routed: DataFrame, months: Sequence[str] = STRESS_MONTHS, top_customers: int = 20
-) -> DataFrame:
-    """The worst destination states, and all origin states, among orders bought in the given months."""
-    stressed = routed.where(year_month(PURCHASED).isin(*months))
+def worst_states(routed: DataFrame, top_customers: int = 20) -> DataFrame:
+    """The destination states with the highest late rates, and all origin states."""
     return (
-        ranked_late_rates(stressed, {"customer": "customer_state", "seller": "seller_state"})
+        ranked_late_rates(routed, {"customer": "customer_state", "seller": "seller_state"})
         .where((F.col("dimension") == "seller") | (F.col("rank_no") <= top_customers))
         .withColumnsRenamed({"dimension": "side", "segment": "state_code"})
         .drop("n_late")

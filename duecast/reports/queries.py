@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.orders.outcomes import close_orders
-from duecast.orders.views import with_customer, with_route
+from duecast.orders.views import bought_between, with_customer, with_route
 from duecast.reports import lateness
 from duecast.sources.tables import Tables
 
@@ -29,7 +29,9 @@ def monthly_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_period_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer and seller states suffered most when lateness peaked, in February and March 2018."""
     tables = Tables(spark, data_dir)
-    return lateness.stress_period_states(with_route(close_orders(tables["shop_orders"]), tables))
+    stressed = bought_between(tables["shop_orders"], *lateness.STRESS_PERIOD)
+    lines = tables["order_items"].join(stressed, "order_id", "left_semi")
+    return lateness.worst_states(with_route(close_orders(stressed), tables, lines))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from duecast.features.master import train_rows
 from duecast.models.data import TRAINING_COLUMNS, TrainingSet
 from duecast.models.validation import with_fold
 from duecast.orders.outcomes import close_orders, is_late
+from duecast.orders.views import bought_between
 from duecast.preparation.fitted import Preparation
 from duecast.preparation.roles import ROLES
 from duecast.preparation.splits import ClassCounts, assemble, undersampling_condition
@@ -63,7 +64,7 @@ def smote_enn_resample(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    closed = close_orders(Tables(spark, data_dir)["shop_orders"])
+    closed = close_orders(bought_between(Tables(spark, data_dir)["shop_orders"], *CALENDAR.train))
     return pin(closed.where(CALENDAR.within("train")).select("order_id", LABEL))
 
 

@@ -46,5 +46,11 @@ def test_a_report_reads_only_the_columns_it_needs(plan_of):
     assert not re.search("freight_value|product_id|customer_city|zip_code", plan_of("stress_period_states"))
 
 
+def test_a_report_on_two_months_skips_the_others_in_the_scan(plan_of):
+    scans = re.findall(r"shop_orders\.parquet\]\nPushedFilters: (.*)", plan_of("stress_period_states"))
+    assert scans and all("GreaterThanOrEqual(order_purchase_timestamp,2018-02-01" in pushed for pushed in scans)
+    assert all("LessThanOrEqual(order_purchase_timestamp,2018-03-31" in pushed for pushed in scans)
+
+
 def test_top_trials_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("top_trials"))
