@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.operators.concurrency import map_concurrently
+from duecast.operators.frames import stack
+
+Schema = str | StructType
 
 _DIALECT = {
     "header": True,
@@ -24,7 +28,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: Schema, multi_line: bool = True) -> DataFrame:
     """Reads a CSV file or folder. A header that differs from the schema, or a malformed record, fails the job.
 
     With ``multi_line`` a value may hold line breaks, but then no file can be split among several tasks.
@@ -39,10 +43,20 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, multi_lin
     ).csv(path, schema=schema)
 
 
-def has_multi_line_values(spark: SparkSession, path: str) -> bool:
-    """Whether some value holds a line break, which leaves a line with an odd number of quotes."""
+def read_large_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """``read_csv`` that splits every file among tasks, except those in which a value holds a line break.
+
+    Such a value leaves a line with an odd number of quotes, which a first pass looks for.
+    """
+    lines = spark.read.text(path)
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    broken = lines.where(n_quotes % 2 == 1).select("_metadata.file_path").distinct()
+    whole, files = {urlsplit(row.file_path).path for row in broken.collect()}, {False: [], True: []}
+    for file in lines.inputFiles():
+        files[urlsplit(file).path in whole].append(unquote(file))
+    if not all(files.values()):
+        return read_csv(spark, path, schema, multi_line=bool(whole))
+    return stack(read_csv(spark, paths, schema, multi_line) for multi_line, paths in files.items())
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duecast.functions.expressions import sum_if
 from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import small_frame, stack
-from duecast.sources.csv_files import has_multi_line_values, read_csv
+from duecast.sources.csv_files import read_large_csv
 from duecast.sources.schemas import MARKETPLACE
 from duecast.sources.storage import exists, write_table
 from duecast.sources.tables import Tables
@@ -33,7 +33,7 @@ def load_raw_files(spark: SparkSession, csv_dir: str, tables_dir: str) -> DataFr
         raise FileNotFoundError(f"Missing exports: {', '.join(missing)}")
 
     def parse(name: str) -> tuple[DataFrame, int]:
-        records = read_csv(spark, exports[name], MARKETPLACE[name], has_multi_line_values(spark, exports[name]))
+        records = read_large_csv(spark, exports[name], MARKETPLACE[name])
         # A bare row count would let the reader skip the values.
         return records, records.agg(F.count("*"), F.max(F.hash(*records.columns))).collect()[0][0]
 

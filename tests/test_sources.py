@@ -14,11 +14,12 @@ from duecast.operators.concurrency import map_concurrently
 from duecast.operators.frames import small_frame
 from duecast.plans import data_stages
 from duecast.plans.workspace import Workspace
-from duecast.sources.csv_files import has_multi_line_values, read_csv, write_csv
+from duecast.session import temporary_defaults
+from duecast.sources.csv_files import read_csv, read_large_csv, write_csv
 from duecast.sources.database import Database, Extent, OrderViews, extract_order_table
 from duecast.sources.raw_files import column_profile, load_raw_files
 from duecast.sources.schemas import MARKETPLACE
-from duecast.sources.storage import CHECKPOINT_SETTING, checkpoint_folder, scratch_path
+from duecast.sources.storage import CHECKPOINT_SETTING, checkpoint_folder, read_document, scratch_path, write_document
 from duecast.sources.tables import Tables
 from tests.comparing import assert_same_table
 
@@ -53,10 +54,33 @@ def test_csv_keeps_every_value(spark, tmp_path, multi_line):
     rows += [(-1, "nan", float("nan"), None), (-2, "none", None, None)]
     frame = small_frame(spark, rows, "id bigint, text string, number double, moment timestamp_ntz")
     write_csv(frame, f"{tmp_path}/rows.csv")
-    assert has_multi_line_values(spark, f"{tmp_path}/rows.csv") == multi_line
+    assert_same_table(read_large_csv(spark, f"{tmp_path}/rows.csv", frame.schema), frame)
     assert_same_table(read_csv(spark, f"{tmp_path}/rows.csv", frame.schema, multi_line), frame)
 
 
+def test_a_line_break_in_one_file_leaves_the_others_splittable(spark, tmp_path):
+    (tmp_path / "with break.csv").write_text('id,text\n-1,"two\nlines"\n')
+    (tmp_path / "plain.csv").write_text("id,text\n" + "".join(f"{no},text\n" for no in range(2000)))
+    with temporary_defaults(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_large_csv(spark, str(tmp_path), "id int, text string")
+        assert sorted(rows.collect()) == [(-1, "two\nlines"), *((no, "text") for no in range(2000))]
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_opening_tables_leaves_the_session_alone(spark, small_dir):
+    session = spark.newSession()
+    before = dict(session.conf.getAll)
+    Tables(session, small_dir)["sellers"], Workspace(session, small_dir)
+    assert session.conf.getAll == before
+
+
+def test_a_document_is_replaced_on_a_file_system_that_is_not_local(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.documents.link./all", tmp_path.as_uri())
+    for version in (1, 2):
+        write_document(spark, "viewfs://documents/all/summary.json", {"version": version})
+    assert read_document(spark, "viewfs://documents/all/summary.json") == {"version": 2}
+
+
 def test_loading_replaces_each_table_by_its_export(spark, odd, exports, tmp_path):
     loaded, source = Tables(spark, str(tmp_path)), Tables(spark, odd.folder)
     source["sellers"].write.parquet(loaded.path("sellers"))
