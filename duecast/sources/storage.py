@@ -55,16 +55,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[parent]}/{label}-{uuid4().hex[:12]}"
 
 
+class OwnFolder:
+    """A folder that this run creates, and that it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path, (self._filesystem, self._location) = path, _locate(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder on shared storage that is removed when the block ends."""
-    folder = scratch_path(spark, label)
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
+    folder = OwnFolder(spark, scratch_path(spark, label))
     try:
-        yield folder
+        yield folder.path
     finally:
-        filesystem.delete(location, True)
+        folder.remove()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

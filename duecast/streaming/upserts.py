@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.operators.frames import small_frame
-from duecast.sources.storage import matching_paths, write_document
+from duecast.sources.storage import OwnFolder, exists, matching_paths, write_document
 
 BATCH = "batch_id"
 _COMPLETE = "_COMPLETE"
@@ -20,8 +20,12 @@ class UpsertTable:
     """One current row per ``key``: the one that ranks highest by ``precedence``, by default that of the last batch.
 
     A batch writes only the rows it changes, into a folder of its own, so its cost does not grow with the table
-    and replaying it changes nothing. Every ``snapshot_every`` batches the current rows are written out whole,
-    which bounds what a reader has to merge. Folders older than the last snapshot may be expired.
+    and replaying it changes nothing. Every ``snapshot_every`` folders are merged into a snapshot, and as many
+    snapshots into a larger one. So the times a row is rewritten, and the folders that a reader merges, both grow
+    only with the logarithm of the number of batches.
+
+    A merged folder stays for its readers until the next merge. It is then removed if this object created it; what
+    an earlier run left is for the storage's own expiry rule.
     """
 
     spark: SparkSession
@@ -30,26 +34,51 @@ class UpsertTable:
     key: tuple[str, ...]
     precedence: tuple[str, ...] = (BATCH,)
     snapshot_every: int = 64
+    _created: list[OwnFolder] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.snapshot_every < 2:
+            raise ValueError("A snapshot merges at least two folders")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Stores a micro-batch that has at most one row per key."""
         self._write(changes.select(*self._columns, F.lit(batch_id).cast("bigint").alias(BATCH)), "changes", batch_id)
         if (batch_id + 1) % self.snapshot_every == 0 and batch_id not in self._complete("snapshots"):
-            self._write(self._current(), "snapshots", batch_id)
+            self._expire()
+            merged = [folder for last, folder in self._live().items() if last > batch_id - self._span(batch_id)]
+            self._write(self._merged(merged), "snapshots", batch_id)
 
     def read(self) -> DataFrame:
         """The current rows. A folder that is still being written, or whose writer died, is not seen."""
-        return self._current().select(*self._columns)
+        return self._merged(list(self._live().values())).select(*self._columns)
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _current(self) -> DataFrame:
-        snapshot = max(self._complete("snapshots"), default=-1)
-        folders = [self._folder("changes", no) for no in self._complete("changes") if no > snapshot]
-        if snapshot >= 0:
-            folders.append(self._folder("snapshots", snapshot))
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to and including this one, its snapshot covers."""
+        span = self.snapshot_every
+        while (batch_id + 1) % (span * self.snapshot_every) == 0:
+            span *= self.snapshot_every
+        return span
+
+    def _live(self) -> dict[int, str]:
+        """The complete folders that no snapshot covers, by their last batch."""
+        snapshots, live, covered_from = set(self._complete("snapshots")), {}, float("inf")
+        for last in sorted(snapshots.union(self._complete("changes")), reverse=True):
+            if last < covered_from:
+                live[last] = self._folder("snapshots" if last in snapshots else "changes", last)
+                covered_from = last + 1 - (self._span(last) if last in snapshots else 1)
+        return live
+
+    def _expire(self) -> None:
+        live = set(self._live().values())
+        for folder in [folder for folder in self._created if folder.path not in live]:
+            folder.remove()
+            self._created.remove(folder)
+
+    def _merged(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, {BATCH} bigint"
         rows = self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
         if len(folders) <= 1:
@@ -59,8 +88,11 @@ class UpsertTable:
         return winners.select(*self.key, "winner.*")
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        rows.write.parquet(self._folder(kind, batch_id), mode="overwrite")
-        write_document(self.spark, f"{self._folder(kind, batch_id)}/{_COMPLETE}", batch_id)
+        folder = self._folder(kind, batch_id)
+        if not exists(self.spark, folder):
+            self._created.append(OwnFolder(self.spark, folder))
+        rows.write.parquet(folder, mode="overwrite")
+        write_document(self.spark, f"{folder}/{_COMPLETE}", batch_id)
 
     def _complete(self, kind: str) -> list[int]:
         return [int(path.split("/")[-2]) for path in matching_paths(self.spark, f"{self.path}/{kind}/*/{_COMPLETE}")]

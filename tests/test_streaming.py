@@ -90,3 +90,17 @@ def test_a_reader_merges_only_the_last_snapshot_and_complete_later_batches(spark
         ("snapshots", "000000001"),
         ("changes", "000000002"),
     }
+
+
+def test_snapshots_merge_in_tiers_and_only_this_runs_folders_expire(spark, tmp_path):
+    def open_table() -> UpsertTable:
+        return UpsertTable(spark, str(tmp_path), "key int, value int", ("key",), snapshot_every=2)
+
+    table = open_table()
+    for batch_id in range(6):
+        changes = small_frame(spark, [(batch_id, batch_id), (-1, batch_id)], table.schema)
+        (table if batch_id else open_table()).upsert(changes, batch_id)
+    assert sorted(open_table().read().collect()) == [(-1, 5), *((no, no) for no in range(6))]
+    assert spark.read.parquet(f"{tmp_path}/snapshots/000000005").count() == 3
+    left = {(folder.parent.name, int(folder.name)) for folder in tmp_path.glob("*/*")}
+    assert left == {("changes", 0), ("changes", 4), ("changes", 5), ("snapshots", 3), ("snapshots", 5)}
