@@ -107,7 +107,7 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decide on the quotes with a published champion."""
     bundle, quotes = Bundle.load(spark, args.bundle), Tables(spark, args.data)["quote_requests"]
-    return publish_decisions(quotes, assess_with_bundle(quotes, bundle), bundle.champion.threshold, args.output)
+    return publish_decisions(quotes, assess_with_bundle(quotes, bundle), bundle.threshold, args.output)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

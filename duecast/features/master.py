@@ -26,6 +26,7 @@ _DESCRIPTIVE = (
     "seller_zip_code_prefix", "review_score", "delay_days",
 )
 _INTERMEDIATE = (APPROVED, PROMISED, "main_seller_id", "approval_hours_raw")
+OPTIONAL_COLUMNS = (*_DESCRIPTIVE, *_INTERMEDIATE)
 
 
 @dataclass(frozen=True)

@@ -40,11 +40,16 @@ class Bundle:
     settings: Mapping[str, Any]
     trained_on: date = field(default_factory=date.today)
 
+    @property
+    def threshold(self) -> float:
+        """The probability from which the champion raises an alert."""
+        return self.champion.threshold
+
     def score(self, master: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of raw master rows, with the champion's ``probability`` and ``is_alert``."""
         arrays = assemble(self.preparation.transform(master, *kept), self.features, *kept)
         scored = self.lineup.score(arrays, self.champion.name)
-        is_alert = F.col("score") >= self.champion.threshold
+        is_alert = F.col("score") >= self.threshold
         return scored.select(*kept, F.col("score").alias("probability"), is_alert.alias("is_alert"))
 
     def verify(self, measured_aucs: Mapping[str, float | None]) -> None:
@@ -114,7 +119,7 @@ def compare_reloaded(bundle: Bundle, master: DataFrame, original_scores: DataFra
     bundle.verify(reloaded)
     by_split = dict.fromkeys(HELD_OUT_SPLITS, (0, None)) | {split: figures for split, *figures in changes}
     rows = [
-        (split, n, bundle.champion.threshold, bundle.metrics.get(split, {}).get("auc"), reloaded.get(split), change)
+        (split, n, bundle.threshold, bundle.metrics.get(split, {}).get("auc"), reloaded.get(split), change)
         for split, (n, change) in by_split.items()
     ]
     schema = "split string, n_orders bigint, threshold double, stored_auc double, reloaded_auc double"

@@ -88,7 +88,7 @@ def fresh_model_quote_scoring(spark: SparkSession, data_dir: str, output_dir: st
     """Decides on the valid quotes with a newly trained baseline, through the formulas and transforms of training."""
     bundle, quotes = _baseline_bundle(Groundwork.lay(spark, data_dir)), Tables(spark, data_dir)["quote_requests"]
     assessed = assess_with_bundle(quotes, bundle)
-    return publish_decisions(quotes, assessed, bundle.champion.threshold, output_folder(spark, output_dir))
+    return publish_decisions(quotes, assessed, bundle.threshold, output_folder(spark, output_dir))
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:

@@ -1,17 +1,18 @@
-"""Judging saved models on the most recent orders whose labels can be trusted."""
+"""Judging models on the most recent orders whose labels can be trusted."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.config import CALENDAR, LABEL, SplitCalendar
 from duecast.functions.expressions import half_even, percent
+from duecast.models.bundle import Bundle
 from duecast.models.measuring import aucs_by
-from duecast.operators.concurrency import concurrently
-from duecast.operators.frames import small_frame
+from duecast.operators.frames import small_frame, stack
 from duecast.orders.outcomes import is_late, is_uncensored
 from duecast.scoring.saved import SavedModel, score_with_each
 from duecast.sources.storage import pin
@@ -20,23 +21,44 @@ from duecast.sources.storage import pin
 TIE_PLACES = 9
 
 
-def check_uncensored(models: Sequence[SavedModel], master: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
-    """Per model, its AUC on the live orders whose promise fell due before the export, and that cohort's size."""
-    live = pin(master.where(calendar.within("live")))
-    in_cohort = is_uncensored(calendar)
-    scored = score_with_each(models, live.where(in_cohort), LABEL)
-    (sizes,), measured = concurrently(
-        master.sparkSession,
-        live.agg(F.count("*"), F.count_if(in_cohort), F.count_if(in_cohort & is_late())).collect,
-        lambda: aucs_by(scored.withColumn("score", half_even(F.col("probability"), TIE_PLACES)), "bundle_version"),
-    )
-    rows = [(model.version, *sizes, measured.get(model.version)) for model in models]
-    schema = "bundle_version string, n_live bigint, n_cohort bigint, n_late bigint, auc double"
-    return small_frame(master.sparkSession, rows, schema).select(
-        "bundle_version",
-        "n_live",
-        "n_cohort",
-        percent(F.col("n_cohort"), F.col("n_live")).alias("cohort_pct"),
-        percent(F.col("n_late"), F.col("n_cohort")).alias("late_pct"),
-        "auc",
-    )
+@dataclass(frozen=True)
+class Cohort:
+    """The live master ``rows`` whose promise fell due before the export, and how many there are."""
+
+    rows: DataFrame
+    n_live: int
+    n_cohort: int
+    n_late: int
+
+    @classmethod
+    def of(cls, master: DataFrame, calendar: SplitCalendar = CALENDAR) -> Cohort:
+        """Stores the cohort once for all models."""
+        live, in_cohort = pin(master.where(calendar.within("live"))), is_uncensored(calendar)
+        sizes = live.agg(F.count("*"), F.count_if(in_cohort), F.count_if(in_cohort & is_late())).first()
+        return cls(live.where(in_cohort), *sizes)
+
+    def check_saved(self, model_pages: Iterable[Sequence[SavedModel]]) -> DataFrame:
+        """Per saved model, its AUC on the cohort beside the cohort's size."""
+        reports = [
+            self._report([model.version for model in models], score_with_each(models, self.rows, LABEL))
+            for models in model_pages
+        ]
+        return stack(reports or [self._report([], score_with_each([], self.rows, LABEL))])
+
+    def check_champion(self, bundle: Bundle) -> DataFrame:
+        """The same row for a published champion."""
+        scored = bundle.score(self.rows, LABEL).withColumn("bundle_version", F.lit(bundle.version))
+        return self._report([bundle.version], scored)
+
+    def _report(self, versions: Sequence[str], scored: DataFrame) -> DataFrame:
+        measured = aucs_by(scored.withColumn("score", half_even(F.col("probability"), TIE_PLACES)), "bundle_version")
+        rows = [(version, self.n_live, self.n_cohort, self.n_late, measured.get(version)) for version in versions]
+        schema = "bundle_version string, n_live bigint, n_cohort bigint, n_late bigint, auc double"
+        return small_frame(scored.sparkSession, rows, schema).select(
+            "bundle_version",
+            "n_live",
+            "n_cohort",
+            percent(F.col("n_cohort"), F.col("n_live")).alias("cohort_pct"),
+            percent(F.col("n_late"), F.col("n_cohort")).alias("late_pct"),
+            "auc",
+        )

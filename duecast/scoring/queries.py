@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR, PROMISED
-from duecast.features.master import modelling_master
+from duecast.features.master import OPTIONAL_COLUMNS, modelling_master
 from duecast.models import shapley
 from duecast.scoring import decisions, form
-from duecast.scoring.live_check import check_uncensored
-from duecast.scoring.saved import SavedModel, load_saved_model, load_saved_models, score_with_each
+from duecast.scoring.live_check import Cohort
+from duecast.scoring.saved import features_read, load_saved_model, saved_model_pages, store_scores
 from duecast.sources.storage import output_folder, write_table
 from duecast.sources.tables import Tables
 
@@ -47,16 +47,14 @@ def quote_scoring(
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every closed order scored by every saved model. Writes ``saved_model_scores``."""
     tables = Tables(spark, data_dir)
-    models = load_saved_models(tables["model_bundles"])
-    scores = score_with_each(models, _master_for(tables, *models), "order_id")
-    return write_table(scores, f"{output_folder(spark, output_dir)}/saved_model_scores")
+    path = f"{output_folder(spark, output_dir)}/saved_model_scores"
+    return store_scores(saved_model_pages(tables["model_bundles"]), _master_for_saved_models(tables), path, "order_id")
 
 
 def uncensored_live_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's AUC on the latest orders, leaving out those whose lateness could not have shown yet."""
     tables = Tables(spark, data_dir)
-    models = load_saved_models(tables["model_bundles"])
-    return check_uncensored(models, _master_for(tables, *models))
+    return Cohort.of(_master_for_saved_models(tables)).check_saved(saved_model_pages(tables["model_bundles"]))
 
 
 def shapley_importance(
@@ -67,11 +65,11 @@ def shapley_importance(
     model = load_saved_model(tables["model_bundles"], version)
     if model.trees is None:
         raise ValueError(f"Saved model {version} has no trees to explain")
-    val = _master_for(tables, model).where(CALENDAR.within("val"))
+    val = modelling_master(tables, model.features, CALENDAR.until_end_of("val")).rows.where(CALENDAR.within("val"))
     explained = shapley.contributions(model.trees, val.select("order_id", model.tree_inputs(val).alias("features")))
     stored = write_table(explained, f"{output_folder(spark, output_dir)}/contributions")
     return shapley.global_importance(model.trees, stored)
 
 
-def _master_for(tables: Tables, *models: SavedModel) -> DataFrame:
-    return modelling_master(tables, also={PROMISED, *(name for model in models for name in model.features)}).rows
+def _master_for_saved_models(tables: Tables) -> DataFrame:
+    return modelling_master(tables, also={PROMISED, *features_read(tables["model_bundles"], OPTIONAL_COLUMNS)}).rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +12,10 @@ from pyspark.sql.types import NumericType
 
 from duecast.functions.expressions import double_array, sigmoid
 from duecast.models.trees import Node, TreeEnsemble, is_number
-from duecast.operators.frames import small_frame, stack
+from duecast.operators.frames import pages, small_frame, stack
+from duecast.sources.storage import write_table
+
+MODELS_PER_PASS = 32
 
 
 class Term(NamedTuple):
@@ -66,23 +69,42 @@ class SavedModel:
         ]
         return sum(parts, F.lit(self.intercept))
 
+    def score(self, frame: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns, with each row's ``probability`` and ``is_alert``."""
+        scored = frame.select(*kept, sigmoid(self.margin(frame)).alias("probability"))
+        return scored.withColumn("is_alert", F.col("probability") >= self.threshold)
+
     def tree_inputs(self, frame: DataFrame) -> Column:
         """The feature array that the trees take."""
         known = _numeric_columns(frame)
         return double_array(F.zeroifnull(name) if name in known else F.lit(0) for name in self.trees.features)
 
 
-def load_saved_models(bundles: DataFrame) -> list[SavedModel]:
-    """All saved models. The table has a row per release, however many orders there are."""
-    return sorted(map(SavedModel.from_row, bundles.collect()), key=lambda model: model.version)
+def saved_model_pages(bundles: DataFrame, size: int = MODELS_PER_PASS) -> Iterator[list[SavedModel]]:
+    """All saved models by version, as many at a time as one pass over the orders should apply."""
+    return ([SavedModel.from_row(row) for row in page] for page in pages(bundles, "bundle_version", size))
 
 
 def load_saved_model(bundles: DataFrame, version: str) -> SavedModel:
     """One release, which must exist."""
-    found = load_saved_models(bundles.where(F.col("bundle_version") == version))
-    if not found:
+    if (found := bundles.where(F.col("bundle_version") == version).first()) is None:
         raise LookupError(f"There is no saved model {version}")
-    return found[0]
+    return SavedModel.from_row(found)
+
+
+def features_read(bundles: DataFrame, among: Sequence[str]) -> list[str]:
+    """Those of some columns that any saved model reads."""
+    names = bundles.select(F.explode(F.concat("terms.feature", "nodes.feature")).alias("name"))
+    return [row.name for row in names.where(F.col("name").isin(*among)).distinct().collect()]
+
+
+def store_scores(model_pages: Iterable[Sequence[SavedModel]], frame: DataFrame, path: str, *kept: str) -> DataFrame:
+    """``score_with_each`` for any number of models, as a table that gets one pass over ``frame`` per page."""
+    model_pages = iter(model_pages)
+    schema = write_table(score_with_each(next(model_pages, []), frame, *kept), path).schema
+    for models in model_pages:
+        score_with_each(models, frame, *kept).write.parquet(path, mode="append")
+    return frame.sparkSession.read.schema(schema).parquet(path)
 
 
 def score_with_each(models: Sequence[SavedModel], frame: DataFrame, *kept: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from duecast.operators.frames import small_frame
 from duecast.scoring.queries import quote_scoring
-from duecast.scoring.saved import load_saved_model, load_saved_models, score_with_each
+from duecast.scoring.saved import load_saved_model, saved_model_pages, score_with_each, store_scores
 from duecast.sources.schemas import SCHEMAS
 from tests.comparing import assert_same_table
 
@@ -25,7 +25,7 @@ def bundles(spark, kind: str, terms=(), nodes=()):
 
 def margins(spark, table, values) -> list[float]:
     orders = small_frame(spark, enumerate(values), "id int, x double")
-    scores = sorted(score_with_each(load_saved_models(table), orders, "id").collect())
+    scores = sorted(score_with_each(next(saved_model_pages(table)), orders, "id").collect())
     return [math.log(row.probability / (1 - row.probability)) for row in scores]
 
 
@@ -62,7 +62,17 @@ def test_a_model_without_parts_is_its_intercept(spark, kind):
 )
 def test_a_malformed_model_is_refused(spark, kind, parts):
     with pytest.raises(ValueError, match="9.9.9 is malformed"):
-        load_saved_models(bundles(spark, kind, **parts))
+        list(saved_model_pages(bundles(spark, kind, **parts)))
+
+
+def test_hundreds_of_models_are_applied_a_page_at_a_time(spark, tmp_path):
+    rows = [(f"1.{no}", "linear", date(2018, 1, 1), 0.5, no / 100, [TERM], []) for no in range(300)]
+    table = small_frame(spark, rows, SCHEMAS["model_bundles"])
+    assert [len(page) for page in saved_model_pages(table, 100)] == [100] * 3
+    orders = small_frame(spark, [(1, 0.0), (2, 1.0)], "id int, x double")
+    scores = store_scores(saved_model_pages(table), orders, str(tmp_path / "scores"), "id").collect()
+    expected = {(f"1.{no}", x + 1): 1 / (1 + math.exp(2 - 2 * x - no / 100)) for no in range(300) for x in (0, 1)}
+    assert len(scores) == 600 and {row[:2]: row.probability for row in scores} == pytest.approx(expected)
 
 
 def test_a_missing_model_is_an_error(spark):
