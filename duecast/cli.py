@@ -12,10 +12,10 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.models.bundle import Bundle
-from duecast.plans import data_stages, model_stages
+from duecast.plans import data_stages, model_stages, serving
 from duecast.plans.queries import full_retrain_run
 from duecast.plans.workspace import Workspace
-from duecast.scoring.decisions import assess_with_bundle, publish_decisions
+from duecast.scoring.decisions import assess_as_trained, publish_decisions
 from duecast.session import build_session
 from duecast.sources.database import Database, OrderViews
 from duecast.sources.raw_files import load_raw_files
@@ -107,7 +107,13 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decide on the quotes with a published champion."""
     bundle, quotes = Bundle.load(spark, args.bundle), Tables(spark, args.data)["quote_requests"]
-    return publish_decisions(quotes, assess_with_bundle(quotes, bundle), bundle.threshold, args.output)
+    return publish_decisions(quotes, assess_as_trained(quotes, bundle), bundle.threshold, args.output)
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Re-check a stage's champion on the latest orders, and decide on the quotes that have arrived since last time."""
+    quotes = Tables(spark, args.data).stream("quote_requests")
+    return serving.serve(Workspace(spark, args.workspace), args.stage, quotes)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -126,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--workspace": {"required": True, "help": "folder in which the stages store their results"},
         "--output": {"required": True, "help": "folder for the results"},
         "--bundle": {"required": True, "help": "the bundle folder of a training or tuning stage"},
+        "--stage": {"default": PENALIZED_TUNING.name, "help": "the stage that published (default: %(default)s)"},
         "--url": {"required": True, "help": "JDBC URL"},
         "--user": {"help": "database user"},
         "--views": {"nargs": 3, "default": OrderViews(), "metavar": ("BASE", "ITEMS", "PAYMENTS")},
@@ -145,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
         replay: ["--workspace", "--objective"],
         retrain: ["--data", "--workspace", "--trials"],
         score: ["--data", "--bundle", "--output"],
+        serve: ["--data", "--workspace", "--stage"],
         query: ["name", "--data", "--output"],
     }
     parser = argparse.ArgumentParser(prog="duecast", description="Predicts which orders will arrive late.")

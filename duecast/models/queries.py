@@ -15,7 +15,7 @@ from duecast.models.fitted import Lineup
 from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting, Learner, Logistic
 from duecast.operators.frames import small_frame
 from duecast.plans.groundwork import Groundwork
-from duecast.scoring.decisions import assess_with_bundle, publish_decisions
+from duecast.scoring.decisions import assess_as_trained, publish_decisions
 from duecast.sources.csv_files import write_report
 from duecast.sources.storage import output_folder
 from duecast.sources.tables import Tables
@@ -87,7 +87,7 @@ def model_reload_check(spark: SparkSession, data_dir: str, output_dir: str | Non
 def fresh_model_quote_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decides on the valid quotes with a newly trained baseline, through the formulas and transforms of training."""
     bundle, quotes = _baseline_bundle(Groundwork.lay(spark, data_dir)), Tables(spark, data_dir)["quote_requests"]
-    assessed = assess_with_bundle(quotes, bundle)
+    assessed = assess_as_trained(quotes, bundle)
     return publish_decisions(quotes, assessed, bundle.threshold, output_folder(spark, output_dir))
 
 

@@ -15,6 +15,7 @@ from duecast.models.contest import STANDING_COLUMNS
 from duecast.models.learners import STANDARD_LEARNERS, Learner
 from duecast.operators.concurrency import concurrently
 from duecast.plans import data_stages, model_stages
+from duecast.plans.serving import serve
 from duecast.plans.workspace import Workspace
 from duecast.selection.rules import SELECTION, SelectionRules
 from duecast.sources.storage import output_folder
@@ -104,6 +105,13 @@ def full_retrain_run(
     return model_stages.run_verification(workspace, tuning.name)
 
 
+def champion_serving_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publishes the sparse logistic model, re-checks it on the latest orders and decides on the stream of quotes."""
+    workspace = _ready_to_train(spark, data_dir, output_dir)
+    model_stages.run_release(workspace)
+    return serve(workspace, model_stages.RELEASE, Tables(spark, data_dir).stream("quote_requests"))
+
+
 def _with_master(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
     workspace = Workspace(spark, output_folder(spark, output_dir))
     data_stages.run_master(workspace, data_dir)

@@ -30,30 +30,36 @@ def buffer_days() -> Column:
     return F.floor(days).cast("int").alias("buffer_days")
 
 
-def assess(quotes: DataFrame, model: SavedModel) -> DataFrame:
-    """``probability`` and ``buffer_days`` of each valid submission by a saved model, without a shuffle."""
-    features = form.form_features(form.valid(quotes))
-    return features.select("quote_id", sigmoid(model.margin(features)).alias("probability"), buffer_days())
+def assess(quotes: DataFrame, model: SavedModel | Bundle) -> DataFrame:
+    """``probability`` and ``buffer_days`` of each valid submission, by the form's features. It works on a stream."""
+    wanted = model.preparation.candidates if isinstance(model, Bundle) else ()
+    return _assessment(form.served_features(form.valid(quotes), wanted), model)
 
 
-def assess_with_bundle(quotes: DataFrame, bundle: Bundle, rules: FeatureRules = RULES) -> DataFrame:
-    """``assess`` by a published champion, which sees the formulas and transforms that it was trained with."""
-    rows = form.training_features(form.valid(quotes), bundle.baselines, rules)
-    return bundle.score(rows.select("*", buffer_days()), "quote_id", "buffer_days").drop("is_alert")
+def assess_as_trained(quotes: DataFrame, bundle: Bundle, rules: FeatureRules = RULES) -> DataFrame:
+    """``assess`` with the formulas that the champion was trained on in place of the form's own."""
+    return _assessment(form.training_features(form.valid(quotes), bundle.baselines, rules), bundle)
 
 
-def decide(assessed: DataFrame, threshold: float) -> DataFrame:
-    """Turns each probability into an alert, a score from 0 to 10, a tier and advice."""
+def _assessment(features: DataFrame, model: SavedModel | Bundle) -> DataFrame:
+    return model.score(features.select("*", buffer_days()), "quote_id", "buffer_days").drop("is_alert")
+
+
+def verdict(threshold: float) -> list[Column]:
+    """A ``probability``, followed by its alert, its score from 0 to 10, its tier and the advice."""
     score = half_even(10 * F.col("probability"), 2)
-    return assessed.select(
-        "quote_id",
-        "probability",
+    return [
+        F.col("probability"),
         (F.col("probability") >= threshold).alias("is_alert"),
         score.alias("score"),
         band(score, ge, TIERS, otherwise="low").alias("tier"),
         band(score, ge, ADVICE, otherwise="normal_flow").alias("advice"),
-        "buffer_days",
-    )
+    ]
+
+
+def decide(assessed: DataFrame, threshold: float) -> DataFrame:
+    """The ``verdict`` on each assessed quote, and the days to add to its promise."""
+    return assessed.select("quote_id", *verdict(threshold), "buffer_days")
 
 
 def publish_decisions(quotes: DataFrame, assessed: DataFrame, threshold: float, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import and_, lt
@@ -106,8 +107,8 @@ def rejections(quotes: DataFrame) -> DataFrame:
     return validation(quotes).where("NOT is_valid").drop("is_valid")
 
 
-def form_features(valid_quotes: DataFrame) -> DataFrame:
-    """``quote_id`` and the features that the saved models were given in service."""
+def form_features(valid_quotes: DataFrame, *fields: str) -> DataFrame:
+    """``quote_id``, the features that models are given in service, and any other ``fields`` of the form."""
     points = F.least(formulas.risk_points(FORM_RULES.risk_weights), F.lit(FULL_RISK_POINTS))
     is_slow = (F.col("is_boleto") == 1) & (F.col("max_installments") > SLOW_BOLETO_INSTALLMENTS)
     own = {
@@ -120,7 +121,14 @@ def form_features(valid_quotes: DataFrame) -> DataFrame:
         "is_bulky": flag(F.col("volume_cm3") > BULKY_CM3),
     }
     features = _known_before_sale(FORM_RULES) | own | formulas.risk(points, FULL_RISK_POINTS)
-    return valid_quotes.withColumns(features).select("quote_id", *FEATURES)
+    return valid_quotes.withColumns(features).select("quote_id", *FEATURES, *fields)
+
+
+def served_features(valid_quotes: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """``form_features`` with every wanted column: if it is no feature, the field of its name, or else null."""
+    others = [name for name in wanted if name not in FEATURES]
+    unknown = {name: F.lit(None).cast("double") for name in others if name not in valid_quotes.columns}
+    return form_features(valid_quotes, *(name for name in others if name not in unknown)).withColumns(unknown)
 
 
 def training_features(valid_quotes: DataFrame, baselines: Baselines, rules: FeatureRules = RULES) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from duecast.config import PURCHASED
 from duecast.evaluation.scores import current_scores
 from duecast.features.formulas import is_experienced
+from duecast.models.bundle import Bundle
+from duecast.operators.frames import stack
 from duecast.orders.outcomes import close_orders, late_pct, outcome_counts, outcome_totals
 from duecast.orders.views import main_sellers
 from duecast.scoring import decisions, form
@@ -30,20 +32,22 @@ SELLER_TOTALS = (
 WINDOWS = "window_start date, n_orders bigint, n_late bigint, late_pct double"
 
 
-def quote_decisions(quotes: DataFrame, model: SavedModel, folder: str) -> StreamJob:
+def quote_decisions(quotes: DataFrame, model: SavedModel | Bundle, folder: str) -> StreamJob:
     """Decides on, or rejects, each quote in the batch in which it first arrives, and never again."""
     decided = UpsertTable(quotes.sparkSession, f"{folder}/decisions", DECISIONS, ("quote_id",))
     rejected = UpsertTable(quotes.sparkSession, f"{folder}/rejected_quotes", REJECTIONS, ("quote_id",))
 
-    def deliver(new_quotes: DataFrame, batch_id: int) -> None:
-        new_quotes.persist()
+    def deliver(judged: DataFrame, batch_id: int) -> None:
+        judged.persist()
         try:
-            decided.upsert(decisions.decide(decisions.assess(new_quotes, model), model.threshold), batch_id)
-            rejected.upsert(form.rejections(new_quotes), batch_id)
+            decided.upsert(decisions.decide(judged.where("failed_fields IS NULL"), model.threshold), batch_id)
+            rejected.upsert(judged.where("failed_fields IS NOT NULL"), batch_id)
         finally:
-            new_quotes.unpersist()
+            judged.unpersist()
 
-    return StreamJob(_first_arrivals(quotes), deliver, decided)
+    # Judging comes first, so that the state holds a quote's id and outcome instead of all its fields.
+    outcomes = stack([decisions.assess(quotes, model), form.rejections(quotes)])
+    return StreamJob(_first_arrivals(outcomes, "quote_id"), deliver, decided)
 
 
 def latest_scores(log: DataFrame, folder: str) -> StreamJob:
@@ -85,12 +89,13 @@ def sliding_late_rate(orders: DataFrame, folder: str, window_days: int = WINDOW_
     return StreamJob(daily, deliver, table, output_mode="complete")
 
 
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first holds it.
+def _first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's row, in the batch of the stream that first holds it. Rows with the same key are copies.
 
     ``dropDuplicates`` would send every copy of a row to one task; an aggregation merges copies on the map side.
     A stream's ``current_timestamp`` is that of its batch, and stays the same when the batch is replayed.
     """
     stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    values = (F.first(name).alias(name) for name in rows.columns if name != key)
+    seen = stamped.groupBy(key).agg(*values, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     return seen.where("is_new").drop("is_new")

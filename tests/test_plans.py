@@ -179,6 +179,12 @@ def test_the_command_line_scores_quotes_with_a_published_champion(spark, medium,
     assert decided.probability.rank().corr(in_service.probability.rank()) > 0.5
 
 
+def test_the_command_line_serves_a_trained_champion(spark, medium, retrained):
+    cli.main(["serve", "--data", medium.folder, "--workspace", retrained.folder, "--stage", TRAINING])
+    decided = spark.read.parquet(f"{retrained.folder}/service/decisions/changes/*")
+    assert decided.where("probability BETWEEN 0 AND 1").count() == medium["quote_scoring"].num_rows
+
+
 def test_the_command_line_runs_a_query_by_name(spark, odd, tmp_path, capsys):
     cli.main(["query", "split_summary", "--data", odd.folder, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/split_summary.parquet").count() == 4
