@@ -6,7 +6,7 @@ large share of all orders is spread over many tasks. Their input is read several
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.config import DELIVERED, LABEL, PURCHASED
@@ -20,7 +20,7 @@ def late_rate(closed: DataFrame) -> float | None:
 
 def with_purchase_history(closed: DataFrame) -> DataFrame:
     """Appends ``past_orders`` and ``past_late``: the main seller's earlier orders, even those still under way then."""
-    sums = {"past_orders": F.lit(1), "past_late": F.col(LABEL)}
+    sums = _contribution()
     summed = running_sums(closed, ["main_seller_id"], [PURCHASED, "order_id"], sums)
     # Orders without a seller have nothing in common, so they give each other no history.
     no_seller = F.col("main_seller_id").isNull()
@@ -36,7 +36,12 @@ def with_delivery_history(closed: DataFrame) -> DataFrame:
         .select("order_id", "main_seller_id", LABEL, F.posexplode(F.array(PURCHASED, DELIVERED)))
         .withColumnsRenamed({"pos": "delivered", "col": "moment"})
     )
-    sums = {"past_orders": delivered, "past_late": delivered * F.col(LABEL)}
+    sums = {name: delivered * value for name, value in _contribution().items()}
     summed = running_sums(events, ["main_seller_id"], ["moment", "delivered", "order_id"], sums)
     at_purchase = summed.where(delivered == 0).select("order_id", *sums)
     return closed.join(at_purchase, "order_id", "left").fillna(0, list(sums))
+
+
+def _contribution() -> dict[str, Column]:
+    """What an order adds to its seller's record: nothing if it has no label yet."""
+    return {"past_orders": F.isnotnull(LABEL).cast("int"), "past_late": F.zeroifnull(LABEL)}

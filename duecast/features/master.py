@@ -15,7 +15,7 @@ from duecast.features.rules import RULES, FeatureRules
 from duecast.functions.expressions import percent
 from duecast.operators.concurrency import concurrently
 from duecast.operators.quantiles import exact_median
-from duecast.orders.outcomes import close_orders, late_pct, outcome_counts
+from duecast.orders.outcomes import close_orders, closed_and_open_orders, late_pct, outcome_counts
 from duecast.orders.views import order_table
 from duecast.sources.storage import materialize
 from duecast.sources.tables import Tables
@@ -87,12 +87,13 @@ def build_master(
     The joined orders are stored once; the baselines then cost a few narrow scans and the features one shuffle.
     ``known_outcomes_only`` limits seller history to orders that had been delivered at purchase time.
     ``until``, an upper bound on the purchase time, spares deriving later rows; they still count for the baselines.
+    Open orders may be among the rows, with a null label. They get features, but influence no other row's.
     """
     closed = materialize(closed, "closed-orders")
     with_history = with_delivery_history if known_outcomes_only else with_purchase_history
     fitted, with_record = concurrently(
         closed.sparkSession,
-        lambda: baselines or Baselines.fit(closed, rules),
+        lambda: baselines or Baselines.fit(closed.where(F.isnotnull(LABEL)), rules),
         lambda: with_history(closed if until is None else closed.where(until)),
     )
     features = (
@@ -115,6 +116,15 @@ def modelling_master(tables: Tables, also: Collection[str] = (), until: Column |
     return MasterTable(master.rows.drop(*(name for name in _INTERMEDIATE if name not in also)), master.baselines)
 
 
+def open_order_rows(tables: Tables, also: Collection[str] = ()) -> DataFrame:
+    """The orders still under way, with the features of the master table, measured against the closed orders."""
+    orders = closed_and_open_orders(order_table(tables, with_reviews="review_score" in also))
+    master = build_master(orders.drop(*(name for name in _DESCRIPTIVE if name not in also)))
+    if master.baselines.late_rate is None:
+        raise ValueError("Open orders cannot be measured without any closed ones")
+    return master.rows.where(F.isnull(LABEL))
+
+
 def train_rows(tables: Tables, calendar: SplitCalendar = CALENDAR) -> DataFrame:
     """The rows of the modelling master that lie in the train split."""
     return modelling_master(tables, until=calendar.until_end_of("train")).rows.where(calendar.within("train"))

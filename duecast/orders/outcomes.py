@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 from operator import and_
 
@@ -13,6 +14,8 @@ from duecast.functions.dates import days_between, moment
 from duecast.functions.expressions import flag, percent
 from duecast.orders.views import parse_dates
 
+OPEN_STATUSES = ("created", "invoiced", "processing", "shipped")
+
 
 def is_late() -> Column:
     """Condition on a labelled order."""
@@ -40,9 +43,14 @@ def close_orders(orders: DataFrame) -> DataFrame:
     The promise is a moment, not a day: an order that arrives an hour after it is late, with a delay of 0 days.
     Dates may be text or times, a table without a status counts as delivered, and ``orders`` may be a stream.
     """
-    *_, passes_all = accumulate(_closing_rules(orders).values(), and_)
-    outcome = {LABEL: flag(F.col(DELIVERED) > F.col(PROMISED)), "delay_days": days_between(PROMISED, DELIVERED)}
-    return parse_dates(orders).where(passes_all).withColumns(outcome)
+    return parse_dates(orders).where(_is_closed(orders)).withColumns(_outcome())
+
+
+def closed_and_open_orders(orders: DataFrame) -> DataFrame:
+    """``close_orders``, and with a null outcome those still under way that have a purchase time and a promise."""
+    is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.isnull(DELIVERED)
+    kept = parse_dates(orders).where(_is_closed(orders) | is_open & F.isnotnull(PURCHASED) & F.isnotnull(PROMISED))
+    return kept.withColumns({name: F.when(~is_open, value) for name, value in _outcome().items()})
 
 
 def with_split(orders: DataFrame, calendar: SplitCalendar = CALENDAR) -> DataFrame:
@@ -92,6 +100,14 @@ def split_summary(closed: DataFrame, calendar: SplitCalendar = CALENDAR) -> Data
     return counts.select("*", n_on_time.alias("n_on_time"), late_pct(otherwise=0.0), imbalance.alias("imbalance"))
 
 
+def _is_closed(orders: DataFrame) -> Column:
+    return reduce(and_, _closing_rules(orders).values())
+
+
+def _outcome() -> dict[str, Column]:
+    return {LABEL: flag(F.col(DELIVERED) > F.col(PROMISED)), "delay_days": days_between(PROMISED, DELIVERED)}
+
+
 def _closing_rules(orders: DataFrame) -> dict[str, Column]:
     """Why an order is excluded, and what it must meet to stay, in the order in which the funnel asks."""
     return {

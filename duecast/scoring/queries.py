@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR, PROMISED
-from duecast.features.master import OPTIONAL_COLUMNS, modelling_master
+from duecast.features.master import OPTIONAL_COLUMNS, modelling_master, open_order_rows
 from duecast.models import shapley
 from duecast.scoring import decisions, form
 from duecast.scoring.live_check import Cohort
@@ -44,6 +44,18 @@ def quote_scoring(
     return decisions.publish_decisions(quotes, assessed, model.threshold, output_folder(spark, output_dir))
 
 
+def open_order_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = decisions.IN_SERVICE
+) -> DataFrame:
+    """The verdict of the model in service on each order still under way. Replaces ``open_order_alerts``."""
+    tables = Tables(spark, data_dir)
+    model = load_saved_model(tables["model_bundles"], version)
+    shown = ("order_id", "main_seller_id", "seller_total_orders_hist", "seller_late_rate_hist", "risk_score")
+    scored = model.score(open_order_rows(tables, model.features), *shown)
+    path = f"{output_folder(spark, output_dir)}/open_order_alerts"
+    return write_table(scored.select(*shown, *decisions.verdict(model.threshold)), path)
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every closed order scored by every saved model. Writes ``saved_model_scores``."""
     tables = Tables(spark, data_dir)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import pandas as pd
 import pytest
 
 from duecast.operators.frames import small_frame
-from duecast.scoring.queries import quote_scoring
+from duecast.scoring.queries import open_order_alerts, quote_scoring
 from duecast.scoring.saved import load_saved_model, saved_model_pages, score_with_each, store_scores
 from duecast.sources.schemas import SCHEMAS
-from tests.comparing import assert_same_table
+from tests.comparing import Specified, assert_same_table
+from tests.samples import write_changed_tables
 
 ROOT = {"tree_no": 0, "node_no": 0, "feature": "x", "cut": 0.0, "left_no": 7, "right_no": 3}
 LEFT, RIGHT = {"tree_no": 0, "node_no": 7, "leaf_value": -1.0}, {"tree_no": 0, "node_no": 3, "leaf_value": 2.0}
@@ -85,3 +87,34 @@ def test_invalid_quotes_are_set_aside_with_their_reasons(spark, odd, tmp_path):
     invalid = spark.createDataFrame(odd["quote_validation"]).where("NOT is_valid").drop("is_valid")
     assert (-4, "customer_state,max_dim_cm,total_freight") in invalid.collect()
     assert_same_table(spark.read.parquet(f"{tmp_path}/rejected_quotes"), invalid)
+
+
+def test_an_open_order_is_scored_as_it_will_be_once_closed(spark, odd, tmp_path):
+    # Every order gets a made-up twin, just before it, that is still under way.
+    twins = "".join(
+        f"UPDATE {table} SET order_id = 2 * order_id;"
+        f"INSERT INTO {table} SELECT * REPLACE (order_id - 1 AS order_id) FROM {table};"
+        for table in ("shop_orders", "order_items", "order_payments")
+    )
+    twins += "UPDATE shop_orders SET order_status = 'shipped', order_delivered_customer_date = '' WHERE order_id % 2 != 0"
+    twinned = Specified(write_changed_tables(odd.folder, tmp_path, twins))
+    alerts = open_order_alerts(spark, twinned.folder).toArrow().to_pandas().set_index("order_id")
+
+    twinned["saved_model_scoring"]
+    is_open = """
+        order_status IN ('created', 'invoiced', 'processing', 'shipped') AND order_delivered_customer_date IS NULL
+        AND order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL"""
+    assert sorted(alerts.index) == sorted(twinned.sql(f"FROM dated_orders WHERE {is_open}")["order_id"].to_pylist())
+    shown = "main_seller_id, seller_total_orders_hist, seller_late_rate_hist, risk_score, probability, is_alert"
+    closed = twinned.sql(
+        f"SELECT order_id - 1 AS order_id, {shown} FROM master_table JOIN saved_model_scoring USING (order_id) "
+        "WHERE bundle_version = '3.0.0'"
+    )
+    expected = closed.to_pandas().set_index("order_id")
+    pd.testing.assert_frame_equal(alerts.loc[expected.index, expected.columns], expected, rtol=1e-9)
+
+
+def test_open_orders_need_closed_ones(spark, small_dir, tmp_path):
+    folder = write_changed_tables(small_dir, tmp_path, "DELETE FROM shop_orders WHERE order_status = 'delivered'")
+    with pytest.raises(ValueError, match="without any closed"):
+        open_order_alerts(spark, folder)
