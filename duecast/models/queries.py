@@ -1,4 +1,4 @@
-"""Single models and their validation, from a data folder. All use the statistically selected features."""
+"""Single models and their validation, from a data folder. Unless stated, they use the selected features."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.config import LABEL
+from duecast.config import DELIVERED, LABEL
 from duecast.evaluation.champion import ChampionRule
+from duecast.features.master import modelling_master
 from duecast.models import stopping, validation
 from duecast.models.bundle import Bundle, compare_reloaded
 from duecast.models.contest import Contest
 from duecast.models.fitted import Lineup
 from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting, Learner, Logistic
+from duecast.models.walk_forward import walk_forward
 from duecast.operators.frames import small_frame
 from duecast.plans.groundwork import Groundwork
 from duecast.scoring.decisions import assess_as_trained, publish_decisions
@@ -54,6 +56,13 @@ def learning_curve(spark: SparkSession, data_dir: str, learner: Learner = STANDA
     return validation.learning_curve(learner, Groundwork.lay(spark, data_dir).data.balanced_train())
 
 
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, learner: Learner = STANDARD_LEARNERS["logreg"]
+) -> DataFrame:
+    """Each month's AUC when the transforms and the learner are refitted, on all candidates, as the month begins."""
+    return walk_forward(modelling_master(Tables(spark, data_dir), also=[DELIVERED]).stored().rows, learner)
+
+
 def early_stopping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validation AUC per boosting round until it stops improving. Saves the best round as ``stopped_model``."""
     data = Groundwork.lay(spark, data_dir).data

@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from duecast.config import LABEL
+from duecast.config import DELIVERED, LABEL, PURCHASED
 from duecast.models import queries, validation
 from duecast.models.bundle import Bundle
 from duecast.models.data import TrainingSet
@@ -15,6 +15,7 @@ from duecast.models.fitted import Lineup, TreeModel, load_model
 from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting, Forest, Logistic
 from duecast.models.measuring import aucs
 from duecast.models.stopping import best_round, fit_until_stale
+from duecast.models.walk_forward import walk_forward
 from duecast.operators.concurrency import map_concurrently
 from duecast.resampling.techniques import random_oversample
 from tests import brute_force
@@ -187,3 +188,16 @@ def test_a_fit_is_the_same_on_any_number_of_cores(spark, toy, toy_train, learner
     finally:
         settings.remove("spark.default.parallelism")
     assert_same_table(*scored)
+
+
+def test_walking_forward_learns_only_from_earlier_deliveries(spark, odd):
+    master = odd["master_table"].to_pandas()
+    known, bought = master[master[DELIVERED] < "2018-03-01"], master[master[PURCHASED].dt.to_period("M") == "2018-03"]
+    rows, learner = spark.createDataFrame(odd["master_table"]), STANDARD_LEARNERS["logreg"]
+    too_early, march = walk_forward(rows, learner, ["2015-12", "2018-03"]).collect()
+    assert too_early == ("2015-12", 0, 0, 0, 0, None, None, march.auc_test)
+    assert march[1:5] == (len(known), known[LABEL].sum(), len(bought), bought[LABEL].sum()) and march.auc_fit > 0.7
+
+    flipped = rows.withColumn(LABEL, (rows[LABEL] + (rows[DELIVERED] >= "2018-03-01").cast("int")) % 2)
+    (blind,) = walk_forward(flipped, learner, ["2018-03"]).collect()
+    assert (blind.auc_fit, blind.auc_test) == pytest.approx((march.auc_fit, 1 - march.auc_test))
