@@ -15,7 +15,7 @@ from duecast.evaluation.scores import blend
 from duecast.functions.expressions import sigmoid
 from duecast.models.trees import Node, TreeEnsemble
 from duecast.operators.concurrency import map_concurrently
-from duecast.sources.storage import read_document, scratch_path, write_document
+from duecast.sources.storage import read_document, scratch_folder, write_document
 
 _MLLIB_CLASSES = {
     kind.__name__: kind for kind in (LogisticRegressionModel, RandomForestClassificationModel, GBTClassificationModel)
@@ -50,37 +50,41 @@ class MllibModel(Model):
         return classified.withColumn(column, vector_to_array("_classes")[1]).drop("_vector", "_classes")
 
     @property
-    def is_boosted(self) -> bool:
-        """Whether the model is a sum of trees in log-odds."""
-        return isinstance(self.inner, GBTClassificationModel)
+    def is_linear(self) -> bool:
+        """Whether the model has coefficients instead of trees."""
+        return isinstance(self.inner, LogisticRegressionModel)
 
     def importances(self) -> dict[str, float]:
         """Per feature, its absolute coefficient or its share of the trees' impurity decrease."""
-        is_linear = isinstance(self.inner, LogisticRegressionModel)
-        values = self.inner.coefficients if is_linear else self.inner.featureImportances
+        values = self.inner.coefficients if self.is_linear else self.inner.featureImportances
         return dict(zip(self.features, abs(values.toArray()).tolist()))
 
-    def boosted_trees(self, spark: SparkSession) -> TreeEnsemble:
-        """A boosted model's nodes, read from its saved form, so that it can be cut short or explained."""
-        if not self.is_boosted:
-            raise TypeError(f"{type(self.inner).__name__} is not a sum of trees in log-odds")
-        path = scratch_path(spark, "trees")
-        self.inner.save(path)
-        # MLlib's trees add up to half the log-odds.
-        scales = [2 * weight for weight in self.inner.treeWeights]
-        nodes = []
-        for row in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toArrow().to_pylist():
-            if row["leftChild"] < 0:
-                parts = {"leaf_value": scales[row["treeID"]] * row["prediction"]}
+    def trees(self, spark: SparkSession) -> TreeEnsemble:
+        """The nodes, read from the model's saved form, so that it can be cut short or explained.
+
+        Boosted trees add up to the log-odds, and a forest's to the probability. A cover is a total of row weights.
+        """
+        if self.is_linear:
+            raise TypeError("A linear model has no trees")
+        with scratch_folder(spark, "trees") as folder:
+            self.inner.save(f"{folder}/model")
+            rows = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").toArrow().to_pylist()
+        tree_weights, is_boosted = self.inner.treeWeights, isinstance(self.inner, GBTClassificationModel)
+
+        def node(row: dict) -> Node:
+            # Boosting keeps the weight and two moments, and its trees add up to half the log-odds. A forest keeps
+            # the weight of each class.
+            totals, numbers = row["impurityStats"], (row["treeID"], row["id"])
+            if is_boosted:
+                cover, value = totals[0], 2 * tree_weights[row["treeID"]] * row["prediction"]
             else:
-                parts = {
-                    "feature": self.features[row["split"]["featureIndex"]],
-                    "cut": row["split"]["leftCategoriesOrThreshold"][0],
-                    "left_no": row["leftChild"],
-                    "right_no": row["rightChild"],
-                }
-            nodes.append(Node(row["treeID"], row["id"], cover=row["rawCount"], **parts))
-        return TreeEnsemble.from_nodes(nodes, self.features)
+                cover, value = sum(totals), totals[1] / sum(totals) / len(tree_weights)
+            if row["leftChild"] < 0:
+                return Node(*numbers, leaf_value=value, cover=cover)
+            feature, (cut,) = self.features[row["split"]["featureIndex"]], row["split"]["leftCategoriesOrThreshold"]
+            return Node(*numbers, feature, cut, row["leftChild"], row["rightChild"], cover=cover)
+
+        return TreeEnsemble.from_nodes(map(node, rows), self.features)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.inner.write().overwrite().save(f"{path}/mllib")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duecast.config import DELIVERED, LABEL
 from duecast.evaluation.champion import ChampionRule
 from duecast.features.master import modelling_master
-from duecast.models import stopping, validation
+from duecast.models import shapley, stopping, validation
 from duecast.models.bundle import Bundle, compare_reloaded
 from duecast.models.contest import Contest
 from duecast.models.fitted import Lineup
@@ -19,7 +20,7 @@ from duecast.operators.frames import small_frame
 from duecast.plans.groundwork import Groundwork
 from duecast.scoring.decisions import assess_as_trained, publish_decisions
 from duecast.sources.csv_files import write_report
-from duecast.sources.storage import output_folder
+from duecast.sources.storage import materialize, output_folder
 from duecast.sources.tables import Tables
 
 MAX_ROUNDS = 1000
@@ -36,6 +37,19 @@ def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(spark, data_dir, STANDARD_LEARNERS["forest"])
 
 
+def forest_shapley_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = STANDARD_LEARNERS["forest"]
+) -> DataFrame:
+    """What each feature adds to the forest's probability for each validation order. Writes ``shapley.csv``."""
+    data = Groundwork.lay(spark, data_dir).data
+    forest = learner.fit(data.balanced_train())
+    trees, val = forest.trees(spark), data.split("val").select("order_id", "features", F.col("features").alias("values"))
+    explained = materialize(shapley.contributions(trees, forest.score(val, "probability")), "contributions")
+    write_report(shapley.global_importance(trees, explained), f"{output_folder(spark, output_dir)}/shapley.csv")
+    spread = shapley.by_feature(trees, explained, "values").withColumnRenamed("expected_margin", "base_value")
+    return spread.select("order_id", "feature", "feature_value", "contribution", "base_value", "probability")
+
+
 def shallow_boosting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's late probability from boosted trees of depth 3."""
     return _fit_and_score(spark, data_dir, STANDARD_LEARNERS["boost_shallow"])

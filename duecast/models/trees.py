@@ -21,7 +21,7 @@ from duecast.operators.tasks import as_lists, as_matrix
 
 
 class Node(NamedTuple):
-    """A split, which sends values up to ``cut`` left, or a leaf. ``cover`` counts the training rows that reached it."""
+    """A split, which sends values up to ``cut`` left, or a leaf. ``cover`` weighs the training rows that reached it."""
 
     tree_no: int
     node_no: int
@@ -30,7 +30,7 @@ class Node(NamedTuple):
     left_no: int | None = None
     right_no: int | None = None
     leaf_value: float | None = None
-    cover: int | None = None
+    cover: float | None = None
 
     @property
     def is_leaf(self) -> bool:
@@ -83,7 +83,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Log-odds as ``intercept`` plus one leaf value per tree, for arrays that hold ``features`` in order."""
+    """A margin as ``intercept`` plus one leaf value per tree, for arrays that hold ``features`` in order."""
 
     features: tuple[str, ...]
     trees: tuple[Tree, ...]
@@ -108,11 +108,11 @@ class TreeEnsemble:
         return TreeEnsemble(self.features, self.trees[:n_trees], self.intercept)
 
     def margin(self, arrays: Column | str) -> Column:
-        """The log-odds of each feature array."""
+        """The margin of each feature array."""
         return self.margins_after([len(self.trees)], arrays)[0]
 
     def margins_after(self, rounds: Sequence[int], arrays: Column | str) -> Column:
-        """The log-odds after each of the ascending numbers of trees, from one walk through the model."""
+        """The margin after each of the ascending numbers of trees, from one walk through the model."""
 
         @F.arrow_udf("array<double>")
         def margins(batch: pa.Array) -> pa.Array:

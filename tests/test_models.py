@@ -106,7 +106,7 @@ def test_measured_aucs_equal_pairwise_counts(toy, lineup):
 
 def test_extracted_trees_score_like_the_model(spark, toy, lineup):
     boosted = lineup.models["boosted"]
-    assert_same_table(TreeModel(boosted.boosted_trees(spark)).score(toy.rows), boosted.score(toy.rows))
+    assert_same_table(TreeModel(boosted.trees(spark)).score(toy.rows), boosted.score(toy.rows))
 
 
 def test_a_vote_blends_its_members_also_after_reloading(spark, toy, lineup, tmp_path):
@@ -125,7 +125,7 @@ def test_early_stopping_ends_after_its_patience_and_keeps_the_best_round(spark,
     assert all(done < best_round(stopped.round_aucs[:done]) + 2 for done in range(1, n_rounds))
 
     vectors, labels = brute_force.matrix(val, "order_id")
-    in_one_go = replace(learner, n_trees=n_rounds).fit(toy_train).boosted_trees(spark)
+    in_one_go = replace(learner, n_trees=n_rounds).fit(toy_train).trees(spark)
     margins = np.cumsum([tree.predict(vectors) for tree in in_one_go.trees], axis=0)
     assert stopped.round_aucs == pytest.approx([brute_force.auc(labels, margin) for margin in margins])
 
