@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR
-from duecast.evaluation import approximate, champion, impact, metrics, scores, thresholds
+from duecast.evaluation import approximate, calibration, champion, impact, metrics, scores, thresholds
 from duecast.evaluation.champion import MODEL_AND_SPLIT
 from duecast.orders.views import bought_between
 from duecast.sources.csv_files import write_report
-from duecast.sources.storage import output_folder, pin
+from duecast.sources.storage import materialize, output_folder, pin
 from duecast.sources.tables import Tables
 
 DASHBOARD_METRICS = ("auc", "gini", "recall", "f1", "alert_precision")
@@ -25,6 +25,12 @@ def soft_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.soft_vote(scored_orders(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score as a probability that matches the late rates its model showed on validation."""
+    by_model = scored_orders(spark, data_dir).sortWithinPartitions("model_name")
+    return calibration.calibrate(materialize(by_model, "scores"))
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right and wrong alerts of each model and split at the default threshold."""
     return metrics.confusion_metrics(metrics.counts_by_order(scored_orders(spark, data_dir)), MODEL_AND_SPLIT)
