@@ -124,9 +124,8 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Writes settings or a summary as one JSON file. An earlier one stays whole until a rename replaces it."""
     content = json.dumps(document, indent=2).encode()
     parent, _, name = path.rpartition("/")
-    filesystem, draft = _locate(spark, f"{parent or '.'}/.{name}.{uuid4().hex}")
-    # A local checksum file could not be renamed in the same step as the file that it describes.
-    stream = (filesystem.getRawFileSystem() if _is_local(filesystem) else filesystem).create(draft, False)
+    filesystem, draft = _locate_document(spark, f"{parent or '.'}/.{name}.{uuid4().hex}")
+    stream = filesystem.create(draft, False)
     try:
         stream.write(content)
     finally:
@@ -136,7 +135,7 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_document(spark: SparkSession, path: str) -> Any:
     """Reads what ``write_document`` wrote."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_document(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(path)
     stream = filesystem.open(location)
@@ -147,7 +146,7 @@ def read_document(spark: SparkSession, path: str) -> Any:
 
 
 def _move_over(spark: SparkSession, draft: JavaObject, path: str) -> None:
-    filesystem, location = _locate(spark, path)
+    filesystem, location = _locate_document(spark, path)
     if not _is_local(filesystem):
         rename_option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
         options = spark.sparkContext._gateway.new_array(rename_option, 1)
@@ -158,6 +157,12 @@ def _move_over(spark: SparkSession, draft: JavaObject, path: str) -> None:
         raise OSError(f"Could not replace {path}")
 
 
+def _locate_document(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """``_locate`` without local checksum files, which could not be renamed in one step with their document."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getRawFileSystem() if _is_local(filesystem) else filesystem, location
+
+
 def _is_local(filesystem: JavaObject) -> bool:
     return filesystem.getUri().getScheme() == "file"
 
