@@ -40,8 +40,9 @@ CUES = {
 CONTEXTS = ("quoted", *CUES)
 # What one edit, and each context, adds to the log-odds of a hit's strength before any labels are seen.
 _EFFECT_PRIORS = {"edits": -1.0, "quoted": -4.0, "reported": -3.0, "negated": -3.0, "addressed": 1.0}
-_SEED_PRIOR, _LEARNED_PRIOR, _BIAS_PRIOR, _GAIN_PRIOR = 1.5, -3.0, -4.0, 8.0
-_PRIOR_VARIANCE = 4.0
+# A term's prior is its evidence less what the luckiest of some 20,000 innocent words gets. Seeds get the highest.
+_CHANCE_EVIDENCE, _TERM_PRIOR_RANGE = 10.0, (-3.0, 1.5)
+_BIAS_PRIOR, _GAIN_PRIOR, _PRIOR_VARIANCE = -4.0, 8.0, 4.0
 _N_STEPS, _RATE = 400, 0.2
 
 _MAX_TERM_LENGTH = 32
@@ -78,9 +79,10 @@ class HitFinder:
         rows, found = np.searchsorted(bounds, at, "right") - 1, word_nos[at]
         columns = {"row": rows, "word": words.take(found), "term": term_nos[found], "edits": edits[found]}
         columns["quoted"] = _inside_quotations(texts, rows, tokens.starts[at])
+        first, last = bounds[rows, None], bounds[rows + 1, None] - 1
         for name, (cues, n_before, n_after) in CUES.items():
-            window = np.clip(at[:, None] + np.arange(-n_before, n_after + 1), bounds[rows, None], bounds[rows + 1, None] - 1)
-            columns[name] = is_among(words.take(word_nos[window].ravel()), cues.split()).reshape(window.shape).any(axis=1)
+            window = word_nos[np.clip(at[:, None] + np.arange(-n_before, n_after + 1), first, last)]
+            columns[name] = is_among(words.take(window.ravel()), cues.split()).reshape(window.shape).any(axis=1)
         hits = pa.table(columns | {"at": at}).group_by(list(columns), use_threads=False).aggregate([("at", "min")])
         return pa.record_batch(columns).take(np.searchsorted(at, np.sort(hits["at_min"].to_numpy())))
 
@@ -100,7 +102,8 @@ class ToxicityModel:
         terms = pa.array([term.word for term in self.finder.terms], pa.string()).take(term_nos)
         shown = hits.set_column(hits.schema.get_field_index("term"), "term", terms).drop_columns("row")
         listed = arrays.list_column(shown.to_struct_array(), np.searchsorted(rows, np.arange(len(texts) + 1)))
-        return pa.StructArray.from_arrays([pa.array(_scores(self.weights, evidence).round(9)), listed], ["score", "hits"])
+        scores = pa.array(_scores(self.weights, evidence).round(9))
+        return pa.StructArray.from_arrays([scores, listed], ["score", "hits"])
 
 
 def fit_toxicity(
@@ -116,7 +119,8 @@ def fit_toxicity(
         sample = labelled_sample(docs, labels, bound, folder)
         known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         targets = known["label"].to_numpy()
-        learned = [word for word in _telling_words(sample, targets, max_learned_terms) if word not in seeds]
+        telling = _telling_words(sample, targets, max_learned_terms)
+        learned = [word for word in telling if word not in seeds]
         terms = [Term(word, _allowed_edits(word, 2)) for word in seeds]
         terms += [Term(word, _allowed_edits(word, 1)) for word in learned]
         hits = _training_hits(sample, HitFinder(terms, np.empty(0, np.uint64)))
@@ -126,7 +130,8 @@ def fit_toxicity(
     is_misspelled = hits["edits"].to_numpy() > 0
     harmless = _mostly_clean(words[is_misspelled], targets[rows[is_misspelled]])
     counted = ~np.isin(words, harmless)
-    priors = np.repeat([_SEED_PRIOR, _LEARNED_PRIOR], [len(seeds), len(learned)])
+    evidence = np.array([*(np.inf for _ in seeds), *map(telling.get, learned)])
+    priors = np.clip(evidence - _CHANCE_EVIDENCE, *_TERM_PRIOR_RANGE)
     weights = _fit_weights(hits.filter(counted), rows[counted], targets, priors)
 
     # Words that only keep company with real terms have stayed near their prior.
@@ -163,30 +168,44 @@ def _inside_quotations(texts: Texts, rows: np.ndarray, positions: np.ndarray) ->
     return np.searchsorted(edges, positions, "right") % 2 == 1
 
 
-def _telling_words(sample: DataFrame, targets: np.ndarray, limit: int) -> list[str]:
-    """Words of several documents, most of them toxic, by how unlikely that is for a word that means nothing."""
-    if len(np.unique(targets)) < 2:
-        return []
+def _telling_words(sample: DataFrame, targets: np.ndarray, limit: int) -> dict[str, float]:
+    """The words found mostly in toxic documents, with the log-likelihood ratio against their meaning nothing.
 
-    def count_documents(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = _tokens(texts)
-        token_nos, spellings = tokens.encoded()
-        folded = fold_case(spellings).dictionary_encode()
-        pairs = np.sort(folded.indices.to_numpy()[token_nos] * np.int64(len(texts)) + arrays.owners_of(tokens.bounds))
-        word_nos, row = np.divmod(pairs[arrays.changes(pairs)], len(texts))
-        n_toxic = np.bincount(word_nos, rows["label"].to_numpy()[row]).astype(np.int64)
-        counts = pa.record_batch({"word": folded.dictionary.cast("string"), "n": np.bincount(word_nos), "n_toxic": n_toxic})
-        return counts.filter(pc.less_equal(pc.utf8_length(counts["word"]), _MAX_TERM_LENGTH))
-
-    def surprise(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / (n * expected_share))).otherwise(0.0)
-
-    n, n_toxic, toxic_share = F.col("n"), F.col("n_toxic"), float(targets.mean())
-    counts = scan_texts(sample, count_documents, "word string, n long, n_toxic long")
-    totals = counts.groupBy("word").agg(F.sum(n).alias("n"), F.sum(n_toxic).alias("n_toxic"))
-    telling = totals.where((n_toxic >= 2) & (n_toxic / n >= (1 + toxic_share) / 2))
-    ranked = telling.orderBy(-surprise(n_toxic, toxic_share) - surprise(n - n_toxic, 1 - toxic_share), "word")
-    return [row["word"] for row in ranked.limit(limit).collect()]
+    A word counts at most once for each word that precedes it, so copies of one text are not evidence many times over.
+    """
+    if len(np.unique(targets)) < 2:
+        return {}
+
+    def surprise(share: Column, expected: float) -> Column:
+        return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
+
+    counts = scan_texts(sample, _count_words, "word string, n long, n_toxic long, settings long")
+    totals = counts.groupBy("word").agg(
+        (F.sum("n_toxic") / F.sum("n")).alias("share"),
+        F.least(F.sum("n"), F.bit_count(F.bit_or("settings"))).alias("n"),
+    )
+    n, share, usual = F.col("n"), F.col("share"), float(targets.mean())
+    evidence = n * (surprise(share, usual) + surprise(1 - share, 1 - usual))
+    telling = totals.where((n >= 2) & (share >= (1 + usual) / 2)).select("word", evidence.alias("evidence"))
+    return dict(telling.orderBy(F.desc("evidence"), "word").limit(limit).collect())
+
+
+def _count_words(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Per word: its documents, its toxic documents, and 64 bits into which the words before it are hashed."""
+    tokens = _tokens(texts)
+    token_nos, spellings = tokens.encoded()
+    folded = fold_case(spellings).dictionary_encode()
+    words, word_nos = folded.dictionary.cast("string"), folded.indices.to_numpy()[token_nos]
+    owners = arrays.owners_of(tokens.bounds)
+    befores = np.roll(string_hashes(words)[word_nos], 1) * ~arrays.changes(owners)
+    settings = np.zeros(len(words), np.int64)
+    np.bitwise_or.at(settings, word_nos, 1 << (befores.view(np.int64) & 63))
+
+    pairs = np.sort(word_nos * np.int64(len(texts)) + owners)
+    word_nos, owners = np.divmod(pairs[arrays.changes(pairs)], len(texts))
+    n_toxic = np.bincount(word_nos, rows["label"].to_numpy()[owners]).astype(np.int64)
+    counts = pa.record_batch({"word": words, "n": np.bincount(word_nos), "n_toxic": n_toxic, "settings": settings})
+    return counts.filter(pc.less_equal(pc.utf8_length(words), _MAX_TERM_LENGTH))
 
 
 def _training_hits(sample: DataFrame, finder: HitFinder) -> pa.Table:
