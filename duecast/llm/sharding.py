@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from duecast.config import SEED
 from duecast.functions.draws import random_bits
 from duecast.functions.expressions import position_in
-from duecast.llm.tables import attach, attach_salted, stored, total_of
-from duecast.operators.running import running_sums
+from duecast.llm.tables import attach, attach_salted, stored
+from duecast.operators.running import MAX_SLICES, SLICES_PER_PARTITION, sliced_running_sums
 from duecast.sources.storage import scratch_folder
 
 MAX_SHARDS = 1024
@@ -61,22 +61,20 @@ def assign_shards(
     doc_id = F.col("doc_id").cast("long")
     weight = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))
     with scratch_folder(docs.sparkSession, "shards") as folder:
-        totals = F.sum(weight).alias("weight"), F.count("*").alias("n_rows")
-        nodes = docs.groupBy(doc_id.alias("doc_id")).agg(*totals)
+        nodes = docs.groupBy(doc_id.alias("doc_id")).agg(F.sum(weight).alias("weight"), F.count("*").alias("n_rows"))
         edges = stored(_both_ways(links), folder)
         has_links = edges.select("doc_id", F.lit(True).alias("has_links")).distinct()
         nodes = stored(attach(nodes, has_links, ["doc_id"]), folder)
         linked, loose = (nodes.where(test("has_links")).drop("has_links") for test in (F.isnotnull, F.isnull))
 
-        linked_total, loose_total = total_of(linked, "weight"), total_of(loose, "weight")
-        nothing = np.zeros(plan.n_shards, np.int64)
+        totals = dict(nodes.groupBy("has_links").sum("weight").collect())
+        linked_total, loose_total, nothing = totals.get(True, 0), totals.get(None, 0), np.zeros(plan.n_shards, np.int64)
         shares = _fill_evenly(nothing, linked_total + loose_total)
         placed = stored(_deal(linked, _fill_evenly(nothing, linked_total), plan), folder)
-        placed = _propagate(placed, edges, shares + (shares * plan.slack).astype(np.int64), plan, folder)
-        placed = placed.union(stored(_deal(loose, _fill_evenly(_loads(placed, plan), loose_total), plan), folder))
+        placed, loads = _propagate(placed, edges, shares + (shares * plan.slack).astype(np.int64), plan, folder)
+        placed = placed.union(stored(_deal(loose, _fill_evenly(loads, loose_total), plan), folder))
 
-        order = [random_bits("doc_id", "slot", plan.seed), "doc_id"]
-        numbered = running_sums(placed, ["shard"], order, {"reach": F.col("n_rows")})
+        numbered = _lined_up(placed, ["shard"], "n_rows", plan)
         places = stored(numbered.select("doc_id", "shard", (F.col("reach") - F.col("n_rows")).alias("slot")))
     # These are the keys that the join shuffles by, so numbering a document's rows does not shuffle them again.
     own_rows = Window.partitionBy(F.coalesce(doc_id, F.lit(0)), F.isnull(doc_id)).orderBy("slot")
@@ -121,34 +119,42 @@ def _fill_evenly(loads: np.ndarray, amount: int) -> np.ndarray:
     return rooms
 
 
+def _lined_up(nodes: DataFrame, group: list[str], length: str, plan: ShardPlan) -> DataFrame:
+    """Adds ``reach``: the total ``length`` up to and including each node, in a shuffled order of its group."""
+    n_slices = SLICES_PER_PARTITION * int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = -(-min(n_slices, MAX_SLICES) // (plan.n_shards if group else 1))
+    draw = random_bits("doc_id", length, plan.seed)
+    sliced = nodes.withColumn("slice", F.floor(draw * (n_slices / 2.0**64)))
+    return sliced_running_sums(sliced, group, "slice", [draw, "doc_id"], {"reach": F.col(length)})
+
+
 def _deal(nodes: DataFrame, rooms: np.ndarray, plan: ShardPlan) -> DataFrame:
     """Lines the nodes up in shuffled order and cuts the line into the given lengths. A node's middle decides."""
-    lined = running_sums(nodes, [], [random_bits("doc_id", "deal", plan.seed), "doc_id"], {"reach": F.col("weight")})
     cuts = F.from_json(F.lit(str((2 * np.cumsum(rooms)[:-1]).tolist())), "array<bigint>")
     shard = position_in(cuts, 2 * F.col("reach") - F.col("weight"), len(rooms) - 1)
-    return lined.select(*nodes.columns, shard.cast("int").alias("shard"))
-
+    return _lined_up(nodes, [], "weight", plan).select(*nodes.columns, shard.cast("int").alias("shard"))
 
-def _loads(placed: DataFrame, plan: ShardPlan) -> np.ndarray:
-    loads = dict(placed.groupBy("shard").sum("weight").collect())
-    return np.array([loads.get(shard, 0) for shard in range(plan.n_shards)], np.int64)
 
-
-def _propagate(placed: DataFrame, edges: DataFrame, capacities: np.ndarray, plan: ShardPlan, folder: str) -> DataFrame:
-    for round_no in range(plan.max_rounds):
-        rooms = np.maximum(capacities - _loads(placed, plan), 0)
+def _propagate(
+    placed: DataFrame, edges: DataFrame, capacities: np.ndarray, plan: ShardPlan, folder: str
+) -> tuple[DataFrame, np.ndarray]:
+    """The nodes in their final shards, and each shard's load."""
+    weights = dict(placed.groupBy("shard").sum("weight").collect())
+    loads = np.array([weights.get(shard, 0) for shard in range(plan.n_shards)], np.int64)
+    for round_no in range(plan.max_rounds if weights else 0):
+        rooms = np.maximum(capacities - loads, 0)
         wishes = stored(_wishes(placed, edges, rooms, plan.seed + round_no), folder)
         if wishes.isEmpty():
             break
         moves = stored(_without_conflicts(wishes, edges), folder)
         lots = moves.groupBy("shard", "target", "lot").agg(F.sum("weight").alias("weight")).toArrow()
-        last_lots = _admit(lots, rooms)
+        last_lots, gains = _admit(lots, rooms)
         if (last_lots < 0).all():
             break
         admitted = moves.where(F.col("lot") <= F.lit(last_lots.tolist())[F.col("target")]).select("doc_id", "target")
         moved = attach(placed, admitted, ["doc_id"]).withColumn("shard", F.coalesce("target", "shard"))
-        placed = stored(moved.drop("target"), folder)
-    return placed
+        placed, loads = stored(moved.drop("target"), folder), loads + gains
+    return placed, loads
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, rooms: np.ndarray, seed: int) -> DataFrame:
@@ -187,8 +193,11 @@ def _without_conflicts(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.join(yielding, "doc_id", "left_anti")
 
 
-def _admit(lots: pa.Table, rooms: np.ndarray) -> np.ndarray:
-    """The last lot that each shard lets in, or -1. Its quota is its room plus what the other shards take from it."""
+def _admit(lots: pa.Table, rooms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per shard, the last lot that it lets in or -1, and the change in its load.
+
+    A shard's quota is its room plus what the others take from it, so full shards can still trade documents.
+    """
     lots = lots.sort_by([("target", "ascending"), ("lot", "ascending")])
     origins, targets, numbers, weights = (lots[name].to_numpy() for name in ("shard", "target", "lot", "weight"))
     before = np.cumsum(weights) - weights
@@ -203,4 +212,6 @@ def _admit(lots: pa.Table, rooms: np.ndarray) -> np.ndarray:
         admitted = admitted[fits]
     last_lots = np.full(len(rooms), -1)
     np.maximum.at(last_lots, targets[admitted], numbers[admitted])
-    return last_lots
+    gains = rooms - quotas
+    np.add.at(gains, targets[admitted], weights[admitted])
+    return last_lots, gains
