@@ -77,13 +77,14 @@ def _sign(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBat
     starts, filled = bounds[:-1][is_filled], arrays.bounds_of(is_filled)
     samples, digests = rule.samples(shingles, starts), np.zeros((2, len(texts)), np.uint64)
     digests[:, is_filled] = np.add.reduceat(shingles, starts), np.add.reduceat(arrays.scramble(shingles), starts)
+    sketches = Texts(odd_sketches(samples).ravel().view(np.uint8), 8 * SKETCH_WORDS * filled)
     columns = {
         "doc_id": rows["doc_id"],
         "version": rows["version"],
         "n_shingles": np.diff(bounds),
         "set_sum": digests[0].view(np.int64),
         "set_check": digests[1].view(np.int64),
-        "sketch": Texts(odd_sketches(samples).ravel().view(np.uint8), 8 * SKETCH_WORDS * filled).column().cast("binary"),
+        "sketch": sketches.column().cast("binary"),
         "keys": arrays.list_column(rule.band_keys(samples).ravel(), rule.n_bands * filled),
     }
     return pa.record_batch(columns)

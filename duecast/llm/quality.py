@@ -182,7 +182,8 @@ def forward(weights: Weights, bags: Bags) -> _Pass:
     attention = np.exp(logits - np.maximum.reduceat(logits, firsts)[bag])
     attention /= np.add.reduceat(attention, firsts)[bag]
     pooled = np.add.reduceat(attention[:, None] * encoded, firsts)
-    return _Pass(encoded, content, gate, attention, pooled, sigmoid(pooled @ weights["output"] + weights["output_bias"]))
+    scores = sigmoid(pooled @ weights["output"] + weights["output_bias"])
+    return _Pass(encoded, content, gate, attention, pooled, scores)
 
 
 def gradients(weights: Weights, bags: Bags, targets: np.ndarray) -> Weights:

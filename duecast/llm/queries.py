@@ -113,8 +113,8 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place among 16 shards of equally many rows, with equal texts kept together."""
     docs = read_table(spark, sf_dir)
-    checksum = F.crc32(F.coalesce("text", F.lit("")))
-    manifest = docs.select("doc_id", stored_size().alias("size"), checksum.alias("text_crc32"), F.lit("rows").alias("law"))
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    manifest = docs.select("doc_id", stored_size().alias("size"), checksum, F.lit("rows").alias("law"))
     # Shards depend on the whole corpus, so there is no telling where a row would go with one shard more.
     return assign_shards(manifest, equal_text_links(docs)).withColumn("grown_shard", F.lit(None).cast("int"))
 

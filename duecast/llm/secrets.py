@@ -40,7 +40,7 @@ _SECRETS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 @dataclass(frozen=True)
 class Scanner:
-    """A model, and when it calls a token random: by its length, and its log-likelihood ratio in all and per character."""
+    """A model, and the length and log-likelihood ratio from which it calls a token random."""
 
     model: RandomnessModel
     min_length: int = 16
@@ -92,7 +92,8 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
     def take(done: Column, secret: Column) -> Column:
         gap = text.substr(done["end"] + 1, secret["start"] - done["end"])
         masked = F.when(secret["start"] >= done["end"], F.concat(done["text"], gap, F.lit(mask)))
-        return F.struct(masked.otherwise(done["text"]).alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
+        masked = masked.otherwise(done["text"])
+        return F.struct(masked.alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     return F.aggregate(secrets, start, take, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))

@@ -34,8 +34,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, fold
     doc_id, draw = F.col("doc_id").cast("long").alias("doc_id"), random_bits("doc_id", "sample", bound.seed)
     texts = docs.select(doc_id, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     usable = labels.select(doc_id, F.col("label").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    known = usable.groupBy("doc_id").agg(F.max("label").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(known.orderBy(draw).limit(bound.max_documents))
+    known = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
+    present = known.join(texts.select("doc_id").distinct(), "doc_id")
+    chosen = F.broadcast(present.orderBy(draw).limit(bound.max_documents))
     fitting = texts.join(chosen, "doc_id").where(F.octet_length("text") <= bound.max_bytes)
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = stored(fitting.groupBy("doc_id", "label").agg(F.min("text").alias("text")).repartition(n_tasks), folder)

@@ -128,5 +128,6 @@ def test_held_out_accuracy(spark, large_dir, query, column, rare_label, least_f1
 
 def test_held_out_labels_are_never_read(spark, small_dir):
     for target in (queries.QUALITY, queries.TOXICITY):
-        folds = target.training_labels(spark, small_dir).select(F.crc32(F.col("doc_id").cast("string")) % target.n_folds)
+        fold = F.crc32(F.col("doc_id").cast("string")) % target.n_folds
+        folds = target.training_labels(spark, small_dir).select(fold)
         assert {row[0] for row in folds.collect()} == set(range(target.n_folds)) - {target.held_out_fold}

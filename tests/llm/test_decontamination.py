@@ -31,7 +31,8 @@ def test_changed_parameters_are_caught_only_if_they_are_consistent(spark):
         9: "Alpha Beta 1 2 Gamma 3 kg, Delta 4, Epsilon. " * 20,
     }
     leaks = {row.doc_id: row for row in find_leaks(documents(spark, texts.items()), benchmark(spark)).collect()}
-    assert {doc_id: row.reparameterised for doc_id, row in leaks.items()} == {1: False, 2: False, 3: True, 4: False, 5: True}
+    assert set(leaks) == {1, 2, 3, 4, 5}
+    assert {doc_id for doc_id, row in leaks.items() if row.reparameterised} == {3, 5}
     assert {(row.item_id, row.coverage) for row in leaks.values()} == {(1, 1.0)}
 
 

@@ -46,9 +46,11 @@ def test_odd_rows_are_mixed_as_planned(spark):
     rows = [(doc_id, text, [None, "", "web"][n % 3]) for n, (doc_id, text) in enumerate(odd_rows())]
     docs = with_clashes(sourced(spark, rows), "size rate _rate copies")
     planned, mixed = plan_copies(docs).collect(), mix_sources(docs)
-    assert Counter((row.doc_id, row.size) for row in planned) == Counter((i, len(brute_force.words(t))) for i, t, _ in rows)
+    sizes = Counter((doc_id, len(brute_force.words(text))) for doc_id, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in planned) == sizes
     assert mixed.columns == docs.columns
-    assert counted(mixed.select("doc_id", "_rate")) == Counter((r.doc_id, "mine") for r in planned for _ in range(r.copies))
+    copies = Counter((row.doc_id, "mine") for row in planned for _ in range(row.copies))
+    assert counted(mixed.select("doc_id", "_rate")) == copies
 
 
 def test_an_empty_table_stays_empty(spark):

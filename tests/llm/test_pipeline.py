@@ -32,7 +32,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir):
     assert set(unique) == {doc_id for doc_id, *_, kept in groups if kept} != set(good)
 
     items = [text for (text,) in stored_rows(medium_dir, "text", table="benchmark")]
-    assert set(clean) == {doc_id for doc_id in unique if not any(item in texts[doc_id] for item in items)} != set(unique)
+    leaking = {doc_id for doc_id in unique if any(item in texts[doc_id] for item in items)}
+    assert leaking and set(clean) == set(unique) - leaking
 
     n_clean, n_mixed = (sum(len(texts[doc_id].split()) * n for doc_id, n in ids.items()) for ids in (clean, mixed))
     assert set(mixed) <= set(clean) and n_mixed == pytest.approx(1.5 * n_clean, rel=0.05)
