@@ -43,7 +43,8 @@ def forest_shapley_values(
     """What each feature adds to the forest's probability for each validation order. Writes ``shapley.csv``."""
     data = Groundwork.lay(spark, data_dir).data
     forest = learner.fit(data.balanced_train())
-    trees, val = forest.trees(spark), data.split("val").select("order_id", "features", F.col("features").alias("values"))
+    trees = forest.trees(spark)
+    val = data.split("val").select("order_id", "features", F.col("features").alias("values"))
     explained = materialize(shapley.contributions(trees, forest.score(val, "probability")), "contributions")
     write_report(shapley.global_importance(trees, explained), f"{output_folder(spark, output_dir)}/shapley.csv")
     spread = shapley.by_feature(trees, explained, "values").withColumnRenamed("expected_margin", "base_value")

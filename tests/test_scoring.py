@@ -96,7 +96,8 @@ def test_an_open_order_is_scored_as_it_will_be_once_closed(spark, odd, tmp_path)
         f"INSERT INTO {table} SELECT * REPLACE (order_id - 1 AS order_id) FROM {table};"
         for table in ("shop_orders", "order_items", "order_payments")
     )
-    twins += "UPDATE shop_orders SET order_status = 'shipped', order_delivered_customer_date = '' WHERE order_id % 2 != 0"
+    twins += "UPDATE shop_orders SET order_status = 'shipped', order_delivered_customer_date = ''"
+    twins += " WHERE order_id % 2 != 0"
     twinned = Specified(write_changed_tables(odd.folder, tmp_path, twins))
     alerts = open_order_alerts(spark, twinned.folder).toArrow().to_pandas().set_index("order_id")
 

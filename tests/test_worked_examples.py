@@ -20,7 +20,8 @@ def column(frame, name: str) -> list:
 
 
 def test_an_hour_on_an_edge_belongs_to_the_earlier_shift(spark):
-    orders = small_frame(spark, [(MONDAY.replace(hour=h),) for h in (6, 7, 14, 15, 18, 19)], f"{PURCHASED} timestamp_ntz")
+    rows = [(MONDAY.replace(hour=hour),) for hour in (6, 7, 14, 15, 18, 19)]
+    orders = small_frame(spark, rows, f"{PURCHASED} timestamp_ntz")
     assert column(orders.withColumns(formulas.calendar()), "bin_hora") == [0, 1, 1, 2, 2, 3]
 
 
@@ -42,9 +43,9 @@ def test_an_order_without_lines_has_neutral_goods_and_freight(spark):
     numbers += [f"total_{name}" for name in ("weight_g", "items", "price", "freight", "payment")]
     numbers += ["avg_weight_g", "unique_sellers", "max_installments"]
     schema = ", ".join([*(f"{name} double" for name in numbers), "main_category string", "main_payment_type string"])
-    order = small_frame(spark, [[None] * (len(numbers) + 2)], schema).withColumns(formulas.product() | formulas.payment())
+    order = small_frame(spark, [[None] * (len(numbers) + 2)], schema)
     shown = ("volume_cm3", "density_gcm3", "logistic_complexity", "freight_ratio", "freight_category")
-    assert order.select(*shown).first() == (0, None, 2, 0, 1)
+    assert order.withColumns(formulas.product() | formulas.payment()).select(*shown).first() == (0, None, 2, 0, 1)
 
 
 def test_a_sellers_record_starts_from_the_overall_late_rate(spark):
