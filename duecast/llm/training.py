@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.config import SEED
-from duecast.functions.draws import random_bits
+from duecast.functions.draws import random_fraction
 from duecast.llm.tables import stored
 
 Weights = dict[str, np.ndarray]
@@ -31,12 +31,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, fold
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, nulls included, are ignored. Of several rows
     with one id, the highest label and the least text count. A null text is empty.
     """
-    doc_id, draw = F.col("doc_id").cast("long").alias("doc_id"), random_bits("doc_id", "sample", bound.seed)
+    doc_id, draw = F.col("doc_id").cast("long").alias("doc_id"), random_fraction("doc_id", "sample", bound.seed)
     texts = docs.select(doc_id, F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     usable = labels.select(doc_id, F.col("label").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = known.join(texts.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(present.orderBy(draw).limit(bound.max_documents))
+    present = stored(known.join(texts.select("doc_id").distinct(), "doc_id"), folder)
+    # Only low draws can be among the first, so the others need not reach the one task that picks those.
+    likely = present.where(draw * present.count() < 2 * bound.max_documents + 100)
+    chosen = F.broadcast(likely.orderBy(draw).limit(bound.max_documents))
     fitting = texts.join(chosen, "doc_id").where(F.octet_length("text") <= bound.max_bytes)
     n_tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = stored(fitting.groupBy("doc_id", "label").agg(F.min("text").alias("text")).repartition(n_tasks), folder)
