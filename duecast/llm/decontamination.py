@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm import arrays
-from duecast.llm.tables import attach, identified_texts, stored
+from duecast.llm.tables import attach, identified_texts, stored, without_documents
 from duecast.llm.templates import Kind, read_templates
 from duecast.llm.text import Texts, scan_texts, valid_text
 from duecast.sources.storage import scratch_folder
@@ -72,8 +72,7 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaking = find_leaks(docs, benchmark, rule).select("doc_id")
-    return docs.join(leaking, docs["doc_id"] == leaking["doc_id"], "left_anti")
+    return without_documents(docs, find_leaks(docs, benchmark, rule))
 
 
 def _windows(docs: DataFrame, rule: LeakRule, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

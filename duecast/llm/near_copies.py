@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from duecast.llm import arrays
 from duecast.llm.components import connected_components
 from duecast.llm.sketches import SKETCH_WORDS, Resemblance, differing_bits, odd_sketches
-from duecast.llm.tables import attach, count_groups, identified_texts, slot_of, stored, total_of
+from duecast.llm.tables import attach, count_groups, identified_texts, slot_of, stored, total_of, without_documents
 from duecast.llm.text import Texts, scan_texts
 from duecast.sources.storage import scratch_folder
 
@@ -66,8 +66,7 @@ def near_copy_groups(docs: DataFrame, rule: Resemblance = Resemblance(), tile_ro
 
 def drop_near_copies(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows that ``near_copy_groups`` keeps, with all their columns."""
-    copies = near_copy_groups(docs, rule).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without_documents(docs, near_copy_groups(docs, rule).where(~F.col("kept")))
 
 
 def _sign(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch:

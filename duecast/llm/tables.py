@@ -12,6 +12,7 @@ from duecast.session import temporary_defaults
 from duecast.sources.storage import scratch_path
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_IDS = 1_000_000
 N_SALTS = 1024
 
 _WRITE_SETTINGS = {
@@ -69,6 +70,13 @@ def attach_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread
     return attach(rows, attach(wanted, facts, keys), salted_keys)
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in a stored table. The texts are shuffled only if that has many rows."""
+    ids = unwanted.select("doc_id")
+    few_or_many = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
+    return docs.join(few_or_many, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A column name that the frame does not have."""
     taken, name = {column.lower() for column in frame.columns}, f"_{stem}"
