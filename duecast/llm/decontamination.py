@@ -48,6 +48,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``benchmark`` has an integer ``item_id`` and ``text``, and may be of any size. ``coverage`` is the share of the
     item's tokens found, and ``reparameterised`` says that more of it is found with other values in its slots.
     Rows of either table with a null id or text take no part. Rows that share an id are one document or item.
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
     with scratch_folder(docs.sparkSession, "leaks") as folder:

@@ -24,6 +24,7 @@ def exact_groups(docs: DataFrame, fan_in: int = 8) -> DataFrame:
     Texts are equal if they are identical once each run of ASCII white space is one space; a null text is empty.
     The smallest id of a group stays. Repeated rows each count and share their verdict. A row without an id counts
     too but never stays, so a group of only such rows has no ``keep_id``.
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     if fan_in < 2:
         raise ValueError("A merge takes at least two runs")

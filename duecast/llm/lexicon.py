@@ -48,7 +48,7 @@ class LexiconAutomaton:
         self.term_at: dict[int, int] = {}
         # The most edits that any term at or below a node allows.
         self.budgets = [max((term.max_edits for term in terms), default=0)]
-        self.is_known = np.zeros(_CODE_POINTS, bool)
+        self.is_known = np.zeros(max((ord(c) for term in terms for c in term.word), default=0) + 2, bool)
         for term_no, term in enumerate(terms):
             self._insert(term_no, term)
 
@@ -64,7 +64,7 @@ class LexiconAutomaton:
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's term number or ``NO_TERM``, and its distance. All words advance together."""
         characters = np.frombuffer(Texts.of(words).data.tobytes().decode().encode("utf-32-le"), "<u4")
-        characters = np.where(self.is_known[characters], characters, ord(_FOREIGN))
+        characters = np.where(self.is_known.take(characters, mode="clip"), characters, ord(_FOREIGN))
         lengths = pc.utf8_length(words).to_numpy()
         at, states, alive = bounds_of(lengths), np.full(len(words), _START), np.flatnonzero(lengths)
         depth = 0

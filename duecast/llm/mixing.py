@@ -58,6 +58,7 @@ def plan_copies(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     A null text has size 0, and a null source is a source of its own. Repeated rows each count. Rows with the same
     id, or with none, share one draw.
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     sizes = stored(_sizes(docs))
     targets = source_targets(sizes, recipe)

@@ -43,6 +43,7 @@ def near_copy_groups(docs: DataFrame, rule: Resemblance = Resemblance(), tile_ro
 
     A null text, or one without words, links with nothing. A row without an id links with nothing and is kept. Rows
     that share an id are one document with the links of all its texts, and each is returned.
+    Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     versioned = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary")

@@ -46,7 +46,7 @@ class Bags(NamedTuple):
         return Bags(self.features[arrays.ranges(self.bounds[documents], sizes)], arrays.bounds_of(sizes))
 
 
-class _Pass(NamedTuple):
+class Layers(NamedTuple):
     """The layers of one forward pass."""
 
     encoded: np.ndarray
@@ -78,7 +78,7 @@ class QualityModel:
 
         return per_text(weigh, "array<double>", text.cast("binary"))
 
-    def _run(self, texts: Texts) -> tuple[_Pass, np.ndarray]:
+    def _run(self, texts: Texts) -> tuple[Layers, np.ndarray]:
         features, bounds = passage_features(texts)
         return forward(self.weights, Bags((features - self.centre) / self.spread, bounds)), bounds
 
@@ -112,7 +112,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAININ
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Adds ``score`` and ``predicted``, which is 1 from the threshold up. Every row is scored by its text alone."""
+    """Adds ``score`` and ``predicted``, which is 1 from the threshold up.
+
+    Every row is scored by its text alone, so repeated rows agree. A null or empty text is one passage without words.
+    Texts of any length are read whole, an empty table stays empty, and other columns pass through unless a result
+    replaces them.
+    """
     scored = docs.withColumn("score", model.score(F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -173,7 +178,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
     return layers | {"encoder_bias": np.zeros(_N_HIDDEN), "output": np.zeros(_N_HIDDEN), "output_bias": np.zeros(1)}
 
 
-def forward(weights: Weights, bags: Bags) -> _Pass:
+def forward(weights: Weights, bags: Bags) -> Layers:
     """Encodes the passages, takes a softmax of their gated attention within each bag, and scores the weighted mean."""
     firsts, bag = bags.bounds[:-1], arrays.owners_of(bags.bounds)
     encoded = np.tanh(bags.features @ weights["encoder"] + weights["encoder_bias"])
@@ -183,7 +188,7 @@ def forward(weights: Weights, bags: Bags) -> _Pass:
     attention /= np.add.reduceat(attention, firsts)[bag]
     pooled = np.add.reduceat(attention[:, None] * encoded, firsts)
     scores = sigmoid(pooled @ weights["output"] + weights["output_bias"])
-    return _Pass(encoded, content, gate, attention, pooled, scores)
+    return Layers(encoded, content, gate, attention, pooled, scores)
 
 
 def gradients(weights: Weights, bags: Bags, targets: np.ndarray) -> Weights:

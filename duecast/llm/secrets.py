@@ -82,6 +82,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     Each of ``SHAPES`` is matched leftmost and without overlaps, and matches that are too short are then dropped.
     The model adds the ``random`` tokens that none of those touches. Every row is scanned by its whole text alone,
     and a null text has no secrets.
+    Texts of any length are read whole, an empty table stays empty, and other columns pass through unless a result
+    replaces them.
     """
     return docs.withColumn("secrets", per_text(lambda texts: scanner.scan(texts), _SECRETS, valid_text()))
 

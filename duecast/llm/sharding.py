@@ -57,6 +57,7 @@ def assign_shards(
     as 1. Balance comes first: a group too large for one shard is split.
 
     Rows that share an id, or have none, stay together as one document and take consecutive slots.
+    An empty table stays empty, and other columns pass through unless a result replaces them.
     """
     doc_id = F.col("doc_id").cast("long")
     weight = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))

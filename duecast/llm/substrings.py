@@ -71,6 +71,8 @@ def remove_repeated_words(docs: DataFrame, search: FMIndexSearch = FMIndexSearch
 
     A null text has no words. A row without an id loses nothing and takes nothing from others. Rows that share an id
     are each returned, and do not count as earlier than one another.
+    Texts of any length are read whole, an empty table stays empty, and other columns pass through unless a result
+    replaces them.
     """
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,16 +54,11 @@ _ASSESSMENT = f"struct<score: double, hits: array<struct<word: string, term: str
 _TRAINING_HIT = f"struct<doc_id: bigint, word: bigint, term: bigint, edits: bigint, {_FLAGS}>"
 
 
-@dataclass(frozen=True)
 class HitFinder:
     """Finds a lexicon's terms in texts. ``harmless`` holds the hashes of ordinary words that only resemble one."""
 
-    terms: Sequence[Term]
-    harmless: np.ndarray
-
-    @cached_property
-    def automaton(self) -> LexiconAutomaton:
-        return LexiconAutomaton(self.terms)
+    def __init__(self, terms: Sequence[Term], harmless: np.ndarray) -> None:
+        self.terms, self.harmless, self.automaton = terms, harmless, LexiconAutomaton(terms)
 
     def hits(self, texts: Texts) -> pa.RecordBatch:
         """The distinct hits of each text, in order: ``row``, ``word``, ``term``, ``edits`` and the contexts."""
@@ -145,6 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Adds ``score``, ``predicted`` (1 from the threshold up) and ``hits``, the distinct matches and their contexts.
 
     Every row is scored by its whole text alone. A null or empty text has no hits, and so the lowest score.
+    Texts of any length are read whole, an empty table stays empty, and other columns pass through unless a result
+    replaces them.
     """
     assessment = per_text(lambda texts: model.assess(texts), _ASSESSMENT, valid_text())
     predicted = (assessment["score"] >= threshold).cast("int")
