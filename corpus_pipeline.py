@@ -7,6 +7,9 @@ operator says, and makes an empty table of an empty one.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.llm.decontamination import drop_leaks
@@ -14,7 +17,8 @@ from duecast.llm.mixing import mix_sources
 from duecast.llm.near_copies import drop_near_copies
 from duecast.llm.quality import drop_low_quality, fit_quality
 from duecast.llm.queries import QUALITY, read_table, stored_size
-from duecast.llm.sharding import assign_shards, equal_text_links
+from duecast.llm.sharding import assign_shards, equal_text_links, write_shards
+from duecast.session import build_session
 from duecast.sources.storage import materialize
 
 
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Runs the stages and writes the shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
