@@ -55,5 +55,7 @@ def test_odd_rows_pass_through_every_stage(spark, small_dir):
 def test_an_empty_corpus_gives_empty_shards(spark, small_dir, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         read_table(spark, small_dir, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
-    shards = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "shards")])
+    assert [file.name for file in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
+    shards = corpus_pipeline.shard(spark, read_table(spark, str(tmp_path)), str(tmp_path))
     assert shards.count() == 0 and shards.columns[-2:] == ["shard", "slot"]
