@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from duecast.config import DELIVERED, LABEL, PURCHASED
@@ -190,10 +191,11 @@ def test_a_fit_is_the_same_on_any_number_of_cores(spark, toy, toy_train, learner
     assert_same_table(*scored)
 
 
-def test_walking_forward_learns_only_from_earlier_deliveries(spark, odd):
+def test_walking_forward_learns_only_from_earlier_deliveries(spark, odd, tmp_path):
     master = odd["master_table"].to_pandas()
     known, bought = master[master[DELIVERED] < "2018-03-01"], master[master[PURCHASED].dt.to_period("M") == "2018-03"]
-    rows, learner = spark.createDataFrame(odd["master_table"]), STANDARD_LEARNERS["logreg"]
+    pq.write_table(odd["master_table"], tmp_path / "master.parquet")
+    rows, learner = spark.read.parquet(str(tmp_path)), STANDARD_LEARNERS["logreg"]
     too_early, march = walk_forward(rows, learner, ["2015-12", "2018-03"]).collect()
     assert too_early == ("2015-12", 0, 0, 0, 0, None, None, march.auc_test)
     assert march[1:5] == (len(known), known[LABEL].sum(), len(bought), bought[LABEL].sum()) and march.auc_fit > 0.7
