@@ -106,8 +106,9 @@ def with_repeated_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
             judged = stored(_judge_in_cells(passages, n_bytes, search), folder)
             found.append(judged.where(F.isnull("text")))
             pieces = judged.where(F.isnotnull("text")).drop("end")
-        covers = F.sort_array(F.collect_set(F.struct("start", "end")))
-        spans = stored(stack(found).groupBy("doc_id", "version").agg(_merged(covers).alias("spans")))
+        covers = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covers")
+        covered = stack(found).groupBy("doc_id", "version").agg(covers)
+        spans = stored(covered.select("doc_id", "version", _merged(F.col("covers")).alias("spans")))
     marked = attach(docs, spans, {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")})
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
