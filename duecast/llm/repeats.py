@@ -109,7 +109,8 @@ def with_repeated_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
         covers = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covers")
         covered = stack(found).groupBy("doc_id", "version").agg(covers)
         spans = stored(covered.select("doc_id", "version", _merged(F.col("covers")).alias("spans")))
-    marked = attach(docs, spans, {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")})
+    # Spark would judge this table by its compressed size, which puts no bound on its arrays in a broadcast.
+    marked = attach(docs, spans.hint("merge"), {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")})
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 
