@@ -45,7 +45,7 @@ def test_without_labels_abuse_is_told_from_quotation(spark):
         "What an imbecile.": 1,
         'The sign read "you are an idiot" in red.': 0,
         "> you moron\nPlease keep this polite.": 0,
-        "The witness said the driver shouted moron.": 0,
+        "The witness said the cyclist shouted moron.": 0,
         "You are not stupid.": 0,
         "A scam, in sum.": 0,
     }
