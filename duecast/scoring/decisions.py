@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.rules import RULES, FeatureRules
-from duecast.functions.expressions import band, half_even, named, sigmoid
+from duecast.functions.expressions import band, half_even, named
 from duecast.models.bundle import Bundle
 from duecast.operators.concurrency import concurrently
 from duecast.scoring import form
