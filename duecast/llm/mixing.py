@@ -46,7 +46,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     rate, copy_no = unused_name(docs, "rate"), unused_name(docs, "copy_no")
     targets = source_targets(_sizes(docs), recipe)
     rated = attach(docs, targets.select("source", F.col("rate").alias(rate)), ["source"], targets.count())
-    copies = F.array_repeat(F.lit(0), _copies(F.col(rate), recipe))
+    copies = F.array_repeat(F.lit(0), _copies(F.col(rate), _draw_key(), recipe))
     return rated.withColumn(copy_no, F.explode(copies)).drop(rate, copy_no)
 
 
@@ -57,12 +57,13 @@ def plan_copies(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     The draw is a hash of its id, so reruns and retried tasks agree.
 
     A null text has size 0, and a null source is a source of its own. Repeated rows each count. Rows with the same
-    id, or with none, share one draw.
+    id share one draw, and a row without an id draws by its text.
     Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     sizes = stored(_sizes(docs))
     targets = source_targets(sizes, recipe)
-    return attach(sizes, targets, ["source"], targets.count()).withColumn("copies", _copies(F.col("rate"), recipe))
+    rated = attach(sizes, targets, ["source"], targets.count())
+    return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw_key"), recipe)).drop("draw_key")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -82,7 +83,11 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _sizes(docs: DataFrame) -> DataFrame:
     n_words = per_text(lambda texts: pa.array(np.diff(texts.words().bounds)), "bigint", F.col("text").cast("binary"))
-    return docs.select("doc_id", "source", n_words).toDF("doc_id", "source", "size")
+    return docs.select("doc_id", "source", n_words, _draw_key()).toDF("doc_id", "source", "size", "draw_key")
+
+
+def _draw_key() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -110,6 +115,6 @@ def _size_per_weight(sources: DataFrame, cap: Column, budget: float) -> float:
         level, n_capped = unspent / open_weight, n_now
 
 
-def _copies(rate: Column, recipe: Recipe) -> Column:
-    one_more = random_fraction(F.col("doc_id").cast("long"), "mix", recipe.seed) < rate - F.floor(rate)
+def _copies(rate: Column, key: Column, recipe: Recipe) -> Column:
+    one_more = random_fraction(key, "mix", recipe.seed) < rate - F.floor(rate)
     return F.floor(rate).cast("int") + one_more.cast("int")

@@ -42,6 +42,12 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
         assert sum(len(row[1].split()) * n for row, n in own.items()) == pytest.approx(8100, rel=0.03)
 
 
+def test_a_source_without_ids_still_meets_its_target(spark):
+    docs = sourced(spark, [(None, f"text {n}", "web") for n in range(4000)])
+    copies = Counter(counted(mix_sources(docs)).values())
+    assert set(copies) == {1, 2} and copies.total() == 4000 and copies[2] == pytest.approx(2000, rel=0.06)
+
+
 def test_odd_rows_are_mixed_as_planned(spark):
     rows = [(doc_id, text, [None, "", "web"][n % 3]) for n, (doc_id, text) in enumerate(odd_rows())]
     docs = with_clashes(sourced(spark, rows), "size rate _rate copies")
