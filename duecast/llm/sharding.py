@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duecast.config import SEED
 from duecast.functions.draws import random_bits
 from duecast.functions.expressions import position_in
-from duecast.llm.tables import attach, attach_salted, stored
+from duecast.llm.tables import attach, attach_salted, stored, unused_name
 from duecast.operators.running import MAX_SLICES, SLICES_PER_PARTITION, sliced_running_sums
 from duecast.sources.storage import scratch_folder
 
@@ -34,12 +34,14 @@ class ShardPlan:
     Attributes:
         slack: The fraction by which linked documents may overfill a shard. It helps where nearly all are linked.
         max_rounds: Propagation also stops as soon as nothing moves.
+        max_rows_together: The most rows with one id that count as one document, and so meet in one task.
     """
 
     n_shards: int = 16
     slack: float = 0.0
     max_rounds: int = 12
     seed: int = SEED
+    max_rows_together: int = 1024
 
     def __post_init__(self) -> None:
         if not 1 <= self.n_shards <= MAX_SHARDS:
@@ -56,16 +58,22 @@ def assign_shards(
     as bytes, each shard's total is within about one document of the mean; a weight that is null or below 1 counts
     as 1. Balance comes first: a group too large for one shard is split.
 
-    Rows that share an id, or have none, stay together as one document and take consecutive slots.
+    Rows that share an id, or have none, stay together as one document and take consecutive slots. If there are
+    more of them than ``plan.max_rows_together``, each is placed on its own, like a document without links. Where
+    those rows go depends on the input's partitioning.
     An empty table stays empty, and other columns pass through unless a result replaces them.
     """
     doc_id = F.col("doc_id").cast("long")
     weight = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))
+    row_no, is_crowd = unused_name(docs, "row_no"), F.col("n_rows") > plan.max_rows_together
     with scratch_folder(docs.sparkSession, "shards") as folder:
         nodes = docs.groupBy(doc_id.alias("doc_id")).agg(F.sum(weight).alias("weight"), F.count("*").alias("n_rows"))
         edges = stored(_both_ways(links), folder)
         has_links = edges.select("doc_id", F.lit(True).alias("has_links")).distinct()
         nodes = stored(attach(nodes, has_links, ["doc_id"]), folder)
+        docs, singles = _split_off_crowds(docs, nodes.where(is_crowd), row_no)
+        single_nodes = singles.select(doc_id, weight, F.lit(1), row_no).toDF("doc_id", "weight", "n_rows", "row_no")
+        nodes = nodes.where(~is_crowd).unionByName(single_nodes, allowMissingColumns=True)
         linked, loose = (nodes.where(test("has_links")).drop("has_links") for test in (F.isnotnull, F.isnull))
 
         totals = dict(nodes.groupBy("has_links").sum("weight").collect())
@@ -75,12 +83,13 @@ def assign_shards(
         placed, loads = _propagate(placed, edges, shares + (shares * plan.slack).astype(np.int64), plan, folder)
         placed = placed.union(stored(_deal(loose, _fill_evenly(loads, loose_total), plan), folder))
 
-        numbered = _lined_up(placed, ["shard"], "n_rows", plan)
-        places = stored(numbered.select("doc_id", "shard", (F.col("reach") - F.col("n_rows")).alias("slot")))
+        numbered = _lined_up(placed, ["shard"], "n_rows", plan).withColumn("slot", F.col("reach") - F.col("n_rows"))
+        places = stored(numbered.select("doc_id", "row_no", "shard", "slot"))
     # These are the keys that the join shuffles by, so numbering a document's rows does not shuffle them again.
     own_rows = Window.partitionBy(F.coalesce(doc_id, F.lit(0)), F.isnull(doc_id)).orderBy("slot")
-    located = attach(docs, places, {"doc_id": doc_id})
-    return located.withColumn("slot", F.col("slot") + F.row_number().over(own_rows) - 1)
+    together = attach(docs, places.where(F.isnull("row_no")).drop("row_no"), {"doc_id": doc_id})
+    apart = attach(singles, places.where(F.isnotnull("row_no")).drop("doc_id"), {"row_no": F.col(row_no)})
+    return together.withColumn("slot", F.col("slot") + F.row_number().over(own_rows) - 1).union(apart.drop(row_no))
 
 
 def links_by_key(docs: DataFrame, key: Column) -> DataFrame:
@@ -104,6 +113,16 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     in_order.write.parquet(path, partitionBy=["shard", "part"])
 
 
+def _split_off_crowds(docs: DataFrame, crowds: DataFrame, row_no: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is not in ``crowds``, and the others, stored with numbers that no retry can change."""
+    if not (n_crowds := crowds.count()):
+        return docs, docs.limit(0).withColumn(row_no, F.lit(None).cast("long"))
+    marks = stored(crowds.select("doc_id", F.lit(True).alias(row_no)))
+    marked = attach(docs, marks, {"doc_id": F.col("doc_id").cast("long")}, n_crowds)
+    singles = marked.where(F.col(row_no)).withColumn(row_no, F.monotonically_increasing_id())
+    return marked.where(F.isnull(row_no)).drop(row_no), stored(singles)
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     one, other = F.col("doc_id").cast("long"), F.col("other_id").cast("long")
     directions = (F.struct(a.alias("doc_id"), b.alias("other_id")) for a, b in ((one, other), (other, one)))
@@ -124,9 +143,9 @@ def _lined_up(nodes: DataFrame, group: list[str], length: str, plan: ShardPlan)
     """Adds ``reach``: the total ``length`` up to and including each node, in a shuffled order of its group."""
     n_slices = SLICES_PER_PARTITION * int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = -(-min(n_slices, MAX_SLICES) // (plan.n_shards if group else 1))
-    draw = random_bits("doc_id", length, plan.seed)
+    draw = random_bits(F.struct("doc_id", "row_no"), length, plan.seed)
     sliced = nodes.withColumn("slice", F.floor(draw * (n_slices / 2.0**64)))
-    return sliced_running_sums(sliced, group, "slice", [draw, "doc_id"], {"reach": F.col(length)})
+    return sliced_running_sums(sliced, group, "slice", [draw, "doc_id", "row_no"], {"reach": F.col(length)})
 
 
 def _deal(nodes: DataFrame, rooms: np.ndarray, plan: ShardPlan) -> DataFrame:

@@ -59,6 +59,18 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assert counted(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)).total() == len(rows)
 
 
+def test_a_crowd_of_rows_with_one_id_or_none_is_spread_over_all_shards(spark):
+    given = [((None, f"text {n}"), (7, "the same row"), (n, "other"))[n % 3] for n in range(600)]
+    docs = with_clashes(documents(spark, given), "row_no _row_no shard")
+    plan = ShardPlan(n_shards=4, max_rows_together=50)
+    rows = assign_shards(docs, links(spark, [(2, 5), (7, 8)]), plan=plan).collect()
+    assert row_counts(rows, 4) == [150] * 4
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
+    assert {(row.row_no, row["_row_no"]) for row in rows} == {("mine", "mine")}
+    shards = {doc_id: {row.shard for row in rows if row.doc_id == doc_id} for doc_id in (None, 7, 2, 5)}
+    assert shards[None] == shards[7] == {0, 1, 2, 3} and shards[2] == shards[5]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert assign_shards(documents(spark, []), links(spark, []), plan=ShardPlan(n_shards=1)).collect() == []
 
