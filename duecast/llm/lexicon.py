@@ -18,6 +18,8 @@ from duecast.llm.arrays import bounds_of
 from duecast.llm.text import Texts
 
 NO_TERM = -1
+# A term that ends in this sign is a stem: whatever follows it in a word costs no edit.
+ANY_ENDING = "*"
 
 _DEAD, _START = 0, 1
 _CODE_POINTS = 0x110000
@@ -26,7 +28,7 @@ _FOREIGN = "\0"
 
 
 class Term(NamedTuple):
-    """A word, and how many insertions, deletions, substitutions or swaps of neighbours a match may need."""
+    """A word or stem, and how many insertions, deletions, substitutions or swaps of neighbours a match may need."""
 
     word: str
     max_edits: int
@@ -46,6 +48,7 @@ class LexiconAutomaton:
         self.terms = terms
         self.children: list[dict[str, int]] = [{}]
         self.term_at: dict[int, int] = {}
+        self.endings: set[int] = set()
         # The most edits that any term at or below a node allows.
         self.budgets = [max((term.max_edits for term in terms), default=0)]
         self.is_known = np.zeros(max((ord(c) for term in terms for c in term.word), default=0) + 2, bool)
@@ -88,6 +91,8 @@ class LexiconAutomaton:
                 self.budgets.append(0)
             self.budgets[node] = max(self.budgets[node], term.max_edits)
         self.term_at.setdefault(node, term_no)
+        if term.word.endswith(ANY_ENDING):
+            self.endings.add(node)
 
     def _follow(self, move: int) -> int:
         if move not in self.transitions:
@@ -101,6 +106,8 @@ class LexiconAutomaton:
             if awaited:
                 if character == awaited:
                     self._reach(reached, node, edits)
+            elif node in self.endings:
+                self._reach(reached, node, edits)
             elif edits == self.budgets[node]:
                 if character in self.children[node]:
                     self._reach(reached, self.children[node][character], edits)
@@ -116,6 +123,8 @@ class LexiconAutomaton:
         """Adds a position, and those that leaving out the term's next characters leads to."""
         if edits <= self.budgets[node] and edits < state.get((node, awaited), edits + 1):
             state[_Position(node, awaited)] = edits
+            if not awaited and (ending := self.children[node].get(ANY_ENDING)) in self.endings:
+                self._reach(state, ending, edits)
             if not awaited and edits < self.budgets[node]:
                 for child in self.children[node].values():
                     self._reach(state, child, edits + 1)

@@ -1,9 +1,11 @@
 """Toxicity from lexicon hits, misspelled ones included, weighed by the words around them.
 
-The lexicon is a seed list plus the words that the labels tie to toxic documents. A hit's strength, from 0 to 1,
-depends on its term, its edit distance and its context: quoted, reported and negated uses are weaker, and those aimed
-at the reader are stronger. A document's score rises with the sum of its strengths. All weights are fitted around
-priors, which decide wherever the labels are silent.
+The lexicon is a seed list plus the words and stems that the labels tie to toxic documents. A stem pools the evidence
+of forms that are each too rare to learn, and also catches forms that no labelled document has.
+
+A hit's strength, from 0 to 1, depends on its term, its edit distance and its context: quoted, reported and negated
+uses are weaker, and those aimed at the reader are stronger. A document's score rises with the sum of its strengths.
+All weights are fitted around priors, which decide wherever the labels are silent.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm import arrays
-from duecast.llm.lexicon import NO_TERM, LexiconAutomaton, Term
+from duecast.llm.lexicon import ANY_ENDING, NO_TERM, LexiconAutomaton, Term
 from duecast.llm.text import Spans, Texts, fold_case, is_among, per_text, scan_texts, string_hashes, valid_text
 from duecast.llm.training import SampleBound, Weights, descend, labelled_sample, sigmoid
 from duecast.sources.storage import scratch_folder
@@ -45,6 +47,7 @@ _BIAS_PRIOR, _GAIN_PRIOR, _PRIOR_VARIANCE = -4.0, 8.0, 4.0
 _N_STEPS, _RATE = 400, 0.2
 
 _MAX_TERM_LENGTH = 32
+_STEM_LENGTHS = range(3, 9)
 _MIN_STRENGTH = 0.06
 # Text in double quotation marks of any style on one line, or a line quoted as in e-mail.
 _QUOTATION = re.compile(r'"[^"\n]{1,400}"|(?:“|„|«).{1,400}?(?:”|“|»)|^>.*'.encode(), re.MULTILINE)
@@ -107,13 +110,16 @@ def fit_toxicity(
     bound: SampleBound = TRAINING_SAMPLE,
     max_learned_terms: int = MAX_LEARNED_TERMS,
 ) -> ToxicityModel:
-    """Learns terms and weights from a ``labelled_sample``. Without any labels, the seeds and the priors remain."""
+    """Learns terms and weights from a ``labelled_sample``. Without any labels, the seeds and the priors remain.
+
+    A seed may be a stem, such as ``idiot*``.
+    """
     seeds = list(dict.fromkeys(fold_case(pa.array(seed_terms, pa.string())).to_pylist()))
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         sample = labelled_sample(docs, labels, bound, folder)
         known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         targets = known["label"].to_numpy()
-        telling = _telling_words(sample, targets, max_learned_terms)
+        telling = _most_specific_first(_telling_terms(sample, targets, max_learned_terms))
         learned = [word for word in telling if word not in seeds]
         terms = [Term(word, _allowed_edits(word, 2)) for word in seeds]
         terms += [Term(word, _allowed_edits(word, 1)) for word in learned]
@@ -152,8 +158,8 @@ def _tokens(texts: Texts) -> Spans:
 
 
 def _allowed_edits(word: str, most: int) -> int:
-    """None below five characters and one below nine: short words have too many innocent neighbours."""
-    return min((len(word) - 1) // 4, most)
+    """None below five characters and one below nine. Short words, like stems, have too many innocent neighbours."""
+    return 0 if word.endswith(ANY_ENDING) else min((len(word) - 1) // 4, most)
 
 
 def _inside_quotations(texts: Texts, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -164,10 +170,11 @@ def _inside_quotations(texts: Texts, rows: np.ndarray, positions: np.ndarray) ->
     return np.searchsorted(edges, positions, "right") % 2 == 1
 
 
-def _telling_words(sample: DataFrame, targets: np.ndarray, limit: int) -> dict[str, float]:
-    """The words found mostly in toxic documents, with the log-likelihood ratio against their meaning nothing.
+def _telling_terms(sample: DataFrame, targets: np.ndarray, limit: int) -> dict[str, float]:
+    """The words and stems found mostly in toxic documents, with the log-likelihood ratio against their meaning nothing.
 
-    A word counts at most once for each word that precedes it, so copies of one text are not evidence many times over.
+    A term counts at most once for each document, and for each word that precedes it. So neither a long text nor the
+    copies of one are evidence many times over.
     """
     if len(np.unique(targets)) < 2:
         return {}
@@ -175,33 +182,65 @@ def _telling_words(sample: DataFrame, targets: np.ndarray, limit: int) -> dict[s
     def surprise(share: Column, expected: float) -> Column:
         return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
 
-    counts = scan_texts(sample, _count_words, "word string, n long, n_toxic long, settings long")
-    totals = counts.groupBy("word").agg(
-        (F.sum("n_toxic") / F.sum("n")).alias("share"),
-        F.least(F.sum("n"), F.bit_count(F.bit_or("settings"))).alias("n"),
+    counts = scan_texts(sample, _count_words, "word string, n long, n_toxic long, settings long, holders long")
+    totals = _with_stems(counts).select(
+        "term",
+        (F.col("n_toxic") / F.col("n")).alias("share"),
+        F.least("n", F.bit_count("settings"), F.bit_count("holders")).alias("n"),
     )
     n, share, usual = F.col("n"), F.col("share"), float(targets.mean())
     evidence = n * (surprise(share, usual) + surprise(1 - share, 1 - usual))
-    telling = totals.where((n >= 2) & (share >= (1 + usual) / 2)).select("word", evidence.alias("evidence"))
-    return dict(telling.orderBy(F.desc("evidence"), "word").limit(limit).collect())
+    telling = totals.where((n >= 2) & (share >= (1 + usual) / 2)).select("term", evidence.alias("evidence"))
+    return dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).collect())
+
+
+def _with_stems(counts: DataFrame) -> DataFrame:
+    """The totals per ``term``: each word, and each beginning at which words part ways, none outweighing the rest."""
+    totals = [F.sum(name).alias(name) for name in ("n", "n_toxic")]
+    totals += [F.bit_or(name).alias(name) for name in ("settings", "holders")]
+    word, term = F.col("word"), F.col("term")
+    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS)
+    terms = counts.groupBy(word).agg(*totals).withColumn("term", F.explode(F.array(word, *stems))).dropna()
+    next_character = F.ascii(word.substr(F.length(term), F.lit(1)))
+    is_stem = (F.min(next_character) < F.max(next_character)) & (2 * F.max("n_toxic") <= F.sum("n_toxic"))
+    tallied = terms.groupBy(term).agg(*totals, is_stem.alias("is_stem"))
+    return tallied.where(F.col("is_stem") | ~term.endswith(ANY_ENDING))
+
+
+def _most_specific_first(evidence: dict[str, float]) -> dict[str, float]:
+    """Words before stems, and long stems before short ones. A doubtful term is left to a surer stem that covers it."""
+
+    def is_needed(term: str) -> bool:
+        stems = (term[:length] + ANY_ENDING for length in _STEM_LENGTHS)
+        return evidence[term] >= min(_CHANCE_EVIDENCE, max(evidence.get(stem, 0.0) for stem in stems))
+
+    needed = sorted(filter(is_needed, evidence), key=lambda term: (1, -len(term)) if term.endswith(ANY_ENDING) else ())
+    return {term: evidence[term] for term in needed}
 
 
 def _count_words(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Per word: its documents, its toxic documents, and 64 bits into which the words before it are hashed."""
+    """Per word: its documents, its toxic documents, and two hashed sets: the words before it and its documents."""
     tokens = _tokens(texts)
     token_nos, spellings = tokens.encoded()
     folded = fold_case(spellings).dictionary_encode()
     words, word_nos = folded.dictionary.cast("string"), folded.indices.to_numpy()[token_nos]
     owners = arrays.owners_of(tokens.bounds)
-    befores = np.roll(string_hashes(words)[word_nos], 1) * ~arrays.changes(owners)
-    settings = np.zeros(len(words), np.int64)
-    np.bitwise_or.at(settings, word_nos, 1 << (befores.view(np.int64) & 63))
+
+    def as_bits(hashes: np.ndarray) -> np.ndarray:
+        bits = np.zeros(len(words), np.int64)
+        np.bitwise_or.at(bits, word_nos, 1 << (hashes.view(np.int64) & 63))
+        return bits
 
     pairs = np.sort(word_nos * np.int64(len(texts)) + owners)
-    word_nos, owners = np.divmod(pairs[arrays.changes(pairs)], len(texts))
-    n_toxic = np.bincount(word_nos, rows["label"].to_numpy()[owners]).astype(np.int64)
-    counts = pa.record_batch({"word": words, "n": np.bincount(word_nos), "n_toxic": n_toxic, "settings": settings})
-    return counts.filter(pc.less_equal(pc.utf8_length(words), _MAX_TERM_LENGTH))
+    held, holders = np.divmod(pairs[arrays.changes(pairs)], len(texts))
+    counts = {
+        "word": words,
+        "n": np.bincount(held),
+        "n_toxic": np.bincount(held, rows["label"].to_numpy()[holders]).astype(np.int64),
+        "settings": as_bits(np.roll(string_hashes(words)[word_nos], 1) * ~arrays.changes(owners)),
+        "holders": as_bits(arrays.scramble(rows["doc_id"].to_numpy())[owners]),
+    }
+    return pa.record_batch(counts).filter(pc.less_equal(pc.utf8_length(words), _MAX_TERM_LENGTH))
 
 
 def _training_hits(sample: DataFrame, finder: HitFinder) -> pa.Table:

@@ -37,6 +37,15 @@ def test_the_automaton_finds_the_nearest_term(lexicon, words):
         assert (edits, term_no) == min((d for d in distances if d[0] <= terms[d[1]].max_edits), default=(0, NO_TERM))
 
 
+@given(st.text("abc", min_size=1, max_size=5), st.integers(0, 2), st.lists(st.text("abcz", max_size=8), max_size=30))
+@settings(deadline=None, database=None, max_examples=200)
+def test_a_stem_matches_the_nearest_beginning_of_a_word(stem, max_edits, words):
+    automaton = LexiconAutomaton([Term(f"{stem}*", max_edits)])
+    for word, term_no, edits in zip(words, *automaton.match(pa.array(words, pa.string())), strict=True):
+        least = min(brute_force.edit_distance(word[:length], stem) for length in range(len(word) + 1))
+        assert (edits, term_no) == ((least, 0) if least <= max_edits else (0, NO_TERM))
+
+
 def test_without_labels_abuse_is_told_from_quotation(spark):
     cases = {
         "You are an idiot.": 1,
@@ -62,6 +71,16 @@ def test_labels_teach_new_terms_and_harmless_lookalikes(spark):
     assert (hit.word, hit.term, hit.edits, hit.quoted) == ("grobnick", "grobnik", 1, True)
 
 
+def test_rare_forms_teach_their_stem_but_one_common_word_does_not(spark):
+    insults = [f"snarv{first}{second}" for first in "aeiou" for second in "klmnt"] + ["plonker"] * 25
+    words = [*insults, "plover", "plough", *["fine"] * 250]
+    rows = [(n, f"{prose(20, n)} {word} {prose(20, 1000 + n)}") for n, word in enumerate(words)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < len(insults))) for n, _ in rows]))
+    texts = ["such snarvish ways", "a plonker", "a plot", "a snare"]
+    assert predictions(spark, score_toxicity, model, texts) == [1, 1, 0, 0]
+    assert score_toxicity(documents(spark, [(1, texts[0])]), model).first().hits[0].term == "snarv*"
+
+
 def test_gradients_of_the_attention_network():
     random, targets = np.random.default_rng(0), np.array([1, 0, 1])
     bags = quality.passage_features(Texts.of(pa.array([prose(150, 1), prose(60, 2) + JUNK, ""])))
