@@ -2,9 +2,13 @@
 
 Groups need connectivity, not every link. So a bucket's members are first compared with its smallest member alone,
 which joins a crowd of near copies in linear time. Only those that then lie outside the bucket's largest component
-are compared with all its members, which finds every remaining link. That second sweep grows with the product of the
+are compared with all its members, which finds every remaining link. That last sweep grows with the product of the
 two counts, in tiles of bounded size.
 
+Boilerplate fills buckets with documents that are alike but do not link. So a bucket with more than a tile of
+outsiders is thinned first: counting the shingles that a member shares with no other component proves, without any
+comparison, that most cannot reach the threshold. The rest are compared with the member that has the fewest of those.
+
 Pairs never become rows. Documents that share buckets are dealt into the same blocks, the screen only says which
 documents are needed for which two blocks, and the task for those blocks returns a spanning forest of their links.
 """
@@ -32,6 +36,7 @@ _PAIRS_AT_ONCE = 2**16
 
 _DIGEST = ["n_shingles", "set_sum", "set_check"]
 _SIGNATURE = "doc_id long, version long, n_shingles long, set_sum long, set_check long, sketch binary, keys array<long>"
+_SHINGLE = "doc_id long, version long, component_id long, shingle long"
 _VISIT = "low_block long, high_block long, doc_id long"
 
 
@@ -39,7 +44,7 @@ def near_copy_groups(docs: DataFrame, rule: Resemblance = Resemblance(), tile_ro
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id reachable through links, and that document is the one kept. ``tile_rows``
-    only sizes the tasks.
+    only sizes the tasks and says which buckets are thinned; the result does not depend on it.
 
     A null text, or one without words, links with nothing. A row without an id links with nothing and is kept. Rows
     that share an id are one document with the links of all its texts, and each is returned.
@@ -90,6 +95,38 @@ def _sign(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBat
     return pa.record_batch(columns)
 
 
+def _list_shingles(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch:
+    shingles, bounds = rule.shingle_sets(texts)
+    holders = rows.select(["doc_id", "version", "component_id"]).take(arrays.owners_of(bounds))
+    return holders.append_column("shingle", pa.array(shingles.view(np.int64)))
+
+
+def _placed(frame: DataFrame, components: DataFrame) -> DataFrame:
+    return attach(frame, components, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _probing_hubs(members: DataFrame) -> DataFrame:
+    """The members, with each bucket's ``hub`` as its one probe."""
+    return members.withColumns({"is_probe": F.col("doc_id") == F.col("hub"), "n_probes": F.lit(1)})
+
+
+def _probing_outsiders(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of some ``_divided_buckets``, with those outside the largest component as probes."""
+    undecided = attach(members, buckets, ["key"]).where(F.col("n_probes") > 0)
+    return undecided.withColumn("is_probe", F.col("component_id") != F.col("largest_id"))
+
+
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several components: ``n_members``, the ``largest_id`` and the ``n_probes`` outside it."""
+    parties = members.groupBy("key", "component_id").agg(F.count("*").alias("n"))
+    buckets = parties.groupBy("key").agg(
+        F.sum("n").alias("n_members"),
+        F.max(F.struct("n", "component_id"))["component_id"].alias("largest_id"),
+        (F.sum("n") - F.max("n")).alias("n_probes"),
+    )
+    return buckets.where(F.col("n_probes") > 0)
+
+
 class _Search:
     """The sets that share a band with another: their bucket ``members`` and their ``texts``."""
 
@@ -105,31 +142,53 @@ class _Search:
         nodes = self._in_blocks(homed)
         versions = identified_texts(docs).withColumn("version", F.xxhash64("text"))
         texts = versions.join(nodes.drop("block"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-        self.texts = stored(texts.select("doc_id", "sketch", F.col("text").cast("binary")), folder)
-        self.members = stored(attach(shared, nodes, ["doc_id", "version"]).drop("version"), folder)
+        self.texts = stored(texts.select("doc_id", "version", "sketch", F.col("text").cast("binary")), folder)
+        self.members = stored(attach(shared, nodes, ["doc_id", "version"]), folder)
 
     def components(self, known_links: DataFrame) -> DataFrame:
         """The components of the known links together with all links among the members."""
         alone = {"component_id": F.col("doc_id")}
-        around_hubs = self.members.withColumns(
-            alone | {"is_probe": F.col("doc_id") == F.col("hub"), "n_probes": F.lit(1)}
-        )
-        links = self._links(around_hubs, self.texts.withColumns(alone))
-        rough = connected_components(links.union(known_links), self.folder)
-
-        def placed(frame: DataFrame) -> DataFrame:
-            return attach(frame, rough, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
-
-        crowds = stored(placed(self.members.where(F.col("n_members") > 2)), self.folder)
-        parties = crowds.groupBy("key", "component_id").agg(F.count("*").alias("n"))
-        largest = parties.groupBy("key").agg(F.max(F.struct("n", "component_id")).alias("largest"))
-        outsiders = {
-            "is_probe": F.col("component_id") != F.col("largest.component_id"),
-            "n_probes": F.col("n_members") - F.col("largest.n"),
-        }
-        undecided = attach(crowds, largest, ["key"]).withColumns(outsiders).where(F.col("n_probes") > 0)
-        links = self._links(undecided, placed(self.texts))
-        return rough if links.isEmpty() else connected_components(links.union(rough), self.folder)
+        links = self._links(_probing_hubs(self.members.withColumns(alone)), self.texts.withColumns(alone))
+        found = connected_components(links.union(known_links), self.folder)
+        members, buckets = self._survey(self.members.where(F.col("n_members") > 2), found)
+
+        is_crowded = F.col("n_probes") > self.tile_rows
+        if not buckets.where(is_crowded).isEmpty():
+            undecided = _probing_outsiders(members, buckets)
+            crowds, others = (undecided.where(part).select(members.columns) for part in (is_crowded, ~is_crowded))
+            thinned = self._thinned(stored(crowds, self.folder))
+            found = self._extended(found, _probing_hubs(thinned))
+            members, buckets = self._survey(others.unionByName(thinned), found)
+        return self._extended(found, _probing_outsiders(members, buckets))
+
+    def _survey(self, members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members with their ``component_id``, and the buckets that those still divide."""
+        placed = stored(_placed(members, components), self.folder)
+        return placed, stored(_divided_buckets(placed), self.folder)
+
+    def _extended(self, components: DataFrame, members: DataFrame) -> DataFrame:
+        """The components once the probes among the members have been linked."""
+        links = self._links(members, _placed(self.texts, components))
+        return components if links.isEmpty() else connected_components(links.union(components), self.folder)
+
+    def _thinned(self, members: DataFrame) -> DataFrame:
+        """The members that may still link with another component of their bucket, and a new ``hub`` for each bucket.
+
+        A shingle is private if only one component has it. Two sets of different components have none of their
+        private shingles in common, while their union holds all of one set and the private ones of the other.
+        """
+        rule, identity = self.rule, ["doc_id", "version"]
+        texts = self.texts.join(members.select(*identity, "component_id").distinct(), identity)
+        shingles = scan_texts(texts, lambda chunk, rows: _list_shingles(chunk, rows, rule), _SHINGLE)
+        spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
+        marked = attach(shingles, stored(spread.where("is_shared"), self.folder), ["shingle"])
+        counts = F.count("is_shared").alias("n_shared"), F.count_if(F.isnull("is_shared")).alias("n_private")
+        sized = members.join(stored(marked.groupBy(*identity).agg(*counts), self.folder), identity)
+
+        plainest = sized.groupBy("key").agg(F.min(F.struct("n_private", "doc_id")).alias("plainest"))
+        least_union = F.col("n_shared") + F.col("n_private") + F.col("plainest.n_private")
+        hopeful = attach(sized, plainest, ["key"]).where(100 * F.col("n_shared") >= rule.min_percent * least_union)
+        return stored(hopeful.withColumn("hub", F.col("plainest.doc_id")).select(members.columns), self.folder)
 
     def _in_blocks(self, homed: DataFrame) -> DataFrame:
         """Packs small homes into blocks and splits large ones."""

@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from duecast.llm import queries
+from duecast.llm import near_copies, queries
 from duecast.llm.components import connected_components
 from duecast.llm.exact_copies import drop_exact_copies, exact_groups
 from duecast.llm.near_copies import drop_near_copies, near_copy_groups
 from duecast.llm.sketches import Resemblance, differing_bits, odd_sketches
+from duecast.llm.tables import total_of
 from duecast.llm.text import Texts
 from duecast.operators.frames import small_frame
 from duecast.specifications import specification
@@ -94,6 +95,27 @@ def test_a_crowd_of_loose_copies_in_small_tiles(spark):
     assert counted(near_copy_groups(documents(spark, rows), FOUR_WORDS, tile_rows=24)) == Counter(expected)
 
 
+def test_a_crowd_around_boilerplate_is_thinned_without_losing_a_link(spark, monkeypatch):
+    def page(own: int, n_words: int) -> str:
+        return " ".join([prose(103, 6), *(f"p{own}w{n}" for n in range(n_words))])
+
+    # Of 100 common shingles, the page with 2 more reaches exactly those with up to 23 more.
+    rows = [(n, page(n, 40 - n % 25)) for n in range(400)]
+    rows += [(500, page(500, 2)), (501, page(0, 39)), (502, page(1, 38)), (502, page(502, 23))]
+    n_pairs, tiles = [], near_copies._Search._tiles
+
+    def counting_tiles(search, members):
+        n_pairs.append(total_of(members, "n_probes"))
+        return tiles(search, members)
+
+    monkeypatch.setattr(near_copies._Search, "_tiles", counting_tiles)
+    found = counted(near_copy_groups(documents(spark, rows), FOUR_WORDS, tile_rows=16))
+    assert found == Counter(brute_force.near_copy_groups(rows, 4))
+    assert {(16, 124, 16, True), (17, 123, 1, False), (501, 139, 0, False)} <= set(found)
+    with_first_hubs, *later = n_pairs
+    assert sum(later) < with_first_hubs <= FOUR_WORDS.n_bands * len(rows)
+
+
 def test_near_duplicates_of_the_sample_corpus(spark, medium_dir):
     expected = brute_force.near_copy_groups(stored_rows(medium_dir), 4)
     assert counted(queries.near_duplicates(spark, medium_dir)) == Counter(expected)
