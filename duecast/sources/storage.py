@@ -101,6 +101,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, label))
 
 
+def bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """``materialize`` in sorted buckets, so that any number of joins on the key shuffle only their other side."""
+    spark, name = frame.sparkSession, f"duecast_{uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        # The returned plan knows the files and their buckets, so nothing needs to stay in the catalog.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _locate(spark, path)

@@ -15,7 +15,7 @@ from duecast.orders.views import main_sellers
 from duecast.scoring import decisions, form
 from duecast.scoring.saved import SavedModel
 from duecast.sources.schemas import SCHEMAS
-from duecast.sources.storage import materialize
+from duecast.sources.storage import bucketed
 from duecast.streaming.runner import StreamJob
 from duecast.streaming.upserts import UpsertTable
 
@@ -58,8 +58,8 @@ def latest_scores(log: DataFrame, folder: str) -> StreamJob:
 
 
 def seller_totals(orders: DataFrame, items: DataFrame, folder: str) -> StreamJob:
-    """Keeps each seller's record. The static ``items`` are reduced to main sellers once, not in every batch."""
-    sellers = materialize(main_sellers(items).where("main_seller_id IS NOT NULL"), "main-sellers")
+    """Keeps each seller's record. The static ``items`` are reduced to main sellers and shuffled only once."""
+    sellers = bucketed(main_sellers(items).where("main_seller_id IS NOT NULL"), "order_id", "main-sellers")
     totals = (
         close_orders(orders)
         .join(sellers, "order_id")

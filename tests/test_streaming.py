@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from duecast.operators.frames import small_frame
 from duecast.scoring.decisions import IN_SERVICE
 from duecast.scoring.saved import load_saved_model
+from duecast.session import temporary_defaults
 from duecast.sources.tables import Tables
 from duecast.streaming import jobs
 from duecast.streaming.runner import STATE_SETTINGS, StreamJob
@@ -69,6 +70,20 @@ def test_sellers_count_each_order_once(spark, odd, tmp_path):
     assert_same_table(totals, odd["seller_totals"])
 
 
+def test_a_batch_of_orders_does_not_shuffle_the_main_sellers(spark, odd, tmp_path, capsys):
+    tables = Tables(spark, odd.folder)
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = jobs.seller_totals(tables.stream("shop_orders"), tables["order_items"], str(tmp_path)).start()
+        try:
+            query.processAllAvailable()
+            query.explain()
+        finally:
+            query.stop()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(order_id") == 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_windows_take_in_orders_however_late(spark, odd, tmp_path):
     def build(orders):
         return jobs.sliding_late_rate(orders, str(tmp_path))
