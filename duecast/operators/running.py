@@ -36,8 +36,9 @@ def running_sums(
     ``totals`` map new column names to non-null values; summing 1 gives a rank. ``frame`` is read several
     times, so it should be a stored or checkpointed table.
     """
-    sliced = _with_balanced_slice(frame, [*group, *order], min_slice_rows)
-    return sliced_running_sums(sliced, group, "_slice", order, sums, totals).drop("_slice")
+    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced, n_slices = _with_balanced_slice(frame, [*group, *order], n_partitions, min_slice_rows)
+    return sliced_running_sums(sliced, group, "_slice", order, sums, totals, min(n_slices, n_partitions)).drop("_slice")
 
 
 def sliced_running_sums(
@@ -47,11 +48,13 @@ def sliced_running_sums(
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
     totals: Mapping[str, Column] | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """``running_sums`` for rows that already have a slice number that never falls along their group's order.
 
     One row is broadcast per slice of each group that has several. The caller keeps that number bounded:
-    with cuts along ``(group, order)`` it is at most twice the number of cuts.
+    with cuts along ``(group, order)`` it is at most twice the number of cuts. Given ``n_tasks``, the slice numbers
+    are dealt to that many tasks in turn. A hash, with so few slices for each task, gives some thrice their share.
     """
     totals, piece = totals or {}, [*group, slice_no]
     whole_group, whole_piece = Window.partitionBy(*group), Window.partitionBy(*piece)
@@ -66,7 +69,8 @@ def sliced_running_sums(
     carried = piece_sums.select(
         F.struct(*piece).alias("_piece"), outside.alias("_outside"), F.count("*").over(whole_group).alias("_n_pieces")
     ).where("_n_pieces > 1")
-    inside = frame.select(
+    dealt = frame.repartitionById(n_tasks, slice_no) if n_tasks else frame
+    inside = dealt.select(
         "*",
         *(F.sum(value).over(up_to_row).alias(name) for name, value in sums.items()),
         *(F.sum(value).over(whole_piece).alias(name) for name, value in totals.items()),
@@ -102,13 +106,15 @@ def with_trailing_mean(
     )
 
 
-def _with_balanced_slice(frame: DataFrame, keys: Sequence[Column | str], min_slice_rows: int) -> DataFrame:
-    """Appends ``_slice``, a row's position among at most ``MAX_SLICES`` sampled cut points.
+def _with_balanced_slice(
+    frame: DataFrame, keys: Sequence[Column | str], n_partitions: int, min_slice_rows: int
+) -> tuple[DataFrame, int]:
+    """Appends ``_slice``, a row's position among at most ``MAX_SLICES`` sampled cut points, and counts the slices.
 
     The cuts become a literal, so the slice is a pure function of the row. The sample decides only how even
     the slices are, never the result, and a retried task cannot place a row differently.
     """
-    n_rows, n_partitions = frame.count(), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = frame.count()
     n_slices = min(max(SLICES_PER_PARTITION * n_partitions, n_rows // MAX_SLICE_ROWS), MAX_SLICES)
     slice_rows = max(min_slice_rows, n_rows // n_slices)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
@@ -120,4 +126,5 @@ def _with_balanced_slice(frame: DataFrame, keys: Sequence[Column | str], min_sli
     # As JSON, any number of struct-valued cuts make a single constant in the plan.
     n_cuts, as_json = cuts.select(F.size("cuts"), F.to_json("cuts")).collect()[0]
     constant_cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["_key"].dataType)))
-    return keyed.withColumn("_slice", position_in(constant_cuts, F.col("_key"), n_cuts)).drop("_key")
+    slice_no = position_in(constant_cuts, F.col("_key"), n_cuts).cast("int")
+    return keyed.withColumn("_slice", slice_no).drop("_key"), n_cuts + 1

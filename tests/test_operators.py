@@ -51,7 +51,7 @@ def test_running_sums_spread_a_hot_group_over_tasks(spark, skewed):
         placed = ranked.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert placed[placed.key == "hot"].task.value_counts(normalize=True).max() < 0.4
+    assert placed[placed.key == "hot"].task.value_counts(normalize=True).max() < 0.25
 
 
 def test_trailing_mean_reaches_across_blocks(skewed):
