@@ -1,50 +1,47 @@
 """Near-duplicate groups: MinHash bands propose pairs, odd sketches screen them, and full sets confirm them.
 
-Groups need connectivity, not every link. So a bucket's members are first compared with its smallest member alone,
-which joins a crowd of near copies in linear time. Only those that then lie outside the bucket's largest component
-are compared with all its members, which finds every remaining link. That last sweep grows with the product of the
-two counts, in tiles of bounded size.
+Groups need connectivity, not every link. So a set confirms only its closest sketch matches, the components are
+contracted, and the search goes on only where a list still holds several components and has untried pairs.
 
-Boilerplate fills buckets with documents that are alike but do not link. So a bucket with more than a tile of
-outsiders is thinned first: counting the shingles that a member shares with no other component proves, without any
-comparison, that most cannot reach the threshold. The rest are compared with the member that has the fewest of those.
-
-Pairs never become rows. Documents that share buckets are dealt into the same blocks, the screen only says which
-documents are needed for which two blocks, and the task for those blocks returns a spanning forest of their links.
+The first round works on the bands' buckets. It settles the small ones, and joins most of a crowd of near copies in
+linear time. The sets of the buckets that it leaves open are listed anew under their rarest shingles, which rules out
+most of the remaining pairs exactly (see ``prefix_lists``). Each further round lets the sets that are still outside a
+list's largest component meet several times as many members, until every list is settled. No pair is given up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.llm import arrays
+from duecast.llm import arrays, prefix_lists
 from duecast.llm.components import connected_components
-from duecast.llm.sketches import SKETCH_WORDS, Resemblance, differing_bits, odd_sketches
-from duecast.llm.tables import attach, count_groups, identified_texts, slot_of, stored, total_of, without_documents
+from duecast.llm.screening import SET_NAME, Effort, Screen, Side, propose
+from duecast.llm.sketches import SKETCH_WORDS, Resemblance, differing_bits, odd_sketches, set_parities
+from duecast.llm.tables import attach, only_documents, stored, without_documents
 from duecast.llm.text import Texts, scan_texts
 from duecast.sources.storage import scratch_folder
 
-# A side of a screening tile has about this many documents. So has a block, or fewer if they have many shingles.
-TILE_ROWS = 512
-_SHINGLES_PER_ROW = 1024
-_PAIRS_AT_ONCE = 2**16
+# A side of a screening tile has about this many sets.
+TILE_ROWS = 256
+# A set is in many buckets, and meets other members in each, so small tiles are enough for it to find its crowd.
+_BAND_EFFORT = Effort(tile_rows=16, n_tiles=1, quota=2)
+_FIRST_QUOTA, _GROWTH = 4, 8
 
 _DIGEST = ["n_shingles", "set_sum", "set_check"]
 _SIGNATURE = "doc_id long, version long, n_shingles long, set_sum long, set_check long, sketch binary, keys array<long>"
-_SHINGLE = "doc_id long, version long, component_id long, shingle long"
-_VISIT = "low_block long, high_block long, doc_id long"
+_SET = "doc_id long, version long, sketch binary, parities binary, shingles array<long>"
 
 
 def near_copy_groups(docs: DataFrame, rule: Resemblance = Resemblance(), tile_rows: int = TILE_ROWS) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id reachable through links, and that document is the one kept. ``tile_rows``
-    only sizes the tasks and says which buckets are thinned; the result does not depend on it.
+    only sizes the tasks; the result does not depend on it.
 
     A null text, or one without words, links with nothing. A row without an id links with nothing and is kept. Rows
     that share an id are one document with the links of all its texts, and each is returned.
@@ -59,10 +56,9 @@ def near_copy_groups(docs: DataFrame, rule: Resemblance = Resemblance(), tile_ro
         # Equal sets are searched once, under their smallest id.
         firsts = linkable.groupBy(*_DIGEST).agg(F.min("doc_id").alias("first_id"))
         rows = stored(attach(signatures.drop("sketch", "keys"), firsts, _DIGEST), folder)
-        sets = linkable.join(rows.where(F.col("doc_id") == F.col("first_id")), ["doc_id", "version"], "left_semi")
-        components = _Search(docs, sets, rule, tile_rows, folder).components(
-            rows.select("doc_id", F.col("first_id").alias("other_id"))
-        )
+        searched = linkable.join(rows.where(F.col("doc_id") == F.col("first_id")), SET_NAME, "left_semi")
+        equal_sets = rows.select("doc_id", F.col("first_id").alias("other_id"))
+        components = _Search(versioned, searched, rule, folder).components(equal_sets, tile_rows)
         component_id = F.coalesce("component_id", "doc_id")
         groups = attach(rows, components, ["doc_id"]).select(
             "doc_id", "n_shingles", component_id.alias("component_id"), F.isnull("component_id").alias("kept")
@@ -95,199 +91,93 @@ def _sign(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBat
     return pa.record_batch(columns)
 
 
-def _list_shingles(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch:
+def _list_sets(texts: Texts, rows: pa.RecordBatch, rule: Resemblance) -> pa.RecordBatch:
     shingles, bounds = rule.shingle_sets(texts)
-    holders = rows.select(["doc_id", "version", "component_id"]).take(arrays.owners_of(bounds))
-    return holders.append_column("shingle", pa.array(shingles.view(np.int64)))
-
-
-def _placed(frame: DataFrame, components: DataFrame) -> DataFrame:
-    return attach(frame, components, ["doc_id"]).withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    parities = pa.array([bitmap.tobytes() for bitmap in set_parities(shingles, bounds)], pa.binary())
+    named = rows.select([*SET_NAME, "sketch"]).append_column("parities", parities)
+    return named.append_column("shingles", arrays.list_column(shingles.view(np.int64), bounds))
 
 
-def _probing_hubs(members: DataFrame) -> DataFrame:
-    """The members, with each bucket's ``hub`` as its one probe."""
-    return members.withColumns({"is_probe": F.col("doc_id") == F.col("hub"), "n_probes": F.lit(1)})
+def _screen_sketches(one: Side, other: Side, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    n_bits = differing_bits(one["sketch"], other["sketch"])
+    close = np.flatnonzero((n_bits <= max_bits) & (one["doc_id"] != other["doc_id"]))
+    return close, n_bits[close]
 
 
-def _probing_outsiders(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of some ``_divided_buckets``, with those outside the largest component as probes."""
-    undecided = attach(members, buckets, ["key"]).where(F.col("n_probes") > 0)
-    return undecided.withColumn("is_probe", F.col("component_id") != F.col("largest_id"))
-
-
-def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that hold several components: ``n_members``, the ``largest_id`` and the ``n_probes`` outside it."""
-    parties = members.groupBy("key", "component_id").agg(F.count("*").alias("n"))
-    buckets = parties.groupBy("key").agg(
-        F.sum("n").alias("n_members"),
-        F.max(F.struct("n", "component_id"))["component_id"].alias("largest_id"),
-        (F.sum("n") - F.max("n")).alias("n_probes"),
-    )
-    return buckets.where(F.col("n_probes") > 0)
+def _still_divided(entries: DataFrame, open_lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries of the open lists that hold several components, with ``component_id`` and the ``largest_id``."""
+    placed = attach(entries.join(open_lists, "key", "left_semi"), components, ["doc_id"])
+    placed = placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    parties = placed.groupBy("key", "component_id").agg(F.count("*").alias("n"))
+    largest = F.max(F.struct("n", "component_id"))["component_id"]
+    lists = parties.groupBy("key").agg(F.when(F.count("*") > 1, largest).alias("largest_id")).dropna()
+    return attach(placed, lists, ["key"]).where(F.isnotnull("largest_id"))
 
 
 class _Search:
-    """The sets that share a band with another: their bucket ``members`` and their ``texts``."""
-
-    def __init__(self, docs: DataFrame, sets: DataFrame, rule: Resemblance, tile_rows: int, folder: str) -> None:
-        self.rule, self.tile_rows, self.folder = rule, tile_rows, folder
-        entries = stored(sets.select("doc_id", "version", "n_shingles", "sketch", "keys").distinct(), folder)
-        banded = entries.select("doc_id", "version", F.explode("keys").alias("key"))
-        buckets = banded.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n_members"))
-        shared = stored(attach(banded, buckets.where(F.col("n_members") > 1), ["key"]).dropna(), folder)
-
-        homes = shared.groupBy("doc_id", "version").agg(F.min("hub").alias("home"))
-        homed = stored(homes.join(entries.drop("keys"), ["doc_id", "version"]), folder)
-        nodes = self._in_blocks(homed)
-        versions = identified_texts(docs).withColumn("version", F.xxhash64("text"))
-        texts = versions.join(nodes.drop("block"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-        self.texts = stored(texts.select("doc_id", "version", "sketch", F.col("text").cast("binary")), folder)
-        self.members = stored(attach(shared, nodes, ["doc_id", "version"]), folder)
-
-    def components(self, known_links: DataFrame) -> DataFrame:
-        """The components of the known links together with all links among the members."""
-        alone = {"component_id": F.col("doc_id")}
-        links = self._links(_probing_hubs(self.members.withColumns(alone)), self.texts.withColumns(alone))
+    """The members of the bands' shared ``buckets``, and their ``sets``."""
+
+    def __init__(self, texts: DataFrame, signatures: DataFrame, rule: Resemblance, folder: str) -> None:
+        self.rule, self.folder, self.max_bits = rule, folder, rule.max_differing_bits()
+        signed = stored(signatures.select(*SET_NAME, "sketch", "keys").distinct(), folder)
+        banded = signed.select(*SET_NAME, F.explode("keys").alias("key"))
+        sizes = banded.groupBy("key").agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
+        self.buckets = stored(attach(banded, sizes, ["key"]).dropna(), folder)
+
+        sharing = stored(signed.drop("keys").join(self.buckets.select(*SET_NAME).distinct(), SET_NAME), folder)
+        needed = only_documents(texts, sharing).dropDuplicates(SET_NAME).join(sharing.hint("merge"), SET_NAME)
+        self.sets = stored(scan_texts(needed, partial(_list_sets, rule=rule), _SET), folder)
+
+    def components(self, known_links: DataFrame, tile_rows: int) -> DataFrame:
+        """The components of the known links together with all links among the sets."""
+        links, open_lists = self._round(self._band_seats(), partial(_screen_sketches, max_bits=self.max_bits))
         found = connected_components(links.union(known_links), self.folder)
-        members, buckets = self._survey(self.members.where(F.col("n_members") > 2), found)
-
-        is_crowded = F.col("n_probes") > self.tile_rows
-        if not buckets.where(is_crowded).isEmpty():
-            undecided = _probing_outsiders(members, buckets)
-            crowds, others = (undecided.where(part).select(members.columns) for part in (is_crowded, ~is_crowded))
-            thinned = self._thinned(stored(crowds, self.folder))
-            found = self._extended(found, _probing_hubs(thinned))
-            members, buckets = self._survey(others.unionByName(thinned), found)
-        return self._extended(found, _probing_outsiders(members, buckets))
-
-    def _survey(self, members: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members with their ``component_id``, and the buckets that those still divide."""
-        placed = stored(_placed(members, components), self.folder)
-        return placed, stored(_divided_buckets(placed), self.folder)
-
-    def _extended(self, components: DataFrame, members: DataFrame) -> DataFrame:
-        """The components once the probes among the members have been linked."""
-        links = self._links(members, _placed(self.texts, components))
-        return components if links.isEmpty() else connected_components(links.union(components), self.folder)
-
-    def _thinned(self, members: DataFrame) -> DataFrame:
-        """The members that may still link with another component of their bucket, and a new ``hub`` for each bucket.
-
-        A shingle is private if only one component has it. Two sets of different components have none of their
-        private shingles in common, while their union holds all of one set and the private ones of the other.
-        """
-        rule, identity = self.rule, ["doc_id", "version"]
-        texts = self.texts.join(members.select(*identity, "component_id").distinct(), identity)
-        shingles = scan_texts(texts, lambda chunk, rows: _list_shingles(chunk, rows, rule), _SHINGLE)
-        spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-        marked = attach(shingles, stored(spread.where("is_shared"), self.folder), ["shingle"])
-        counts = F.count("is_shared").alias("n_shared"), F.count_if(F.isnull("is_shared")).alias("n_private")
-        sized = members.join(stored(marked.groupBy(*identity).agg(*counts), self.folder), identity)
-
-        plainest = sized.groupBy("key").agg(F.min(F.struct("n_private", "doc_id")).alias("plainest"))
-        least_union = F.col("n_shared") + F.col("n_private") + F.col("plainest.n_private")
-        hopeful = attach(sized, plainest, ["key"]).where(100 * F.col("n_shared") >= rule.min_percent * least_union)
-        return stored(hopeful.withColumn("hub", F.col("plainest.doc_id")).select(members.columns), self.folder)
-
-    def _in_blocks(self, homed: DataFrame) -> DataFrame:
-        """Packs small homes into blocks and splits large ones."""
-        rows = F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1.0))
-        n_cells = count_groups(homed.sparkSession, round(total_of(homed, rows)), max(self.tile_rows // 2, 1))
-        celled = homed.withColumn("cell", slot_of(n_cells, "home"))
-        splits = celled.groupBy("cell").agg(F.ceil(F.sum(rows) / self.tile_rows).alias("n_parts"))
-        block = slot_of(F.col("n_parts"), "doc_id").cast("long") * n_cells + F.col("cell")
-        return attach(celled, splits, ["cell"], n_cells).select("doc_id", "version", "sketch", block.alias("block"))
-
-    def _links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links that connect each probe with all its near copies among the other components of its buckets."""
-        rule = self.rule
-        least = float(rule.estimate(rule.max_differing_bits()))
-        visits = self._tiles(members).mapInArrow(lambda tiles: _screen(tiles, rule, least), _VISIT).distinct()
-        meetings = visits.join(texts, "doc_id").groupBy("low_block", "high_block")
-        links = meetings.applyInArrow(lambda docs: _confirm(docs, rule, least), "doc_id long, other_id long")
-        return stored(links, self.folder)
-
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Each bucket as rows of some ``probes`` and some ``members``, in which every probe meets every member."""
-        n_probe_parts, n_member_parts = (F.ceil(F.col(n) / self.tile_rows) for n in ("n_probes", "n_members"))
-
-        def seats(as_probe: bool, own: Column, n_opposite: Column, stride: Column | int) -> Column:
-            return F.transform(
-                F.sequence(F.lit(0), n_opposite - 1),
-                lambda part: F.struct((own + part * stride).alias("tile"), F.lit(as_probe).alias("as_probe")),
-            )
-
-        as_member = seats(False, slot_of(n_member_parts, "doc_id"), n_probe_parts, n_member_parts)
-        as_probe = seats(True, slot_of(n_probe_parts, "doc_id") * n_member_parts, n_member_parts, 1)
-        seated = members.select(
+        crowded = _still_divided(self.buckets, open_lists, found).select(*SET_NAME).distinct()
+        entries = prefix_lists.prefix_entries(self.sets.join(crowded, SET_NAME, "left_semi"), self.rule)
+        entries = stored(entries, self.folder)
+
+        screen = partial(prefix_lists.screen, rule=self.rule, max_bits=self.max_bits)
+        open_lists, effort = entries.select("key").distinct(), Effort(tile_rows, 1, _FIRST_QUOTA)
+        while not open_lists.isEmpty():
+            entries = stored(_still_divided(entries, open_lists, found), self.folder)
+            links, open_lists = self._round(self._prefix_seats(entries), screen, effort)
+            if not links.isEmpty():
+                found = connected_components(links.union(found), self.folder)
+            effort = Effort(tile_rows, _GROWTH * effort.n_tiles, _GROWTH * effort.quota)
+        return found
+
+    def _band_seats(self) -> DataFrame:
+        """A bucket is one meeting, at which every set is both a probe and a member."""
+        return self.buckets.join(self.sets.hint("merge"), SET_NAME).select(
             "key",
-            F.struct("doc_id", "component_id", "block", "sketch").alias("node"),
-            F.inline(F.when(F.col("is_probe"), F.concat(as_member, as_probe)).otherwise(as_member)),
+            F.lit(0).alias("meeting"),
+            F.col("n_members").alias("n_probes"),
+            "n_members",
+            F.explode(F.lit([True, False])).alias("is_probe"),
+            F.struct(*SET_NAME, "sketch").alias("set"),
         )
-        # Screening is heavy for its bytes, so its tasks are not left to be merged by size.
-        n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return seated.repartition(n_tasks, "key", "tile").groupBy("key", "tile").agg(
-            F.collect_list(F.when(F.col("as_probe"), F.col("node"))).alias("probes"),
-            F.collect_list(F.when(~F.col("as_probe"), F.col("node"))).alias("members"),
-        )
-
 
-class _Side:
-    """One side of a batch of tiles as flat arrays."""
-
-    def __init__(self, lists: pa.ListArray) -> None:
-        self.bounds = arrays.bounds_of(lists.value_lengths().to_numpy())
-        *numbers, sketches = lists.flatten().flatten()
-        self.doc_ids, self.components, self.blocks = (column.to_numpy() for column in numbers)
-        self.sketches = _sketch_matrix(sketches)
-
-
-def _sketch_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return Texts.of(column).data.view(np.uint64).reshape(-1, SKETCH_WORDS)
-
-
-def _screen(tiles: Iterator[pa.RecordBatch], rule: Resemblance, least: float) -> Iterator[pa.RecordBatch]:
-    """Sends both documents of each pair with an estimate of at least ``least`` to the meeting of their blocks."""
-    for batch in tiles:
-        probes, members = _Side(batch["probes"]), _Side(batch["members"])
-        tile = arrays.owners_of(probes.bounds)
-        n_partners = np.diff(members.bounds)[tile]
-        for first, end in arrays.batches(arrays.bounds_of(n_partners), _PAIRS_AT_ONCE):
-            left = np.repeat(np.arange(first, end), n_partners[first:end])
-            right = arrays.ranges(members.bounds[tile[first:end]], n_partners[first:end])
-            estimates = rule.estimate(differing_bits(probes.sketches[left], members.sketches[right]))
-            is_close = (estimates >= least) & (probes.components[left] != members.components[right])
-            left, right = left[is_close], right[is_close]
-            yield _visits(probes, left, members.blocks[right])
-            yield _visits(members, right, probes.blocks[left])
-
-
-def _visits(side: _Side, rows: np.ndarray, other_blocks: np.ndarray) -> pa.RecordBatch:
-    codes = np.sort(other_blocks * len(side.doc_ids) + rows)
-    other_blocks, rows = np.divmod(codes[arrays.changes(codes)], len(side.doc_ids))
-    low, high = np.sort([side.blocks[rows], other_blocks], axis=0)
-    return pa.record_batch({"low_block": low, "high_block": high, "doc_id": side.doc_ids[rows]})
-
-
-def _confirm(docs: pa.Table, rule: Resemblance, least: float) -> pa.Table:
-    """Compares the full sets of a meeting's close pairs, and links each component to the least one that it joins."""
-    shingles, bounds = rule.shingle_sets(Texts.of(docs["text"]))
-    shingle_nos = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    sizes, sketches, is_own = np.diff(bounds), _sketch_matrix(docs["sketch"]), np.zeros(len(shingles), bool)
-    is_close = rule.estimate(differing_bits(sketches[:, None], sketches)) >= least
-    before = docs["component_id"].to_numpy()
-    after = before.copy()
-    for row in range(1, len(docs)):
-        partners = np.flatnonzero(is_close[row, :row] & (after[:row] != after[row]))
-        if len(partners):
-            own = shingle_nos[bounds[row] : bounds[row + 1]]
-            is_own[own] = True
-            hits = is_own[shingle_nos[arrays.ranges(bounds[partners], sizes[partners])]]
-            is_own[own] = False
-            common = np.add.reduceat(hits, arrays.bounds_of(sizes[partners])[:-1], dtype=np.int64)
-            linked = partners[100 * common >= rule.min_percent * (sizes[row] + sizes[partners] - common)]
-            joined = after[np.append(linked, row)]
-            after[np.isin(after, joined)] = joined.min()
-    moved, rows = np.unique(before[after != before], return_index=True)
-    return pa.table({"doc_id": moved, "other_id": after[after != before][rows]})
+    def _prefix_seats(self, entries: DataFrame) -> DataFrame:
+        seats = prefix_lists.meetings(entries, self.folder).join(self.sets.hint("merge"), SET_NAME)
+        return seats.withColumn("set", F.struct(*prefix_lists.ENTRY_FIELDS, "sketch", "parities"))
+
+    def _round(self, seats: DataFrame, screen: Screen, effort: Effort = _BAND_EFFORT) -> tuple[DataFrame, DataFrame]:
+        """The links among each probe's closest matches, and the keys of the lists that have untried pairs."""
+        closest_first = Window.partitionBy(*SET_NAME).orderBy("distance", "other_id", "other_version")
+        is_tried = F.dense_rank().over(closest_first) <= effort.quota
+        proposals = stored(propose(seats, screen, effort).withColumn("is_tried", is_tried), self.folder)
+        untried = proposals.where("NOT is_tried").select("key")
+        open_lists = untried.union(seats.where(effort.misses_members()).select("key")).distinct()
+        return stored(self._confirmed(proposals.where("is_tried")), self.folder), stored(open_lists, self.folder)
+
+    def _confirmed(self, proposals: DataFrame) -> DataFrame:
+        """The proposals whose full sets link. A pair's sets are fetched once, however often it was proposed."""
+        own = F.struct(*SET_NAME)
+        other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_version").alias("version"))
+        pairs = proposals.select(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")).distinct()
+        for end in ("low", "high"):
+            sets = self.sets.select(own.alias(end), F.col("shingles").alias(f"{end}_set"))
+            pairs = pairs.join(sets.hint("merge"), end)
+        n_both = (F.size("low_set") + F.size("high_set")).cast("long")
+        linked = pairs.where(self.rule.allows(n_both - 2 * F.size(F.array_intersect("low_set", "high_set")), n_both))
+        return linked.select("low.doc_id", F.col("high.doc_id").alias("other_id"))

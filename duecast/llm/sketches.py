@@ -8,6 +8,7 @@ as precise at high similarities as all the samples together.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 
@@ -16,6 +17,9 @@ from duecast.llm.text import Texts
 
 SKETCH_BITS = 512
 SKETCH_WORDS = SKETCH_BITS // 64
+PARITY_WORDS = 32
+
+Counts = TypeVar("Counts")
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,10 @@ class Resemblance:
     def n_samples(self) -> int:
         return self.n_bands * self.band_rows
 
+    def allows(self, n_differing: Counts, n_both: Counts) -> Counts:
+        """Whether two sets link, given how many shingles only one of them has and the sum of their sizes."""
+        return (100 + self.min_percent) * n_differing <= (100 - self.min_percent) * n_both
+
     def shingle_sets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 64-bit shingle hashes of each text, with A to Z in lower case, and their bounds."""
         words = Texts(texts.data | texts.between("A", "Z").view(np.uint8) << 5, texts.bounds).words()
@@ -99,6 +107,14 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(parities).view(np.uint64).reshape(len(samples), SKETCH_WORDS)
 
 
+def set_parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The odd sketch of each whole set. Two sets differ in at least as many shingles as these differ in bits."""
+    bitmaps = np.zeros((len(bounds) - 1, PARITY_WORDS), np.uint64)
+    words, bits = np.divmod(shingles % np.uint64(64 * PARITY_WORDS), np.uint64(64))
+    np.bitwise_xor.at(bitmaps, (arrays.owners_of(bounds), words.astype(np.int64)), np.uint64(1) << bits)
+    return bitmaps
+
+
 def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The XOR population count of sketches, whose words are the last axis."""
-    return sum(np.bitwise_count(left[..., word] ^ right[..., word]).astype(np.int16) for word in range(SKETCH_WORDS))
+    return np.bitwise_count(left ^ right).sum(axis=-1, dtype=np.int64)

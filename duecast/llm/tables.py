@@ -72,9 +72,17 @@ def attach_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in a stored table. The texts are shuffled only if that has many rows."""
-    ids = unwanted.select("doc_id")
+    return _sifted(docs, unwanted.select("doc_id"), "left_anti")
+
+
+def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that ``without_documents`` leaves out."""
+    return _sifted(docs, wanted.select("doc_id"), "left_semi")
+
+
+def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     few_or_many = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge")
-    return docs.join(few_or_many, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return docs.join(few_or_many, docs["doc_id"] == ids["doc_id"], how)
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:

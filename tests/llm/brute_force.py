@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
+import numpy as np
+
 Rows = Sequence[tuple]
 
 
@@ -55,13 +57,17 @@ def components(links: Sequence[tuple[int, int]]) -> dict[int, int]:
 def near_copy_groups(rows: Rows, size: int, percent: int = 80) -> list[tuple]:
     """Per row: its id, set size, component, and whether it is kept."""
     sets, holders, links = [shingles(text, size) for _, text in rows], defaultdict(list), []
-    for row, (doc_id, _) in enumerate(rows):
-        if doc_id is not None:
-            for other, common in Counter(other for shingle in sets[row] for other in holders[shingle]).items():
-                if 100 * common >= percent * (len(sets[row]) + len(sets[other]) - common):
-                    links.append((doc_id, rows[other][0]))
-            for shingle in sets[row]:
-                holders[shingle].append(row)
+    named = [row for row, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[row]]
+    for row in named:
+        for shingle in sets[row]:
+            holders[shingle].append(row)
+    holders, sizes = {shingle: np.array(own) for shingle, own in holders.items()}, np.array(list(map(len, sets)))
+    joined = np.arange(len(rows))
+    for row in named:
+        common = np.bincount(np.concatenate([holders[shingle] for shingle in sets[row]]))[:row]
+        linked = np.unique(joined[:row][100 * common >= percent * (sizes[row] + sizes[:row] - common)])
+        joined[np.isin(joined, linked)] = row
+        links += [(rows[row][0], rows[other][0]) for other in linked]
     least = components(links)
     return [(i, len(own), least.get(i, i), least.get(i, i) == i) for (i, _), own in zip(rows, sets)]
 

@@ -9,13 +9,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from duecast.llm import near_copies, queries
+from duecast.llm import near_copies, queries, screening
 from duecast.llm.components import connected_components
 from duecast.llm.exact_copies import drop_exact_copies, exact_groups
 from duecast.llm.near_copies import drop_near_copies, near_copy_groups
 from duecast.llm.sketches import Resemblance, differing_bits, odd_sketches
-from duecast.llm.tables import total_of
 from duecast.llm.text import Texts
 from duecast.operators.frames import small_frame
 from duecast.specifications import specification
@@ -95,25 +95,56 @@ def test_a_crowd_of_loose_copies_in_small_tiles(spark):
     assert counted(near_copy_groups(documents(spark, rows), FOUR_WORDS, tile_rows=24)) == Counter(expected)
 
 
-def test_a_crowd_around_boilerplate_is_thinned_without_losing_a_link(spark, monkeypatch):
+@pytest.fixture
+def work(monkeypatch) -> Counter:
+    """Counts the pairs that are screened, and the rows that go into tiles and come out of them."""
+    done = Counter()
+
+    def counting(seats, screen, effort):
+        tiles, proposals = screening.tiles(seats, effort), screening.propose(seats, screen, effort)
+        n_probes, n_members = F.size("probes"), F.size("members")
+        n_pairs, n_seats = tiles.agg(F.sum(n_probes * n_members), F.sum(n_probes + n_members)).fillna(0).first()
+        done.update(pairs=n_pairs, seats=n_seats, proposals=proposals.count())
+        return proposals
+
+    monkeypatch.setattr(near_copies, "propose", counting)
+    return done
+
+
+def test_a_crowd_around_boilerplate_is_ruled_out_without_losing_a_link(spark, work):
     def page(own: int, n_words: int) -> str:
         return " ".join([prose(103, 6), *(f"p{own}w{n}" for n in range(n_words))])
 
     # Of 100 common shingles, the page with 2 more reaches exactly those with up to 23 more.
-    rows = [(n, page(n, 40 - n % 25)) for n in range(400)]
-    rows += [(500, page(500, 2)), (501, page(0, 39)), (502, page(1, 38)), (502, page(502, 23))]
-    n_pairs, tiles = [], near_copies._Search._tiles
+    rows = [(n, page(n, 40 - n % 25)) for n in range(1500)]
+    rows += [(2000, page(2000, 2)), (2001, page(0, 39)), (2002, page(1, 38)), (2002, page(2002, 23))]
+    found = counted(near_copy_groups(documents(spark, rows), FOUR_WORDS))
+    assert found == Counter(brute_force.near_copy_groups(rows, 4))
+    assert {(16, 124, 16, True), (17, 123, 1, False), (2001, 139, 0, False)} <= set(found)
+    assert work["pairs"] < 200 * len(rows)
 
-    def counting_tiles(search, members):
-        n_pairs.append(total_of(members, "n_probes"))
-        return tiles(search, members)
 
-    monkeypatch.setattr(near_copies._Search, "_tiles", counting_tiles)
-    found = counted(near_copy_groups(documents(spark, rows), FOUR_WORDS, tile_rows=16))
-    assert found == Counter(brute_force.near_copy_groups(rows, 4))
-    assert {(16, 124, 16, True), (17, 123, 1, False), (501, 139, 0, False)} <= set(found)
-    with_first_hubs, *later = n_pairs
-    assert sum(later) < with_first_hubs <= FOUR_WORDS.n_bands * len(rows)
+def test_the_work_on_loose_copies_grows_linearly(spark, work):
+    text, done = prose(120, 4), []
+    for n_copies in (1000, 4000):
+        work.clear()
+        rows = [(n, edited(text, 1 + n % 4, n)) for n in range(n_copies)]
+        found = counted(near_copy_groups(documents(spark, rows), FOUR_WORDS))
+        assert found == Counter(brute_force.near_copy_groups(rows, 4))
+        done.append(work.copy())
+    assert all(done[1][figure] < 5 * done[0][figure] for figure in ("pairs", "seats", "proposals"))
+
+
+def test_copies_of_many_lengths_lose_no_link(spark):
+    words, draw = prose(90, 7).split(), random.Random(8)
+
+    def shortened(n_dropped: int) -> str:
+        return " ".join(words[at] for at in sorted(draw.sample(range(len(words)), len(words) - n_dropped)))
+
+    rows = [(n, edited(shortened(draw.randint(1, 3)), draw.randint(0, 2), n)) for n in range(500)]
+    expected = brute_force.near_copy_groups(rows, 4)
+    assert 50 < sum(kept for *_, kept in expected) < 400
+    assert counted(near_copy_groups(documents(spark, rows), FOUR_WORDS, tile_rows=8)) == Counter(expected)
 
 
 def test_near_duplicates_of_the_sample_corpus(spark, medium_dir):
