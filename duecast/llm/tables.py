@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.operators.tasks import arrow_type
 from duecast.session import temporary_defaults
 from duecast.sources.storage import scratch_path
 
@@ -113,3 +115,13 @@ def numbered_groups(frame: DataFrame, number: str, n_groups: int) -> GroupedData
 def total_of(frame: DataFrame, value: Column | str) -> int:
     """The sum over all rows; 0 if there are none."""
     return frame.agg(F.sum(value)).first()[0] or 0
+
+
+def per_row(function: Callable, result_type: str, *columns: Column | str) -> Column:
+    """A column that a plain function computes from each row's values, which reach it in Arrow batches."""
+    kind = arrow_type(result_type)
+
+    def evaluate(*batch: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(values.to_pylist() for values in batch))), kind)
+
+    return F.arrow_udf(evaluate, result_type)(*columns)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
+from hashlib import sha256
+from heapq import heappop, heappush
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 
@@ -89,3 +93,76 @@ def edit_distance(a: str, b: str) -> int:
             if i > 1 and j > 1 and a[i - 2 : i] == b[j - 2 : j][::-1]:
                 d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
     return d[-1][-1]
+
+
+def conversation_audit(turns: Rows, costs: Sequence[int] = (1, 2, 5, 5)) -> tuple:
+    """The audit of one conversation's ``(turn, role, text)``, by a search over edit strings, cheapest first."""
+    rerole, delete, insert, truncated = costs
+    rows = [(turn, role, text or "") for turn, role, text in turns]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    faults = []
+    for at, (_, role, text) in enumerate(rows):
+        is_repeated = any(row[1:] == (role, text) for row in rows[:at])
+        ending = "".join(words(text))[-1:]
+        faults.append("blank" if not ending else "duplicate" if is_repeated else ending not in ".!?" and "truncated")
+
+    # Who spoke last decides what may follow, so only the first way to reach a row after each speaker matters.
+    queue, seen = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, at, said, lines = heappop(queue)
+        if at == len(rows) and re.fullmatch("(s?(ua)+)?", said):
+            break
+        if (at, said[-1:], len(audit)) in seen or not re.fullmatch("s?(ua)*u?", said):
+            continue
+        seen.add((at, said[-1:], len(audit)))
+        options = [("I", insert, role, "") for role in ("user", "assistant")]
+        if at < len(rows):
+            heappush(queue, (cost + delete, audit + "D", at + 1, said, lines))
+            if faults[at] not in ("blank", "duplicate"):
+                (_, own, text), extra = rows[at], truncated * (faults[at] == "truncated")
+                options += [("R", rerole + extra, role, text) for role in ("user", "assistant")]
+                options += [("K", extra, own, text)] if own else []
+        for edit, more, role, text in options:
+            heappush(queue, (cost + more, audit + edit, at + (edit != "I"), said + role[0], (*lines, f"{role}:{text}")))
+
+    numbers, initials = {turn for turn, *_ in rows if turn is not None}, [(role or " ")[0] for _, role, _ in rows]
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:])),
+        cost,
+        audit,
+        sha256("\n".join(lines).encode()).hexdigest(),
+    )
+
+
+def are_one_edit_apart(a: str, b: str) -> bool:
+    at = len(commonprefix([a, b]))
+    return a != b and (a[at + 1 :] in (b[at:], b[at + 1 :]) or a[at:] == b[at + 1 :])
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    """Per word: itself, its form, its root, its count, its number of neighbours and its form's count."""
+    near = {word: sorted(other for other in counts if are_one_edit_apart(word, other)) for word in counts}
+    best = {word: max(others, key=counts.get) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def near_vector_groups(rows: Rows, min_cosine: float = 0.93) -> list[tuple]:
+    """Per ``(vec_id, embedding, label)``: its id, its number of links, its component and whether it is kept."""
+    comparable, n_links, links = defaultdict(list), Counter(), []
+    for row, (vec_id, vector, label) in enumerate(rows):
+        if None not in (vec_id, label, *(vector or [None])) and np.isfinite(vector).all() and any(vector):
+            comparable[label, len(vector)].append(row)
+    for members in comparable.values():
+        units = np.array([np.array(rows[row][1]) / math.hypot(*rows[row][1]) for row in members])
+        for a, b in np.argwhere(np.triu(units @ units.T >= min_cosine, 1)):
+            n_links.update((members[a], members[b]))
+            links.append((rows[members[a]][0], rows[members[b]][0]))
+    least = components(links)
+    return [(i, n_links[row], least.get(i, i), least.get(i, i) == i) for row, (i, *_) in enumerate(rows)]
