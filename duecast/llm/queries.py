@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, over the tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic) and ``benchmark``
-(item_id, text). Every query returns one row per document. Long results appear as digests.
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+text), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding, label). A query returns one
+row per document, conversation, word or vector. Long results appear as digests.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.llm.conversations import audit_conversations
 from duecast.llm.decontamination import flag_leaks
 from duecast.llm.exact_copies import exact_groups
 from duecast.llm.markov import fit_randomness_to_corpus
 from duecast.llm.mixing import plan_copies
 from duecast.llm.near_copies import near_copy_groups
+from duecast.llm.near_vectors import near_vector_groups
 from duecast.llm.quality import fit_quality, score_quality
 from duecast.llm.secrets import RANDOM, SHAPES, Scanner, find_secrets
 from duecast.llm.sharding import assign_shards, equal_text_links
 from duecast.llm.sketches import Resemblance
+from duecast.llm.spelling import group_spellings, word_occurrences
 from duecast.llm.substrings import remove_repeated_words
 from duecast.llm.suffix_array import remove_repeated_bytes
 from duecast.llm.toxicity import fit_toxicity, score_toxicity
@@ -134,3 +138,18 @@ def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to 50-word windows of earlier ones, and a digest of the rest."""
     cut = remove_repeated_words(read_table(spark, sf_dir))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that make it well-formed, and a digest of the outcome."""
+    return audit_conversations(read_table(spark, sf_dir, "conversations"))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each long and frequent word of the documents, with the dominant spelling that it is a variant of."""
+    return group_spellings(word_occurrences(read_table(spark, sf_dir)))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93 or more."""
+    return near_vector_groups(read_table(spark, sf_dir, "embeddings"))

@@ -25,7 +25,7 @@ from tests.llm.corpora import counted, documents, edited, odd_rows, prose, store
 FOUR_WORDS = Resemblance(shingle_words=4)
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.repeated_words])
+@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.repeated_words, queries.spelling_variants])
 def test_query_matches_its_sql(spark, small_dir, query):
     database = duckdb.connect()
     database.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
