@@ -1,45 +1,42 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Both sides are read as templates and cut into windows, which are joined by hash. The windows that align one stretch
-of a document with one item must then fill the slots consistently: if the item's "Tom" is "Ann" once, it is "Ann"
+Both sides are read literally and as templates, and cut into windows, which are joined by hash. The windows that align
+a document with an item must then fill the slots consistently: if the item's "Tom" is "Ann" once, it is "Ann"
 throughout, and no other name is. That tells a re-parameterised question from another one in similar words.
+
+Items that read alike are one *form*, which is searched once. A document meets a form only through windows that few
+items have, so neither a shared instruction nor a generated family of questions multiplies the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecast.functions.expressions import named, sum_if
 from duecast.llm import arrays
-from duecast.llm.tables import attach, identified_texts, stored, without_documents
-from duecast.llm.templates import Kind, read_templates
+from duecast.llm.alignments import LeakRule, covered_tokens
+from duecast.llm.tables import attach, per_row, stored, unused_name
+from duecast.llm.templates import Kind, Reading, read_templates
 from duecast.llm.text import Texts, scan_texts, valid_text
+from duecast.operators.tasks import arrow_type
 from duecast.sources.storage import scratch_folder
 
 # A Bloom filter of at most 16 MB keeps most corpus windows out of the join. A full one only lets more through.
 _MAX_FILTER_WORDS = 2**21
 _FILTER_SHIFTS = (46, 52, 58)
 
-_WINDOW = "id long, is_template boolean, hash long, at long, n_tokens long, kinds array<byte>, values array<long>"
-
-
-@dataclass(frozen=True)
-class LeakRule:
-    """When a document counts as holding an item.
-
-    Attributes:
-        window: Tokens that must agree in a row, at least half of them not slots. A shorter item matches nothing.
-        min_tokens, min_share: Consistent windows must cover that many of the item's tokens, or that share of them.
-    """
-
-    window: int = 8
-    min_tokens: int = 13
-    min_share: float = 0.8
+_ROW = ["doc_id", "version"]
+_FOUND = "doc_id long, version long, hash long, at long, values array<long>"
+_READING = """struct<
+    item_id: bigint, form: bigint, literal_form: bigint, template_form: bigint, n_tokens: bigint,
+    windows: array<struct<at: bigint, hash: bigint>>,
+    slots: array<struct<at: bigint, variable: bigint, is_number: boolean>>
+>"""
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -47,61 +44,148 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     ``benchmark`` has an integer ``item_id`` and ``text``, and may be of any size. ``coverage`` is the share of the
     item's tokens found, and ``reparameterised`` says that more of it is found with other values in its slots.
-    Rows of either table with a null id or text take no part. Rows that share an id are one document or item.
+
+    Each row of either table is judged by its own text, whether its id is null or shared; repeated rows count once.
+    A null text, or one without letters and digits, holds nothing and is held by nothing.
     Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
     with scratch_folder(docs.sparkSession, "leaks") as folder:
-        wanted = stored(_windows(items, rule, lambda hashes: np.arange(len(hashes))).distinct(), folder)
-        bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
-        found = _windows(docs, rule, lambda hashes: _passing(hashes, bloom.value))
-        matches = found.alias("doc").join(wanted.alias("item").hint("shuffle_hash"), ["is_template", "hash"])
-        return stored(_leaks(_consistent_stretches(matches), rule))
+        readings = stored(_readings(benchmark, rule), folder)
+        members = readings.select("form", "template_form", "item_id")
+        leaks = _held_forms(docs, readings, rule, folder).join(members, "form").groupBy(*_ROW, "item_id")
+        return stored(leaks.agg(*_findings()).drop("version"))
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Adds what ``find_leaks`` says of each row: ``contaminated``, ``n_items``, ``coverage``, ``reparameterised``.
 
-    ``coverage`` is that of the most complete item. A clean row has false and 0.
+    ``coverage`` is that of the most complete item, and a clean row has false and 0. The items are only counted, never
+    listed. Every row is returned, and its other columns pass through unless a result replaces them.
     """
-    summary = F.count("*").alias("n_items"), *(F.max(name).alias(name) for name in ("coverage", "reparameterised"))
-    flagged = attach(docs, find_leaks(docs, benchmark, rule).groupBy("doc_id").agg(*summary), ["doc_id"])
+    summaries = _summaries(docs, benchmark, rule)
     clean = {"n_items": 0, "coverage": 0.0, "reparameterised": False}
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in clean.items()}
+    flagged = attach(docs, summaries, _row_key(), summaries.count())
     return flagged.withColumns({"contaminated": F.isnotnull("n_items"), **filled})
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return without_documents(docs, find_leaks(docs, benchmark, rule))
+    mark = unused_name(docs, "leak")
+    leaking = _summaries(docs, benchmark, rule).select(*_ROW, F.lit(True).alias(mark))
+    return attach(docs, leaking, _row_key(), leaking.count()).where(F.isnull(mark)).drop(mark)
+
+
+def _row_key() -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")}
 
 
-def _windows(docs: DataFrame, rule: LeakRule, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The windows of both readings, at the positions that ``choose`` picks by their hashes."""
+def _findings() -> list[Column]:
+    """Aggregates over the forms in which a document holds an item."""
+    literally = F.zeroifnull(F.max(F.when(F.col("form") != F.col("template_form"), F.col("n_covered"))))
+    return named({"coverage": F.max("coverage"), "reparameterised": F.max("n_covered") > literally})
+
+
+def _summaries(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per contaminated row. Whoever holds a template holds all its items, so literal finds then add none."""
+    with scratch_folder(docs.sparkSession, "leaks") as folder:
+        readings, is_template = stored(_readings(benchmark, rule), folder), F.col("form") == F.col("template_form")
+        held = _held_forms(docs, readings, rule, folder).join(readings.groupBy("form", "template_form").count(), "form")
+        n_items = F.greatest(*(sum_if(reading, F.col("count")) for reading in (is_template, ~is_template)))
+        families = held.groupBy(*_ROW, "template_form").agg(n_items.alias("n_items"), *_findings())
+        most = (F.max(name).alias(name) for name in ("coverage", "reparameterised"))
+        return stored(families.groupBy(*_ROW).agg(F.sum("n_items").alias("n_items"), *most))
+
+
+def _held_forms(docs: DataFrame, readings: DataFrame, rule: LeakRule, folder: str) -> DataFrame:
+    """The forms that each row holds, with the tokens of them that it covers: ``n_covered`` and ``coverage``."""
+    forms = readings.groupBy("form", "n_tokens", "windows", "slots").agg(F.count_distinct("literal_form").alias("n"))
+    windows = stored(_classified_windows(forms, rule), folder)
+    lengths = [length for (length,) in readings.select(F.least("n_tokens", F.lit(rule.window))).distinct().collect()]
+    found = stored(_found_windows(docs, lengths, _bloom_filter(windows)).distinct(), folder)
+
+    anchors = windows.where("is_anchor").select("hash", "form").distinct()
+    pairs = found.join(anchors, "hash").select(*_ROW, "form").distinct()
+    shared = pairs.join(windows.select("form", "hash").distinct(), "form").withColumn("row", F.struct(*_ROW))
+    aligned = shared.join(found.select(F.struct(*_ROW).alias("row"), "hash", "at", "values"), ["row", "hash"])
+    aligned = aligned.groupBy(*_ROW, "form").agg(_in_order("at", "hash", "values").alias("found"))
+
+    items = windows.groupBy("form").agg(_in_order("at", "hash", "is_common").alias("windows"))
+    judged = attach(aligned, items.join(forms.drop("windows"), "form"), ["form"])
+    n_covered = per_row(lambda *pair: covered_tokens(*pair, rule), "bigint", "found", "windows", "slots", "n_tokens")
+    held = stored(judged.select(*_ROW, "form", "n_tokens", n_covered.alias("n_covered")), folder)
+    return held.where("n_covered > 0").withColumn("coverage", F.col("n_covered") / F.col("n_tokens"))
+
+
+def _in_order(*fields: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def _classified_windows(forms: DataFrame, rule: LeakRule) -> DataFrame:
+    """The forms' windows. Those that are not common are anchors, and so is the rarest of a form without any such."""
+    windows = forms.select("form", "n", F.inline("windows"))
+    classes = windows.drop("at").distinct().groupBy("hash").agg(
+        (F.sum("n") > rule.max_sharing).alias("is_common"), F.count("*").alias("n_forms")
+    )
+    is_rarest = F.row_number().over(Window.partitionBy("form").orderBy("is_common", "n_forms", F.desc("at"))) == 1
+    return attach(windows, classes, ["hash"]).withColumn("is_anchor", ~F.col("is_common") | is_rarest)
+
+
+def _readings(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """A row for each item's literal reading, and one for its template if that has slots."""
+    fields = pa.schema(arrow_type(_READING))
+
+    def read(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
+        both, described = read_templates(texts), []
+        for row, item_id in enumerate(rows["item_id"].to_pylist()):
+            if both[0].bounds[row] < both[0].bounds[row + 1]:
+                literal, template = (_describe(reading.of_text(row), rule) for reading in both)
+                names = {"item_id": item_id, "literal_form": literal["form"], "template_form": template["form"]}
+                described += [names | literal, names | template] if template["slots"] else [names | literal]
+        return pa.RecordBatch.from_pylist(described, fields)
+
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).toDF("item_id", "text")
+    return scan_texts(items.distinct(), read, _READING)
+
+
+def _describe(item: Reading, rule: LeakRule) -> dict:
+    """A slot's variable is the first slot with its value, so a form is the same whatever the values."""
+    n_tokens, slots = len(item.kinds), np.flatnonzero(item.kinds)
+    length = min(rule.window, n_tokens)
+    hashes = item.window_hashes(length).view(np.int64)
+    starts = item.usable(np.arange(len(hashes)), length)
+    _, firsts, value_nos = np.unique(item.values[slots], return_index=True, return_inverse=True)
+    variables = firsts[value_nos]
+    form = arrays.gram_hashes(np.append(item.window_hashes(n_tokens), arrays.scramble(variables)), len(slots) + 1)
+    return {
+        "form": form.view(np.int64).item(),
+        "n_tokens": n_tokens,
+        "windows": list(zip(starts.tolist(), hashes[starts].tolist())),
+        "slots": list(zip(slots.tolist(), variables.tolist(), (item.kinds[slots] == Kind.NUMBER).tolist())),
+    }
+
+
+def _found_windows(docs: DataFrame, lengths: Sequence[int], bloom: np.ndarray) -> DataFrame:
+    """The windows of both readings that the benchmark may have, with the ``values`` in their slots."""
+    shared_bloom = docs.sparkSession.sparkContext.broadcast(bloom)
+
+    def windows(reading: Reading, length: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, slots = reading.window_hashes(length), np.flatnonzero(reading.kinds)
+        starts = reading.usable(_passing(hashes, shared_bloom.value), length)
+        row, (firsts, ends) = reading.texts_at(starts), np.searchsorted(slots, [starts, starts + length])
+        values = reading.values[slots[arrays.ranges(firsts, ends - firsts)]].view(np.int64)
+        columns = {
+            **{name: rows[name].take(row) for name in _ROW},
+            "hash": hashes[starts].view(np.int64),
+            "at": starts - reading.bounds[row],
+            "values": arrays.list_column(values, arrays.bounds_of(ends - firsts)),
+        }
+        return pa.record_batch(columns)
 
     def cut(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for is_template, reading in zip((False, True), read_templates(texts)):
-            hashes = reading.window_hashes(rule.window)
-            starts = choose(hashes)
-            row, tokens = np.searchsorted(reading.bounds, starts, "right") - 1, starts[:, None] + np.arange(rule.window)
-            n_slots = np.count_nonzero(reading.kinds[tokens], axis=1)
-            usable = (starts + rule.window <= reading.bounds[row + 1]) & (2 * n_slots <= rule.window)
-            starts, row, tokens = starts[usable], row[usable], tokens[usable].ravel()
-            each = rule.window * np.arange(len(starts) + 1)
-            columns = {
-                "id": rows["doc_id"].take(row),
-                "is_template": np.full(len(starts), is_template),
-                "hash": hashes[starts].view(np.int64),
-                "at": starts - reading.bounds[row],
-                "n_tokens": np.diff(reading.bounds)[row],
-                "kinds": arrays.list_column(reading.kinds[tokens], each),
-                "values": arrays.list_column(reading.values[tokens].view(np.int64), each),
-            }
-            found.append(pa.record_batch(columns))
-        return pa.concat_batches(found)
-
-    return scan_texts(identified_texts(docs).withColumn("text", valid_text()), cut, _WINDOW)
+        return pa.concat_batches([windows(read, n, rows) for read in read_templates(texts) for n in lengths or [1]])
+
+    return scan_texts(docs.select(*named(_row_key()), valid_text().alias("text")), cut, _FOUND)
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -123,43 +207,3 @@ def _passing(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     for shift in _FILTER_SHIFTS:
         passing = passing[words[passing] >> (hashes[passing] >> shift & 63) & 1 == 1]
     return passing
-
-
-def _consistent_stretches(matches: DataFrame) -> DataFrame:
-    """The item positions that each alignment covers, if its slots are consistent. An item's length bounds them."""
-    pairs = F.arrays_zip(
-        F.col("item.kinds").alias("kind"), F.col("item.values").alias("asked"), F.col("doc.values").alias("found")
-    )
-    tokens = matches.select(
-        F.col("doc.id").alias("doc_id"),
-        F.col("item.id").alias("item_id"),
-        "is_template",
-        "item.n_tokens",
-        "item.at",
-        (F.col("doc.at") - F.col("item.at")).alias("shift"),
-        F.posexplode(pairs).alias("offset", "token"),
-    )
-    stretches = tokens.groupBy("doc_id", "item_id", "is_template", "n_tokens", "shift").agg(
-        F.collect_set(F.col("at") + F.col("offset")).alias("covered"),
-        F.collect_set(F.when(F.col("token.kind") != Kind.WORD.value, F.col("token"))).alias("slots"),
-    )
-    # Two different numbers may happen to get the same new value. Two different names or units may not.
-    slots = F.col("slots")
-    named = F.filter(slots, lambda slot: slot["kind"] != Kind.NUMBER.value)
-    return stretches.where(_all_differ(slots["asked"]) & _all_differ(named["found"]))
-
-
-def _all_differ(values: Column) -> Column:
-    return F.size(F.array_distinct(values)) == F.size(values)
-
-
-def _leaks(stretches: DataFrame, rule: LeakRule) -> DataFrame:
-    reading = ["doc_id", "item_id", "is_template", "n_tokens"]
-    positions = stretches.select(*reading, F.explode("covered").alias("position"))
-    covered = positions.groupBy(*reading).agg(F.count_distinct("position").alias("n_covered"))
-    coverage = F.col("n_covered") / F.col("n_tokens")
-    enough = covered.where((F.col("n_covered") >= rule.min_tokens) | (coverage >= rule.min_share))
-    literal = F.zeroifnull(F.max(F.when(~F.col("is_template"), F.col("n_covered"))))
-    return enough.groupBy("doc_id", "item_id").agg(
-        F.max(coverage).alias("coverage"), (F.max("n_covered") > literal).alias("reparameterised")
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -29,6 +30,12 @@ COMMON_WORDS = """
     his how i if in is it its let my no not of on or our she since so solve some suppose that the their then there
     these they this those to was we were what when where which while who why will with you your
 """.split()
+# Code points of scripts written without spaces: Thai to Myanmar, Khmer, kana and Han in their several blocks.
+UNSPACED = (
+    (0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
+)
+# Code points of the ideographic and full-width punctuation that goes with them.
+WIDE_SIGNS = ((0x3000, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65))
 
 
 class Kind(IntEnum):
@@ -44,11 +51,25 @@ class Reading(NamedTuple):
     kinds: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
+    is_template: bool
 
     def window_hashes(self, length: int) -> np.ndarray:
         """A hash of the ``length`` tokens from each token on, in which a slot counts only by its kind."""
         placeholders = arrays.scramble(np.arange(len(Kind)))
-        return arrays.gram_hashes(np.where(self.kinds, placeholders[self.kinds], self.values), length)
+        tokens = np.where(self.kinds, placeholders[self.kinds], self.values)
+        return arrays.gram_hashes(tokens, length) + (arrays.GOLDEN if self.is_template else np.uint64(0))
+
+    def texts_at(self, tokens: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, tokens, "right") - 1
+
+    def usable(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The starts of the windows that lie within one text and are not mostly slots."""
+        n_slots = np.count_nonzero(self.kinds[starts[:, None] + np.arange(length)], axis=1)
+        return starts[(starts + length <= self.bounds[self.texts_at(starts) + 1]) & (2 * n_slots <= length)]
+
+    def of_text(self, row: int) -> Reading:
+        start, end = self.bounds[row : row + 2]
+        return Reading(self.kinds[start:end], self.values[start:end], np.array([0, end - start]), self.is_template)
 
 
 def read_templates(texts: Texts) -> tuple[Reading, Reading]:
@@ -75,14 +96,26 @@ def read_templates(texts: Texts) -> tuple[Reading, Reading]:
     gaps = texts.data[tokens.ends[:-1]]
     opens_token[1:] |= (tokens.starts[1:] - tokens.ends[:-1] != 1) | ((gaps != ord(" ")) & (gaps != ord("-")))
     firsts = np.flatnonzero(opens_token)
-    template = Reading(kinds[firsts], np.add.reduceat(values, firsts), np.searchsorted(firsts, bounds))
-    return Reading(np.zeros_like(kinds), values, bounds), template
+    template = Reading(kinds[firsts], np.add.reduceat(values, firsts), np.searchsorted(firsts, bounds), True)
+    return Reading(np.zeros_like(kinds), values, bounds, False), template
 
 
 def _tokens(texts: Texts) -> Spans:
-    """Runs of letters, and runs of digits with the points and commas inside them."""
+    """Runs of letters, runs of digits with the points and commas inside them, and characters of unspaced scripts."""
     is_number = texts.between("0", "9")
     inner = texts.data[1:-1]
     is_number[1:-1] |= is_number[:-2] & is_number[2:] & ((inner == ord(".")) | (inner == ord(",")))
-    breaks = np.concatenate((texts.bounds, np.flatnonzero(arrays.changes(is_number))))
-    return Spans(texts, *arrays.runs(texts.letters() | is_number, breaks))
+    is_token, (signs, sign_ends) = texts.letters() | is_number, _characters(texts, WIDE_SIGNS)
+    is_token[arrays.ranges(signs, sign_ends - signs)] = False
+    breaks = np.concatenate((texts.bounds, np.flatnonzero(arrays.changes(is_number)), *_characters(texts, UNSPACED)))
+    return Spans(texts, *arrays.runs(is_token, breaks))
+
+
+def _characters(texts: Texts, blocks: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the characters in ascending inclusive ranges of code points of three or four bytes."""
+    starts = np.flatnonzero(texts.data >= 0xE0)
+    lengths = 3 + (texts.data[starts] >= 0xF0)
+    digits = texts.data.take(starts[:, None] + np.arange(4), mode="clip") & [0x0F, 0x3F, 0x3F, 0x3F]
+    code_points = digits @ [64**3, 64**2, 64, 1] // 64 ** (4 - lengths)
+    inside = np.searchsorted(np.add(blocks, [0, 1]).ravel(), code_points, "right") % 2 == 1
+    return starts[inside], (starts + lengths)[inside]

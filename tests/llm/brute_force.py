@@ -6,10 +6,13 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
+from fractions import Fraction
+from functools import cache
 from hashlib import sha256
 from heapq import heappop, heappush
-from itertools import groupby
+from itertools import combinations, cycle, groupby
 from os.path import commonprefix
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 
@@ -84,6 +87,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda secret: secret[1])
 
 
+@cache
 def edit_distance(a: str, b: str) -> int:
     """Insertions, deletions, substitutions and swaps of neighbours."""
     d = [[max(i, j) for j in range(len(b) + 1)] for i in range(len(a) + 1)]
@@ -166,3 +170,108 @@ def near_vector_groups(rows: Rows, min_cosine: float = 0.93) -> list[tuple]:
             links.append((rows[members[a]][0], rows[members[b]][0]))
     least = components(links)
     return [(i, n_links[row], least.get(i, i), least.get(i, i) == i) for row, (i, *_) in enumerate(rows)]
+
+
+def template(text: str, has_slots: bool) -> list[tuple[str, str]]:
+    """Each token's shape and value, for plain ASCII words of which no two slots of a kind are neighbours."""
+    tokens = []
+    for word in re.findall(r"[A-Za-z]+|[0-9]+", text):
+        shape = value = word.lower()
+        if has_slots and word.isdigit():
+            shape = "#number"
+        elif has_slots and value in ("kg", "miles") and tokens and tokens[-1][0] == "#number":
+            shape = "#unit"
+        elif has_slots and word.istitle():
+            shape = "#name"
+        tokens.append((shape, value))
+    return tokens
+
+
+def leak_coverage(text: str, item: str, benchmark: Sequence[str], has_slots: bool) -> float:
+    """The share of an item that a text covers in one reading, if it holds it once and that is a leak; otherwise 0."""
+
+    def windows(of_text: str) -> list[tuple]:
+        shapes = [shape for shape, _ in template(of_text, has_slots)]
+        return [tuple(shapes[at : at + length]) for at in range(len(shapes) - length + 1)]
+
+    asked, found = template(item, has_slots), template(text, has_slots)
+    length, covered, common, fills = min(8, len(asked)), set(), set(), set()
+    in_text, in_items = windows(text), [set(windows(other)) for other in set(benchmark)]
+    for at, window in enumerate(windows(item)):
+        if sum(window in other for other in in_items) > 2 and length == 8:
+            common.update(range(at, at + length))
+        for found_at in (place for place, other in enumerate(in_text) if other == window):
+            covered.update(range(at, at + length))
+            fills.update((a, b) for a, b in zip(asked[at : at + length], found[found_at:]) if a[0].startswith("#"))
+    named, n_own = [b for a, b in fills if a[0] != "#number"], len(asked) - len(common)
+    is_consistent = len(dict(fills)) == len(fills) and len(set(named)) == len(named)
+    has_own = len(covered - common) >= min(13, 0.8 * n_own) if n_own else len(covered) == len(asked)
+    is_telling = n_own >= length or len(covered) >= min(13, 0.8 * len(asked))
+    return len(covered) / len(asked) * (is_consistent and has_own and is_telling)
+
+
+def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, Fraction]:
+    """Weights 3, 1, 2 share 150% of all sizes. The excess of each source over twice its size is reshared."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((3, 1, 2))))
+    targets, excess = dict.fromkeys(sizes, Fraction()), Fraction(3, 2) * sum(sizes.values())
+    while excess:
+        below = {source: weight for source, weight in weights.items() if targets[source] < 2 * sizes[source]}
+        offered = {s: targets[s] + excess * below.get(s, 0) / sum(below.values()) for s in sizes}
+        targets = {source: min(offered[source], 2 * size) for source, size in sizes.items()}
+        excess = sum(offered.values()) - sum(targets.values())
+    return targets
+
+
+def least_cut(n_nodes: int, links: Sequence[tuple[int, int]]) -> int:
+    """The fewest links between two equal halves of the nodes."""
+    return min(sum((a in half) != (b in half) for a, b in links) for half in combinations(range(n_nodes), n_nodes // 2))
+
+
+def markov_bits(token: str, samples: Sequence[str]) -> float:
+    """A token's log-likelihood under smoothed estimates from two characters, from one and from its class."""
+    classes = ["^", ascii_lowercase, ascii_uppercase, digits, "+/=_-"]
+    kind = {character: members for members in classes for character in members}
+    seen = [(a, b, c) for sample in samples for a, b, c in zip(f"^^{sample}", f"^{sample}", sample)]
+
+    def smoothed(following: list[str], wanted: str, fallback: float) -> float:
+        return (following.count(wanted) + fallback) / (len(following) + 1)
+
+    bits = 0.0
+    for a, b, c in zip(f"^^{token}", f"^{token}", token):
+        kinds = [kind[z] for _, y, z in seen if kind[y] == kind[b]]
+        by_class = smoothed(kinds, kind[c], len(kind[c]) / len(kind)) / len(kind[c])
+        by_one = smoothed([z for _, y, z in seen if y == b], c, by_class)
+        by_two = smoothed([z for x, y, z in seen if (x, y) == (a, b)], c, by_one)
+        bits += math.log2(0.5 * by_two + 0.2 * by_one + 0.3 * by_class)
+    return bits
+
+
+def logistic(margin: float) -> float:
+    return 1 / (1 + math.exp(-margin))
+
+
+def toxicity(text: str | None, terms: Sequence[tuple[str, int]], cues: dict, weights: dict) -> float:
+    """The score of a one-line text by a lexicon of whole words, where only straight marks quote."""
+    tokens = list(re.finditer(r"[^\W_]+", (text or "").lower()))
+    hits = set()
+    for at, token in enumerate(tokens):
+        close = [(no, term, most) for no, (term, most) in enumerate(terms) if abs(len(term) - len(token[0])) <= most]
+        fitting = [(n, no) for no, term, most in close if (n := edit_distance(token[0], term)) <= most]
+        if fitting:
+            contexts = [text[: token.start()].count('"') % 2 == 1 and '"' in text[token.end() :]]
+            for signs, n_before, n_after in cues.values():
+                contexts.append(any(t[0] in signs.split() for t in tokens[max(at - n_before, 0) : at + n_after + 1]))
+            hits.add((token[0], *min(fitting), *contexts))
+    strengths = [logistic(weights["terms"][no] + np.dot([n, *rest], weights["effects"])) for _, n, no, *rest in hits]
+    return logistic(weights["bias"] + weights["gain"] * math.log1p(sum(strengths)))
+
+
+def attention_score(passages: np.ndarray, weights: dict) -> float:
+    """The score of one document from the scaled features of its passages, one passage at a time."""
+    total, pooled = 0.0, 0.0
+    for features in passages:
+        encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
+        units = zip(weights["attention"], weights["content"].T, weights["gate"].T)
+        share = math.exp(sum(w * math.tanh(encoded @ content) * logistic(encoded @ gate) for w, content, gate in units))
+        total, pooled = total + share, pooled + share * encoded
+    return logistic(pooled / total @ weights["output"] + weights["output_bias"][0])

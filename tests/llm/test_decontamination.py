@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from duecast.llm import queries
+import random
+
+import pytest
+
+from duecast.llm import decontamination, queries
 from duecast.llm.decontamination import drop_leaks, find_leaks, flag_leaks
 from duecast.operators.frames import small_frame
+from tests.llm import brute_force
 from tests.llm.corpora import counted, documents, odd_rows, prose, stored_rows, with_clashes
 
 TEMPLATE = (
@@ -12,9 +17,10 @@ TEMPLATE = (
     "How much of the flour does {5} still have to carry down the other side?"
 )
 QUESTION = TEMPLATE.format("Tom", "Ivy", "12", "3", "kg", "Tom")
+INSTRUCTION = "read the passage below with great care and then choose the one answer that fits it best"
 
 
-def benchmark(spark, rows=((1, QUESTION), (1, QUESTION), (2, None), (3, "too short"), (None, prose(70, 1)))):
+def benchmark(spark, rows=((1, QUESTION), (1, QUESTION), (2, None), (3, "?!"), (None, prose(70, 50)))):
     return small_frame(spark, rows, "item_id long, text string")
 
 
@@ -29,22 +35,80 @@ def test_changed_parameters_are_caught_only_if_they_are_consistent(spark):
         7: TEMPLATE.format("Ann", "Ann", "8", "5", "grams", "Ann"),
         8: "How much of the flour does a baker need? " + prose(80, 3),
         9: "Alpha Beta 1 2 Gamma 3 kg, Delta 4, Epsilon. " * 20,
+        10: TEMPLATE.format("Ann", "Bob", "8", "5", "grams", "Bob").replace("How much", "So how much"),
+        11: TEMPLATE.format("Ann", "Bob", "8", "5", "grams", "Ann").replace("How much", "So how much"),
+        12: " ".join(TEMPLATE.format(name, "Bob", n, "5", "grams", name) for n, name in enumerate(["Ann", "Eve"])),
     }
     leaks = {row.doc_id: row for row in find_leaks(documents(spark, texts.items()), benchmark(spark)).collect()}
-    assert set(leaks) == {1, 2, 3, 4, 5}
-    assert {doc_id for doc_id, row in leaks.items() if row.reparameterised} == {3, 5}
+    assert set(leaks) == {1, 2, 3, 4, 5, 11, 12}
+    assert {doc_id for doc_id, row in leaks.items() if row.reparameterised} == {3, 5, 11, 12}
     assert {(row.item_id, row.coverage) for row in leaks.values()} == {(1, 1.0)}
 
 
-def test_odd_rows_are_clean_and_all_returned(spark):
-    rows = [(1, prose(30_000, 9) + " " + QUESTION), (2, QUESTION), (2, QUESTION), (None, QUESTION), *odd_rows()]
+def test_every_row_is_judged_by_its_own_text(spark):
+    rows = [(1, prose(30_000, 9) + " " + QUESTION), (2, QUESTION), (2, QUESTION), (None, QUESTION), (2, "no")]
+    rows += odd_rows()
     docs = with_clashes(documents(spark, rows), "item_id coverage hash")
     flagged = flag_leaks(docs, benchmark(spark))
     assert counted(flagged.select("doc_id", "text")) == counted(documents(spark, rows))
     assert counted(flagged.select("contaminated", "n_items", "coverage", "item_id")) == {
-        (True, 1, 1.0, "mine"): 3,
-        (False, 0, 0.0, "mine"): len(rows) - 3,
+        (True, 1, 1.0, "mine"): 4,
+        (False, 0, 0.0, "mine"): len(rows) - 4,
     }
+    assert counted(drop_leaks(docs, benchmark(spark)).select("doc_id", "text")) == counted(documents(spark, rows[4:]))
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    short, chinese = "Which river runs through the old capital?", "小明有三个苹果，他给了小红两个，请问他现在还剩下几个苹果呢？"
+    texts = {1: f"Quiz. {short.upper()} Guess!", 2: short[:-9], 3: f"题目：{chinese.replace('，', ',')}答案", 4: chinese[:12]}
+    items = benchmark(spark, [(1, short), (2, chinese), (None, "แมวกินปลา")])
+    leaks = find_leaks(documents(spark, [*texts.items(), (5, "วันนี้แมวกินปลาอีก")]), items)
+    assert set(counted(leaks)) == {(1, 1, 1.0, False), (3, 2, 1.0, False), (5, None, 1.0, False)}
+
+
+def test_a_shared_instruction_flags_nothing_and_multiplies_no_rows(spark, monkeypatch):
+    items = [f"{INSTRUCTION} {prose(3 + n % 20, n)}" for n in range(100)]
+    items += [f"{INSTRUCTION} what is {n} times {n + 100} then" for n in range(100)]
+    texts = [f"{INSTRUCTION} nothing {n}" for n in range(200)]
+    texts += [items[0], items[19].removeprefix(INSTRUCTION), f"{INSTRUCTION} what is 777 times 888 then"]
+    n_judged, attach = [], decontamination.attach
+
+    def counting(rows, *facts):
+        n_judged.extend([rows.count()] if "found" in rows.columns else [])
+        return attach(rows, *facts)
+
+    monkeypatch.setattr(decontamination, "attach", counting)
+    flagged = flag_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).where("contaminated")
+    assert set(counted(flagged.select("doc_id", "n_items"))) == {(200, 1), (201, 1), (202, 100)}
+    assert 3 <= sum(n_judged) < 10
+
+
+def test_leaks_equal_those_of_a_plain_matcher(spark):
+    draw, names, texts = random.Random(4), ["Ann", "Bob", "Eve", "Max"], []
+
+    def plain(n_words: int) -> list[str]:
+        return ["".join(draw.choices("bcdfgklmnp", k=5)) for _ in range(n_words)]
+
+    def clause(slot_no: int) -> str:
+        return " ".join([f"{{{slot_no % 3}}}", *plain(4)])
+
+    shapes = [" ".join([*plain(n % 9 + 1), *map(clause, range(n % 6))]) for n in range(24)]
+    shapes = [f"{INSTRUCTION} {shape}" if n % 5 == 0 else shape for n, shape in enumerate(shapes)]
+    items = [shape.format("Tom", "12 kg", "Ivy") for shape in shapes]
+    for shape in shapes * 6:
+        words = shape.format(*draw.choice([("Tom", "12 kg", "Ivy"), ("Ann", "7 miles", draw.choice(names))])).split()
+        words = [draw.choice(names) if word.istitle() and draw.random() < 0.15 else word for word in words]
+        at = draw.randrange(2 * len(words))
+        words[at : at + draw.choice([0, 1, 9])] = plain(1)
+        texts.append(" ".join(plain(3) + words + plain(3)))
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        for item_id in (number for number, item in enumerate(items) if set(item.split()) & set(text.split())):
+            coverage = max(brute_force.leak_coverage(text, items[item_id], items, slots) for slots in (False, True))
+            expected |= {(doc_id, item_id): coverage} if coverage else {}
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
+    assert {(row.doc_id, row.item_id): row.coverage for row in leaks} == pytest.approx(expected)
+    assert 0.4 * len(texts) < len(expected) < 0.9 * len(texts)
 
 
 def test_either_table_may_be_empty(spark):
