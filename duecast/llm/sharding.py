@@ -1,7 +1,8 @@
-"""Sharding by balanced label propagation (after Ugander and Backstrom, 2013).
+"""Sharding by multilevel balanced label propagation.
 
-Linked documents start evenly spread. In each round they ask to move to the shard with most of their neighbours, and
-the best moves are admitted as far as no shard outgrows its share. Documents without links then fill the room left.
+Labels first spread along the links to form clusters that fit a shard. The clusters are dealt out whole, and only what
+exceeds a shard's quota is split. Single rows then move towards their neighbours' shards as far as the quotas allow,
+and rows without links fill the room that is left.
 """
 
 from __future__ import annotations
@@ -9,39 +10,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.config import SEED
 from duecast.functions.draws import random_bits
 from duecast.functions.expressions import position_in
+from duecast.llm.propagation import MAX_SHARDS, coarsen, refine
 from duecast.llm.tables import attach, attach_salted, stored, unused_name
-from duecast.operators.running import MAX_SLICES, SLICES_PER_PARTITION, sliced_running_sums
+from duecast.operators.running import MAX_SLICES, SLICES_PER_PARTITION, running_sums, sliced_running_sums
 from duecast.sources.storage import scratch_folder
 
-MAX_SHARDS = 1024
-
-# Moves are admitted in lots, one per origin, target and grade. At most this many lot sizes leave the executors.
-_MAX_LOTS = MAX_SHARDS**2
-_MAX_GRADES = 1024
-
 
 @dataclass(frozen=True)
 class ShardPlan:
-    """How to shard.
-
-    Attributes:
-        slack: The fraction by which linked documents may overfill a shard. It helps where nearly all are linked.
-        max_rounds: Propagation also stops as soon as nothing moves.
-        max_rows_together: The most rows with one id that count as one document, and so meet in one task.
-    """
+    """How to shard. ``slack`` is the fraction by which linked rows may overfill a shard rather than be parted."""
 
     n_shards: int = 16
     slack: float = 0.0
-    max_rounds: int = 12
     seed: int = SEED
-    max_rows_together: int = 1024
 
     def __post_init__(self) -> None:
         if not 1 <= self.n_shards <= MAX_SHARDS:
@@ -51,45 +38,30 @@ class ShardPlan:
 def assign_shards(
     docs: DataFrame, links: DataFrame, weight: Column | None = None, plan: ShardPlan = ShardPlan()
 ) -> DataFrame:
-    """Adds ``shard`` and ``slot``, the row's place in its shard: gapless from 0, in shuffled order.
+    """Adds ``shard`` and ``slot``, the row's place in its shard: gapless from 0, and drawn for each row on its own.
 
     ``links`` has ``doc_id`` and ``other_id``; repeated links count once, and links to unknown ids are ignored.
     Without ``weight`` or slack, the shards' row counts are at most one apart. With a whole-number ``weight``, such
-    as bytes, each shard's total is within about one document of the mean; a weight that is null or below 1 counts
+    as bytes, each shard's total is within about one row of the mean; a weight that is null or below 1 counts
     as 1. Balance comes first: a group too large for one shard is split.
 
-    Rows that share an id, or have none, stay together as one document and take consecutive slots. If there are
-    more of them than ``plan.max_rows_together``, each is placed on its own, like a document without links. Where
-    those rows go depends on the input's partitioning.
-    An empty table stays empty, and other columns pass through unless a result replaces them.
+    Rows that share an id are linked with each other, however many they are, and a row without an id has no links.
+    The result does not depend on the input's partitioning. A very long text is placed like any other, even if it
+    outweighs a shard. An empty table stays empty, and other columns pass through unless a result replaces them.
     """
-    doc_id = F.col("doc_id").cast("long")
     weight = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))
-    row_no, is_crowd = unused_name(docs, "row_no"), F.col("n_rows") > plan.max_rows_together
+    row_no = unused_name(docs, "row_no")
+    # Once stored, the numbers tell even identical rows apart, and no retry can change them.
+    rows = stored(docs.withColumn(row_no, F.monotonically_increasing_id()))
+    content = F.xxhash64(F.struct("*").dropFields(row_no).cast("string"))
     with scratch_folder(docs.sparkSession, "shards") as folder:
-        nodes = docs.groupBy(doc_id.alias("doc_id")).agg(F.sum(weight).alias("weight"), F.count("*").alias("n_rows"))
-        edges = stored(_both_ways(links), folder)
-        has_links = edges.select("doc_id", F.lit(True).alias("has_links")).distinct()
-        nodes = stored(attach(nodes, has_links, ["doc_id"]), folder)
-        docs, singles = _split_off_crowds(docs, nodes.where(is_crowd), row_no)
-        single_nodes = singles.select(doc_id, weight, F.lit(1), row_no).toDF("doc_id", "weight", "n_rows", "row_no")
-        nodes = nodes.where(~is_crowd).unionByName(single_nodes, allowMissingColumns=True)
-        linked, loose = (nodes.where(test("has_links")).drop("has_links") for test in (F.isnotnull, F.isnull))
-
-        totals = dict(nodes.groupBy("has_links").sum("weight").collect())
-        linked_total, loose_total, nothing = totals.get(True, 0), totals.get(None, 0), np.zeros(plan.n_shards, np.int64)
-        shares = _fill_evenly(nothing, linked_total + loose_total)
-        placed = stored(_deal(linked, _fill_evenly(nothing, linked_total), plan), folder)
-        placed, loads = _propagate(placed, edges, shares + (shares * plan.slack).astype(np.int64), plan, folder)
-        placed = placed.union(stored(_deal(loose, _fill_evenly(loads, loose_total), plan), folder))
-
-        numbered = _lined_up(placed, ["shard"], "n_rows", plan).withColumn("slot", F.col("reach") - F.col("n_rows"))
-        places = stored(numbered.select("doc_id", "row_no", "shard", "slot"))
-    # These are the keys that the join shuffles by, so numbering a document's rows does not shuffle them again.
-    own_rows = Window.partitionBy(F.coalesce(doc_id, F.lit(0)), F.isnull(doc_id)).orderBy("slot")
-    together = attach(docs, places.where(F.isnull("row_no")).drop("row_no"), {"doc_id": doc_id})
-    apart = attach(singles, places.where(F.isnotnull("row_no")).drop("doc_id"), {"row_no": F.col(row_no)})
-    return together.withColumn("slot", F.col("slot") + F.row_number().over(own_rows) - 1).union(apart.drop(row_no))
+        described = rows.select(row_no, F.col("doc_id").cast("long"), content, weight)
+        described = stored(described.toDF("row_no", "doc_id", "content", "weight"), folder)
+        nodes = stored(running_sums(described, [], ["doc_id", "content", "row_no"], {"node": F.lit(1)}), folder)
+        placed = _place(nodes.select("row_no", "node", "weight"), stored(_edges(nodes, links), folder), plan, folder)
+        numbered = _lined_up(placed, ["shard"], F.lit(1), plan)
+        places = stored(numbered.select("row_no", "shard", (F.col("reach") - 1).alias("slot")))
+    return attach(rows, places.hint("merge"), {"row_no": F.col(row_no)}).drop(row_no)
 
 
 def links_by_key(docs: DataFrame, key: Column) -> DataFrame:
@@ -107,26 +79,70 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Writes one Parquet folder per shard. Each file holds a range of slots in order, so no task writes a shard."""
-    parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.parquet(path, partitionBy=["shard", "part"])
+    """Writes one Parquet folder per shard. Each file holds a range of slots in order, so no task writes a shard.
 
-
-def _split_off_crowds(docs: DataFrame, crowds: DataFrame, row_no: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id is not in ``crowds``, and the others, stored with numbers that no retry can change."""
-    if not (n_crowds := crowds.count()):
-        return docs, docs.limit(0).withColumn(row_no, F.lit(None).cast("long"))
-    marks = stored(crowds.select("doc_id", F.lit(True).alias(row_no)))
-    marked = attach(docs, marks, {"doc_id": F.col("doc_id").cast("long")}, n_crowds)
-    singles = marked.where(F.col(row_no)).withColumn(row_no, F.monotonically_increasing_id())
-    return marked.where(F.isnull(row_no)).drop(row_no), stored(singles)
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    one, other = F.col("doc_id").cast("long"), F.col("other_id").cast("long")
-    directions = (F.struct(a.alias("doc_id"), b.alias("other_id")) for a, b in ((one, other), (other, one)))
-    return links.where(one != other).select(F.inline(F.array(*directions))).distinct()
+    The ranges are subfolders ``part=N``. If the rows have a column of that name, the folders' name gains a ``_``.
+    """
+    part = "part"
+    while part in map(str.lower, sharded.columns):
+        part += "_"
+    parts = sharded.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.parquet(path, partitionBy=["shard", part])
+
+
+def _edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """A link joins the first rows of two ids, and each further row of an id is joined to its first."""
+    firsts = nodes.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.min("node").alias("other"))
+    given = links.select(F.col("doc_id").cast("long"), F.col("other_id").cast("long")).toDF("one_id", "doc_id")
+    given = attach(given, firsts.toDF("one_id", "node"), ["one_id"])
+    pairs = attach(given.select("node", "doc_id").union(nodes.select("node", "doc_id")), firsts, ["doc_id"])
+    one, other = F.col("node"), F.col("other")
+    directions = (F.struct(a.alias("node"), b.alias("other")) for a, b in ((one, other), (other, one)))
+    return pairs.where(one != other).select(F.inline(F.array(*directions))).distinct()
+
+
+def _place(nodes: DataFrame, edges: DataFrame, plan: ShardPlan, folder: str) -> DataFrame:
+    """The nodes with their ``shard``."""
+    nodes = stored(attach(nodes, edges.select("node", F.lit(True).alias("has_links")).distinct(), ["node"]), folder)
+    linked, loose = (nodes.where(test("has_links")).drop("has_links") for test in (F.isnotnull, F.isnull))
+    totals = dict(nodes.groupBy("has_links").sum("weight").collect())
+    linked_total, loose_total, nothing = totals.get(True, 0), totals.get(None, 0), np.zeros(plan.n_shards, np.int64)
+    shares = _fill_evenly(nothing, linked_total + loose_total)
+    if not linked_total:
+        return stored(_deal(loose, shares, plan), folder)
+    capacities = shares + (shares * plan.slack).astype(np.int64)
+
+    clustered = coarsen(linked, edges, int(capacities.max()), plan.seed, folder)
+    packed = _pack(clustered, _fill_evenly(nothing, linked_total), capacities, plan, folder)
+    placed = refine(packed, edges, capacities - _loads(packed, plan), plan.seed, folder)
+    return placed.unionByName(stored(_deal(loose, _fill_evenly(_loads(placed, plan), loose_total), plan), folder))
+
+
+def _pack(nodes: DataFrame, shares: np.ndarray, capacities: np.ndarray, plan: ShardPlan, folder: str) -> DataFrame:
+    """Deals the clusters out whole. A shard that they overfill gives up its lightest ones.
+
+    Those are poured into the shards with most room. They are lined up by lineage, so a cut parts few close nodes.
+    """
+    outermost, weight = F.col("lineage")[0], F.col("weight")
+    clusters = stored(nodes.groupBy(outermost.alias("node")).agg(F.sum(weight).alias("weight")), folder)
+    dealt = stored(_deal(clusters, shares, plan), folder)
+    queued = running_sums(dealt, ["shard"], [-weight, "node"], {"reach": weight})
+    fitting = queued.where(F.col("reach") <= F.lit(capacities.tolist())[F.col("shard")]).select("node", "shard")
+    homed = stored(attach(nodes, fitting, {"node": outermost}), folder)
+    whole, evicted = homed.where(F.isnotnull("shard")).drop("lineage"), homed.where(F.isnull("shard"))
+    if evicted.isEmpty():
+        return whole
+    rooms = capacities - _loads(whole, plan)
+    roomiest_first = np.argsort(-rooms, kind="stable")
+    shard = F.lit(roomiest_first.tolist())[_stretch_no(rooms[roomiest_first])]
+    poured = running_sums(evicted, [], ["lineage"], {"reach": weight}).withColumn("shard", shard)
+    return whole.union(stored(poured.select(whole.columns), folder))
+
+
+def _loads(placed: DataFrame, plan: ShardPlan) -> np.ndarray:
+    weights = dict(placed.groupBy("shard").sum("weight").collect())
+    return np.array([weights.get(shard, 0) for shard in range(plan.n_shards)], np.int64)
 
 
 def _fill_evenly(loads: np.ndarray, amount: int) -> np.ndarray:
@@ -139,99 +155,21 @@ def _fill_evenly(loads: np.ndarray, amount: int) -> np.ndarray:
     return rooms
 
 
-def _lined_up(nodes: DataFrame, group: list[str], length: str, plan: ShardPlan) -> DataFrame:
+def _lined_up(nodes: DataFrame, group: list[str], length: Column, plan: ShardPlan) -> DataFrame:
     """Adds ``reach``: the total ``length`` up to and including each node, in a shuffled order of its group."""
     n_slices = SLICES_PER_PARTITION * int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = -(-min(n_slices, MAX_SLICES) // (plan.n_shards if group else 1))
-    draw = random_bits(F.struct("doc_id", "row_no"), length, plan.seed)
+    draw = random_bits("node", "slot" if group else "deal", plan.seed)
     sliced = nodes.withColumn("slice", F.floor(draw * (n_slices / 2.0**64)))
-    return sliced_running_sums(sliced, group, "slice", [draw, "doc_id", "row_no"], {"reach": F.col(length)})
+    return sliced_running_sums(sliced, group, "slice", [draw], {"reach": length})
 
 
 def _deal(nodes: DataFrame, rooms: np.ndarray, plan: ShardPlan) -> DataFrame:
-    """Lines the nodes up in shuffled order and cuts the line into the given lengths. A node's middle decides."""
-    cuts = F.from_json(F.lit(str((2 * np.cumsum(rooms)[:-1]).tolist())), "array<bigint>")
-    shard = position_in(cuts, 2 * F.col("reach") - F.col("weight"), len(rooms) - 1)
-    return _lined_up(nodes, [], "weight", plan).select(*nodes.columns, shard.cast("int").alias("shard"))
-
-
-def _propagate(
-    placed: DataFrame, edges: DataFrame, capacities: np.ndarray, plan: ShardPlan, folder: str
-) -> tuple[DataFrame, np.ndarray]:
-    """The nodes in their final shards, and each shard's load."""
-    weights = dict(placed.groupBy("shard").sum("weight").collect())
-    loads = np.array([weights.get(shard, 0) for shard in range(plan.n_shards)], np.int64)
-    for round_no in range(plan.max_rounds if weights else 0):
-        rooms = np.maximum(capacities - loads, 0)
-        wishes = stored(_wishes(placed, edges, rooms, plan.seed + round_no), folder)
-        if wishes.isEmpty():
-            break
-        moves = stored(_without_conflicts(wishes, edges), folder)
-        lots = moves.groupBy("shard", "target", "lot").agg(F.sum("weight").alias("weight")).toArrow()
-        last_lots, gains = _admit(lots, rooms)
-        if (last_lots < 0).all():
-            break
-        admitted = moves.where(F.col("lot") <= F.lit(last_lots.tolist())[F.col("target")]).select("doc_id", "target")
-        moved = attach(placed, admitted, ["doc_id"]).withColumn("shard", F.coalesce("target", "shard"))
-        placed, loads = stored(moved.drop("target"), folder), loads + gains
-    return placed, loads
-
-
-def _wishes(placed: DataFrame, edges: DataFrame, rooms: np.ndarray, seed: int) -> DataFrame:
-    """The nodes with more neighbours in a ``target`` shard than in their own. A lower ``lot`` means a higher gain."""
-    neighbours = placed.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
-    votes = attach(edges, neighbours, ["other_id"]).dropna().groupBy("doc_id", "target").agg(F.count("*").alias("n"))
-    tallies = votes.join(placed, "doc_id").groupBy("doc_id", "weight", "shard").agg(
-        F.max(F.struct("n", F.xxhash64("doc_id", "target", F.lit(seed)), "target")).alias("best"),
-        F.sum(F.when(F.col("target") == F.col("shard"), F.col("n")).otherwise(0)).alias("n_own"),
-    )
-    gain, target, draw = F.col("best.n") - F.col("n_own"), F.col("best.target"), random_bits("doc_id", "move", seed)
-    fits = F.col("weight") <= F.lit(rooms.tolist())[target]
-    n_grades = min(_MAX_GRADES, _MAX_LOTS // len(rooms) ** 2)
-    grade = F.ceil(n_grades / (gain + F.pmod(draw, F.lit(n_grades)) / n_grades))
-    return tallies.where(gain > 0).select(
-        "doc_id",
-        "weight",
-        "shard",
-        target.alias("target"),
-        F.struct(fits.alias("fits"), gain.alias("gain"), draw.alias("draw")).alias("priority"),
-        (grade * len(rooms) + F.col("shard")).alias("lot"),
-    )
-
-
-def _without_conflicts(wishes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Where a node would move to a neighbour that is itself leaving, only the one of higher priority moves.
-
-    Neighbours then never chase each other, and any choice among the remaining moves lowers the number of cut links.
-    """
-    wish = F.struct("shard", "target", "priority")
-    pairs = edges.join(wishes.select("doc_id", wish.alias("own")), "doc_id").join(
-        wishes.select(F.col("doc_id").alias("other_id"), wish.alias("other")), "other_id"
-    )
-    clash = (F.col("own.target") == F.col("other.shard")) | (F.col("other.target") == F.col("own.shard"))
-    yielding = pairs.where(clash & (F.col("own.priority") < F.col("other.priority"))).select("doc_id").distinct()
-    return wishes.join(yielding, "doc_id", "left_anti")
+    """Lines the nodes up in shuffled order and cuts the line into the given lengths, one for each shard."""
+    return _lined_up(nodes, [], F.col("weight"), plan).select(*nodes.columns, _stretch_no(rooms).alias("shard"))
 
 
-def _admit(lots: pa.Table, rooms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per shard, the last lot that it lets in or -1, and the change in its load.
-
-    A shard's quota is its room plus what the others take from it, so full shards can still trade documents.
-    """
-    lots = lots.sort_by([("target", "ascending"), ("lot", "ascending")])
-    origins, targets, numbers, weights = (lots[name].to_numpy() for name in ("shard", "target", "lot", "weight"))
-    before = np.cumsum(weights) - weights
-    inflows = before + weights - before[np.searchsorted(targets, targets)]
-    admitted = np.arange(len(lots))
-    while True:
-        quotas = rooms.copy()
-        np.add.at(quotas, origins[admitted], weights[admitted])
-        fits = inflows[admitted] <= quotas[targets[admitted]]
-        if fits.all():
-            break
-        admitted = admitted[fits]
-    last_lots = np.full(len(rooms), -1)
-    np.maximum.at(last_lots, targets[admitted], numbers[admitted])
-    gains = rooms - quotas
-    np.add.at(gains, targets[admitted], weights[admitted])
-    return last_lots, gains
+def _stretch_no(lengths: np.ndarray) -> Column:
+    """In which of some consecutive stretches of a line a node's middle lies."""
+    cuts = F.from_json(F.lit(str((2 * np.cumsum(lengths)[:-1]).tolist())), "array<bigint>")
+    return position_in(cuts, 2 * F.col("reach") - F.col("weight"), len(lengths) - 1).cast("int")

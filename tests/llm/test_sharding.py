@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from duecast.llm import queries
+from duecast.llm.propagation import refine
 from duecast.llm.sharding import ShardPlan, assign_shards, equal_text_links, write_shards
 from duecast.operators.frames import small_frame
+from tests.llm import brute_force
 from tests.llm.corpora import counted, documents, odd_rows, stored_rows, with_clashes
 
 
@@ -23,16 +27,37 @@ def row_counts(rows, n_shards) -> list[int]:
     return [len(own) for own in slots]
 
 
-def test_full_shards_swap_documents_to_cut_fewer_links(spark):
+def test_full_shards_cut_few_links(spark):
     draw = random.Random(1)
     pairs = [(n, n - n % 8 + draw.randrange(8)) for n in range(400) for _ in range(3)]
     docs = documents(spark, [(n, "") for n in range(400)])
     known_and_not = links(spark, [*pairs, (1, 9999), (None, 2)])
-    rows = assign_shards(docs, known_and_not, plan=ShardPlan(n_shards=4, max_rounds=6)).collect()
+    rows = assign_shards(docs, known_and_not, plan=ShardPlan(n_shards=4)).collect()
     shard = {row.doc_id: row.shard for row in rows}
     assert row_counts(rows, 4) == [100] * 4
     # Dealing at random would cut two thirds of these.
-    assert sum(shard[a] != shard[b] for a, b in pairs) < 0.25 * len(pairs)
+    assert sum(shard[a] != shard[b] for a, b in pairs) < 0.03 * len(pairs)
+
+
+def test_groups_that_fill_the_shards_exactly_stay_whole(spark):
+    docs = documents(spark, [(n, f"text {n % 64}") for n in range(3200)])
+    rows = assign_shards(docs, equal_text_links(docs)).collect()
+    assert row_counts(rows, 16) == [200] * 16 and len({(row.text, row.shard) for row in rows}) == 64
+
+
+def test_a_ring_of_cliques_is_cut_as_little_as_possible(spark):
+    pairs = [pair for first in range(0, 16, 4) for pair in combinations(range(first, first + 4), 2)]
+    pairs += [(first, (first + 4) % 16) for first in range(0, 16, 4)]
+    rows = assign_shards(documents(spark, [(n, "") for n in range(16)]), links(spark, pairs), plan=ShardPlan(2))
+    shard = dict(rows.select("doc_id", "shard").collect())
+    assert sum(shard.values()) == 8 and sum(shard[a] != shard[b] for a, b in pairs) == brute_force.least_cut(16, pairs)
+
+
+def test_full_shards_swap_misplaced_rows(spark, tmp_path):
+    placed = small_frame(spark, [(n, 1, int(1 <= n <= 4)) for n in range(8)], "node long, weight long, shard int")
+    within = [(a, b) for a in range(8) for b in range(8) if a != b and a // 4 == b // 4]
+    refined = refine(placed, small_frame(spark, within, "node long, other long"), np.zeros(2, int), 0, str(tmp_path))
+    assert dict(refined.select("node", "shard").collect()) == {n: int(n < 4) for n in range(8)}
 
 
 def test_a_group_too_large_for_a_shard_is_split_and_bytes_stay_even(spark):
@@ -49,26 +74,30 @@ def test_a_group_too_large_for_a_shard_is_split_and_bytes_stay_even(spark):
 
 
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
-    docs = with_clashes(documents(spark, odd_rows()), "shard slot weight key")
+    docs = with_clashes(documents(spark, odd_rows()), "shard slot weight key part")
     sharded = assign_shards(docs, equal_text_links(docs), F.length("text"), ShardPlan(n_shards=3))
     rows = sharded.collect()
     row_counts(rows, 3)
     assert Counter((row.doc_id, row.text, row.weight) for row in rows) == Counter((*row, "mine") for row in odd_rows())
-    assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})
+    assert len({row.shard for row in rows if row.doc_id == 905}) == 1
     write_shards(sharded, str(tmp_path / "shards"), rows_per_file=2)
-    assert counted(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)).total() == len(rows)
+    assert counted(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)) == counted(sharded)
 
 
-def test_a_crowd_of_rows_with_one_id_or_none_is_spread_over_all_shards(spark):
-    given = [((None, f"text {n}"), (7, "the same row"), (n, "other"))[n % 3] for n in range(600)]
+def test_crowds_with_one_id_or_none_get_the_same_places_under_any_partitioning(spark):
+    given = [(7, f"text {n % 500}") for n in range(2000)] + [(None, f"text {n}") for n in range(800)]
+    given += [(n, "twice") for n in range(100, 300)] * 2
     docs = with_clashes(documents(spark, given), "row_no _row_no shard")
-    plan = ShardPlan(n_shards=4, max_rows_together=50)
-    rows = assign_shards(docs, links(spark, [(2, 5), (7, 8)]), plan=plan).collect()
-    assert row_counts(rows, 4) == [150] * 4
+    one_link, plan = links(spark, [(100, 101)]), ShardPlan(n_shards=4)
+    sharded, again = (assign_shards(table, one_link, plan=plan) for table in (docs, docs.repartition(7)))
+    rows = sharded.collect()
+    assert row_counts(rows, 4) == [800] * 4 and counted(again) == counted(sharded)
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(given)
     assert {(row.row_no, row["_row_no"]) for row in rows} == {("mine", "mine")}
-    shards = {doc_id: {row.shard for row in rows if row.doc_id == doc_id} for doc_id in (None, 7, 2, 5)}
-    assert shards[None] == shards[7] == {0, 1, 2, 3} and shards[2] == shards[5]
+    assert max(Counter(row.shard for row in rows if row.doc_id == 7).values()) == 800
+    assert len({row.shard for row in rows if row.doc_id in (100, 101)}) == 1
+    copies = {(row.doc_id, row.shard, row.slot) for row in rows if row.text == "twice"}
+    assert sum((doc_id, shard, slot + 1) in copies for doc_id, shard, slot in copies) < 5
 
 
 def test_an_empty_table_stays_empty(spark):
