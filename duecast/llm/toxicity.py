@@ -10,8 +10,9 @@ All weights are fitted around priors, which decide wherever the labels are silen
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +23,13 @@ from pyspark.sql import functions as F
 
 from duecast.llm import arrays
 from duecast.llm.lexicon import ANY_ENDING, NO_TERM, LexiconAutomaton, Term
+from duecast.llm.tables import stored
 from duecast.llm.text import Spans, Texts, fold_case, is_among, per_text, scan_texts, string_hashes, valid_text
 from duecast.llm.training import SampleBound, Weights, descend, labelled_sample, sigmoid
 from duecast.sources.storage import scratch_folder
 
 THRESHOLD = 0.3
 TRAINING_SAMPLE = SampleBound(max_documents=20_000, max_bytes=2**26)
-MAX_LEARNED_TERMS = 1000
 
 # Common English insults.
 SEED_TERMS = tuple("asshole bastard cretin dumbass idiot imbecile jackass loser moron scum scumbag stupid".split())
@@ -41,16 +42,16 @@ CUES = {
 CONTEXTS = ("quoted", *CUES)
 # What one edit, and each context, adds to the log-odds of a hit's strength before any labels are seen.
 _EFFECT_PRIORS = {"edits": -1.0, "quoted": -4.0, "reported": -3.0, "negated": -3.0, "addressed": 1.0}
-# A term's prior is its evidence less what the luckiest of some 20,000 innocent words gets. Seeds get the highest.
-_CHANCE_EVIDENCE, _TERM_PRIOR_RANGE = 10.0, (-3.0, 1.5)
+# A term's prior is its evidence, within these limits. Seeds get the highest.
+_TERM_PRIOR_RANGE = (-3.0, 1.5)
 _BIAS_PRIOR, _GAIN_PRIOR, _PRIOR_VARIANCE = -4.0, 8.0, 4.0
 _N_STEPS, _RATE = 400, 0.2
 
-_MAX_TERM_LENGTH = 32
 _STEM_LENGTHS = range(3, 9)
 _MIN_STRENGTH = 0.06
-# Text in double quotation marks of any style on one line, or a line quoted as in e-mail.
-_QUOTATION = re.compile(r'"[^"\n]{1,400}"|(?:“|„|«).{1,400}?(?:”|“|»)|^>.*'.encode(), re.MULTILINE)
+# Double quotation marks of every style, each with the marks that close it.
+_CLOSING_MARKS = {'"': '"', "“": "”", "„": "“”", "«": "»"}
+_QUOTING = re.compile(r'(?P<mark>"|“|”|„|«|»)|(?P<reply>^>.*)|^[ \t\r]*$'.encode(), re.MULTILINE)
 
 _FLAGS = ", ".join(f"{name}: boolean" for name in CONTEXTS)
 _ASSESSMENT = f"struct<score: double, hits: array<struct<word: string, term: string, edits: bigint, {_FLAGS}>>>"
@@ -104,22 +105,18 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed_terms: Sequence[str] = SEED_TERMS,
-    bound: SampleBound = TRAINING_SAMPLE,
-    max_learned_terms: int = MAX_LEARNED_TERMS,
+    docs: DataFrame, labels: DataFrame, seed_terms: Sequence[str] = SEED_TERMS, bound: SampleBound = TRAINING_SAMPLE
 ) -> ToxicityModel:
     """Learns terms and weights from a ``labelled_sample``. Without any labels, the seeds and the priors remain.
 
-    A seed may be a stem, such as ``idiot*``.
+    A seed may be a stem, such as ``idiot*``. Only the sample limits how many terms are learned, and how long they are.
     """
     seeds = list(dict.fromkeys(fold_case(pa.array(seed_terms, pa.string())).to_pylist()))
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         sample = labelled_sample(docs, labels, bound, folder)
         known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
         targets = known["label"].to_numpy()
-        telling = _most_specific_first(_telling_terms(sample, targets, max_learned_terms))
+        telling = _most_specific_first(_telling_terms(sample, targets))
         learned = [word for word in telling if word not in seeds]
         terms = [Term(word, _allowed_edits(word, 2)) for word in seeds]
         terms += [Term(word, _allowed_edits(word, 1)) for word in learned]
@@ -131,7 +128,7 @@ def fit_toxicity(
     harmless = _mostly_clean(words[is_misspelled], targets[rows[is_misspelled]])
     counted = ~np.isin(words, harmless)
     evidence = np.array([*(np.inf for _ in seeds), *map(telling.get, learned)])
-    priors = np.clip(evidence - _CHANCE_EVIDENCE, *_TERM_PRIOR_RANGE)
+    priors = np.clip(evidence, *_TERM_PRIOR_RANGE)
     weights = _fit_weights(hits.filter(counted), rows[counted], targets, priors)
 
     # Words that only keep company with real terms have stayed near their prior.
@@ -163,18 +160,38 @@ def _allowed_edits(word: str, most: int) -> int:
 
 
 def _inside_quotations(texts: Texts, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    edges = []
+    spans = [(0, 0)]
     for row in np.unique(rows):
-        start, end = texts.bounds[row : row + 2]
-        edges += [start + edge for match in _QUOTATION.finditer(texts.data[start:end].data) for edge in match.span()]
-    return np.searchsorted(edges, positions, "right") % 2 == 1
+        first, end = texts.bounds[row : row + 2]
+        spans += [(first + opened, first + closed) for opened, closed in _quotations(texts.data[first:end].data)]
+    n_opened, n_closed = (np.searchsorted(edges, positions, "right") for edges in np.sort(spans, axis=0).T)
+    return n_opened > n_closed
 
 
-def _telling_terms(sample: DataFrame, targets: np.ndarray, limit: int) -> dict[str, float]:
-    """The words and stems found mostly in toxic documents, with the log-likelihood ratio against their meaning nothing.
+def _quotations(text: memoryview) -> Iterator[tuple[int, int]]:
+    """The spans between paired marks, of any length, and the lines quoted as in e-mail.
 
-    A term counts at most once for each document, and for each word that precedes it. So neither a long text nor the
-    copies of one are evidence many times over.
+    A straight mark does not show whether it opens or closes, so one left unpaired is forgotten at the next blank line.
+    """
+    opened: dict[str, int] = {}
+    for found in _QUOTING.finditer(text):
+        mark = bytes(found["mark"] or b"").decode()
+        if found["reply"]:
+            yield found.span()
+        elif not mark:
+            opened.pop('"', None)
+        elif opener := next((opener for opener in opened if mark in _CLOSING_MARKS[opener]), None):
+            yield opened.pop(opener), found.end()
+        elif mark in _CLOSING_MARKS:
+            opened.setdefault(mark, found.start())
+
+
+def _telling_terms(sample: DataFrame, targets: np.ndarray) -> dict[str, float]:
+    """The words and stems found mostly in toxic documents, with the evidence that they mean something.
+
+    That is a log-likelihood ratio, less what the luckiest of the sample's words would get by chance. A term counts
+    at most once for each document, and for each word that precedes it. So neither a long text nor the copies of one
+    are evidence many times over.
     """
     if len(np.unique(targets)) < 2:
         return {}
@@ -182,25 +199,26 @@ def _telling_terms(sample: DataFrame, targets: np.ndarray, limit: int) -> dict[s
     def surprise(share: Column, expected: float) -> Column:
         return F.when(share > 0, share * F.log(share / expected)).otherwise(0.0)
 
-    counts = scan_texts(sample, _count_words, "word string, n long, n_toxic long, settings long, holders long")
-    totals = _with_stems(counts).select(
-        "term",
-        (F.col("n_toxic") / F.col("n")).alias("share"),
-        F.least("n", F.bit_count("settings"), F.bit_count("holders")).alias("n"),
-    )
     n, share, usual = F.col("n"), F.col("share"), float(targets.mean())
-    evidence = n * (surprise(share, usual) + surprise(1 - share, 1 - usual))
-    telling = totals.where((n >= 2) & (share >= (1 + usual) / 2)).select("term", evidence.alias("evidence"))
-    return dict(telling.orderBy(F.desc("evidence"), "term").limit(limit).collect())
-
-
-def _with_stems(counts: DataFrame) -> DataFrame:
+    with scratch_folder(sample.sparkSession, "terms") as folder:
+        counts = scan_texts(sample, _count_words, "word string, n long, n_toxic long").groupBy("word")
+        words = stored(counts.agg(F.sum(n).alias("n"), F.sum("n_toxic").alias("n_toxic")), folder)
+        shares = _with_stems(words).where(n >= 2).select("term", (F.col("n_toxic") / n).alias("share"))
+        suspects = stored(shares.where(share >= (1 + usual) / 2), folder)
+        terms = suspects.toArrow()["term"].to_pylist()
+        uses = scan_texts(sample, lambda texts, rows: _uses(texts, rows, terms), "term string, doc_id long, after long")
+        independent = uses.groupBy("term").agg(F.least(*map(F.count_distinct, ("doc_id", "after"))).alias("n"))
+        evidence = n * (surprise(share, usual) + surprise(1 - share, 1 - usual)) - math.log1p(words.count())
+        telling = independent.where(n >= 2).join(suspects, "term").select("term", evidence.alias("evidence"))
+        return dict(sorted(telling.collect(), key=lambda row: (-row.evidence, row.term)))
+
+
+def _with_stems(words: DataFrame) -> DataFrame:
     """The totals per ``term``: each word, and each beginning at which words part ways, none outweighing the rest."""
     totals = [F.sum(name).alias(name) for name in ("n", "n_toxic")]
-    totals += [F.bit_or(name).alias(name) for name in ("settings", "holders")]
     word, term = F.col("word"), F.col("term")
     stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS)
-    terms = counts.groupBy(word).agg(*totals).withColumn("term", F.explode(F.array(word, *stems))).dropna()
+    terms = words.withColumn("term", F.explode(F.array(word, *stems))).dropna()
     next_character = F.ascii(word.substr(F.length(term), F.lit(1)))
     is_stem = (F.min(next_character) < F.max(next_character)) & (2 * F.max("n_toxic") <= F.sum("n_toxic"))
     tallied = terms.groupBy(term).agg(*totals, is_stem.alias("is_stem"))
@@ -212,35 +230,39 @@ def _most_specific_first(evidence: dict[str, float]) -> dict[str, float]:
 
     def is_needed(term: str) -> bool:
         stems = (term[:length] + ANY_ENDING for length in _STEM_LENGTHS)
-        return evidence[term] >= min(_CHANCE_EVIDENCE, max(evidence.get(stem, 0.0) for stem in stems))
+        return evidence[term] >= min(_TERM_PRIOR_RANGE[1], max(evidence.get(stem, -math.inf) for stem in stems))
 
     needed = sorted(filter(is_needed, evidence), key=lambda term: (1, -len(term)) if term.endswith(ANY_ENDING) else ())
     return {term: evidence[term] for term in needed}
 
 
-def _count_words(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Per word: its documents, its toxic documents, and two hashed sets: the words before it and its documents."""
+def _folded_words(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, and for each token the number of its word and of its text."""
     tokens = _tokens(texts)
     token_nos, spellings = tokens.encoded()
     folded = fold_case(spellings).dictionary_encode()
-    words, word_nos = folded.dictionary.cast("string"), folded.indices.to_numpy()[token_nos]
-    owners = arrays.owners_of(tokens.bounds)
+    return folded.dictionary.cast("string"), folded.indices.to_numpy()[token_nos], arrays.owners_of(tokens.bounds)
 
-    def as_bits(hashes: np.ndarray) -> np.ndarray:
-        bits = np.zeros(len(words), np.int64)
-        np.bitwise_or.at(bits, word_nos, 1 << (hashes.view(np.int64) & 63))
-        return bits
 
+def _count_words(texts: Texts, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Per word: its documents, and its toxic documents."""
+    words, word_nos, owners = _folded_words(texts)
     pairs = np.sort(word_nos * np.int64(len(texts)) + owners)
     held, holders = np.divmod(pairs[arrays.changes(pairs)], len(texts))
-    counts = {
-        "word": words,
-        "n": np.bincount(held),
-        "n_toxic": np.bincount(held, rows["label"].to_numpy()[holders]).astype(np.int64),
-        "settings": as_bits(np.roll(string_hashes(words)[word_nos], 1) * ~arrays.changes(owners)),
-        "holders": as_bits(arrays.scramble(rows["doc_id"].to_numpy())[owners]),
-    }
-    return pa.record_batch(counts).filter(pc.less_equal(pc.utf8_length(words), _MAX_TERM_LENGTH))
+    n_toxic = np.bincount(held, rows["label"].to_numpy()[holders]).astype(np.int64)
+    return pa.record_batch({"word": words, "n": np.bincount(held), "n_toxic": n_toxic})
+
+
+def _uses(texts: Texts, rows: pa.RecordBatch, terms: Sequence[str]) -> pa.RecordBatch:
+    """Each use of one of the terms: its document, and a hash of the word that it comes ``after``."""
+    (words, word_nos, owners), uses = _folded_words(texts), []
+    after = np.roll(string_hashes(words)[word_nos], 1).view(np.int64) * ~arrays.changes(owners)
+    stems = (pc.utf8_replace_slice(words, length, 2**31, ANY_ENDING) for length in _STEM_LENGTHS)
+    for forms in (words, *stems):
+        at = np.flatnonzero(is_among(forms, terms)[word_nos])
+        found = {"term": forms.take(word_nos[at]), "doc_id": rows["doc_id"].take(owners[at]), "after": after[at]}
+        uses.append(pa.record_batch(found))
+    return pa.concat_batches(uses)
 
 
 def _training_hits(sample: DataFrame, finder: HitFinder) -> pa.Table:

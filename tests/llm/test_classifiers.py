@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from duecast.llm import quality, queries
 from duecast.llm.lexicon import NO_TERM, LexiconAutomaton, Term
 from duecast.llm.text import Texts
-from duecast.llm.toxicity import fit_toxicity, score_toxicity
+from duecast.llm.toxicity import CUES, fit_toxicity, score_toxicity
 from duecast.llm.training import SampleBound, labelled_sample
 from duecast.sources.storage import scratch_folder
 from tests.llm import brute_force
@@ -57,6 +60,10 @@ def test_without_labels_abuse_is_told_from_quotation(spark):
         "The witness said the cyclist shouted moron.": 0,
         "You are not stupid.": 0,
         "A scam, in sum.": 0,
+        f'The sign read "{prose(9000, 1)}\nyou are an idiot {prose(900, 2)}" in red.': 0,
+        f"It went «{prose(900, 1)}\n\n„you are an idiot“ you moron» and so on.": 0,
+        'A 5" nail.\n\nYou are an idiot.\n\nA 6" nail.': 1,
+        "“ " * 50_000 + "You are an idiot.": 1,
     }
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert dict(zip(cases, predictions(spark, score_toxicity, model, cases))) == cases
@@ -71,6 +78,23 @@ def test_labels_teach_new_terms_and_harmless_lookalikes(spark):
     assert (hit.word, hit.term, hit.edits, hit.quoted) == ("grobnick", "grobnik", 1, True)
 
 
+def test_a_lexicon_of_any_size_is_learned_whole(spark):
+    beginnings = ["".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    insults = [beginning * (14 if n == 0 else 3) for n, beginning in enumerate(beginnings[:1200])]
+    rows = [(n, f"w{n} {insults[n % 1200] if n < 4800 else 'fine'}") for n in range(12_000)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n < 4800)) for n, _ in rows]))
+    assert set(insults) <= {term.word for term in model.finder.terms}
+    assert predictions(spark, score_toxicity, model, [*insults, "fine"]) == [1] * 1200 + [0]
+
+
+def test_toxicity_scores_equal_those_of_a_plain_scan(spark):
+    draw, words = random.Random(5), 'you not said " idiot idoit Moron moronn imbceile scum scam a the it is'.split()
+    rows = [*((n, " ".join(draw.choices(words, k=draw.randint(1, 12)))) for n in range(300)), *odd_rows()]
+    model = fit_toxicity(documents(spark, []), labels(spark, []))
+    for row in score_toxicity(documents(spark, rows), model).collect():
+        assert row.score == pytest.approx(brute_force.toxicity(row.text, model.finder.terms, CUES, model.weights))
+
+
 def test_rare_forms_teach_their_stem_but_one_common_word_does_not(spark):
     insults = [f"snarv{first}{second}" for first in "aeiou" for second in "klmnt"] + ["plonker"] * 25
     words = [*insults, "plover", "plough", *["fine"] * 250]
@@ -82,20 +106,29 @@ def test_rare_forms_teach_their_stem_but_one_common_word_does_not(spark):
 
 
 def test_gradients_of_the_attention_network():
-    random, targets = np.random.default_rng(0), np.array([1, 0, 1])
+    draw, targets = np.random.default_rng(0), np.array([1, 0, 1])
     bags = quality.passage_features(Texts.of(pa.array([prose(150, 1), prose(60, 2) + JUNK, ""])))
-    weights = {name: random.normal(0, 0.4, value.shape) for name, value in quality.initial_weights(random).items()}
+    weights = {name: draw.normal(0, 0.4, value.shape) for name, value in quality.initial_weights(draw).items()}
 
     def loss(changed):
         scores = quality.forward(weights | changed, bags).scores
         return -np.log(np.where(targets, scores, 1 - scores)).mean()
 
     for name, gradient in quality.gradients(weights, bags, targets).items():
-        step = 1e-6 * random.normal(size=gradient.shape)
+        step = 1e-6 * draw.normal(size=gradient.shape)
         measured = (loss({name: weights[name] + step}) - loss({name: weights[name] - step})) / 2
         assert measured == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
+def test_quality_scores_equal_a_plain_pass_over_each_document(spark):
+    draw = np.random.default_rng(1)
+    weights = {name: draw.normal(0, 0.4, value.shape) for name, value in quality.initial_weights(draw).items()}
+    model = quality.QualityModel(weights, centre=np.array(0.1), spread=np.array(0.5))
+    for row in quality.score_quality(documents(spark, [(1, JUNK), *odd_rows()]), model).collect():
+        passages = quality.passage_features(Texts.of(pa.array([row.text], pa.string()))).features
+        assert row.score == pytest.approx(brute_force.attention_score((passages - model.centre) / 0.5, weights))
+
+
 def test_attention_finds_the_one_bad_passage(spark):
     def text(seed, n_before, n_after, is_bad):
         return f"{prose(n_before, seed)} {JUNK * is_bad}{prose(n_after, -seed)}"
