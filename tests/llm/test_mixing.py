@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from duecast.functions.draws import random_fraction
 from duecast.llm import queries
 from duecast.llm.mixing import Recipe, mix_sources, plan_copies, source_targets
 from duecast.operators.frames import small_frame
@@ -59,6 +61,22 @@ def test_odd_rows_are_mixed_as_planned(spark):
     assert counted(mixed.select("doc_id", "_rate")) == copies
 
 
+def test_targets_and_copies_equal_those_worked_out_in_fractions(spark):
+    draw, sources = random.Random(6), [None, "", "é", *"ABCabcdefg"]
+    rows = [(n, "w " * draw.randrange(40), draw.choices(sources, range(1, 14))[0]) for n in range(600)]
+    rows += [(doc_id, text, "odd") for doc_id, text in odd_rows() if doc_id is not None and len(text or "") < 9000]
+    docs, sizes = sourced(spark, rows), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(brute_force.words(text))
+    targets = brute_force.mix_targets(sizes)
+    draws = dict(docs.select("doc_id", random_fraction("doc_id", "mix", Recipe().seed)).collect())
+    assert 0 < sum(targets[source] == 2 * size for source, size in sizes.items()) < len(sizes)
+    for row in plan_copies(docs).collect():
+        n_whole, fraction = divmod(targets[row.source] / sizes[row.source], 1)
+        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(float(targets[row.source])))
+        assert row.copies == n_whole + (draws[row.doc_id] < fraction)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mix_sources(sourced(spark, [])).count() == 0
 
