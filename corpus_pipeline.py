@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter by quality, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder that holds ``labels``
-and ``benchmark``. All but the last return the columns they were given. A stage treats nulls and repeated rows as its
-operator says, and makes an empty table of an empty one.
+and ``benchmark``. All but the last return the columns they were given, whatever their names. Every stage reads texts
+of any length whole, and makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -23,27 +23,42 @@ from duecast.sources.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a classifier fitted on the labelled ones rejects. Without labels, all stay."""
+    """Drops the documents that a classifier fitted on the labelled ones rejects. Without labels, all stay.
+
+    A row is scored by its text alone, and a null text like an empty one. All passages of a very long text count.
+    """
     return drop_low_quality(docs, fit_quality(docs, QUALITY.training_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group that 80% similarity of five-word shingles links."""
+    """Keeps the first document of each group that 80% similarity of five-word shingles links.
+
+    Rows without an id or without words stay. Rows that share an id stay or go together. Long texts are compared whole.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold a benchmark item."""
+    """Drops the documents that hold a benchmark item, anywhere in however long a text.
+
+    Each row is judged by its own text, whatever its id, and a null or empty text stays.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or thins each source to its target. The copies of a document keep its id."""
+    """Repeats or thins each source to its target. The copies of a document keep its id.
+
+    A null source is a source, a null text has no words, and repeated rows each count. No text is cut, however long.
+    """
     return mix_sources(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``shard`` and ``slot``: 16 shards of nearly equal bytes, with equal texts kept together."""
+    """Adds ``shard`` and ``slot``: 16 shards of nearly equal bytes, with equal texts kept together.
+
+    Every row gets a slot of its own, and a null text weighs one byte. A very long text is never divided among shards.
+    """
     return assign_shards(docs, equal_text_links(docs), stored_size())
 
 
