@@ -70,15 +70,16 @@ def test_the_edits_spell_out_the_repaired_conversation(spark):
     texts = ["Be brief.", "Hi!", "Hi!", "Hello.", "Why?", "Because", None]
     turns = conversations(spark, [(1, n, *row) for n, row in enumerate(zip(roles, texts))])
     edits = repair_conversations(turns, EditCosts(rerole=2, delete=4, insert=3, truncated=9)).orderBy("step")
+    # KKDRKDDI costs as much, but comes later in the alphabet.
     assert [tuple(row) for row in edits.drop("conv_id", "step").collect()] == [
         ("K", 0, None, 0, "system", "Be brief."),
         ("K", 0, None, 1, "user", "Hi!"),
         ("D", 4, "duplicate", 2, "user", "Hi!"),
-        ("R", 2, None, 3, "assistant", "Hello."),
-        ("K", 0, None, 4, "user", "Why?"),
+        ("I", 3, None, None, "assistant", ""),
+        ("K", 0, None, 3, "user", "Hello."),
+        ("R", 2, None, 4, "assistant", "Why?"),
         ("D", 4, "truncated", 5, "assistant", "Because"),
         ("D", 4, "blank", 6, "assistant", ""),
-        ("I", 3, None, None, "assistant", ""),
     ]
 
 
