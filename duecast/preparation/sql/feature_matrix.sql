@@ -1,17 +1,15 @@
 -- Every order's prepared feature array and class weight.
--- uses: clipped_values, scaling_statistics, woe_table
+-- uses: prepared_values
 SELECT
     order_id,
     split,
     is_late_delivery,
-    list(coalesce(woe, (number - center) / spread, number, 0) ORDER BY feature_no) AS features,
+    list(coalesce(prepared, 0) ORDER BY feature_no) AS features,
     if(
         split = 'train',
         count(*) OVER (PARTITION BY split) / (2 * count(*) OVER (PARTITION BY split, is_late_delivery)),
         NULL
     ) AS class_weight
-FROM clipped_values
+FROM prepared_values
 JOIN candidate_features USING (feature)
-LEFT JOIN scaling_statistics USING (feature)
-LEFT JOIN woe_table USING (feature, category)
 GROUP BY order_id, split, is_late_delivery
