@@ -15,7 +15,7 @@ from duecast.models.data import TrainingSet
 from duecast.models.fitted import Lineup, TreeModel, load_model
 from duecast.models.learners import SPARSE_LOGISTIC, STANDARD_LEARNERS, Boosting, Forest, Logistic
 from duecast.models.measuring import aucs
-from duecast.models.stopping import best_round, fit_until_stale
+from duecast.models.stopping import best_round, fit_until_stale, next_length
 from duecast.models.walk_forward import walk_forward
 from duecast.operators.concurrency import map_concurrently
 from duecast.resampling.techniques import random_oversample
@@ -122,7 +122,7 @@ def test_early_stopping_ends_after_its_patience_and_keeps_the_best_round(spark,
     learner, val = Boosting(n_trees=100, max_leaves=2, learning_rate=0.5, row_share=0.8), toy.split("val")
     stopped = fit_until_stale(learner, toy_train, val, patience=2)
     n_rounds = len(stopped.round_aucs)
-    assert n_rounds == best_round(stopped.round_aucs) + 2
+    assert n_rounds == best_round(stopped.round_aucs) + 2 <= stopped.n_grown <= 150
     assert all(done < best_round(stopped.round_aucs[:done]) + 2 for done in range(1, n_rounds))
 
     vectors, labels = brute_force.matrix(val, "order_id")
@@ -134,6 +134,25 @@ def test_early_stopping_ends_after_its_patience_and_keeps_the_best_round(spark,
     assert brute_force.auc_of(load_model(spark, str(tmp_path)).score(val)) == pytest.approx(max(stopped.round_aucs))
 
 
+@pytest.mark.parametrize(
+    "rate, n_stale, expected",
+    [(0.1, 0, [150, 1000]), (0.1, 30, [150, 300, 1000]), (0.04, 30, [300, 1000]), (0.01, 0, [1000])],
+)
+def test_early_stopping_discards_at_most_half_as_many_trees_as_its_limit(rate, n_stale, expected):
+    learner, lengths, round_aucs = Boosting(n_trees=1000, learning_rate=rate), [], []
+    while len(round_aucs) < learner.n_trees:
+        lengths.append(next_length(learner, 50, round_aucs, sum(lengths)))
+        round_aucs = [*range(lengths[-1] - n_stale), *[0] * n_stale]
+    assert lengths == expected
+
+
+def test_a_fit_leaves_nothing_cached_in_its_session(spark, toy_train):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    replace(SMALL_BOOSTING, n_trees=12, max_leaves=2).fit(toy_train)
+    assert set(cached()) <= before
+
+
 def test_early_stopping_needs_both_classes(toy, toy_train):
     with pytest.raises(ValueError, match="both late and on-time"):
         fit_until_stale(SMALL_BOOSTING, toy_train, toy.split("val").where(f"{LABEL} = 0"))
