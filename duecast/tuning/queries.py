@@ -1,6 +1,7 @@
 """Searches and reports on past searches, from a data folder.
 
-The searches default to the shortest possible run. Pass ``n_trials=PRODUCTION_TRIALS`` for a release.
+The searches default to the shortest possible run. Pass ``n_trials=PRODUCTION_TRIALS`` for a release. Run again with the
+same ``output_dir``, a search repeats none of the trials that it has finished.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def _search_both_families(spark: SparkSession, data_dir: str, search: Search, ou
     train, val = data.balanced_train(), data.stored_val()
 
     def search_family(family: str) -> DataFrame:
-        study = search.run(family, SearchData(train, train, val))
+        study = search.run(family, SearchData(train, train, val), f"{folder}/journal")
         study.model.save(spark, f"{folder}/best_{family}")
-        return write_report(study.log(spark), f"{folder}/trials_{family}.csv").drop("duration_seconds")
+        return write_report(study.log(spark), f"{folder}/trials_{family}.csv").drop("duration_seconds", "trees_grown")
 
     return stack(map_concurrently(spark, search_family, FAMILIES))

@@ -120,7 +120,7 @@ def test_every_stage_publishes_its_reports(retrained):
     selection = {"psi.csv", "iv.csv", "steps.csv", "psi_recheck.csv", "final_features.csv", "features.json"}
     assert published(retrained, data_stages.SELECTED) == selection
     assert published(retrained, TRAINING) == contest
-    assert published(retrained, PENALIZED_TUNING.name) == contest | tuning | {"trial_log"}
+    assert published(retrained, PENALIZED_TUNING.name) == contest | tuning | {"trial_log", "journal"}
 
 
 def test_the_stored_step_log_leads_to_the_stored_features(retrained):
