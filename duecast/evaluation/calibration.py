@@ -9,27 +9,35 @@ from pyspark.sql import functions as F
 from duecast.evaluation.metrics import counts_by_score
 from duecast.functions.expressions import clip
 from duecast.operators.concurrency import map_concurrently
-from duecast.operators.frames import stack
+from duecast.operators.frames import pages, stack
+from duecast.sources.storage import scratch_path, write_table
 
 CALIBRATED = "calibrated_score"
+MODELS_PER_PASS = 16
 
 
-def calibrate(scored: DataFrame) -> DataFrame:
+def calibrate(scored: DataFrame, page_size: int = MODELS_PER_PASS) -> DataFrame:
     """Appends ``calibrated_score`` to stored scores of every split; null for a model without validation rows.
 
     Per model it is the non-decreasing function of the score with the least squared error on validation, linear
     between the scores seen there and flat beyond them. Tied orders are merged first. Violators are then pooled within
-    ranges of scores, so only the few steps that remain leave the executors.
+    ranges of scores, so only the few steps that remain leave the executors. Any number of models is worked through
+    a page at a time, and each page's rows are stored before the next is fitted.
     """
     n_orders, model_name = F.col("late") + F.col("on_time"), F.col("model_name")
     points = counts_by_score(scored.where("split = 'val'"), ["model_name"])
     points = points.withColumns({"label": F.col("late") / n_orders, "weight": n_orders})
-    names = [row.model_name for row in points.select(model_name).distinct().collect()]
+    names = points.select(model_name).distinct()
 
     def calibrate_model(name: str) -> DataFrame:
         regression = IsotonicRegression(featuresCol="score", weightCol="weight", predictionCol=CALIBRATED)
         mapped = regression.fit(points.where(model_name == name)).transform(scored.where(model_name == name))
         return mapped.withColumn(CALIBRATED, clip(F.col(CALIBRATED), 0.0, 1.0))
 
-    unseen = scored.where(~model_name.isin(names)).withColumn(CALIBRATED, F.lit(None).cast("double"))
-    return stack([unseen, *map_concurrently(scored.sparkSession, calibrate_model, names)])
+    unseen = scored.join(names, "model_name", "left_anti").select(*scored.columns)
+    spark, path = scored.sparkSession, scratch_path(scored.sparkSession, "calibrated")
+    schema = write_table(unseen.withColumn(CALIBRATED, F.lit(None).cast("double")), path).schema
+    for page in pages(names, "model_name", page_size):
+        calibrated = map_concurrently(spark, calibrate_model, [row.model_name for row in page])
+        stack(calibrated).write.parquet(path, mode="append")
+    return spark.read.schema(schema).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.config import CALENDAR
-from duecast.evaluation import approximate, calibration, champion, impact, metrics, scores, thresholds
+from duecast.evaluation import approximate, calibration, champion, impact, metrics, scores, significance, thresholds
 from duecast.evaluation.champion import MODEL_AND_SPLIT
 from duecast.orders.views import bought_between
 from duecast.sources.csv_files import write_report
@@ -42,6 +42,11 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranking_metrics(counts, MODEL_AND_SPLIT)
 
 
+def paired_auc_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each split and pair of models, whether one's AUC on the orders they share leads by more than chance."""
+    return significance.paired_auc_tests(materialize(scored_orders(spark, data_dir), "scores"))
+
+
 def approximate_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and KS of each model and split to about three decimals, without sorting the scores."""
     scored = pin(scored_orders(spark, data_dir).drop("order_id"))

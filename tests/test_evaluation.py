@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from duecast.config import LABEL
 from duecast.evaluation import metrics
 from duecast.evaluation.approximate import approximate_ranking_metrics
+from duecast.evaluation.calibration import calibrate
 from duecast.evaluation.champion import ChampionRule
 from duecast.evaluation.impact import business_impact
+from duecast.evaluation.significance import paired_auc_tests
 from duecast.evaluation.thresholds import STRATEGIES, pick_thresholds
 from duecast.operators.frames import small_frame
 
@@ -58,3 +61,28 @@ def test_approximate_metrics_hold_their_error_when_scores_tie_or_crowd(spark):
         assert estimate[:3] == truth[:3]
         assert estimate.auc == pytest.approx(truth.auc, abs=0.0012)
         assert estimate.ks == pytest.approx(truth.ks, abs=0.0023)
+
+
+def test_models_are_calibrated_a_page_at_a_time(spark):
+    rows = [(name, *pair, "val") for name in "abc" for pair in ((0.2, 0), (0.4, 1), (0.6, int(name > "a")))]
+    rows += [(name, 0.3, 0, "live") for name in "abcd"]
+    calibrated = calibrate(small_frame(spark, rows, f"{SCORED}, split string").coalesce(1), page_size=2)
+    live = dict(calibrated.where("split = 'live'").select("model_name", "calibrated_score").collect())
+    assert calibrated.count() == len(rows) and live == pytest.approx({"a": 0.25, "b": 0.5, "c": 0.5, "d": None})
+
+
+def test_paired_tests_equal_a_comparison_of_all_pairs_of_orders(spark):
+    random = np.random.default_rng(3)
+    late = random.random(200) < 0.3
+    scores = {"fair": (late / 3 + random.random(200)).round(1), "flat": np.full(200, 0.5), "perfect": late / 3}
+    rows = [(name, own[n], int(late[n]), n, "val") for name, own in scores.items() for n in range(200)]
+    rows += [(name, 0.1 * n, n % 2, 200 + n, "live" if n else "train") for name in ("flat", "fair") for n in range(4)]
+    scored = small_frame(spark, rows, f"{SCORED}, order_id bigint, split string").coalesce(2)
+    tests = {row[:3]: row[3:] for row in paired_auc_tests(scored).collect()}
+
+    wins = (np.sign(scores["fair"][late, None] - scores["fair"][~late]) + 1) / 2
+    error = np.sqrt(wins.mean(axis=1).var(ddof=1) / late.sum() + wins.mean(axis=0).var(ddof=1) / (~late).sum())
+    assert tests["val", "fair", "flat"][2:] == pytest.approx((wins.mean(), 0.5, error, "fair"))
+    assert tests["val", "flat", "perfect"][2:] == (0.5, 1.0, 0.0, "perfect")
+    assert tests["live", "fair", "flat"] == (2, 1, 0.5, 0.5, None, None)
+    assert tests["train", "fair", "flat"] == (0, 1, None, None, None, None)
