@@ -30,10 +30,10 @@ def buffer_days() -> Column:
     return F.floor(days).cast("int").alias("buffer_days")
 
 
-def assess(quotes: DataFrame, model: SavedModel | Bundle) -> DataFrame:
+def assess(quotes: DataFrame, model: SavedModel | Bundle, *kept: str) -> DataFrame:
     """``probability`` and ``buffer_days`` of each valid submission, by the form's features. It works on a stream."""
     wanted = model.preparation.candidates if isinstance(model, Bundle) else ()
-    return _assessment(form.served_features(form.valid(quotes), wanted), model)
+    return _assessment(form.served_features(form.valid(quotes), (*wanted, *kept)), model, *kept)
 
 
 def assess_as_trained(quotes: DataFrame, bundle: Bundle, rules: FeatureRules = RULES) -> DataFrame:
@@ -41,8 +41,8 @@ def assess_as_trained(quotes: DataFrame, bundle: Bundle, rules: FeatureRules = R
     return _assessment(form.training_features(form.valid(quotes), bundle.baselines, rules), bundle)
 
 
-def _assessment(features: DataFrame, model: SavedModel | Bundle) -> DataFrame:
-    return model.score(features.select("*", buffer_days()), "quote_id", "buffer_days").drop("is_alert")
+def _assessment(features: DataFrame, model: SavedModel | Bundle, *kept: str) -> DataFrame:
+    return model.score(features.select("*", buffer_days()), "quote_id", "buffer_days", *kept).drop("is_alert")
 
 
 def verdict(threshold: float) -> list[Column]:
@@ -57,9 +57,9 @@ def verdict(threshold: float) -> list[Column]:
     ]
 
 
-def decide(assessed: DataFrame, threshold: float) -> DataFrame:
+def decide(assessed: DataFrame, threshold: float, *kept: str) -> DataFrame:
     """The ``verdict`` on each assessed quote, and the days to add to its promise."""
-    return assessed.select("quote_id", *verdict(threshold), "buffer_days")
+    return assessed.select("quote_id", *verdict(threshold), "buffer_days", *kept)
 
 
 def publish_decisions(quotes: DataFrame, assessed: DataFrame, threshold: float, folder: str) -> DataFrame:

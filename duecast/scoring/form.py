@@ -39,6 +39,7 @@ STATES = (
 )
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card")
 CODES = {"customer_state": STATES, "seller_state": STATES, "main_payment_type": PAYMENT_TYPES}
+FIELDS = (*RANGES, *CODES, "main_category")
 # The fields that may be left empty, and what is assumed then.
 DEFAULTS = {"max_dim_cm": 30.0}
 
@@ -95,10 +96,14 @@ def valid(quotes: DataFrame) -> DataFrame:
     return quotes.where(reduce(and_, _field_conditions().values()))
 
 
+def failed_fields() -> Column:
+    """The names of the fields that break the form's rules, joined by commas."""
+    return F.concat_ws(",", *(F.when(passes, None).otherwise(name) for name, passes in _field_conditions().items()))
+
+
 def validation(quotes: DataFrame) -> DataFrame:
     """Per submission, whether it ``is_valid`` and its ``failed_fields``."""
-    failures = [F.when(passes, None).otherwise(name) for name, passes in _field_conditions().items()]
-    checked = quotes.select("quote_id", F.concat_ws(",", *failures).alias("failed_fields"))
+    checked = quotes.select("quote_id", failed_fields().alias("failed_fields"))
     return checked.select("quote_id", (F.col("failed_fields") == "").alias("is_valid"), "failed_fields")
 
 

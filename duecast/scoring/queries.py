@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.config import CALENDAR, PROMISED
+from duecast.config import CALENDAR, DELIVERED, PROMISED
 from duecast.features.master import OPTIONAL_COLUMNS, modelling_master, open_order_rows
 from duecast.models import shapley
-from duecast.scoring import decisions, form
+from duecast.orders.outcomes import split_rows
+from duecast.scoring import decisions, form, replay
 from duecast.scoring.live_check import Cohort
 from duecast.scoring.saved import features_read, load_saved_model, saved_model_pages, store_scores
+from duecast.sources.csv_files import write_reports
 from duecast.sources.storage import output_folder, write_table
 from duecast.sources.tables import Tables
 
@@ -56,6 +58,21 @@ def open_order_alerts(
     return write_table(scored.select(*shown, *decisions.verdict(model.threshold)), path)
 
 
+def presale_advice_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = decisions.IN_SERVICE
+) -> DataFrame:
+    """Each held-out order as the pre-sale form would have judged it, and whether its longer promise would have held.
+
+    Writes ``replayed_orders``, ``advice_by_tier.csv`` and ``auc_by_split.csv``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    model = load_saved_model(tables["model_bundles"], version)
+    orders = split_rows(modelling_master(tables, {PROMISED, DELIVERED, *model.features}).rows).where("split != 'train'")
+    replayed = write_table(replay.replay_as_quotes(orders, model), f"{folder}/replayed_orders")
+    write_reports(folder, advice_by_tier=replay.advice_by_tier(replayed), auc_by_split=replay.auc_by_split(replayed))
+    return replayed
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every closed order scored by every saved model. Writes ``saved_model_scores``."""
     tables = Tables(spark, data_dir)

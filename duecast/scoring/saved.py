@@ -69,9 +69,13 @@ class SavedModel:
         ]
         return sum(parts, F.lit(self.intercept))
 
+    def probability(self, frame: DataFrame) -> Column:
+        """The chance of being late, for the frame's rows."""
+        return sigmoid(self.margin(frame))
+
     def score(self, frame: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, with each row's ``probability`` and ``is_alert``."""
-        scored = frame.select(*kept, sigmoid(self.margin(frame)).alias("probability"))
+        scored = frame.select(*kept, self.probability(frame).alias("probability"))
         return scored.withColumn("is_alert", F.col("probability") >= self.threshold)
 
     def tree_inputs(self, frame: DataFrame) -> Column:
@@ -117,7 +121,7 @@ def score_with_each(models: Sequence[SavedModel], frame: DataFrame, *kept: str)
         F.struct(
             F.lit(model.version).alias("bundle_version"),
             F.lit(model.threshold).alias("threshold"),
-            sigmoid(model.margin(frame)).alias("probability"),
+            model.probability(frame).alias("probability"),
         )
         for model in models
     ]

@@ -2,7 +2,8 @@
 
 The statements live beside the code they describe, as ``PACKAGE/sql/NAME.sql``, and are written independently
 of it; the tests compare the two. A statement reads the input tables by name, and names the other statements
-that it reads in a ``-- uses:`` line.
+that it reads in a ``-- uses:`` line. ``{{NAME}}`` stands for another statement's text, which then reads whatever
+its tables' names mean at that place.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cache
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDED = re.compile(r"\{\{(\w+)}}")
 
 
 def specification(name: str) -> str:
@@ -33,4 +35,5 @@ def statements() -> dict[str, str]:
     """The text of every statement, by name."""
     folders = [package / "sql" for package in files("duecast").iterdir() if package.is_dir()]
     found = [file for folder in folders if folder.is_dir() for file in folder.iterdir() if file.name.endswith(".sql")]
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
+    texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
+    return {name: _INCLUDED.sub(lambda other: _USES.sub("", texts[other[1]]), text) for name, text in texts.items()}

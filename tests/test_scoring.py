@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from duecast.operators.frames import small_frame
-from duecast.scoring.queries import open_order_alerts, quote_scoring
+from duecast.scoring.queries import open_order_alerts, presale_advice_backtest, quote_scoring
 from duecast.scoring.saved import load_saved_model, saved_model_pages, score_with_each, store_scores
 from duecast.sources.schemas import SCHEMAS
+from tests import brute_force
 from tests.comparing import Specified, assert_same_table
 from tests.samples import write_changed_tables
 
@@ -119,3 +120,23 @@ def test_open_orders_need_closed_ones(spark, small_dir, tmp_path):
     folder = write_changed_tables(small_dir, tmp_path, "DELETE FROM shop_orders WHERE order_status = 'delivered'")
     with pytest.raises(ValueError, match="without any closed"):
         open_order_alerts(spark, folder)
+
+
+def test_the_replay_reports_what_the_advice_would_have_changed(spark, odd, tmp_path):
+    def report(name: str) -> pd.DataFrame:
+        return pd.concat(map(pd.read_csv, (tmp_path / f"{name}.csv").glob("part-*")))
+
+    rows = presale_advice_backtest(spark, odd.folder, str(tmp_path)).toArrow().to_pandas()
+    valid, tiers, aucs = rows[rows.failed_fields == ""], report("advice_by_tier"), report("auc_by_split")
+    assert 0 < len(valid) == tiers.n_orders.sum() < len(rows) and set(aucs.split) == set(valid.split)
+    assert (valid.is_late_advised <= valid.is_late_delivery).all()
+    for row in tiers.itertuples():
+        own = valid[(valid.split == row.split) & (valid.tier == row.tier)]
+        rates = 100 * own[["is_late_delivery", "is_late_advised"]].mean()
+        assert row[3:] == pytest.approx((len(own), own.buffer_days.sum() * (row.tier != "low"), *rates))
+    for row in aucs.dropna().itertuples():
+        own = valid[valid.split == row.split]
+        expected = [brute_force.auc(own.is_late_delivery, own[f"{side}_probability"]) for side in ("form", "master")]
+        assert [row.form_auc, row.master_auc] == pytest.approx(expected)
+    with pytest.raises(LookupError):
+        presale_advice_backtest(spark, odd.folder, version="0.0.0")
