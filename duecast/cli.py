@@ -11,14 +11,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.features.incremental import MasterStore
 from duecast.models.bundle import Bundle
 from duecast.plans import data_stages, model_stages, serving
 from duecast.plans.queries import full_retrain_run
 from duecast.plans.workspace import Workspace
+from duecast.preparation.publishing import export_sets
 from duecast.scoring.decisions import assess_as_trained, publish_decisions
 from duecast.session import build_session
 from duecast.sources.database import Database, OrderViews
 from duecast.sources.raw_files import load_raw_files
+from duecast.sources.schemas import SCHEMAS
 from duecast.sources.storage import write_table
 from duecast.sources.tables import Tables
 from duecast.tuning.recipes import HOLDOUT_TUNING, PENALIZED_TUNING
@@ -63,9 +66,22 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     data_stages.run_master_from_database(workspace, database, views, known_outcomes_only=args.known_outcomes_only)
 
 
-def splits(spark: SparkSession, args: argparse.Namespace) -> None:
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add one load of newly delivered orders to a stored master table, correcting the rows that it affects."""
+    orders = spark.read.schema(SCHEMAS["shop_orders"]).parquet(args.orders)
+    MasterStore(spark, args.store).refresh(args.load_no, orders, Tables(spark, args.data))
+
+
+def splits(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split and prepare the stored master table."""
-    data_stages.run_splits(Workspace(spark, args.workspace))
+    workspace = Workspace(spark, args.workspace)
+    data_stages.run_splits(workspace)
+    return data_stages.stored_inventory(workspace)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the stored splits as five plain Parquet tables."""
+    export_sets(data_stages.stored_splits(Workspace(spark, args.workspace)), args.output)
 
 
 def select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,6 +147,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of NAME.parquet tables"},
         "--workspace": {"required": True, "help": "folder in which the stages store their results"},
         "--output": {"required": True, "help": "folder for the results"},
+        "--orders": {"required": True, "help": "Parquet rows of shop_orders"},
+        "--load-no": {"required": True, "type": int, "help": "the load's number; a known one is skipped"},
+        "--store": {"required": True, "help": "folder of the master table's versions"},
         "--bundle": {"required": True, "help": "the bundle folder of a training or tuning stage"},
         "--stage": {"default": PENALIZED_TUNING.name, "help": "the stage that published (default: %(default)s)"},
         "--url": {"required": True, "help": "JDBC URL"},
@@ -144,7 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
         load: ["--csv", "--data"],
         master: ["--data", "--workspace", "--known-outcomes-only"],
         extract: ["--url", "--user", "--views", "--workspace", "--known-outcomes-only"],
+        refresh: ["--data", "--orders", "--load-no", "--store"],
         splits: ["--workspace"],
+        export: ["--workspace", "--output"],
         select: ["--workspace"],
         train: ["--workspace"],
         tune: ["--workspace", "--objective", "--trials"],

@@ -63,6 +63,15 @@ def order_formulas(median_hours: float | None, rules: FeatureRules = RULES) -> f
     )
 
 
+def derived_features(baselines: Baselines, rules: FeatureRules = RULES) -> formulas.Formulas:
+    """All features of a closed order that has its seller's ``past_orders`` and ``past_late``."""
+    return (
+        order_formulas(baselines.median_approval_hours, rules)
+        | formulas.seller_record(baselines.late_rate, rules)
+        | formulas.risk(formulas.risk_points(rules.risk_weights), baselines.max_risk_points)
+    )
+
+
 @dataclass(frozen=True)
 class MasterTable:
     """The master rows, and the baselines that later orders must be measured against to be comparable."""
@@ -96,12 +105,8 @@ def build_master(
         lambda: baselines or Baselines.fit(closed.where(F.isnotnull(LABEL)), rules),
         lambda: with_history(closed if until is None else closed.where(until)),
     )
-    features = (
-        order_formulas(fitted.median_approval_hours, rules)
-        | formulas.seller_record(fitted.late_rate, rules)
-        | formulas.risk(formulas.risk_points(rules.risk_weights), fitted.max_risk_points)
-    )
-    return MasterTable(with_record.withColumns(features).drop("past_orders", "past_late"), fitted)
+    rows = with_record.withColumns(derived_features(fitted, rules))
+    return MasterTable(rows.drop("past_orders", "past_late"), fitted)
 
 
 def modelling_inputs(tables: Tables, also: Collection[str] = ()) -> DataFrame:

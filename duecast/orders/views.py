@@ -147,17 +147,22 @@ def unified_base(tables: Tables) -> DataFrame:
     return orders.join(review_scores(tables["order_reviews"]), "order_id", "left").select(*BASE_COLUMNS)
 
 
-def order_table(tables: Tables, with_reviews: bool = True) -> DataFrame:
+def order_table(tables: Tables, with_reviews: bool = True, only: DataFrame | None = None) -> DataFrame:
     """The unified base with item and payment totals: what the database extract gives, from the raw tables.
 
-    No model may use the review score, so modelling jobs leave the reviews unread.
+    No model may use the review score, so modelling jobs leave the reviews unread. ``only`` takes the place of
+    ``shop_orders``, and no other order's lines, payments or reviews are then aggregated.
     """
-    items = item_totals(tables["order_items"], tables["products"], tables["category_names"])
-    payments = payment_totals(tables["order_payments"])
-    orders = with_customer(parse_dates(tables["shop_orders"]), tables["shop_customers"])
+
+    def details(name: str) -> DataFrame:
+        return tables[name] if only is None else tables[name].join(only.select("order_id"), "order_id", "left_semi")
+
+    items = item_totals(details("order_items"), tables["products"], tables["category_names"])
+    payments = payment_totals(details("order_payments"))
+    orders = with_customer(parse_dates(tables["shop_orders"] if only is None else only), tables["shop_customers"])
     orders = orders.join(items, "order_id", "left").join(payments, "order_id", "left")
     if with_reviews:
-        orders = orders.join(review_scores(tables["order_reviews"]), "order_id", "left")
+        orders = orders.join(review_scores(details("order_reviews")), "order_id", "left")
     base = [name for name in BASE_COLUMNS if with_reviews or name != "review_score"]
     # Sellers come last, so that all joins on the order share one partitioning.
     return with_seller(orders, tables["sellers"]).select(*base, *items.columns[1:], *payments.columns[1:])

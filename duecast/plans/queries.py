@@ -8,12 +8,19 @@ a job starts from nothing in scratch storage. Tuning defaults to the shortest po
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duecast.config import DELIVERED, LABEL
+from duecast.features.incremental import PROVENANCE, MasterStore
+from duecast.functions.dates import moment
+from duecast.functions.expressions import flag
 from duecast.models.contest import STANDING_COLUMNS
 from duecast.models.learners import STANDARD_LEARNERS, Learner
 from duecast.operators.concurrency import concurrently
+from duecast.orders.views import parse_dates
 from duecast.plans import data_stages, model_stages
 from duecast.plans.serving import serve
 from duecast.plans.workspace import Workspace
@@ -24,23 +31,47 @@ from duecast.tuning.audit import summarise_audit
 from duecast.tuning.recipes import HOLDOUT_TUNING, PENALIZED_TUNING, Tuning
 from duecast.tuning.search import MIN_TRIALS
 
+# The delivery times from which the second, third and fourth load of a replayed refresh start.
+LOAD_STARTS = (datetime(2018, 6, 1), datetime(2018, 7, 1), datetime(2018, 8, 1))
+# The master's columns that a later load can change, after the two that they mainly depend on.
+_REFRESHED = (
+    "main_seller_id", LABEL, "approval_ratio", "approval_bin", "approval_delay_flag", "seller_late_rate_hist",
+    "seller_total_orders_hist", "seller_is_experienced", "risk_score",
+)
+
 
 def master_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored master table: every closed order with its inputs, its label and the 46 derived features."""
     return data_stages.stored_master(_with_master(spark, data_dir, output_dir)).rows
 
 
+def incremental_master_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_starts: Sequence[datetime] = LOAD_STARTS
+) -> DataFrame:
+    """Feeds the orders to the store ``refreshed_master`` in loads by delivery time, skipping those it already has.
+
+    Returns each order's load, how later loads corrected its seller history, and its final values.
+    """
+    tables, store = Tables(spark, data_dir), MasterStore(spark, f"{output_folder(spark, output_dir)}/refreshed_master")
+    own_load = sum((flag(F.col(DELIVERED) >= moment(start)) for start in load_starts), F.lit(0))
+    for load_no in range(len(load_starts) + 1):
+        store.refresh(load_no, parse_dates(tables["shop_orders"]).where(own_load == load_no), tables)
+    return store.rows().select("order_id", *PROVENANCE, *_REFRESHED)
+
+
 def model_splits_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored splits: all candidate features filled, clipped, encoded and scaled by figures from train."""
-    workspace = _with_master(spark, data_dir, output_dir)
-    data_stages.run_splits(workspace)
-    return data_stages.stored_splits(workspace).rows
+    return data_stages.stored_splits(_with_splits(spark, data_dir, output_dir)).rows
+
+
+def stored_split_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The orders, late orders and features of the five stored sets, as they were read back and verified."""
+    return data_stages.stored_inventory(_with_splits(spark, data_dir, output_dir))
 
 
 def feature_selection_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five-step feature selection: what each step drops, and how a forest does on what is left."""
-    workspace = _with_master(spark, data_dir, output_dir)
-    data_stages.run_splits(workspace)
+    workspace = _with_splits(spark, data_dir, output_dir)
     data_stages.run_selection(workspace)
     return data_stages.stored_step_log(workspace)
 
@@ -97,8 +128,7 @@ def full_retrain_run(
     tuning: Tuning = PENALIZED_TUNING,
 ) -> DataFrame:
     """From raw tables to a published champion, which is then reloaded, verified and used on the held-out orders."""
-    workspace, tuning = _with_master(spark, data_dir, output_dir), tuning.with_trials(n_trials)
-    data_stages.run_splits(workspace)
+    workspace, tuning = _with_splits(spark, data_dir, output_dir), tuning.with_trials(n_trials)
     data_stages.run_selection(workspace, selection)
     model_stages.run_training(workspace, learners=learners)
     model_stages.run_tuning(workspace, tuning)
@@ -118,6 +148,12 @@ def _with_master(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     return workspace
 
 
+def _with_splits(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
+    workspace = _with_master(spark, data_dir, output_dir)
+    data_stages.run_splits(workspace)
+    return workspace
+
+
 def _ready_to_train(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
     workspace = _with_master(spark, data_dir, output_dir)
     concurrently(
