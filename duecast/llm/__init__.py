@@ -1,5 +1,6 @@
 """Preparing text corpora for language-model training: scanning, filtering, deduplicating, mixing and sharding.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Other columns never affect a
-result. Where an operator adds columns to its input, they replace any of the same name.
+The operators on documents take a DataFrame with an integer ``doc_id`` and a string ``text``; those on conversations
+and embeddings name their own columns. Other columns never affect a score or a group. Where an operator adds columns to
+its input, they replace any of the same name.
 """

@@ -119,7 +119,8 @@ def _cut_blocks(rows: DataFrame, longest: int, rules: TurnTaking, block_rows: in
     number = quotient(F.col("position") - 1, block_rows).alias("number")
     blocks = stored(numbered.groupBy("conv_id", number).agg(_rows_in_order(), is_last))
 
-    moves = per_row(lambda *block: as_one_step(rules.steps(*block)), MOVES_TYPE, "rows.initial", "rows.fault", "is_last")
+    outline = "rows.initial", "rows.fault", "is_last"
+    moves = per_row(lambda *block: as_one_step(rules.steps(*block)), MOVES_TYPE, *outline)
     steps = blocks.select(F.col("conv_id").alias("chain"), "number", moves.alias("moves"))
     states = crossings(steps, -(-longest // block_rows), (OPENING, CLOSED), block_rows)
     return attach(blocks, states, {"chain": F.col("conv_id"), "number": F.col("number")})

@@ -30,9 +30,9 @@ def word_occurrences(docs: DataFrame, min_length: int = VariantRule().min_length
     """
     runs = F.regexp_extract_all("text", F.lit(f"{_LETTER}{{{max(min_length, 1)},}}"), 0)
     lowered = F.translate("run", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return docs.select("doc_id", F.explode_outer(runs).alias("run")).dropna(subset="run").select(
-        "doc_id", lowered.alias("word")
-    )
+    # For an inner explode, Spark would match each text a second time just to skip those without runs.
+    found = docs.select("doc_id", F.explode_outer(runs).alias("run")).where(F.isnotnull("run"))
+    return found.select("doc_id", lowered.alias("word"))
 
 
 def group_spellings(
@@ -88,7 +88,8 @@ def near_words(words: DataFrame, plan: GramPlan, folder: str) -> DataFrame:
 
     one, other = F.col("one.row.word"), F.col("other.row.word")
     is_first = (one < other) | (F.length(one) > F.length(other))
-    shares_enough = F.size(F.array_intersect("one.grams", "other.grams")) >= F.greatest("one.n_needed", "other.n_needed")
+    n_shared = F.size(F.array_intersect("one.grams", "other.grams"))
+    shares_enough = n_shared >= F.greatest("one.n_needed", "other.n_needed")
     merged = probes.join(postings.hint("merge"), "list").where(is_first & shares_enough)
     verified = merged.where(F.levenshtein(one, other, 1) == 1)
     return verified.select(F.col("one.row").alias("one"), F.col("other.row").alias("other")).distinct()

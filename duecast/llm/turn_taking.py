@@ -58,7 +58,7 @@ class TurnTaking:
 
     def steps(self, initials: Sequence[str], faults: Sequence[str | None], is_last: bool) -> list[list[Move]]:
         """A step for each row of a block, and after the last block one that closes the conversation."""
-        steps = [self.moves.get((initial, fault)) or self.moves[None, fault] for initial, fault in zip(initials, faults)]
+        steps = [self.moves.get((initial, fault), self.moves[None, fault]) for initial, fault in zip(initials, faults)]
         return [*steps, self.closing] if is_last else steps
 
     def edits(self, initials: Sequence[str], faults: Sequence[str | None], start: int, end: int) -> list[Edit]:

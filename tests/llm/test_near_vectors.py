@@ -59,7 +59,8 @@ def test_a_crowd_is_counted_without_meeting_itself(spark, monkeypatch):
 
     def counting(placed):
         seats = in_tiles(placed)
-        n_seats.append(seats.where("crowd IS NOT NULL").groupBy("row_no", "pass_no").count().agg(F.max("count")).first())
+        in_crowd = seats.where("crowd IS NOT NULL")
+        n_seats.append(in_crowd.groupBy("row_no", "pass_no").count().agg(F.max("count")).first())
         return seats
 
     monkeypatch.setattr(near_vectors, "_in_tiles", counting)
