@@ -31,6 +31,7 @@ courses AS (
 )
 SELECT
     order_id, load_no, first_late_rate_hist, n_corrections, main_seller_id, is_late_delivery, approval_ratio,
-    approval_bin, approval_delay_flag, seller_late_rate_hist, seller_total_orders_hist, seller_is_experienced, risk_score
+    approval_bin, approval_delay_flag, seller_late_rate_hist, seller_total_orders_hist, seller_is_experienced,
+    risk_score
 FROM loaded
 JOIN courses USING (order_id)

@@ -46,7 +46,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: Schema, multi_l
 def read_large_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """``read_csv`` that splits every file among tasks, except those in which a value holds a line break.
 
-    Such a value leaves a line with an odd number of quotes, which a first pass looks for.
+    Such a value leaves a line with an odd number of quotes, which a first pass looks for. It returns at most one name
+    for each file, and Spark holds those names anyway in order to plan the scan.
     """
     lines = spark.read.text(path)
     n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
