@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm import arrays
+from duecast.llm.ownership import LISTS, Exchange, unpacked
 from duecast.llm.tables import attach, count_groups, identified_texts, numbered_groups, slot_of, stored, total_of
 from duecast.llm.text import Texts
 from duecast.operators.frames import stack
@@ -38,7 +39,6 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 
 # A piece is the part of a text from unit ``start`` up to ``end``. ``version`` tells apart texts that share an id.
 _PIECE = "doc_id long, version long, start long, end long, text binary"
-_ANCHORS = "shard int, bucket int, codes array<int>, owners array<long>"
 _CACHED_UNITS = 2**15
 
 
@@ -66,6 +66,7 @@ class WindowSearch(ABC):
         passage_windows: Windows after which a long stretch is cut.
         shard_bytes: Text that is searched for anchors at once.
         cell_bytes: Text that is indexed at once.
+        fan_out: Lists that a shard's anchors are sent in at most. With more shards than this, they are relayed.
     """
 
     window: int
@@ -73,10 +74,13 @@ class WindowSearch(ABC):
     passage_windows: int
     shard_bytes: int
     cell_bytes: int
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor <= self.window:
             raise ValueError("An anchor must have at least one unit and fit into a window")
+        if self.fan_out < 2:
+            raise ValueError("Anchors cannot be routed with a fan-out below 2")
 
     @abstractmethod
     def units(self, texts: Texts) -> Units:
@@ -143,25 +147,26 @@ class _Anchored(NamedTuple):
 
 @dataclass(frozen=True)
 class _Routing:
-    """Steps 1 and 2 of one pass. There are as many buckets of anchors as shards, so 32 bits name one in its bucket."""
+    """Steps 1 and 2 of one pass."""
 
     search: WindowSearch
     anchor: int
     n_shards: int
+    exchange: Exchange
     seed: int
 
     @classmethod
     def plan(cls, pieces: DataFrame, n_bytes: int, search: WindowSearch, pass_no: int) -> _Routing:
         # Later passes have an anchor for every window, and so take less text at once.
         anchor, weight = (search.window, 4) if pass_no else (search.anchor, 1)
-        return cls(search, anchor, count_groups(pieces.sparkSession, weight * n_bytes, search.shard_bytes), pass_no)
+        n_shards = count_groups(pieces.sparkSession, weight * n_bytes, search.shard_bytes)
+        return cls(search, anchor, n_shards, Exchange.among(n_shards, search.fan_out), pass_no)
 
     def passages(self, pieces: DataFrame) -> DataFrame:
         sharded = pieces.withColumn("shard", slot_of(self.n_shards, "doc_id", "version", "start"))
         shards = numbered_groups(sharded, "shard", self.n_shards)
-        listed = shards.applyInArrow(lambda shard: self._list_anchors(shard), _ANCHORS)
-        shared = numbered_groups(listed, "bucket", self.n_shards).applyInArrow(_shared_anchors, _ANCHORS)
-        return shards.cogroup(numbered_groups(shared, "shard", self.n_shards)).applyInArrow(
+        shared = self.exchange.answers(shards.applyInArrow(lambda shard: self._list_anchors(shard), LISTS))
+        return shards.cogroup(numbered_groups(shared, "sender", self.n_shards)).applyInArrow(
             lambda shard, replies: self._cut_passages(shard, replies),
             f"{_PIECE}, owner long, is_source boolean, n_bytes long",
         )
@@ -179,29 +184,16 @@ class _Routing:
             starts.append(low + changed)
             hashes.append(least[changed])
         starts, hashes = np.concatenate(starts), arrays.scramble(np.concatenate(hashes) + np.uint64(self.seed))
-        keys = (hashes % np.uint64(self.n_shards << 32)).view(np.int64)
+        keys = self.exchange.keys(hashes)
         rows = arrays.owners_of(np.searchsorted(starts, units.bounds))
         ends = np.minimum(np.append(starts, n_starts)[1:], units.bounds[rows + 1] - window + 1)
         inside = starts < ends
         return _Anchored(keys[inside], rows[inside], starts[inside], ends[inside])
 
     def _list_anchors(self, shard: pa.Table) -> pa.Table:
-        """One row per bucket, with the shard's distinct anchors in it and the first document that has each."""
         shard = shard.sort_by("doc_id")
         anchored = self._anchored(self.search.units(Texts.of(shard["text"])))
-        keys, firsts = np.unique(anchored.keys, return_index=True)
-        # In text order within each bucket, equal ids are neighbours and compress well.
-        firsts = np.sort(keys >> 32 << 32 | firsts) & 0xFFFFFFFF
-        keys = anchored.keys[firsts]
-        bounds = np.append(np.flatnonzero(arrays.changes(keys >> 32)), len(keys))
-        return pa.table(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(bounds) - 1),
-                "bucket": (keys[bounds[:-1]] >> 32).astype(np.int32),
-                "codes": arrays.list_column(keys.astype(np.int32), bounds),
-                "owners": arrays.list_column(shard["doc_id"].to_numpy()[anchored.rows[firsts]], bounds),
-            }
-        )
+        return self.exchange.lists(shard["shard"][0].as_py(), anchored.keys, shard["doc_id"].to_numpy()[anchored.rows])
 
     def _cut_passages(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
         """The stretches of a shard whose anchors are in several documents, cut wherever the owner changes."""
@@ -225,32 +217,14 @@ class _Routing:
         return pa.table(_locate(shard, units, starts, ends) | {"text": text} | routes)
 
 
-def _shared_anchors(bucket: pa.Table) -> pa.Table:
-    """Tells each shard which of its anchors in a bucket other shards have too, and who owns them."""
-    (codes, bounds), (doc_ids, _) = arrays.list_values(bucket["codes"]), arrays.list_values(bucket["owners"])
-    _, anchor_nos, n_shards = np.unique(codes, return_inverse=True, return_counts=True)
-    owners = np.full(len(n_shards), np.iinfo(np.int64).max)
-    np.minimum.at(owners, anchor_nos, doc_ids)
-    shared = np.flatnonzero(n_shards[anchor_nos] > 1)
-    bounds = np.searchsorted(shared, bounds)
-    replies = {
-        "shard": bucket["shard"],
-        "bucket": bucket["bucket"],
-        "codes": arrays.list_column(codes[shared], bounds),
-        "owners": arrays.list_column(owners[anchor_nos[shared]], bounds),
-    }
-    return pa.table(replies).filter(np.diff(bounds) > 0)
-
-
 def _owners(keys: np.ndarray, doc_ids: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The owner of each anchor of a shard, whose ids ascend, and whether any other document has the anchor too."""
     distinct, firsts, anchor_nos = np.unique(keys, return_index=True, return_inverse=True)
     owners, is_shared = doc_ids[firsts], np.zeros(len(distinct), bool)
     is_shared[anchor_nos[doc_ids != owners[anchor_nos]]] = True
-    codes, bounds = arrays.list_values(replies["codes"])
-    buckets = np.repeat(replies["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
-    answered = np.searchsorted(distinct, buckets << 32 | codes.view(np.uint32))
-    owners[answered], is_shared[answered] = arrays.list_values(replies["owners"])[0], True
+    replied_keys, replied_owners, _ = unpacked(replies)
+    answered = np.searchsorted(distinct, replied_keys)
+    owners[answered], is_shared[answered] = replied_owners, True
     return owners[anchor_nos], is_shared[anchor_nos]
 
 

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duecast.llm import arrays, queries
 from duecast.llm.fm_index import FMIndex
+from duecast.llm.ownership import LISTS, Exchange, unpacked
 from duecast.llm.substrings import FMIndexSearch, remove_repeated_words
 from duecast.llm.suffix_array import SuffixArraySearch, remove_repeated_bytes, sort_suffixes
 from tests.llm import brute_force
@@ -93,11 +96,41 @@ def test_odd_rows_and_the_edges_of_a_window(spark, check, search):
         (check_words, FMIndexSearch(window=7, anchor=2, passage_windows=9, shard_bytes=30_000, cell_bytes=9000)),
     ],
 )
-def test_hot_passages_in_many_shards_and_split_cells(spark, check, search):
+@pytest.mark.parametrize("fan_out", [3, 4096])
+def test_hot_passages_in_many_shards_and_split_cells(spark, check, search, fan_out):
     draw, common = random.Random(7), prose(60, 8)
     rows = [(1000 - n, f"{prose(5, n % 9)} {edited(common, n % 4, n % 30)} {prose(8, n)}") for n in range(150)]
     rows += [(n, " ".join(draw.choices(["aa", "ab", "b"], k=40))) for n in range(60)]
-    check(documents(spark, rows), rows, search)
+    check(documents(spark, rows), rows, replace(search, fan_out=fan_out))
+
+
+@pytest.mark.parametrize("fan_out, n_hops", [(23, 1), (5, 2), (3, 3)])
+def test_shards_learn_the_same_owners_in_any_number_of_hops(spark, fan_out, n_hops):
+    exchange, draw = Exchange.among(23, fan_out), np.random.default_rng(3)
+    assert exchange.n_hops == n_hops
+    pool, lists, holders = exchange.keys(arrays.scramble(np.arange(900))), [], defaultdict(dict)
+    for shard in range(23):
+        # The first anchor is in every shard but the last, which is empty.
+        keys = np.append(pool[0], draw.choice(pool, 60))[: 61 * (shard < 22)]
+        doc_ids = np.sort(draw.integers(-20, 20, len(keys)))
+        lists.append(exchange.lists(shard, keys, doc_ids))
+        for key, doc_id in zip(keys, doc_ids):
+            holders[key].setdefault(shard, doc_id)
+
+    answers = exchange.answers(spark.createDataFrame(pa.concat_tables(lists), LISTS)).toArrow()
+    keys, owners, bounds = unpacked(answers)
+    told = zip(np.repeat(answers["sender"].to_numpy(), np.diff(bounds)), keys, owners)
+    shared = {key: firsts for key, firsts in holders.items() if len(firsts) > 1}
+    assert sorted(told) == sorted((at, key, min(firsts.values())) for key, firsts in shared.items() for at in firsts)
+
+
+@pytest.mark.parametrize("n_shards", [1, 100, 4097, 12_000_000, 50_000_000])
+def test_anchor_lists_stay_long_however_many_shards_there_are(n_shards):
+    exchange, n_anchors = Exchange.among(n_shards, 4096), 100_000
+    keys = exchange.keys(arrays.scramble(np.arange(n_anchors)))
+    lists = exchange.lists(n_shards - 1, keys, np.arange(n_anchors))
+    assert lists.num_rows <= 4096 and n_shards <= exchange.n_nodes < 1.1 * n_shards
+    assert sorted(zip(*unpacked(lists)[:2])) == list(zip(*np.unique(keys, return_index=True)))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short"), (3, None)]])
