@@ -30,7 +30,16 @@ from pyspark.sql import functions as F
 
 from duecast.llm import arrays
 from duecast.llm.ownership import LISTS, Exchange, unpacked
-from duecast.llm.tables import attach, count_groups, identified_texts, numbered_groups, slot_of, stored, total_of
+from duecast.llm.tables import (
+    attach,
+    attach_sparse,
+    count_groups,
+    identified_texts,
+    numbered_groups,
+    slot_of,
+    stored,
+    total_of,
+)
 from duecast.llm.text import Texts
 from duecast.operators.frames import stack
 from duecast.sources.storage import scratch_folder
@@ -113,8 +122,7 @@ def with_repeated_spans(docs: DataFrame, search: WindowSearch) -> DataFrame:
         covers = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covers")
         covered = stack(found).groupBy("doc_id", "version").agg(covers)
         spans = stored(covered.select("doc_id", "version", _merged(F.col("covers")).alias("spans")))
-    # Spark would judge this table by its compressed size, which puts no bound on its arrays in a broadcast.
-    marked = attach(docs, spans.hint("merge"), {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")})
+    marked = attach_sparse(docs, spans, {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")})
     return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 

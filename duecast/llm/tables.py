@@ -72,6 +72,20 @@ def attach_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread
     return attach(rows, attach(wanted, facts, keys), salted_keys)
 
 
+def attach_sparse(docs: DataFrame, facts: DataFrame, keys: Sequence[str] | Mapping[str, Column]) -> DataFrame:
+    """``attach`` for a stored table of facts, of any width, about some documents. One of the keys is ``doc_id``.
+
+    The other documents pass by the join unshuffled, unless the facts' ids are too many to broadcast.
+    """
+    # Spark would judge the facts by their compressed size, which puts no bound on their arrays in a broadcast.
+    merged, ids = facts.hint("merge"), F.broadcast(facts.select("doc_id"))
+    if facts.count() > MAX_BROADCAST_IDS:
+        return attach(docs, merged, keys)
+    named, others = (docs.join(ids, docs["doc_id"] == ids["doc_id"], how) for how in ("left_semi", "left_anti"))
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in facts.schema if field.name not in keys}
+    return attach(named, merged, keys).union(others.withColumns(blanks))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in a stored table. The texts are shuffled only if that has many rows."""
     return _sifted(docs, unwanted.select("doc_id"), "left_anti")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duecast.llm import arrays, queries
+from duecast.llm import arrays, queries, tables
 from duecast.llm.fm_index import FMIndex
 from duecast.llm.ownership import LISTS, Exchange, unpacked
 from duecast.llm.substrings import FMIndexSearch, remove_repeated_words
@@ -133,6 +133,18 @@ def test_anchor_lists_stay_long_however_many_shards_there_are(n_shards):
     assert sorted(zip(*unpacked(lists)[:2])) == list(zip(*np.unique(keys, return_index=True)))
 
 
+@pytest.mark.parametrize("max_ids", [0, tables.MAX_BROADCAST_IDS])
+def test_each_row_gets_its_own_spans_whether_or_not_the_ids_are_broadcast(spark, monkeypatch, max_ids):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", max_ids)
+    rows = [(1, "a"), (2, "b"), (2, "b"), (2, "c"), (None, "b"), (3, None)]
+    facts = tables.stored(spark.createDataFrame([(2, "b", [7])], "doc_id long, text string, spans array<int>"))
+    docs = with_clashes(documents(spark, rows), "spans _fact")
+    marked = tables.attach_sparse(docs, facts, ["doc_id", "text"])
+    assert marked.columns == docs.columns
+    found = Counter((row.doc_id, row.text, row.spans and row.spans[0]) for row in marked.collect())
+    assert found == Counter((*row, 7 if row == (2, "b") else None) for row in rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, "short"), (3, None)]])
 def test_tables_without_any_window(spark, rows):
     check_bytes(documents(spark, rows), rows, SuffixArraySearch())
