@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.config import LABEL
-from duecast.evaluation.metrics import counts_by_score, ranking_metrics
+from duecast.evaluation.concordance import auc_by_group
 from duecast.operators.frames import stack
 
 Key = TypeVar("Key", bound=Hashable)
@@ -26,7 +26,7 @@ def aucs(scored: Mapping[Key, DataFrame]) -> dict[Key, float | None]:
 
 def aucs_by(scored: DataFrame, column: str) -> dict[Hashable, float | None]:
     """The AUC for each value of a column that has few of them, such as a fold or a boosting round."""
-    return dict(ranking_metrics(counts_by_score(scored, [column]), [column]).select(column, "auc").collect())
+    return dict(auc_by_group(scored, [column]).select(column, "auc").collect())
 
 
 def gap(auc_train: float | None, auc_val: float | None) -> float | None:
