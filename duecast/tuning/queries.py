@@ -16,7 +16,7 @@ from duecast.plans.groundwork import Groundwork
 from duecast.sources.csv_files import write_report
 from duecast.sources.storage import output_folder
 from duecast.sources.tables import Tables
-from duecast.tuning import history
+from duecast.tuning import history, lessons
 from duecast.tuning.objectives import SearchData
 from duecast.tuning.resamplers import ResamplerComparison
 from duecast.tuning.search import HOLDOUT_SEARCH, MIN_TRIALS, PENALIZED_SEARCH, Search
@@ -54,6 +54,16 @@ def top_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.top_trials(Tables(spark, data_dir)["trial_log"])
 
 
+def trial_setting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which settings made past trials better than their study, and in which range: where to search next."""
+    return lessons.setting_effects(Tables(spark, data_dir)["trial_log"])
+
+
+def trial_budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What past studies would have lost and saved with fewer trials: how long to search next."""
+    return lessons.budget_curve(Tables(spark, data_dir)["trial_log"])
+
+
 def _search_both_families(spark: SparkSession, data_dir: str, search: Search, output_dir: str | None) -> DataFrame:
     data, folder = Groundwork.lay(spark, data_dir).data, output_folder(spark, output_dir)
     train, val = data.balanced_train(), data.stored_val()
