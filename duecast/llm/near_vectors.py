@@ -132,18 +132,24 @@ def _searched_links(rows: DataFrame, rule: CosineRule, block_rows: int, folder:
     """What the cells of all passes find. Each shuffle is released before the next one starts."""
     n_cells = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n_cuts"))
     with_cells = rows.withColumn("cells", F.transform("signs", lambda signs: F.pmod(signs, n_cells)))
-    placed = with_cells.select("*", F.posexplode("cells").alias("pass_no", "cell"))
-    overfull = stored(_overfull_cells(placed, block_rows), folder)
-    seats = _in_tiles(attach(placed, overfull, _CELL, overfull.count()))
     n_passes, tile = rows.agg(F.max(F.size("signs"))).first()[0] or 0, [*_CELL, "low_block", "high_block"]
+    overfull = stored(_overfull_cells(_in_cells(with_cells, 0, n_passes), block_rows), folder)
+    n_overfull = overfull.count()
     # Counting is heavy for its bytes, so its tasks are not left to be merged by size.
     n_tasks, found = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
     for first in range(0, n_passes, PASSES_PER_SHUFFLE):
-        due = seats.where(F.col("pass_no").between(first, first + PASSES_PER_SHUFFLE - 1)).repartition(n_tasks, *tile)
+        placed = attach(_in_cells(with_cells, first, PASSES_PER_SHUFFLE), overfull, _CELL, n_overfull)
+        due = _in_tiles(placed).repartition(n_tasks, *tile)
         found.append(stored(due.groupBy(*tile).applyInArrow(lambda seated: _search(seated, rule), _FOUND), folder))
     return found
 
 
+def _in_cells(rows: DataFrame, first_pass: int, n_passes: int) -> DataFrame:
+    """A row for each vector in each of some passes, with its ``pass_no`` and ``cell``. No other pass makes a row."""
+    placed = rows.select("*", F.posexplode(F.slice("cells", first_pass + 1, n_passes)).alias("pass_no", "cell"))
+    return placed.withColumn("pass_no", F.col("pass_no") + first_pass)
+
+
 def _overfull_cells(placed: DataFrame, block_rows: int) -> DataFrame:
     """The cells of several blocks: their ``main_crowd``, its blocks, and the blocks of all the other vectors."""
     in_crowd = F.when(F.isnotnull("crowd"), F.col("count"))

@@ -66,7 +66,16 @@ def test_a_crowd_is_counted_without_meeting_itself(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "_in_tiles", counting)
     found = near_vector_groups(embeddings(spark, rows), CosineRule(recall=1 - 1e-6), cell_rows=260)
     assert counted(found) == Counter(brute_force.near_vector_groups(rows))
-    assert n_seats == [(1,)]
+    assert set(n_seats) == {(1,)}
+
+
+def test_overfull_cells_are_searched_in_blocks_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "MAX_CENTRES", 1)
+    random = np.random.default_rng(3)
+    vectors = turned(units(random.normal(size=(3, 16))).repeat(20, axis=0), 1 - 1e-7, random)
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    found = near_vector_groups(embeddings(spark, rows), CosineRule(recall=0.9), cell_rows=1)
+    assert counted(found) == Counter(brute_force.near_vector_groups(rows))
 
 
 def test_odd_vectors(spark):
