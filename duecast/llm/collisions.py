@@ -22,6 +22,8 @@ SIGN_BITS = 32
 
 # Verifying more pairs is cheap and another pass is not, so counting may cause only this share of the misses.
 _COUNTING_SHARE = 0.01
+# So few queries are counted at a time that their comparisons on all lines stay in the processor's cache.
+_STRIP_QUERIES = 16
 
 
 @dataclass(frozen=True)
@@ -70,18 +72,34 @@ class CosineRule:
         """On which side of each of a pass's planes each vector lies, as the bits of one number."""
         return np.packbits(units @ self._lines(units, SIGN_BITS, pass_no + 1) > 0, axis=1).view(np.int32).ravel()
 
-    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For each query and each other vector, the number of lines on which the query's window holds that vector."""
-        lines = self._lines(queries, self.n_projections, 0)
-        counts, rank_type = np.zeros((len(queries), len(others)), np.uint8), np.min_scalar_type(2 * len(others))
-        for centres, places in zip((queries @ lines).T, (others @ lines).T):
-            order, ranks = np.argsort(places), np.empty(len(others), rank_type)
-            ranks[order] = np.arange(len(others))
-            edges = np.searchsorted(places[order], centres[:, None] + [-self.half_window, self.half_window])
-            first, end = np.hsplit(edges.astype(rank_type), 2)
+    def collisions(self, queries: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+        """For each query and each other vector, the number of lines on which the query's window holds that vector.
+
+        Without ``others`` the queries meet each other. A collision is mutual, so each pair is then counted once, above
+        the diagonal.
+        """
+        is_self_join = others is None
+        ranks, firsts, widths = self._windows(queries, queries if is_self_join else others)
+        counts = np.zeros((len(queries), ranks.shape[1]), np.uint8)
+        for start in range(0, len(queries), _STRIP_QUERIES):
+            strip, met = slice(start, start + _STRIP_QUERIES), slice(start if is_self_join else 0, None)
             # Unsigned ranks before the window wrap around, and so lie beyond it.
-            counts += (ranks - first < end - first).view(np.uint8)
-        return counts
+            is_inside = ranks[:, None, met] - firsts[:, strip, None] < widths[:, strip, None]
+            counts[strip, met] = is_inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return np.triu(counts, 1) if is_self_join else counts
+
+    def _windows(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """On each line: every other vector's rank, and the first rank and the number of ranks in every window."""
+        lines, rank_type = self._lines(queries, self.n_projections, 0).T, np.min_scalar_type(2 * len(others))
+        ranks = np.empty((len(lines), len(others)), rank_type)
+        firsts, ends = np.empty((2, len(lines), len(queries)), rank_type)
+        for line, (centres, places) in enumerate(zip(lines @ queries.T, lines @ others.T)):
+            order, by_centre = np.argsort(places), np.argsort(centres)
+            ranks[line, order] = np.arange(len(others))
+            # Binary searches for ascending values are several times faster.
+            edges = centres[by_centre] + [[-self.half_window], [self.half_window]]
+            firsts[line, by_centre], ends[line, by_centre] = np.searchsorted(places[order], edges)
+        return ranks, firsts, ends - firsts
 
     def _lines(self, units: np.ndarray, n_lines: int, draw_no: int) -> np.ndarray:
         return np.random.default_rng([self.seed, draw_no]).standard_normal((units.shape[1], n_lines))

@@ -193,8 +193,10 @@ def _search(tile: pa.Table, rule: CosineRule) -> pa.Table:
     """Each linked vector of a tile, with the number of its new links and the least id that the tile joins it with."""
     ((_, units),) = unit_vectors(tile["embedding"].combine_chunks())
     blocks, ids = tile["block"].to_numpy(), tile["vec_id"].to_numpy()
-    queries, others = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block"))
-    one, other = np.nonzero(rule.collisions(units[queries], units[others]) >= rule.min_collisions())
+    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    queries, others = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    collisions = rule.collisions(units[queries], None if low == high else units[others])
+    one, other = np.unravel_index(np.flatnonzero(collisions >= rule.min_collisions()), collisions.shape)
     one, other = queries[one], others[other]
     # A vector outside all crowds has NaN here, which equals nothing.
     for met_in in (tile["crowd"].to_numpy(), *as_matrix(tile["earlier_cells"]).T):

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from duecast.llm import near_vectors, queries
@@ -40,6 +41,15 @@ def test_collisions_are_counted_in_windows_around_the_query():
     assert passing.diagonal().all() and passing.mean() < 0.01
 
 
+@pytest.mark.parametrize("n", [0, 1, 17, 127, 128, 300])
+def test_vectors_that_meet_each_other_count_each_pair_once(n):
+    some, rule = units(np.random.default_rng(n).normal(size=(n, 4))), CosineRule()
+    places = some @ rule._lines(some, rule.n_projections, 0)
+    expected = (abs(places[:, None] - places) < rule.half_window).sum(axis=2)
+    assert np.array_equal(rule.collisions(some), np.triu(expected, 1))
+    assert rule.collisions(some, some[:0]).shape == (n, 0) and rule.collisions(some[:0], some).shape == (0, n)
+
+
 def test_recall_at_the_threshold_is_as_calibrated_and_no_link_is_false(spark):
     random, n = np.random.default_rng(1), 1500
     firsts = units(random.normal(size=(2 * n, 48)))
