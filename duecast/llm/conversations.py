@@ -53,8 +53,9 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), block
     the one whose letters come first in the alphabet is made. ``block_rows`` never changes the edits.
 
     A null text is blank, a null role is none of the three, and null turns come first. Rows with the same turn are
-    ordered by role and then by text, so repeated rows are neighbours. Rows without a ``conv_id`` are one
-    conversation. Texts of any length are read whole, an empty table gives no rows, and other columns are ignored.
+    ordered by role, by their text's opening and then by its hash, so repeated rows are neighbours. Rows without a
+    ``conv_id`` are one conversation. Texts of any length are read whole, an empty table gives no rows, and other
+    columns are ignored.
     """
     blocks = stack(_edited_blocks(turns, costs, block_rows))
     edits = blocks.select("conv_id", "number", F.posexplode("edits").alias("at", "made"))
@@ -63,6 +64,17 @@ def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), block
     return edits.select("conv_id", step.alias("step"), "made.*")
 
 
+def repaired_turns(turns: DataFrame, costs: EditCosts = EditCosts(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The conversations after ``repair_conversations``, in the input's four columns, with turns renumbered from 0.
+
+    Odd rows are treated as there, and a conversation whose rows are all deleted is gone.
+    """
+    edits = repair_conversations(turns, costs, block_rows)
+    staying = stored(edits.where(F.col("edit") != DELETE).select("conv_id", "step", "role", "text"))
+    numbered = running_sums(staying, ["conv_id"], ["step"], {"position": F.lit(1)})
+    return numbered.select("conv_id", (F.col("position") - 1).alias("turn"), "role", "text")
+
+
 def audit_conversations(
     turns: DataFrame, expected: DataFrame | None = None, costs: EditCosts = EditCosts(), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -65,6 +65,12 @@ def near_vector_groups(vectors: DataFrame, rule: CosineRule = CosineRule(), cell
         return stored(groups)
 
 
+def drop_near_vectors(vectors: DataFrame, rule: CosineRule = CosineRule()) -> DataFrame:
+    """The rows that ``near_vector_groups`` keeps, with all their columns."""
+    unwanted = near_vector_groups(vectors, rule).where(~F.col("kept")).select("vec_id").distinct()
+    return vectors.join(unwanted, vectors["vec_id"] == unwanted["vec_id"], "left_anti")
+
+
 def _signed(vectors: DataFrame, rule: CosineRule, cell_rows: int, folder: str) -> DataFrame:
     """Numbers the rows, and adds their label's ``n_cuts`` and their ``signs`` in each pass, if they can link."""
     passes_by_cuts = np.array([rule.n_passes(n_cuts) for n_cuts in range(SIGN_BITS + 1)])

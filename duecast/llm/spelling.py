@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.grams import ENTRY_TYPE, GramDictionary, GramPlan
-from duecast.llm.tables import attach, per_row, stored
+from duecast.llm.tables import attach, attach_sparse, identified_texts, per_row, stored, unused_name
 from duecast.sources.storage import scratch_folder
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
+_LOWER, _UPPER = str.maketrans(ascii_uppercase, ascii_lowercase), str.maketrans(ascii_lowercase, ascii_uppercase)
 
 
 class VariantRule(NamedTuple):
@@ -66,6 +69,27 @@ def group_spellings(
         return stored(rooted.select(word, "form", F.coalesce("root", word).alias("root"), n, "n_near", "form_n"))
 
 
+def respell(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents, with each variant in their ``text`` replaced by the root that ``group_spellings`` gave it.
+
+    A root is written in capitals if the variant was, and starts with one if the variant did. Each text is sent only
+    the variants that it holds, so there may be any number of groups.
+
+    Every row stays, with all its columns. One with a null id or text is unchanged, and rows that share an id are each
+    treated on their own. Texts of any length are rewritten whole, and an empty table gives no rows.
+    """
+    variants = stored(groups.where(F.col("word") != F.col("root")).select("word", "root"))
+    key = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
+    texts = identified_texts(docs).withColumns(key).select(F.struct(*key).alias("doc_id"), "text")
+    shortest = variants.agg(F.min(F.length("word"))).first()[0] or 1
+    used = word_occurrences(texts, shortest).join(variants, "word").select("doc_id.*", "word", "root").distinct()
+    name = unused_name(docs, "variants")
+    by_text = stored(used.groupBy(*key).agg(F.collect_list(F.array("word", "root")).alias(name)))
+    affected = F.when(F.isnotnull(name), F.make_valid_utf8("text"))
+    rewritten = F.coalesce(per_row(_respelled, "string", affected, name), "text")
+    return attach_sparse(docs, by_text, key).withColumn("text", rewritten).drop(name)
+
+
 def near_words(words: DataFrame, plan: GramPlan, folder: str) -> DataFrame:
     """Each pair of rows whose distinct ``word`` values are one edit apart, once, as structs ``one`` and ``other``.
 
@@ -95,6 +119,19 @@ def near_words(words: DataFrame, plan: GramPlan, folder: str) -> DataFrame:
     return verified.select(F.col("one.row").alias("one"), F.col("other.row").alias("other")).distinct()
 
 
+def _respelled(text: str | None, variants: list[list[str]] | None) -> str | None:
+    roots = dict(variants or ())
+
+    def root_of(match: re.Match) -> str:
+        run, root = match[0], roots.get(match[0].translate(_LOWER))
+        if root is None:
+            return run
+        n_capitals = len(root) if run.isupper() else int(run[0].isupper())
+        return root[:n_capitals].translate(_UPPER) + root[n_capitals:]
+
+    return text and re.sub(f"{_LETTER}+", root_of, text)
+
+
 def _roots(formed: DataFrame, folder: str) -> DataFrame:
     """``word`` and ``root`` for the words with a form. Each round doubles the steps taken."""
     pointers = formed.select("word", F.col("form").alias("root")).dropna()

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from duecast.llm import queries
-from duecast.llm.conversations import audit_conversations, repair_conversations
+from duecast.llm.conversations import audit_conversations, repair_conversations, repaired_turns
 from duecast.llm.lightest_paths import lightest_weights
 from duecast.llm.turn_taking import CLOSED, OPENING, EditCosts, TurnTaking
 from duecast.operators.frames import small_frame
@@ -94,3 +94,14 @@ def test_conversations_without_rows_and_extreme_turns(spark):
 def test_audits_of_the_sample_conversations(spark, medium_dir):
     rows = stored_rows(medium_dir, "conv_id", "turn", "role", "text", table="conversations")
     assert counted(queries.conversation_repairs(spark, medium_dir)) == expected_audits(rows)
+
+
+def test_repaired_turns_are_gapless_and_spell_the_cheapest_repair(spark):
+    rows, lines = odd_turns(), defaultdict(list)
+    found = repaired_turns(with_clashes(conversations(spark, rows), "step position edit"), block_rows=20)
+    for conv_id, turn, role, text in sorted(found.collect(), key=lambda row: row.turn):
+        assert turn == len(lines[conv_id])
+        lines[conv_id].append(f"{role}:{text}")
+    expected = {conv_id: digest for conv_id, *_, digest in expected_audits(rows)}
+    assert {conv_id: sha256("\n".join(lines[conv_id]).encode()).hexdigest() for conv_id in expected | lines} == expected
+    assert repaired_turns(conversations(spark, [])).isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duecast.llm import near_vectors, queries
 from duecast.llm.collisions import CosineRule
-from duecast.llm.near_vectors import near_vector_groups
+from duecast.llm.near_vectors import drop_near_vectors, near_vector_groups
 from duecast.operators.frames import small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import counted, stored_rows, with_clashes
@@ -100,6 +100,15 @@ def test_odd_vectors(spark):
     assert {(2, 3, -(2**63), False), (20, 1, 15, False), (None, 0, None, True)} <= set(found)
 
 
+def test_dropping_keeps_the_first_of_each_group_and_all_columns(spark):
+    kept = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (3, [0.0, 1.0], 1), (4, None, 1), (None, [1.0, 0.0], 1)]
+    vectors = with_clashes(embeddings(spark, kept + [(2, [2.0, 0.1], 1)] * 2), "kept")
+    found = drop_near_vectors(vectors)
+    assert found.columns == vectors.columns
+    assert counted(found.select("vec_id", "kept")) == Counter((row[0], "mine") for row in kept)
+    assert drop_near_vectors(embeddings(spark, [])).isEmpty()
+
+
 def test_an_empty_table_gives_no_groups(spark):
     assert near_vector_groups(embeddings(spark, [])).count() == 0
 

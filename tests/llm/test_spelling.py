@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from duecast.llm import tables
 from duecast.llm.grams import GramDictionary, GramPlan
-from duecast.llm.spelling import VariantRule, group_spellings, word_occurrences
+from duecast.llm.spelling import VariantRule, group_spellings, respell, word_occurrences
 from duecast.operators.frames import small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import counted, documents, with_clashes
@@ -66,3 +68,29 @@ def test_words_of_odd_documents(spark):
 
 def test_an_empty_table_has_no_words(spark):
     assert group_spellings(word_occurrences(documents(spark, []))).count() == 0
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [tables.MAX_BROADCAST_IDS, 0])
+def test_respelling_replaces_whole_words_and_keeps_capitals(spark, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    roots = [("staton", "station"), ("station", "station"), ("cafétria", "cafétéria")]
+    groups = small_frame(spark, roots, "word string, root string")
+    cases = [
+        *[(1, "Staton, STATON\tstaton2 statons 🚉 Cafétria", "Station, STATION\tstation2 statons 🚉 Cafétéria")] * 2,
+        (1, "another staTion", "another staTion"),
+        (2, "a staton " * 30_000, "a station " * 30_000),
+        (None, "staton", "staton"),
+        (3, None, None),
+        (4, "", ""),
+    ]
+    docs = with_clashes(documents(spark, [case[:2] for case in cases]), "word text_hash _variants")
+    found = respell(docs, groups)
+    assert found.columns == docs.columns
+    assert counted(found) == Counter((doc_id, after, *["mine"] * 3) for doc_id, _, after in cases)
+    assert counted(respell(docs, groups.limit(0))) == counted(docs) and respell(docs.limit(0), groups).isEmpty()
+
+
+def test_respelling_follows_forms_to_their_root(spark):
+    docs = documents(spark, [(1, "platforms " * 25 + "platform " * 5 + "Platfrm")])
+    groups = group_spellings(word_occurrences(docs), VariantRule(min_count=1))
+    assert respell(docs, groups).first().text == "platforms " * 30 + "Platforms"
