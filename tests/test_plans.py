@@ -159,7 +159,7 @@ def test_the_audit_reads_the_stored_splits(spark, medium_dir, retrained):
     results = model_stages.run_audit(retrained, first_trials).collect()
     assert [row.model_family for row in results] == ["logistic", "boosted"]
     assert all(row.auc_val > 0.6 for row in results)
-    assert published(retrained, model_stages.AUDIT) == {"trials.csv", "summary.csv", "best.csv"}
+    assert published(retrained, model_stages.AUDIT) == {"trials.csv", "summary.csv", "best.csv", "journal"}
 
 
 def test_replaying_a_tuning_stage_reproduces_its_trials(spark, retrained):
