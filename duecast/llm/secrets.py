@@ -40,23 +40,29 @@ _SECRETS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 @dataclass(frozen=True)
 class Scanner:
-    """A model, and the length and log-likelihood ratio from which it calls a token random."""
+    """A model, and the length and log-likelihood ratio from which it calls a token random.
+
+    An assignment's span is its value, which is what redaction hides. With ``whole_matches`` it starts at the name.
+    """
 
     model: RandomnessModel
     min_length: int = 16
     min_bits: float = 16.0
     min_bits_per_character: float = 0.5
+    whole_matches: bool = False
 
     def scan(self, texts: Texts) -> pa.Array:
         """Each text's secrets, by start and then in the order of ``KINDS``."""
-        strings, found = texts.column().view(pa.large_string()), defaultdict(list)
+        strings, found, taken = texts.column().view(pa.large_string()), defaultdict(list), defaultdict(list)
         for kind, (pattern, group, min_length) in SHAPES.items():
             # Arrow's matcher rules out most texts far faster than Python's, but cannot report positions.
             for row in pc.indices_nonzero(pc.match_substring_regex(strings, pattern)).to_pylist():
-                spans = (match.span(group) for match in re.finditer(pattern, strings[row].as_py(), re.ASCII))
-                found[row] += [(kind, start, end) for start, end in spans if end - start >= min_length]
+                for match in re.finditer(pattern, strings[row].as_py(), re.ASCII):
+                    if match.end(group) - match.start(group) >= min_length:
+                        taken[row].append(match.span(group))
+                        found[row].append((kind, *match.span(0 if self.whole_matches else group)))
         for row, spans in self._random_tokens(texts).items():
-            found[row] += [(RANDOM, *span) for span in _apart_from(spans, [secret[1:] for secret in found[row]])]
+            found[row] += [(RANDOM, *span) for span in _apart_from(spans, taken[row])]
         secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         by_start = [sorted(found.get(row, ()), key=lambda secret: secret[1]) for row in range(len(texts))]
         return pa.array(by_start, pa.list_(secret))

@@ -79,9 +79,9 @@ def near_copy_groups(rows: Rows, size: int, percent: int = 80) -> list[tuple]:
     return [(i, len(own), least.get(i, i), least.get(i, i) == i) for (i, _), own in zip(rows, sets)]
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 12]
+    found = [("assign", *m.span(group)) for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16]
     return sorted(found, key=lambda secret: secret[1])
