@@ -9,12 +9,16 @@ import numpy as np
 import pytest
 
 from duecast.config import LABEL
+from duecast.models import data
 from duecast.models.learners import Forest
+from duecast.models.measuring import aucs
+from duecast.preparation.splits import ModelSplits
 from duecast.selection.bins import FeatureBins
-from duecast.selection.cascade import STEPS, complete_selection
+from duecast.selection.cascade import STEPS, Cascade, complete_selection
 from duecast.selection.correlation import Correlations
 from duecast.selection.rules import SelectionRules
 from duecast.selection.statistical import select_statistically
+from duecast.sources.storage import pin
 
 QUICK = SelectionRules(ranking_forest=Forest(n_trees=30, max_depth=6), scoring_forest=Forest(n_trees=15, max_depth=4))
 
@@ -115,3 +119,18 @@ def test_the_step_log_accounts_for_every_candidate(groundwork, cascade):
     assert (steps[0].n_features, steps[-1].n_features) == (65, len(cascade.kept))
     assert all(before.n_features - after.n_features == len(after.dropped) for before, after in zip(steps, steps[1:]))
     assert all(step.auc_train > step.auc_val > 0.55 for step in steps)
+
+
+def test_the_forests_of_all_steps_share_one_copy_of_train(toy, monkeypatch):
+    columns = [toy.rows["features"][no].alias(name) for no, name in enumerate(toy.features)]
+    splits = ModelSplits(toy.rows.select("order_id", "split", LABEL, "in_balanced_train", *columns), None)
+    dropped_by = dict.fromkeys(toy.features) | {"freight_ratio": "psi", "total_price": "iv"}
+    copies = []
+    monkeypatch.setattr(data, "pin", lambda frame: copies.append(frame) or pin(frame))
+    log = Cascade(dropped_by, {}, {}, {}).step_log(splits, QUICK).collect()
+    assert len(copies) == 1
+
+    last = data.ModelData.of(splits.rows, [name for name, step in dropped_by.items() if step is None])
+    alone = QUICK.scoring_forest.fit(last.whole_train())
+    expected = aucs({split: alone.score(last.split(split)) for split in ("train", "val")})
+    assert (log[-1].auc_train, log[-1].auc_val) == (expected["train"], expected["val"])
