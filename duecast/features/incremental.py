@@ -33,6 +33,8 @@ from duecast.sources.tables import Tables
 PROVENANCE = ("load_no", "first_late_rate_hist", "n_corrections")
 # Of the versions that one run writes, this many stay, so that a reader of the previous one is not cut off.
 KEPT_VERSIONS = 2
+# Every load writes the whole table anew, so its files are packed tightly.
+COMPRESSION = "zstd"
 
 
 class MasterStore:
@@ -69,13 +71,13 @@ class MasterStore:
             arriving = close_orders(order_table(tables, only=orders.distinct()))
             if loads:
                 arriving = arriving.join(self._current().select("order_id"), "order_id", "left_anti")
-            arriving = write_table(arriving, f"{scratch}/arriving")
-            state = self._state() if loads and arriving.isEmpty() else self._write_version(arriving, load_no, scratch)
+            arriving = write_table(arriving, f"{scratch}/arriving", compression=COMPRESSION)
+            state = self._state() if loads and arriving.isEmpty() else self._write_version(arriving, load_no)
         write_document(self.spark, self._state_path, state | {"loads": [*loads, load_no]})
         while len(self._own_versions) > KEPT_VERSIONS:
             self._own_versions.pop(0).remove()
 
-    def _write_version(self, arriving: DataFrame, load_no: int, scratch: str) -> dict[str, Any]:
+    def _write_version(self, arriving: DataFrame, load_no: int) -> dict[str, Any]:
         stored = arriving.limit(0)
         if self.loads():
             known = F.col("seller_total_orders_hist").alias("known_orders"), F.col("past_late").alias("known_late")
@@ -84,7 +86,7 @@ class MasterStore:
         new = arriving.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
         every = stack([stored, new.withColumns({"load_no": F.lit(load_no), "n_corrections": F.lit(0)})])
         baselines, with_record = concurrently(
-            self.spark, lambda: Baselines.fit(every, self.rules), lambda: _with_history(every, arriving, scratch)
+            self.spark, lambda: Baselines.fit(every, self.rules), lambda: _with_history(every, arriving)
         )
 
         features = derived_features(baselines, self.rules)
@@ -95,7 +97,8 @@ class MasterStore:
         rows = with_record.withColumns(features).withColumns(provenance)
         name = f"versions/load-{load_no}-{uuid4().hex[:12]}"
         version = OwnFolder(self.spark, f"{self.folder}/{name}")
-        write_table(rows.select(*arriving.columns, *features, *PROVENANCE, "past_late"), f"{version.path}/rows")
+        columns = (*arriving.columns, *features, *PROVENANCE, "past_late")
+        write_table(rows.select(*columns), f"{version.path}/rows", compression=COMPRESSION)
         self._own_versions.append(version)
         return {"rows": f"{name}/rows", "baselines": asdict(baselines)}
 
@@ -110,14 +113,14 @@ class MasterStore:
         return self.spark.read.parquet(f"{self.folder}/{self._state()['rows']}")
 
 
-def _with_history(every: DataFrame, arriving: DataFrame, scratch: str) -> DataFrame:
+def _with_history(every: DataFrame, arriving: DataFrame) -> DataFrame:
     """Appends ``past_orders`` and ``past_late``, counting anew only from the first purchase among the arriving."""
     since = arriving.agg(F.min(PURCHASED)).first()[0]
     is_settled = F.col(PURCHASED) < moment(since) if since else F.lit(True)
     unchanged = {"past_orders": F.col("known_orders"), "past_late": F.col("known_late")}
     settled = every.where(is_settled).withColumns(unchanged)
     totals = settled.groupBy("main_seller_id").agg(*outcome_counts())
-    recent = with_purchase_history(write_table(every.where(~is_settled), f"{scratch}/recent"))
+    recent = with_purchase_history(every.where(~is_settled))
     carried = {
         "past_orders": F.col("past_orders") + F.zeroifnull("n_orders"),
         "past_late": F.col("past_late") + F.zeroifnull("n_late"),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from duecast import cli
 from duecast.features import incremental
 from duecast.features.incremental import MasterStore
+from duecast.operators.sieves import Sieve
+from duecast.orders.views import order_table
 from duecast.sources.tables import Tables
 from tests.comparing import Specified, assert_same_table
 from tests.samples import write_changed_tables
@@ -38,3 +42,23 @@ def test_every_load_gives_the_whole_master_across_stops_and_repeats(spark, odd,
         store.refresh(load_no, orders, tables)
     assert store.loads() == [0, 1, 2] and set(before["n_corrections"].to_pylist()) == {0, 1}
     assert_same_table(store.rows(), before)
+
+
+def test_a_sieve_passes_every_wanted_key_and_hardly_any_other(spark):
+    keys = spark.range(-50_000, 50_000)
+    wanted = keys.where("id % 10 = 0")
+    sieve = Sieve.of(wanted.selectExpr("CAST(id AS int) AS id").union(wanted), "id")
+    passed = sieve.sift(keys).toArrow()["id"].to_pylist()
+    assert set(passed) >= set(range(-50_000, 50_000, 10)) and len(passed) < 10_100
+    assert Sieve.of(wanted.limit(0), "id").sift(keys).isEmpty()
+
+
+def test_a_load_sifts_the_static_tables_before_it_shuffles_them(spark, small_dir, capsys):
+    tables = Tables(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        order_table(tables, only=tables["shop_orders"].where("order_id % 10 = 0")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The lines twice, the payments, the reviews and the customers.
+    assert len(re.findall("BroadcastHashJoin .*_word_no.*LeftSemi", capsys.readouterr().out)) == 5
