@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast.config import LABEL
-from duecast.evaluation.concordance import WIDE_BAND_BITS, auc_by_group, narrow_band
+from duecast.evaluation.concordance import WIDE_BAND_BITS, auc_by_group, auc_by_position, narrow_band, packed_bands
 from duecast.evaluation.metrics import counts_by_score, ranking_metrics
 from duecast.operators.frames import small_frame
 from tests import brute_force
@@ -58,3 +58,30 @@ def test_bands_rise_with_the_value_and_are_bounded_in_size_and_number(spark):
     assert [bands[value] for value in values] == sorted(bands.values())
     assert len({bands[value] for value in apart}) == len(apart)
     assert (bands[math.inf] - bands[-math.inf]) >> WIDE_BAND_BITS < 4_400_000
+
+
+def score_arrays(spark, n_orders: int):
+    """Made-up labels, with scores that are distinct, constant, half tied, and extreme."""
+    random = np.random.default_rng(7)
+    labels = random.integers(0, 2, n_orders)
+    distinct = random.normal(size=n_orders) + labels
+    extreme = random.choice(EXTREMES, n_orders) * random.choice([-1, 1], n_orders)
+    scores = np.column_stack([distinct, np.ones(n_orders), np.maximum(distinct, 0.5), extreme])
+    rows = small_frame(spark, zip(labels.tolist(), scores.tolist()), f"{LABEL} int, scores array<double>")
+    return labels, scores, rows.repartition(3)
+
+
+def test_packed_scores_give_the_same_auc_to_the_last_bit(spark):
+    labels, _, rows = score_arrays(spark, 3000)
+    one_by_one = auc_by_group(rows.select(LABEL, F.posexplode("scores").alias("position", "score")), ["position"])
+    packed = auc_by_position(rows, F.col("scores"), len(labels), band_rows=200)
+    assert sorted(packed.collect()) == sorted(one_by_one.collect())
+    assert auc_by_position(rows.limit(0), F.col("scores"), 0).isEmpty()
+
+
+def test_packed_scores_travel_in_few_blocks_and_no_band_gets_them_all(spark):
+    labels, scores, rows = score_arrays(spark, 3000)
+    blocks = packed_bands(rows, F.col("scores"), len(labels), band_rows=200).toArrow().to_pandas()
+    assert len(blocks) < scores.size / 50
+    n_entries = blocks.block.map(lambda block: len(np.frombuffer(block)) // 3)
+    assert n_entries.groupby([blocks.position, blocks.band]).sum().max() < 3 * 200
