@@ -139,6 +139,23 @@ def test_the_search_widens_until_the_recall_holds_on_points_without_structure(sp
         assert recall - 0.02 < np.mean([row.neighbour_id in expected[row.point_id] for row in found]) < recall + 0.1
 
 
+def test_a_point_searches_no_more_cells_in_a_tree_of_two_levels(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 20))
+    index = NeighbourIndex(points_of(spark, vectors), 5, Tiling(64, max_branching=16))
+    visits = index.visits(index.points, 4).select("point_id", "cell")
+    assert len(index.levels) == 2
+    assert {row["count"] for row in visits.groupBy("point_id").count().collect()} == {4}
+    assert index.points.join(visits, ["point_id", "cell"], "anti").isEmpty()
+
+
+def test_a_tree_too_large_for_a_task_gives_exact_neighbours_too(spark):
+    vectors = np.random.default_rng(5).normal(size=(600, 6))
+    tiling = Tiling(64, max_branching=8, max_shared_centres=8)
+    found = nearest_neighbours(points_of(spark, vectors), 5, tiling=tiling).orderBy("point_id", "neighbour_no")
+    expected = brute_force.nearest(brute_force.distance_matrix(vectors), 5)
+    assert [row.neighbour_id for row in found.collect()] == expected.ravel().tolist()
+
+
 def test_no_points_have_no_neighbours(spark):
     assert nearest_neighbours(points_of(spark, np.empty((0, 3))), 5).count() == 0
 
