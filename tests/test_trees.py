@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from duecast.models.fitted import MIN_BATCHED_TREES, MllibModel
-from duecast.models.learners import Forest
+from duecast.models.learners import Boosting, Forest
 from duecast.models.trees import LeafFinder, Node, TreeEnsemble
 
 FEATURES = ("a", "b", "c")
@@ -53,3 +53,8 @@ def test_packed_tests_find_the_leaves_of_a_walk(n_rows):
 
 def test_a_large_forest_scores_batches_to_the_last_bit(toy, toy_train):
     np.testing.assert_array_equal(*both_scores(Forest(n_trees=MIN_BATCHED_TREES).fit(toy_train), toy.rows))
+
+
+def test_many_boosted_trees_score_batches_like_mllib(toy, toy_train):
+    model = Boosting(n_trees=MIN_BATCHED_TREES, max_leaves=2, row_share=0.7).fit(toy_train)
+    np.testing.assert_allclose(*both_scores(model, toy.rows), rtol=0, atol=1e-14)
