@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from duecast.models.fitted import MIN_BATCHED_TREES, MllibModel
 from duecast.models.learners import Boosting, Forest
-from duecast.models.trees import LeafFinder, Node, TreeEnsemble
+from duecast.models.trees import LeafFinder, Node, Tree, TreeEnsemble
+from duecast.operators.frames import small_frame
 
 FEATURES = ("a", "b", "c")
 
@@ -58,3 +59,12 @@ def test_a_large_forest_scores_batches_to_the_last_bit(toy, toy_train):
 def test_many_boosted_trees_score_batches_like_mllib(toy, toy_train):
     model = Boosting(n_trees=MIN_BATCHED_TREES, max_leaves=2, row_share=0.7).fit(toy_train)
     np.testing.assert_allclose(*both_scores(model, toy.rows), rtol=0, atol=1e-14)
+
+
+def test_the_margins_of_rounds_need_no_walk(spark, monkeypatch):
+    model, rows = random_model(range(1, 9)), random_rows(100)
+    expected = np.cumsum([tree.predict(rows) for tree in model.trees], axis=0).T[:, [2, 7]]
+    monkeypatch.setattr(Tree, "walk", None)
+    orders = small_frame(spark, enumerate(rows.tolist()), "id int, features array<double>")
+    margins = sorted(orders.select("id", model.margins_after([3, 8], "features")).collect())
+    np.testing.assert_array_equal([own for _, own in margins], expected)
