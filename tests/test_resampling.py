@@ -9,6 +9,7 @@ import pytest
 
 from duecast.config import LABEL
 from duecast.models.data import TrainingSet
+from duecast.operators.concurrency import map_concurrently
 from duecast.operators.neighbours import EXACT
 from duecast.preparation.roles import ROLES
 from duecast.preparation.splits import ClassCounts, undersampling_condition
@@ -140,3 +141,17 @@ def test_editing_at_its_default_recall_is_nearly_exact_in_both_classes(spark, me
     assert judged[LABEL].mean() == 0.5
     assert (judged.is_kept == unanimous(judged)).groupby(judged[LABEL]).mean().min() > 0.98
     assert spark.read.parquet(f"{tmp_path}/resampled_train").count() == judged.is_kept.sum() < len(judged)
+
+
+def test_oversampling_and_editing_share_their_synthetic_orders(toy_train, monkeypatch):
+    train, calls = replace(toy_train), []
+
+    def counted(*arguments):
+        calls.append(arguments)
+        return synthesize(*arguments)
+
+    monkeypatch.setattr(techniques, "synthesize", counted)
+    both = (techniques.smote, techniques.smote_enn)
+    oversampled, edited = map_concurrently(train.spark, lambda technique: technique(train), both)
+    assert len(calls) == 1
+    assert edited.counts.n_rows > 0 and edited.rows.exceptAll(oversampled.rows).isEmpty()
